@@ -1,0 +1,99 @@
+"""Loading the hospital's CSV exports into a folder of typed tables."""
+
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlens.operators.summaries import union_all
+from wardlens.session import concurrently
+from wardlens.sources.csv_files import RAW_RECORD, infer_kinds, read_typed, read_untyped
+from wardlens.sources.hospital import MissingInputError
+from wardlens.sources.schemas import SCHEMAS
+from wardlens.sources.storage import exists, write_table
+
+RECORD_TABLES = tuple(name for name in SCHEMAS if name not in ("noteevents", "lexicon"))
+MULTI_LINE_TABLES = ("noteevents",)
+
+
+class Load(NamedTuple):
+    """One export as stored: its table, and the raw text of the records that were set aside."""
+
+    table: DataFrame
+    rejected: DataFrame
+
+
+def find_export(spark: SparkSession, folder: str, name: str) -> str:
+    """The export of a table: a ``.csv`` or ``.csv.gz`` file, or a folder of them, in either case."""
+    for stem in (name, name.upper()):
+        for suffix in (".csv", ".csv.gz", ""):
+            if exists(spark, path := f"{folder}/{stem}{suffix}"):
+                return path
+    raise MissingInputError(f"No export of {name} in {folder}")
+
+
+def ingest_exports(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    tables: Sequence[str] = RECORD_TABLES,
+    multi_line: Collection[str] = MULTI_LINE_TABLES,
+) -> dict[str, Load]:
+    """Store each export as ``<table>.parquet`` and its unreadable records under ``rejected``.
+
+    Every file and header is checked before the first write. Earlier loads are replaced.
+    """
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        path = find_export(spark, input_folder, name)
+        return name, read_typed(spark, path, SCHEMAS[name], name in multi_line)
+
+    exports = dict(concurrently(spark, read, tables))
+
+    def store(name: str) -> tuple[str, Load]:
+        # Parsed once and whole: whether a record fits must not depend on which columns are read.
+        records = exports[name].persist(StorageLevel.DISK_ONLY)
+        try:
+            readable = records.where(F.isnull(RAW_RECORD)).drop(RAW_RECORD)
+            return name, Load(
+                write_table(readable, output_folder, f"{name}.parquet"),
+                write_table(records.select(RAW_RECORD).dropna(), f"{output_folder}/rejected", name),
+            )
+        finally:
+            records.unpersist()
+
+    return dict(concurrently(spark, store, tables))
+
+
+def load_summary(loads: Mapping[str, Load]) -> DataFrame:
+    """Per table, the rows stored, the records rejected and the null cells stored."""
+
+    def summarize(name: str, load: Load) -> DataFrame:
+        return load.table.agg(
+            F.count("*").alias("rows_loaded"),
+            sum(F.count_if(F.isnull(column)) for column in load.table.columns).alias("null_cells"),
+        ).select(
+            F.lit(name).alias("table_name"),
+            "rows_loaded",
+            load.rejected.agg(F.count("*")).scalar().alias("rows_rejected"),
+            "null_cells",
+        )
+
+    return union_all(summarize(name, load) for name, load in loads.items())
+
+
+def infer_export_types(
+    spark: SparkSession,
+    input_folder: str,
+    tables: Sequence[str],
+    multi_line: Collection[str] = MULTI_LINE_TABLES,
+) -> DataFrame:
+    """Report the type found for each column of exports that come without a schema."""
+
+    def describe(name: str) -> DataFrame:
+        texts = read_untyped(spark, find_export(spark, input_folder, name), name in multi_line)
+        return infer_kinds(texts).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(concurrently(spark, describe, tables))

@@ -1,0 +1,68 @@
+"""Merging batches into a partitioned Parquet table, exactly once each.
+
+The table itself holds the running figures, so the streams keep no state in executors and need no
+watermark: a row can be any amount late. A batch rewrites only the partitions that it touches.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardlens.operators.bounded import collect_at_most
+from wardlens.sources.storage import exists, is_complete, materialize, write_table
+from wardlens.streaming.runner import Destination
+
+PARTITION = "period"
+MAX_PARTITIONS_PER_BATCH = 1_000_000
+
+# How much of a time's text names its partition.
+_PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
+
+
+def period_of(time: str, period: str) -> Column:
+    """The partition of a time. Rows arrive roughly in time order, so a batch touches few."""
+    return F.substring(F.col(time).cast("string"), 1, _PERIOD_LENGTHS[period]).alias(PARTITION)
+
+
+def in_partitions_of(rows: DataFrame) -> Column:
+    """A filter, usable for partition pruning, that keeps the partitions in which ``rows`` lie."""
+    found = collect_at_most(rows.select(PARTITION).distinct(), MAX_PARTITIONS_PER_BATCH, "partitions")
+    return F.col(PARTITION).isin([row[PARTITION] for row in found])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A stored table, or no rows if nothing has been stored yet."""
+    empty = spark.createDataFrame([], schema)
+    if not exists(spark, path):
+        return empty.limit(0)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
+
+
+def merge_batch(
+    changes: DataFrame,
+    batch: int,
+    destination: Destination,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Fold a batch's ``changes`` into the stored table.
+
+    ``combine`` gets the changes together with the stored rows of their partitions, and reduces
+    them to one row per key. Its result is staged in full before it replaces those partitions. A
+    batch that is repeated after a stop finds it staged, and only publishes it again.
+    """
+    spark = changes.sparkSession
+    staging = f"{destination.folder}/staging"
+    staged = f"{staging}/batch={batch}"
+    if not (is_complete(spark, staging) and exists(spark, staged)):
+        changes = materialize(changes)
+        stored = read_or_empty(spark, destination.table, changes.schema)
+        merged = combine(stored.where(in_partitions_of(changes)).unionByName(changes))
+        write_table(merged.withColumn("batch", F.lit(batch)), destination.folder, "staging", ["batch"])
+    (
+        read_or_empty(spark, staged, changes.schema)
+        .hint("rebalance", PARTITION)
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(destination.table, mode="overwrite", partitionBy=PARTITION)
+    )
