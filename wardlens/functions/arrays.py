@@ -14,6 +14,11 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def named_places(values: Column, name: str, place_names: Sequence[str]) -> Column:
+    """Name an array column, and record what each place holds under ``names`` in its metadata."""
+    return values.alias(name, metadata={"names": list(place_names)})
+
+
 def indicators(value: Column | str, levels: Sequence[str]) -> Column:
     """One number per level: 1 for the value's own, else 0. An unseen or null value sets none."""
     place = F.array_position(array_literal(levels, "string"), as_column(value)).cast("int")

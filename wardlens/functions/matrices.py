@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Arrow list columns as NumPy matrices, for use inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,3 +15,14 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared Euclidean distance from each of ``rows`` to each of ``others``."""
+    # Centring keeps the precision of points that lie close together far from the origin.
+    centre = others.mean(axis=0)
+    rows, others = rows - centre, others - centre
+    distances = rows @ (-2 * others.T)
+    distances += np.einsum("ij,ij->i", rows, rows)[:, None]
+    distances += np.einsum("ij,ij->i", others, others)
+    return distances

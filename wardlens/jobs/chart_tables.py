@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.summaries import union_all
 from wardlens.reports import overview
-from wardlens.session import concurrently
 from wardlens.sources.hospital import Hospital
-from wardlens.sources.storage import write_json_records, write_table
+from wardlens.sources.storage import write_json_records, write_tables
 from wardlens.survival.curves import death_curve
 
 
@@ -31,11 +30,7 @@ def refresh_chart_tables(
         "event_timeline": overview.labelled_timeline(admissions, icustays, procedures),
         "top_diagnoses": overview.top_diagnoses(admissions),
     }
-
-    def store(name: str) -> tuple[str, DataFrame]:
-        return name, write_table(charts[name], output_folder, name)
-
-    tables = dict(concurrently(spark, store, charts))
+    tables = write_tables(charts, output_folder)
     by_role = tables["caregiver_workload"].orderBy("label", "diagnosis")
     write_json_records(by_role, output_folder, "caregiver_workload_json")
     return tables

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from wardlens.cohorts import SEPSIS_CODE, admitted_stays, coded_with, during, with_age_and_gender
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.summaries import union_all
-from wardlens.session import concurrently
 from wardlens.sources.hospital import Hospital
-from wardlens.sources.storage import keyed_folder, scratch_folder, write_table
+from wardlens.sources.storage import keyed_folder, scratch_folder, write_table, write_tables
 
 # The tables that are cut, and the column that counts their rows in the overview.
 EVENT_EXTRACTS = {
@@ -37,12 +36,7 @@ def extract_cohort(
     extracts = {name: during(hospital.table(name), cohort) for name in EVENT_EXTRACTS}
     described = with_age_and_gender(cohort, hospital.patients)
     extracts["stays"] = admitted_stays(hospital.icustays, described)
-    folder = keyed_folder(output_folder, "code", code)
-
-    def store(name: str) -> tuple[str, DataFrame]:
-        return name, write_table(extracts[name], folder, f"{name}.parquet")
-
-    return dict(concurrently(spark, store, extracts))
+    return write_tables(extracts, keyed_folder(output_folder, "code", code), ".parquet")
 
 
 def extract_overview(extracts: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.cohorts import length_of_stay
-from wardlens.functions.arrays import densify
+from wardlens.functions.arrays import densify, named_places
+from wardlens.measurements.forward_fill import fill_forward
 from wardlens.measurements.readings import TIME_KEY, Readings
 from wardlens.operators.joins import lookup_join
-from wardlens.operators.ordering import forward_fill
 from wardlens.sources.schemas import ADMISSION_KEY
 
 Fill = Literal["zero", "forward", "none"]
-_GAP_VALUES = {"zero": 0.0, "forward": None, "none": None}
+_GAP_VALUES = {"zero": 0.0, "none": None}
 
 
 def item_matrix(readings: Readings, fill: Fill = "zero") -> DataFrame:
@@ -24,17 +24,15 @@ def item_matrix(readings: Readings, fill: Fill = "zero") -> DataFrame:
     before its first.
     """
     cells = readings.slotted.groupBy(*TIME_KEY, "slot").agg(F.avg("valuenum").alias("value"))
-    entry = F.struct("slot", F.array("value").alias("values"))
-    rows = cells.groupBy(*TIME_KEY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    values = densify("entries", len(readings.items), gap=_GAP_VALUES[fill])
-    matrix = rows.select(*TIME_KEY, values.alias("item_values"))
-    return _fill_forward(matrix, readings.item_names) if fill == "forward" else matrix
-
-
-def _fill_forward(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
-    filled = forward_fill(with_item_columns(matrix, names), ADMISSION_KEY, ["charttime"], names)
-    values = F.array(*(F.coalesce(name, F.lit(0.0)) for name in names)).cast("array<double>")
-    return filled.select(*TIME_KEY, values.alias("item_values"))
+    times, items = cells.groupBy(*TIME_KEY), len(readings.items)
+    if fill == "forward":
+        lists = [F.collect_list("slot").alias("slots"), F.collect_list("value").alias("values")]
+        rows, values = fill_forward(times.agg(*lists), items), F.col("item_values")
+    else:
+        entry = F.struct("slot", F.array("value").alias("values"))
+        rows = times.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        values = densify("entries", items, gap=_GAP_VALUES[fill])
+    return rows.select(*TIME_KEY, named_places(values, "item_values", readings.item_names))
 
 
 def measurement_matrix(readings: Readings, admissions: DataFrame, fill: Fill = "zero") -> DataFrame:
@@ -46,5 +44,5 @@ def measurement_matrix(readings: Readings, admissions: DataFrame, fill: Fill = "
 
 def with_item_columns(matrix: DataFrame, item_names: Sequence[str]) -> DataFrame:
     """Replace ``item_values`` with one named column per item."""
-    columns = {name: F.col("item_values")[slot] for slot, name in enumerate(item_names)}
-    return matrix.withColumns(columns).drop("item_values")
+    columns = (f"item_values[{slot}] AS `{name}`" for slot, name in enumerate(item_names))
+    return matrix.selectExpr("*", *columns).drop("item_values")

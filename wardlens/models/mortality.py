@@ -10,9 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.models.metrics import classification_report
 from wardlens.operators.encoding import TableEncoder
-from wardlens.operators.sampling import SEED, TEST_ONLY, split_exactly
+from wardlens.operators.sampling import SEED, TEST_ONLY, in_split, split_exactly
 from wardlens.session import training_partitions
 from wardlens.sources.storage import write_table
 
@@ -40,11 +39,10 @@ def labelled(stays: DataFrame) -> DataFrame:
     return stays.where(F.col(LABEL).isin(0, 1))
 
 
-def mortality_features(stays: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The imputed, one-hot encoded table of all stays, and the names of its features in order."""
-    encoder = TableEncoder.fit(stays, NUMBERS, CATEGORIES)
-    table = encoder.transform(stays).select("icustay_id", LABEL, *NUMBERS, "levels", "features")
-    return table, encoder.feature_names
+def mortality_features(stays: DataFrame) -> DataFrame:
+    """The imputed, one-hot encoded table of all stays; the features' metadata names them."""
+    encoded = TableEncoder.fit(stays, NUMBERS, CATEGORIES).transform(stays)
+    return encoded.select("icustay_id", LABEL, *NUMBERS, "levels", "features")
 
 
 @dataclass(frozen=True)
@@ -106,27 +104,13 @@ class MortalityModel:
         return cls(TableEncoder(**settings), forest)
 
 
-@dataclass(frozen=True)
-class MortalityEvaluation:
-    """A model trained on four fifths of the labelled stays, and its predictions for all of them."""
-
-    model: MortalityModel
-    predictions: DataFrame
-
-    def test_report(self) -> DataFrame:
-        """Accuracy and per-class precision, recall and F1 on the held-out stays."""
-        held_out = self.predictions.where(F.col("split") == "test")
-        return classification_report(held_out, "label", "prediction")
-
-
-def evaluate_mortality_model(
+def predict_mortality(
     stays: DataFrame, categories: Sequence[str] = CATEGORIES, seed: int = SEED
-) -> MortalityEvaluation:
-    """Hold out a random fifth of the labelled stays and learn everything from the others."""
+) -> DataFrame:
+    """Hold out a random fifth of the labelled stays, learn from the others, and score them all."""
     needed = labelled(stays).select("icustay_id", LABEL, *NUMBERS, *categories)
     split = split_exactly(needed, "icustay_id", TEST_ONLY, seed)
-    model = MortalityModel.fit(split.where(F.col("split") == "train"), categories, seed=seed)
-    predictions = model.score(split).select(
+    model = MortalityModel.fit(in_split(split, "train"), categories, seed=seed)
+    return model.score(split).select(
         "icustay_id", F.col(LABEL).alias("label"), "split", "probability", "prediction"
     )
-    return MortalityEvaluation(model, predictions)

@@ -25,7 +25,7 @@ MAX_PATTERNS = 10_000
 # A token together with whatever separates it from the token before.
 _PIECE = r"\G[^\p{L}\p{Nd}]*+" + TOKEN
 # Unicode reserves this non-character for a program's own use; here it fences matches off.
-_FENCE = "￿"
+_FENCE = chr(0xFFFF)
 # Without this, an empty match could fall between the two UTF-16 halves of an emoji.
 _NOT_MID_CHARACTER = r"(?![\x{DC00}-\x{DFFF}])"
 
@@ -125,7 +125,7 @@ def pattern_spans(notes: DataFrame, patterns: DataFrame, ignore_case: bool = Fal
     )
     # The parts alternate between unmatched and matched text.
     parts = (
-        notes.select("note_id", F.replace("text", F.lit(_FENCE), F.lit("�")).alias("text"))
+        notes.select("note_id", F.replace("text", F.lit(_FENCE), F.lit("\N{REPLACEMENT CHARACTER}")).alias("text"))
         .select("note_id", F.inline(searches))
         .where(F.array_size("parts") > 1)
         .select("note_id", "entry_id", "label", F.posexplode("parts").alias("place", "part"))

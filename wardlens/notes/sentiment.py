@@ -70,7 +70,8 @@ def _sentiment_words(lexicon: DataFrame) -> DataFrame:
 
 def _tokens_in_context(corpus: DataFrame) -> DataFrame:
     # Lower-casing splits the dotted capital I in two; doing so here keeps both token lists in step.
-    as_written = F.replace("text", F.lit("İ"), F.lit("İ"))
+    dotted_i = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+    as_written = F.replace("text", F.lit(dotted_i), F.lit("I\N{COMBINING DOT ABOVE}"))
     context = {
         "mixed_case": F.col("text").rlike(_LOWER_CASE_LETTER),
         "exclamations": F.least(F.regexp_count("text", F.lit("!")), F.lit(MAX_EXCLAMATIONS)),

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrays import indicators
+from wardlens.functions.arrays import indicators, named_places
 from wardlens.functions.numeric import finite
 from wardlens.operators.bounded import collect_at_most
 from wardlens.operators.imputation import level_counts, median
@@ -69,6 +69,8 @@ class TableEncoder:
             F.array(*self.medians).cast("array<double>"),
             *(indicators(name, levels) for name, levels in self.levels.items()),
         )
-        return filled.withColumns(
-            {"levels": own_levels.cast("array<string>"), "features": features}
+        return filled.select(
+            "*",
+            own_levels.cast("array<string>").alias("levels"),
+            named_places(features, "features", self.feature_names),
         )

@@ -29,7 +29,8 @@ def sorted_blocks(
     """Sort by ``by`` and then ``order``, and number the blocks and the rows inside each.
 
     A large group spans as many blocks as it needs, provided that ``order`` tells its rows apart.
-    The result is materialized, because Spark draws new range boundaries on every evaluation.
+    Each block is one partition of the result, which is materialized because Spark draws new range
+    boundaries on every evaluation.
     """
     keys = [*by, *order]
     numbering = {
@@ -69,30 +70,19 @@ class Running:
     """An associative aggregate over the rows of a group up to, or from, the current one."""
 
     value: Column
-    over_window: Callable[[str], Column]
-    over_block: Callable[[str], Column]
+    aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
     reverse: bool = False
 
 
 def running_sum(value: Column | str, reverse: bool = False) -> Running:
     """The sum up to this row, or from this row on if ``reverse``."""
-    return Running(as_column(value), F.sum, F.sum, operator.add, reverse)
+    return Running(as_column(value), F.sum, operator.add, reverse)
 
 
 def running_product(value: Column | str) -> Running:
     """The product up to this row."""
-    return Running(as_column(value), F.product, F.product, operator.mul)
-
-
-def last_known(value: Column | str) -> Running:
-    """The latest non-null value up to this row."""
-    return Running(
-        as_column(value),
-        over_window=lambda name: F.last(name, ignorenulls=True),
-        over_block=lambda name: F.max_by(name, F.when(F.isnotnull(name), F.col(ROW))),
-        combine=lambda _, own: own,
-    )
+    return Running(as_column(value), F.product, operator.mul)
 
 
 def with_running(blocks: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
@@ -102,17 +92,15 @@ def with_running(blocks: DataFrame, columns: Mapping[str, Running]) -> DataFrame
         direction = F.desc if columns[name].reverse else F.asc
         window = Window.partitionBy(*partition).orderBy(direction(order))
         frame = window.rowsBetween(Window.unboundedPreceding, last)
-        return columns[name].over_window(name).over(frame)
+        return columns[name].aggregate(name).over(frame)
 
     def with_carry(name: str) -> Column:
         carried, own = F.col("_carry")[name], F.col(name)
         return F.coalesce(columns[name].combine(carried, own), carried, own)
 
-    if not columns:
-        return blocks
     values = blocks.withColumns({name: running.value for name, running in columns.items()})
     totals = values.groupBy(GROUP, BLOCK).agg(
-        *(running.over_block(name).alias(name) for name, running in columns.items())
+        *(running.aggregate(name).alias(name) for name, running in columns.items())
     )
     carry = F.struct(*(fold(name, [GROUP], BLOCK, -1).alias(name) for name in columns))
     continues = F.row_number().over(Window.partitionBy(GROUP).orderBy(BLOCK)) > 1
@@ -124,11 +112,3 @@ def with_running(blocks: DataFrame, columns: Mapping[str, Running]) -> DataFrame
         .withColumns({name: with_carry(name) for name in columns})
         .drop("_carry")
     )
-
-
-def forward_fill(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
-) -> DataFrame:
-    """Replace each null in ``columns`` with the last known value of its group."""
-    filled = {name: last_known(name) for name in columns}
-    return with_running(sorted_blocks(frame, order, by), filled).select(*frame.columns)

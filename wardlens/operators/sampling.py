@@ -43,3 +43,8 @@ def split_exactly(
         taken += math.ceil(Fraction(str(share)) * (rows - taken))
         sets.append(F.when(F.col("split") <= taken, name))
     return numbered.withColumn("split", F.coalesce(*sets, F.lit("train")))
+
+
+def in_split(frame: DataFrame, *names: str) -> DataFrame:
+    """The rows that ``split_exactly`` put into any of the named sets."""
+    return frame.where(F.col("split").isin(*names))

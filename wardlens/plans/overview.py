@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.reports import overview
 from wardlens.sources.hospital import Hospital
+from wardlens.sources.storage import scratch_folder, write_json_records
 
 
 def drug_type_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,11 +19,12 @@ def patient_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def caregiver_workload(spark: SparkSession, folder: str) -> DataFrame:
-    """Procedure time per caregiver role and admitting diagnosis."""
+    """Procedure time per caregiver role and admitting diagnosis, by way of its JSON records."""
     hospital = Hospital(spark, folder)
-    return overview.caregiver_workload(
+    workload = overview.caregiver_workload(
         hospital.procedureevents, hospital.d_codes, hospital.admissions
     )
+    return write_json_records(workload, scratch_folder(spark, "workload"), "records")
 
 
 def event_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql.types import NumericType
 
 from wardlens.cohorts import admitted_for, admitted_stays, with_age_and_gender
 from wardlens.functions.temporal import is_malformed, parse_timestamp
-from wardlens.operators import scaling
+from wardlens.models.mortality import CATEGORIES
+from wardlens.operators import encoding, imputation, scaling
 from wardlens.operators.named_sql import run_sql
 from wardlens.operators.sampling import TEST_AND_VALIDATION, split_exactly
 from wardlens.operators.summaries import profile
@@ -37,6 +38,19 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("row_id", *times, malformed.alias("malformed"))
 
 
+def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each admission's categories, with missing ones filled by their commonest value."""
+    categories = Hospital(spark, folder).admissions.select("hadm_id", *CATEGORIES)
+    return imputation.impute_mode(categories, CATEGORIES)
+
+
+def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each admission's type and insurer as regression indicators, the first level as baseline."""
+    categories = ["admission_type", "insurance"]
+    admissions = Hospital(spark, folder).admissions.select("hadm_id", *categories)
+    return encoding.one_hot(admissions, categories, drop_first=True)
+
+
 def global_ntile(spark: SparkSession, folder: str) -> DataFrame:
     """Every ICU stay in one of four equally large buckets by its length."""
     return stay_buckets(Hospital(spark, folder).icustays)

@@ -1,5 +1,6 @@
 """What the queries of ``plans.preparation`` compute, stated plainly in DuckDB's SQL for tests."""
 
+from wardlens.models.mortality import CATEGORIES
 from wardlens.plans.cohort_sql import STAY_BUCKETS
 from wardlens.plans.preparation import MODEL_INPUTS
 
@@ -28,6 +29,15 @@ def _parsed(text: str) -> str:
     """
 
 
+def _filled(column: str) -> str:
+    return f"""
+    coalesce({column}, (
+        SELECT {column} FROM admissions WHERE {column} IS NOT NULL
+        GROUP BY ALL ORDER BY count(*) DESC, {column} LIMIT 1
+    )) AS {column}
+    """
+
+
 TABLE_PROFILE = " UNION ALL ".join(map(_profile, MODEL_INPUTS))
 
 PARSE_TIMESTAMPS = f"""
@@ -37,6 +47,8 @@ SELECT row_id, {_parsed("startdate")} AS start_time, {_parsed("enddate")} AS end
 FROM prescriptions
 """
 
+IMPUTE_MODE = f"SELECT hadm_id, {', '.join(map(_filled, CATEGORIES))} FROM admissions"
+
 GLOBAL_NTILE = STAY_BUCKETS
 
 STANDARDIZE = """

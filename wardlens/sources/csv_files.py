@@ -18,7 +18,7 @@ RAW_RECORD = "raw_record"
 CODE_COLUMNS = ("icd9_code",)
 
 # Spark reads a quoted empty field as null unless null has another spelling, here one never used.
-_UNUSED_NULL = "￿￿"
+_UNUSED_NULL = chr(0xFFFF) * 2
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _FLOAT = r"(?i)\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\z"
 

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.session import concurrently
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -85,6 +87,15 @@ def write_table(
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_tables(frames: Mapping[str, DataFrame], folder: str, suffix: str = "") -> dict[str, DataFrame]:
+    """``write_table`` for several named frames, a few at a time."""
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, write_table(frames[name], folder, name + suffix)
+
+    return dict(concurrently(next(iter(frames.values())).sparkSession, write, frames))
+
+
 def write_json_records(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store each row as one JSON object with every field, and return the records as read back."""
     path = f"{folder}/{name}"
