@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.support import AS_IF_LARGE, settings
+from tests.variants import roughen, write_variant
 from wardlens.session import build_session
 from wardlens.sources.hospital import Hospital
 
@@ -15,8 +16,12 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Short runs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # As on a cluster, tasks cannot import the package from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -34,6 +39,16 @@ def tiny_folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def rough_folder(tiny_folder, tmp_path_factory):
+    return write_variant(tiny_folder, tmp_path_factory.mktemp("rough"), roughen)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tiny_folder, tmp_path_factory):
+    return write_variant(tiny_folder, tmp_path_factory.mktemp("empty"), lambda name, rows: [])
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

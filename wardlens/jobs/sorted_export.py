@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import running_sum, sorted_blocks, with_running
+from wardlens.operators.ordering import running_sum, sorted_blocks
 from wardlens.session import shuffle_partitions
 from wardlens.sources.storage import write_table
 
@@ -32,7 +32,7 @@ def export_sorted(
 
     located = stored.select("*", "_metadata.file_name", "_metadata.row_index")
     sizes = sorted_blocks(located.groupBy("file_name").count(), ["file_name"])
-    starts = with_running(sizes, {"end": running_sum("count")}).select(
+    starts = sizes.with_running({"end": running_sum("count")}).rows.select(
         "file_name", (F.col("end") - F.col("count")).alias("rows_before")
     )
     position = (F.col("rows_before") + F.col("row_index") + 1).alias("position")

@@ -6,7 +6,6 @@ NumPy, starting from the values that the blocks before it left behind.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,8 @@ from wardlens.measurements.readings import TIME_KEY
 from wardlens.operators.ordering import BLOCK, sorted_blocks
 from wardlens.sources.schemas import ADMISSION_KEY
 
-
-class _Known(NamedTuple):
-    """An admission and the last value of each of its items, NaN if there has been none."""
-
-    admission: list[int]
-    values: np.ndarray
+# An admission's key and the last value of each of its items, NaN if there has been none.
+_Known = tuple[list[int], np.ndarray]
 
 
 def fill_forward(sparse: DataFrame, items: int) -> DataFrame:
@@ -31,13 +26,13 @@ def fill_forward(sparse: DataFrame, items: int) -> DataFrame:
 
     An item holds 0 before its first value in the admission.
     """
-    blocks = sorted_blocks(sparse, TIME_KEY).select(BLOCK, *sparse.columns)
+    blocks = sorted_blocks(sparse, TIME_KEY).rows.select(BLOCK, *sparse.columns)
     inherited = sparse.sparkSession.sparkContext.broadcast(_known_before_each_block(blocks, items))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None
         for batch in batches:
-            values, known = _fill_batch(batch, items, known or inherited.value[batch[BLOCK][0].as_py()])
+            values, known = _fill_batch(batch, known or inherited.value[batch[BLOCK][0].as_py()])
             values = from_matrix(np.where(np.isnan(values), 0.0, values))
             yield batch.select(TIME_KEY).append_column("item_values", values)
 
@@ -45,36 +40,37 @@ def fill_forward(sparse: DataFrame, items: int) -> DataFrame:
     return blocks.mapInArrow(fill, schema)
 
 
-def _known_before_each_block(blocks: DataFrame, items: int) -> dict[int, _Known | None]:
+def _known_before_each_block(blocks: DataFrame, items: int) -> dict[int, _Known]:
     """One row per block is collected: what the block alone knows of its last admission."""
+    nothing = [0] * len(ADMISSION_KEY), np.full(items, np.nan)
 
     def last_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None
+        block, (admission, values) = None, nothing
         for batch in batches:
-            _, known = _fill_batch(batch, items, known)
-        if known:
-            yield pa.RecordBatch.from_pylist([{"block": batch[BLOCK][0].as_py(), **known._asdict()}])
-
-    ends = blocks.mapInArrow(last_row, "block bigint, admission array<bigint>, values array<double>")
-    before, known = {}, None
-    for block, admission, values in sorted(ends.collect()):
-        before[block] = known
-        continued = known is not None and known.admission == admission
-        known = _Known(admission, np.where(np.isnan(values), known.values if continued else np.nan, values))
+            _, (admission, values) = _fill_batch(batch, (admission, values))
+            block = batch[BLOCK][:1]
+        if block is not None:
+            yield pa.record_batch({"block": block, "admission": [admission], "values": [values]})
+
+    ends = blocks.mapInArrow(last_row, "block int, admission array<bigint>, values array<double>")
+    before, (admission, values) = {}, nothing
+    for block, last_admission, last_values in sorted(ends.collect()):
+        before[block] = admission, values
+        older = values if admission == last_admission else np.nan
+        admission, values = last_admission, np.where(np.isnan(last_values), older, last_values)
     return before
 
 
-def _fill_batch(batch: pa.RecordBatch, items: int, known: _Known | None) -> tuple[np.ndarray, _Known]:
+def _fill_batch(batch: pa.RecordBatch, known: _Known) -> tuple[np.ndarray, _Known]:
     """The batch's filled rows, and what is known after them. Row 0 stands for all earlier rows."""
-    admissions = np.column_stack([batch[name].to_numpy() for name in ADMISSION_KEY])
-    admissions = np.vstack([known.admission if known else admissions[0], admissions])
-    values = np.full((len(admissions), items), np.nan)
-    if known:
-        values[0] = known.values
+    admission, earlier = known
+    keys = np.vstack([admission, np.column_stack([batch[key].to_numpy() for key in ADMISSION_KEY])])
+    values = np.full((len(keys), len(earlier)), np.nan)
+    values[0] = earlier
     rows, slots = batch["slots"].value_parent_indices(), batch["slots"].flatten()
     values[rows.to_numpy() + 1, slots.to_numpy()] = batch["values"].flatten().to_numpy()
 
-    starts_admission = (admissions != np.roll(admissions, 1, axis=0)).any(axis=1, keepdims=True)
+    starts_admission = (keys != np.roll(keys, 1, axis=0)).any(axis=1, keepdims=True)
     own_row = np.arange(len(values))[:, None] * (starts_admission | ~np.isnan(values))
     filled = np.take_along_axis(values, np.maximum.accumulate(own_row), axis=0)
-    return filled[1:], _Known(admissions[-1].tolist(), filled[-1])
+    return filled[1:], (keys[-1].tolist(), filled[-1])

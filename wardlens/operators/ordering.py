@@ -2,13 +2,14 @@
 
 A plain window sends each group, or the whole table, through a single task. Here the order is
 cut into ranges called blocks. Work is done inside each block, and only one summary row per
-block is carried on to the blocks after it.
+block is carried on to the others.
 """
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +24,75 @@ BLOCK, ROW, GROUP = "_block", "_row", "_group"
 _ROW_MASK = (1 << 33) - 1
 
 
+@dataclass(frozen=True)
+class Running:
+    """An associative aggregate over the rows of a group up to, or from, the current one."""
+
+    value: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+    reverse: bool = False
+
+    def over(self, value: Column | str, partition: Sequence[str], order: str, last: int) -> Column:
+        """The aggregate in a plain window that ends ``last`` rows after the current one."""
+        window = Window.partitionBy(*partition).orderBy(F.desc(order) if self.reverse else order)
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))
+
+
+def running_sum(value: Column | str, reverse: bool = False) -> Running:
+    """The sum up to this row, or from this row on if ``reverse``."""
+    return Running(as_column(value), F.sum, operator.add, reverse)
+
+
+def running_product(value: Column | str) -> Running:
+    """The product up to this row."""
+    return Running(as_column(value), F.product, operator.mul)
+
+
+@dataclass(frozen=True)
+class SortedBlocks:
+    """Rows that know their ``BLOCK``, out of ``count``, and their ``ROW`` inside it."""
+
+    rows: DataFrame
+    count: int
+
+    def with_running(self, columns: Mapping[str, Running]) -> Self:
+        """Add running aggregates, which skip nulls and start afresh in each group."""
+        rows = self.rows.withColumns(
+            {name: run.over(run.value, [GROUP, BLOCK], ROW, 0) for name, run in columns.items()}
+        )
+        if self.count <= 1:
+            return replace(self, rows=rows)
+
+        def with_carry(name: str) -> Column:
+            carried, own = F.col("_carry")[name], F.col(name)
+            return F.coalesce(columns[name].combine(carried, own), carried, own)
+
+        joined = rows.join(F.broadcast(self._carries(columns)), [GROUP, BLOCK], "left")
+        combined = joined.withColumns({name: with_carry(name) for name in columns})
+        return replace(self, rows=combined.drop("_carry"))
+
+    def _carries(self, columns: Mapping[str, Running]) -> DataFrame:
+        """What a group brings into a block from its other blocks.
+
+        Only a block's first and last group can reach beyond it: at most two rows per block.
+        """
+        totals = self.rows.groupBy(GROUP, BLOCK).agg(
+            *(run.aggregate(run.value).alias(name) for name, run in columns.items())
+        )
+        carried = (run.over(name, [GROUP], BLOCK, -1).alias(name) for name, run in columns.items())
+        spans_blocks = F.count("*").over(Window.partitionBy(GROUP)) > 1
+        carry = F.when(spans_blocks, F.struct(*carried)).alias("_carry")
+        return totals.select(GROUP, BLOCK, carry).where(F.isnotnull("_carry"))
+
+
 def sorted_blocks(
     frame: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Sort by ``by`` and then ``order``, and number the blocks and the rows inside each.
+) -> SortedBlocks:
+    """Sort by the groups ``by`` and then by ``order``, into one partition per block.
 
     A large group spans as many blocks as it needs, provided that ``order`` tells its rows apart.
-    Each block is one partition of the result, which is materialized because Spark draws new range
-    boundaries on every evaluation.
+    The rows are materialized, because Spark draws new range boundaries on every evaluation.
     """
     keys = [*by, *order]
     numbering = {
@@ -39,7 +101,8 @@ def sorted_blocks(
         GROUP: F.struct(*by) if by else F.lit(0),
     }
     ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return materialize(ordered.withColumns(numbering))
+    rows = materialize(ordered.withColumns(numbering))
+    return SortedBlocks(rows, rows.rdd.getNumPartitions())
 
 
 def number_rows(
@@ -47,11 +110,10 @@ def number_rows(
 ) -> tuple[DataFrame, int]:
     """Add each row's place in the whole order, from 1. Also returns the number of rows."""
     blocks = sorted_blocks(frame, order)
-    sizes = dict(blocks.groupBy(BLOCK).count().collect())
-    block_sizes = [sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)]
-    rows_before = array_literal(list(accumulate(block_sizes, initial=0)), "bigint")
-    numbered = blocks.withColumn(name, rows_before[F.col(BLOCK)] + F.col(ROW) + 1)
-    return numbered.drop(BLOCK, ROW, GROUP), sum(block_sizes)
+    sizes = dict(blocks.rows.groupBy(BLOCK).count().collect())
+    rows_before = list(accumulate((sizes.get(block, 0) for block in range(blocks.count)), initial=0))
+    place = array_literal(rows_before, "bigint")[F.col(BLOCK)] + F.col(ROW) + 1
+    return blocks.rows.withColumn(name, place).drop(BLOCK, ROW, GROUP), rows_before[-1]
 
 
 def ntile(frame: DataFrame, order: Sequence[Column | str], buckets: int, name: str) -> DataFrame:
@@ -63,52 +125,3 @@ def ntile(frame: DataFrame, order: Sequence[Column | str], buckets: int, name: s
     among_smaller = F.call_function("div", index - larger, F.lit(max(size, 1)))
     bucket = F.when(among_larger < larger, among_larger).otherwise(among_smaller)
     return numbered.withColumn(name, (bucket + 1).cast("int"))
-
-
-@dataclass(frozen=True)
-class Running:
-    """An associative aggregate over the rows of a group up to, or from, the current one."""
-
-    value: Column
-    aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
-    reverse: bool = False
-
-
-def running_sum(value: Column | str, reverse: bool = False) -> Running:
-    """The sum up to this row, or from this row on if ``reverse``."""
-    return Running(as_column(value), F.sum, operator.add, reverse)
-
-
-def running_product(value: Column | str) -> Running:
-    """The product up to this row."""
-    return Running(as_column(value), F.product, operator.mul)
-
-
-def with_running(blocks: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-    """Add running aggregates, skipping nulls, to the result of ``sorted_blocks``."""
-
-    def fold(name: str, partition: Sequence[str], order: str, last: int) -> Column:
-        direction = F.desc if columns[name].reverse else F.asc
-        window = Window.partitionBy(*partition).orderBy(direction(order))
-        frame = window.rowsBetween(Window.unboundedPreceding, last)
-        return columns[name].aggregate(name).over(frame)
-
-    def with_carry(name: str) -> Column:
-        carried, own = F.col("_carry")[name], F.col(name)
-        return F.coalesce(columns[name].combine(carried, own), carried, own)
-
-    values = blocks.withColumns({name: running.value for name, running in columns.items()})
-    totals = values.groupBy(GROUP, BLOCK).agg(
-        *(running.aggregate(name).alias(name) for name, running in columns.items())
-    )
-    carry = F.struct(*(fold(name, [GROUP], BLOCK, -1).alias(name) for name in columns))
-    continues = F.row_number().over(Window.partitionBy(GROUP).orderBy(BLOCK)) > 1
-    # Only a block's first group can have begun earlier: at most one row per block is broadcast.
-    carries = totals.select(GROUP, BLOCK, F.when(continues, carry).alias("_carry")).dropna()
-    return (
-        values.withColumns({name: fold(name, [GROUP, BLOCK], ROW, 0) for name in columns})
-        .join(F.broadcast(carries), [GROUP, BLOCK], "left")
-        .withColumns({name: with_carry(name) for name in columns})
-        .drop("_carry")
-    )

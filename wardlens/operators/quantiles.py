@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import is_finite
-from wardlens.operators.ordering import running_sum, sorted_blocks, with_running
+from wardlens.operators.ordering import running_sum, sorted_blocks
 
 
 def exact_quantiles(
@@ -19,10 +19,8 @@ def exact_quantiles(
     Without ``by`` there is always one row.
     """
     copies = frame.where(is_finite(value)).groupBy(*by, value).agg(F.count("*").alias("_copies"))
-    ranked = with_running(
-        sorted_blocks(copies, [value], by),
-        {"_up_to": running_sum("_copies"), "_from": running_sum("_copies", reverse=True)},
-    )
+    counts = {"_up_to": running_sum("_copies"), "_from": running_sum("_copies", reverse=True)}
+    ranked = sorted_blocks(copies, [value], by).with_running(counts).rows
     below = F.col("_up_to") - F.col("_copies")
     last_place = below + F.col("_from") - 1
 

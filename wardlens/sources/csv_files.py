@@ -12,26 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens.functions.temporal import parse_timestamp
+from wardlens.functions.text import lower_case
+from wardlens.operators.ordering import running_sum, sorted_blocks
 from wardlens.sources.hospital import MissingInputError
 
 RAW_RECORD = "raw_record"
 CODE_COLUMNS = ("icd9_code",)
+MAX_UNSPLIT_BYTES = 2**30
 
 # Spark reads a quoted empty field as null unless null has another spelling, here one never used.
-_UNUSED_NULL = chr(0xFFFF) * 2
+_DIALECT = {"escape": '"', "nullValue": chr(0xFFFF) * 2, "columnNameOfCorruptRecord": RAW_RECORD}
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _FLOAT = r"(?i)\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\z"
 
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.options(
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        nullValue=_UNUSED_NULL,
-        multiLine=multi_line,
-        columnNameOfCorruptRecord=RAW_RECORD,
-    )
+    # Without pruning, whether a record fits does not depend on which of its columns are read.
+    checks = {"header": True, "enforceSchema": False, "columnPruning": False}
+    return spark.read.options(multiLine=multi_line, **checks, **_DIALECT)
 
 
 def read_untyped(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -44,17 +42,63 @@ def read_typed(spark: SparkSession, path: str, schema: str, multi_line: bool = F
     """The declared columns, found in the header in any order and case, and ``RAW_RECORD``.
 
     That last column holds the text of a record that does not fit its types, and is null otherwise.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    ``multi_line`` allows line breaks inside quotes.
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    header = _reader(spark, multi_line).csv(path).columns
+    header = _reader(spark, multi_line=False).csv(path).columns
     if absent := [name for name in declared if name not in map(str.lower, header)]:
         raise MissingInputError(f"Columns missing from {path}: {', '.join(absent)}")
     fields = [StructField(name, declared.get(name.lower(), StringType())) for name in header]
-    records = _reader(spark, multi_line).csv(path, StructType(fields).add(RAW_RECORD, StringType()))
+    layout = StructType(fields).add(RAW_RECORD, StringType())
+    if multi_line and not _suits_whole_file_reader(spark, path):
+        records = _reassemble_records(spark, path, layout)
+    else:
+        records = _reader(spark, multi_line).csv(path, layout)
     return records.toDF(*map(str.lower, records.columns)).select(*declared, RAW_RECORD)
 
 
+def _suits_whole_file_reader(spark: SparkSession, path: str) -> bool:
+    """Spark's multi-line reader gives each file to one task, and in a file whose records end with
+    CRLF it drops the carriage returns inside texts too.
+    """
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    first_line = spark.read.text(path, lineSep="\n").first().value
+    return largest <= MAX_UNSPLIT_BYTES and not first_line.endswith("\r")
+
+
+def _reassemble_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Read lines in parallel and join them into records, at the cost of shuffling the text.
+
+    A line starts a record if an even number of quotes precedes it in its file.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+    )
+    order = ["file_block_start", "line"]
+    starts_record = 1 - (F.col("quotes_so_far") - F.col("quotes")) % 2
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
+    records = (
+        sorted_blocks(lines, order, by=["file_path"])
+        .with_running({"quotes_so_far": running_sum("quotes")})
+        .with_running({"record": running_sum(starts_record)})
+        .rows.groupBy("file_path", "record")
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("raw"))
+    )
+    header = ",".join(layout.names[:-1]).lower()
+    other_header = F.raise_error(F.concat(F.lit("The header differs in "), "file_path"))
+    is_data = (
+        F.when(F.col("record") > 1, F.col("raw") != "")
+        .when(lower_case(F.replace("raw", F.lit('"'))) == header, False)
+        .otherwise(other_header)
+    )
+    parsed = F.from_csv("raw", layout.toDDL(), _DIALECT)
+    return records.where(is_data).select(parsed.alias("fields")).select("fields.*")
+
+
 def infer_kinds(texts: DataFrame, always_text: Collection[str] = CODE_COLUMNS) -> DataFrame:
     """Per column, the first of integer, float, timestamp and text that fits all non-empty fields.
 

@@ -53,7 +53,7 @@ def ingest_exports(
     exports = dict(concurrently(spark, read, tables))
 
     def store(name: str) -> tuple[str, Load]:
-        # Parsed once and whole: whether a record fits must not depend on which columns are read.
+        # Parsed once for both writes; a lost executor's share is simply parsed again.
         records = exports[name].persist(StorageLevel.DISK_ONLY)
         try:
             readable = records.where(F.isnull(RAW_RECORD)).drop(RAW_RECORD)

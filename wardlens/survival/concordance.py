@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import BLOCK, running_sum, sorted_blocks, with_running
+from wardlens.operators.ordering import BLOCK, running_sum, sorted_blocks
 from wardlens.operators.summaries import union_all
 
 
@@ -32,14 +32,15 @@ def concordance_index(subjects: DataFrame, duration: str, event: str, risk: str)
         F.count("*").alias("size"), F.count_if(~F.col("censored")).alias("events")
     )
     time_order, risk_order = ["time", "censored", "risk"], ["risk", "time", "censored"]
-    cells = sorted_blocks(cells, time_order).withColumnRenamed(BLOCK, "time_block")
-    cells = sorted_blocks(cells, risk_order).withColumnRenamed(BLOCK, "risk_block")
+    by_time = sorted_blocks(cells, time_order)
+    by_risk = sorted_blocks(by_time.rows.withColumnRenamed(BLOCK, "time_block"), risk_order)
+    cells = by_risk.rows.withColumnRenamed(BLOCK, "risk_block")
 
     lower_risk = union_all(
         [
             _within_blocks(cells, "time_block", time_order),
             _within_blocks(cells, "risk_block", ["time_block", "risk"]),
-            _across_blocks(cells),
+            _across_blocks(cells, max(by_time.count, by_risk.count)),
         ]
     )
     counts = _outlasting(cells).unionByName(lower_risk.withColumn("kind", F.lit("concordant")))
@@ -66,7 +67,7 @@ def _outlasting(cells: DataFrame) -> DataFrame:
         F.sum("size").alias("size"), F.sum("events").alias("events")
     )
     blocks = sorted_blocks(times, ["time"], by=["kind", "risk"])
-    at_risk = with_running(blocks, {"at_risk": running_sum("size", reverse=True)})
+    at_risk = blocks.with_running({"at_risk": running_sum("size", reverse=True)}).rows
     return at_risk.select("kind", "events", (F.col("at_risk") - F.col("events")).alias("partners"))
 
 
@@ -98,9 +99,8 @@ def _later_and_lower(ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return found
 
 
-def _across_blocks(cells: DataFrame) -> DataFrame:
+def _across_blocks(cells: DataFrame, side: int) -> DataFrame:
     """The events of each grid square, and the subjects of squares both later and lower in risk."""
-    side = (cells.agg(F.max(F.greatest("time_block", "risk_block"))).first()[0] or 0) + 1
     empty_grid = cells.sparkSession.range(side * side).select(
         (F.col("id") / side).cast("int").alias("time_block"), (F.col("id") % side).alias("risk_block")
     )

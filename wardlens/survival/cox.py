@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.numeric import finite
 from wardlens.survival.concordance import concordance_index
 from wardlens.survival.kaplan_meier import Z_95
 from wardlens.survival.likelihood import PartialLikelihood
@@ -37,7 +38,7 @@ class CoxModel:
     def log_hazard(self) -> Column:
         """A subject's fitted hazard, as a logarithm relative to all covariates being 0."""
         terms = zip(self.covariates, self.coefficients, strict=True)
-        return sum(F.col(name) * coefficient for name, coefficient in terms)
+        return sum(finite(name) * coefficient for name, coefficient in terms)
 
 
 def fit_cox(

@@ -5,12 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import (
-    running_product,
-    running_sum,
-    sorted_blocks,
-    with_running,
-)
+from wardlens.operators.ordering import running_product, running_sum, sorted_blocks
 
 # The standard normal quantile of a two-sided 95% interval.
 Z_95 = 1.959964
@@ -36,17 +31,16 @@ def kaplan_meier(
     )
 
     events, at_risk, survival = F.col("events"), F.col("at_risk"), F.col("survival")
-    counted = with_running(
-        sorted_blocks(steps, [duration], by),
-        {"at_risk": running_sum(events + F.col("censored"), reverse=True)},
-    )
     survivors = (at_risk - events).cast("double")
-    curve = with_running(
-        counted,
-        {
-            "survival": running_product(F.when(events > 0, survivors / at_risk).otherwise(1.0)),
-            "greenwood": running_sum(F.try_divide(events, at_risk * survivors)),
-        },
+    estimates = {
+        "survival": running_product(F.when(events > 0, survivors / at_risk).otherwise(1.0)),
+        "greenwood": running_sum(F.try_divide(events, at_risk * survivors)),
+    }
+    curve = (
+        sorted_blocks(steps, [duration], by)
+        .with_running({"at_risk": running_sum(events + F.col("censored"), reverse=True)})
+        .with_running(estimates)
+        .rows
     )
     half_width = z * F.sqrt("greenwood") / -F.log(survival)
     exponent = F.when((survival > 0) & (survival < 1), F.exp(half_width)).otherwise(1.0)

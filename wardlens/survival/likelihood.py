@@ -66,7 +66,7 @@ class PartialLikelihood:
         complete = complete.toDF("time", "event", *names).dropna()
         # The input partition tells apart subjects that are alike, so that blocks can split them.
         spread = complete.withColumn("origin", F.spark_partition_id())
-        blocks = sorted_blocks(spread, ["time", *names, "origin"])
+        blocks = sorted_blocks(spread, ["time", *names, "origin"]).rows
         self.subjects, self.events, centres, scales = blocks.agg(
             F.count("*"),
             F.count_if("event"),
