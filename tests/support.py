@@ -10,9 +10,9 @@ from types import ModuleType
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlens.operators.bounded import small_frame
 from wardlens.sources.schemas import SCHEMAS
 
 START = datetime(2201, 1, 1)
@@ -30,16 +30,15 @@ def at(hours: float) -> datetime:
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    """A frame from tuples, or from dictionaries that may leave columns out."""
-    fields = StructType.fromDDL(schema)
-    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+    """A frame from tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
 def table(spark: SparkSession, name: str, columns: str, rows) -> DataFrame:
     """A hospital table with values in the named columns and nulls in all others."""
     named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    return frame(spark, SCHEMAS[name], named)
+    return small_frame(spark, named, SCHEMAS[name])
 
 
 @contextmanager

@@ -96,6 +96,12 @@ def test_splits_have_exact_sizes_and_ignore_the_layout(spark):
     assert split(spark.range(14, -1, -1, 3)) == fifteen != split(spark.range(15), seed=1)
 
 
+def test_a_split_stays_exact_where_many_hashes_share_their_leading_digits(spark):
+    split = sampling.split_exactly(spark.range(1_000_003), "id", sampling.TEST_AND_VALIDATION)
+    sizes = [("test", 200_001), ("validation", 160_001), ("train", 640_001)]
+    assert_rows(split.groupBy("split").count(), sizes)
+
+
 def test_samples_are_exact_and_repeatable(spark):
     drawn = rows_of(sampling.sample_exactly(spark.range(1_000), "id", 5))
     assert [draw for draw, _ in drawn] == [1, 2, 3, 4, 5]
@@ -159,10 +165,9 @@ def test_top_counts_rank_null_first_on_ties(spark):
 
 def test_profiles_count_nan_as_missing_and_cover_empty_tables(spark):
     rows = frame(spark, "x double, s string", [(nan, ""), (inf, None)])
-    assert_rows(
-        summaries.profile({"full": rows, "empty": rows.select("s").limit(0)}),
-        [("full", "x", "double", 2, 2, 1), ("full", "s", "string", 2, 2, 1), ("empty", "s", "string", 0, 1, 0)],
-    )
+    full = [("full", "x", "double", 2, 2, 1), ("full", "s", "string", 2, 2, 1)]
+    profiled = summaries.profile({"full": rows, "empty": rows.select("s").limit(0)})
+    assert_rows(profiled, [*full, ("empty", "s", "string", 0, 1, 0)])
 
 
 def test_a_later_table_name_replaces_an_earlier_one_for_one_query(spark):

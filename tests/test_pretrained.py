@@ -44,7 +44,8 @@ def test_tagged_entities_keep_their_offsets_across_windows(spark, save_model, tm
     load = partial(OnnxEntityTagger, *save_model(np.eye(3)[[0, 0, 1, 1, 2]]), tags, max_tokens=3)
     texts = ["🙂 heart  failure, no failure heart", "nothing", None]
     found = [(2, 16, "heart  failure"), (21, 28, "failure"), (29, 34, "heart")]
+    notes = table(spark, "noteevents", "note_id text", enumerate(texts))
     assert_rows(
-        store_model_entities(table(spark, "noteevents", "note_id text", enumerate(texts)), load, str(tmp_path)),
+        store_model_entities(notes, load, str(tmp_path)),
         [(0, [(*entity, "PROBLEM") for entity in found]), (1, []), (2, [])],
     )

@@ -19,7 +19,8 @@ def admissions(spark):
 
 def test_demographics_use_calendar_years_and_come_sorted(spark, admissions):
     born = datetime(2000, 12, 31)
-    people = [(1, "F", born, datetime(2060, 1, 1)), (2, "F", born, datetime(2090, 1, 1)), (3, None, born, None)]
+    people = [(1, "F", born, datetime(2060, 1, 1)), (2, "F", born, datetime(2090, 1, 1))]
+    people += [(3, None, born, None)]
     patients = table(spark, "patients", "subject_id gender dob dod", people)
     assert rows_of(cohort.demographics(patients, admissions)) == [
         (None, None, 100.0, None),
@@ -48,7 +49,8 @@ def test_the_reported_correlation_differs_from_pearsons(spark, admissions, lengt
 
 def test_workload_is_cut_toward_zero_but_its_share_is_not(spark, admissions):
     roles = table(spark, "d_codes", "kind cgid label", [("caregiver", 1, "RN"), ("caregiver", 2, "MD")])
-    work = [(1, 1, 1, at(0), at(84)), (1, 1, 1, at(0), None), (1, 1, 2, at(36), at(0)), (9, 1, 1, at(0), at(5))]
+    work = [(1, 1, 1, at(0), at(84)), (1, 1, 1, at(0), None), (1, 1, 2, at(36), at(0))]
+    work += [(9, 1, 1, at(0), at(5))]
     procedures = table(spark, "procedureevents", "subject_id hadm_id cgid starttime endtime", work)
     assert_rows(
         overview.caregiver_workload(procedures, roles, admissions),

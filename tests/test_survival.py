@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 from itertools import permutations
 
 import numpy as np
@@ -53,7 +54,8 @@ def test_a_worked_curve_with_its_band_and_median(spark):
     subjects = frame(spark, "t int, e int", [(1, 1), (2, 1), (2, 0), (3, 1), (4, 0), (None, 1)])
     curve = kaplan_meier(subjects, "t", "e")
     rows = sorted(rows_of(curve))
-    assert [row[:4] for row in rows] == [(0, 5, 0, 0), (1, 5, 1, 0), (2, 4, 1, 1), (3, 2, 1, 0), (4, 1, 0, 1)]
+    counts = [(0, 5, 0, 0), (1, 5, 1, 0), (2, 4, 1, 1), (3, 2, 1, 0), (4, 1, 0, 1)]
+    assert [row[:4] for row in rows] == counts
     assert [row[4] for row in rows] == pytest.approx([1, 0.8, 0.6, 0.3, 0.3])
     assert rows[0][5:] == (1, 1)
     assert rows[1][5:] == pytest.approx((0.203809, 0.969180), abs=1e-6)
@@ -69,7 +71,8 @@ def test_strata_are_independent_and_keep_negative_times(spark):
 
 
 def test_the_living_are_censored_and_undated_deaths_left_out(spark):
-    admissions = table(spark, "admissions", "hadm_id subject_id admittime", [(n, n, at(12)) for n in range(4)])
+    at_noon = [(key, key, at(12)) for key in range(4)]
+    admissions = table(spark, "admissions", "hadm_id subject_id admittime", at_noon)
     people = [(0, at(0), 1), (1, None, 0), (2, None, 1), (3, at(60), None)]
     patients = table(spark, "patients", "subject_id dod expire_flag", people)
     subjects = time_to_death(admissions, patients, "2201-01-11").select("hadm_id", "days", "event")
@@ -93,19 +96,16 @@ def test_cox_fit_is_the_maximum_of_the_brute_force_likelihood(spark, tied_subjec
     subjects = frame(spark, SUBJECTS, [*tied_subjects, (1, True, None, 0.0), (1, True, math.inf, 0.0)])
     model = cox.fit_cox(subjects, "t", "event", ["x", "y"])
     beta, steps = np.array(model.coefficients), np.eye(2) * 1e-4
+    likelihood = partial(efron_log_likelihood, tied_subjects)
 
     def slope(point):
-        rises = [
-            efron_log_likelihood(tied_subjects, point + step) - efron_log_likelihood(tied_subjects, point - step)
-            for step in steps
-        ]
-        return np.array(rises) / 2e-4
+        return np.array([likelihood(point + step) - likelihood(point - step) for step in steps]) / 2e-4
 
     information = np.array([slope(beta - step) - slope(beta + step) for step in steps]) / 2e-4
     assert slope(beta) == pytest.approx([0, 0], abs=1e-4)
     assert model.std_errors == pytest.approx(np.sqrt(np.diag(np.linalg.inv(information))), rel=1e-5)
 
-    fitted, null = (efron_log_likelihood(tied_subjects, point) for point in (beta, beta * 0))
+    fitted, null = likelihood(beta), likelihood(beta * 0)
     scored = [(time, event, beta @ [x, y]) for time, event, x, y in tied_subjects]
     events, gain = sum(row[1] for row in tied_subjects), 2 * (fitted - null)
     assert_rows(

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from wardlens.jobs.resume import process_once
 from wardlens.prompts.generation import LanguageModel, risk_level
 from wardlens.prompts.styles import prompts_in_every_style
-from wardlens.session import shuffle_partitions
 from wardlens.sources.storage import materialize
 
 PROMPTS_PER_PART = 1_000_000
@@ -25,7 +24,7 @@ def generate_responses(
     times its concurrency calls at once.
     """
     prompts = materialize(prompts)
-    tasks = tasks or shuffle_partitions(prompts.sparkSession)
+    tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
 
     def send(part: DataFrame) -> DataFrame:
         return part.repartition(tasks, *part.columns).withColumn("response", model.respond("prompt"))

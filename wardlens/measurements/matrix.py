@@ -24,7 +24,8 @@ def item_matrix(readings: Readings, fill: Fill = "zero") -> DataFrame:
     before its first.
     """
     cells = readings.slotted.groupBy(*TIME_KEY, "slot").agg(F.avg("valuenum").alias("value"))
-    times, items = cells.groupBy(*TIME_KEY), len(readings.items)
+    # A time now has at most one cell per item, and cells are cheaper to shuffle than partial lists.
+    times, items = cells.repartition(*TIME_KEY).groupBy(*TIME_KEY), len(readings.items)
     if fill == "forward":
         lists = [F.collect_list("slot").alias("slots"), F.collect_list("value").alias("values")]
         rows, values = fill_forward(times.agg(*lists), items), F.col("item_values")

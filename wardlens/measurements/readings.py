@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import is_finite
-from wardlens.operators.bounded import collect_at_most
+from wardlens.operators.bounded import collect_at_most, small_frame
 from wardlens.operators.summaries import union_all
 from wardlens.sources.schemas import ADMISSION_KEY
 
@@ -56,12 +55,11 @@ class Readings:
     @cached_property
     def slotted(self) -> DataFrame:
         """The readings with their item given as its ``slot`` in the feature order."""
-        schema = pa.schema({"source": pa.string(), "itemid": pa.int64(), "slot": pa.int32()})
         slots = [
             {"source": source, "itemid": itemid, "slot": slot}
             for slot, (source, itemid) in enumerate(self.items)
         ]
-        table = self.rows.sparkSession.createDataFrame(pa.Table.from_pylist(slots, schema))
+        table = small_frame(self.rows.sparkSession, slots, "source string, itemid bigint, slot int")
         return self.rows.join(F.broadcast(table), ["source", "itemid"]).drop("source", "itemid")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.encoding import TableEncoder
 from wardlens.operators.sampling import SEED, TEST_ONLY, in_split, split_exactly
-from wardlens.session import training_partitions
-from wardlens.sources.storage import write_table
+from wardlens.session import iteration_partitions
+from wardlens.sources.storage import materialize, write_table
 
 LABEL = "hospital_expire_flag"
 
@@ -31,8 +31,6 @@ CATEGORIES = (
 )
 LEAK_FREE_CATEGORIES = tuple(name for name in CATEGORIES if name != "discharge_location")
 
-STAYS_PER_PARTITION = 1_000
-
 
 def labelled(stays: DataFrame) -> DataFrame:
     """The stays whose outcome is known."""
@@ -68,7 +66,7 @@ class MortalityModel:
             raise ValueError("There are no stays with a known outcome to train on.")
         encoder = TableEncoder.fit(stays, NUMBERS, categories)
         # Bootstrap samples are drawn per partition in row order, so both are fixed by the key.
-        partitions = training_partitions(stays.sparkSession, rows, STAYS_PER_PARTITION)
+        partitions = iteration_partitions(stays.sparkSession, rows)
         ordered = stays.repartition(partitions, "icustay_id").sortWithinPartitions("icustay_id")
         both_outcomes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         examples = encoder.transform(ordered).select(
@@ -108,9 +106,12 @@ def predict_mortality(
     stays: DataFrame, categories: Sequence[str] = CATEGORIES, seed: int = SEED
 ) -> DataFrame:
     """Hold out a random fifth of the labelled stays, learn from the others, and score them all."""
-    needed = labelled(stays).select("icustay_id", LABEL, *NUMBERS, *categories)
+    needed = materialize(labelled(stays).select("icustay_id", LABEL, *NUMBERS, *categories))
     split = split_exactly(needed, "icustay_id", TEST_ONLY, seed)
-    model = MortalityModel.fit(in_split(split, "train"), categories, seed=seed)
-    return model.score(split).select(
+    if needed.isEmpty():
+        scored = split.withColumns({"probability": F.lit(0.0), "prediction": F.lit(0)})
+    else:
+        scored = MortalityModel.fit(in_split(split, "train"), categories, seed=seed).score(split)
+    return scored.select(
         "icustay_id", F.col(LABEL).alias("label"), "split", "probability", "prediction"
     )

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from wardlens.session import shuffle_partitions
+from wardlens.session import estimated_bytes, shuffle_partitions
+
+BYTES_PER_PARTITION = 2**23
 
 
 def by_note(notes: DataFrame) -> DataFrame:
@@ -11,5 +13,16 @@ def by_note(notes: DataFrame) -> DataFrame:
     Text is smaller than the tokens and matches that come out of it. Shuffling it once, up front,
     lets every later window, grouping and join on ``note_id`` run in place.
     """
-    partitions = shuffle_partitions(notes.sparkSession)
+    spark = notes.sparkSession
+    # Text costs far more per byte than adaptive execution assumes, so the number is fixed here.
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(notes) // BYTES_PER_PARTITION)
+    partitions = min(wanted, shuffle_partitions(spark))
     return notes.select("note_id", "text").repartition(partitions, "note_id")
+
+
+def with_findings(notes: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join what was found in notes back to them, in place.
+
+    The hint stops Spark from broadcasting the findings, whose size it underestimates.
+    """
+    return notes.join(findings.hint("merge"), "note_id", how)

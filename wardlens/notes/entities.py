@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import lower_case, tokenize
-from wardlens.notes.corpus import by_note
+from wardlens.notes.corpus import by_note, with_findings
 from wardlens.notes.matching import keep_longest, pattern_spans, phrase_matches, phrase_spans
 from wardlens.operators.summaries import union_all
 from wardlens.sources.hospital import of_kind
@@ -95,7 +95,7 @@ def _with_entity_lists(corpus: DataFrame, found: Mapping[str, DataFrame]) -> Dat
     placed = F.struct("start", "entry_id", F.struct("text", "label").alias("entity"))
     in_order = F.sort_array(F.collect_list(placed))["entity"]
     for name, matches in found.items():
-        corpus = corpus.join(matches.groupBy("note_id").agg(in_order.alias(name)), "note_id", "left")
+        corpus = with_findings(corpus, matches.groupBy("note_id").agg(in_order.alias(name)))
     return corpus.withColumns({name: F.coalesce(name, F.array().cast(ENTITY_LIST)) for name in found})
 
 
@@ -123,4 +123,4 @@ def with_mention_counts(
     candidates = corpus.where(lower_case("text").contains(term.split()[0]))
     found = _term_matches(candidates, lexicon).where(F.col("text") == term)
     counts = found.groupBy("note_id").agg(F.count("*").cast("int").alias(name))
-    return rows.join(counts, "note_id", "left").fillna({name: 0})
+    return with_findings(rows, counts).fillna({name: 0})

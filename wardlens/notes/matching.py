@@ -12,7 +12,6 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrays import array_literal
 from wardlens.functions.text import TOKEN, lower_case, split_tokens, tokenize
 from wardlens.operators.bounded import collect_at_most
 from wardlens.operators.joins import lookup_join
@@ -21,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 MATCH_COLUMNS = ["note_id", "start", "end", "text", "entry_id", "label"]
 MAX_PATTERNS = 10_000
+SEGMENT_TOKENS = 32
 
 # A token together with whatever separates it from the token before.
 _PIECE = r"\G[^\p{L}\p{Nd}]*+" + TOKEN
@@ -35,14 +35,11 @@ def phrase_matches(notes: DataFrame, phrases: DataFrame) -> DataFrame:
 
     Spans are counted in tokens, and ``text`` is the tokens with single spaces between.
     """
-    entries, lengths = _phrase_entries(phrases, tokenize)
-    longest, start = max(lengths, default=0), F.col("start")
-    ahead = F.transform("tokens", lambda _, place: F.slice("tokens", place + 1, longest))
-    tokens = notes.select("note_id", tokenize("text").alias("tokens")).select(
-        "note_id", F.posexplode(ahead).alias("start", "ahead")
-    )
-    matches = _join_runs(tokens, entries, lengths)
-    spans = {"end": start + F.col("length"), "text": F.col("run")}
+    spelled = phrases.select("entry_id", "label", tokenize("phrase").alias("tokens"))
+    tokenized = notes.select("note_id", tokenize("text").alias("tokens"))
+    matches = _match_runs(_segments(tokenized, spelled), spelled, fold=lambda token: token)
+    start = F.col("segment") * SEGMENT_TOKENS + F.col("place")
+    spans = {"start": start, "end": start + F.col("length"), "text": F.col("run")}
     return matches.withColumns(spans).select(*MATCH_COLUMNS)
 
 
@@ -52,58 +49,74 @@ def phrase_spans(notes: DataFrame, phrases: DataFrame) -> DataFrame:
     Spans are counted in code points, ``text`` is the original characters, and ``length`` is the
     number of tokens.
     """
-    entries, lengths = _phrase_entries(phrases, lambda p: F.transform(split_tokens(p), lower_case))
-    in_order = Window.partitionBy("note_id").orderBy("place")
 
-    def next_few(own: str, following: str) -> Column:
-        steps = range(1, max(lengths, default=1))
-        return F.array(own, *(F.lead(following, step).over(in_order) for step in steps))
+    def pieces(first: Column | int, count: Column | int) -> Column:
+        return F.concat_ws("", F.slice("pieces", first, count))
 
-    split = notes.select(
+    spelled = phrases.select("entry_id", "label", split_tokens("phrase").alias("tokens"))
+    tokenized = notes.select(
         "note_id",
-        split_tokens("text").alias("token"),
-        F.regexp_extract_all("text", F.lit(_PIECE), 0).alias("piece"),
+        split_tokens("text").alias("tokens"),
+        F.regexp_extract_all("text", F.lit(_PIECE), 0).alias("pieces"),
     )
-    tokens = (
-        split.select("note_id", F.posexplode(F.arrays_zip("token", "piece")).alias("place", "at"))
-        .select("note_id", "place", "at.*", lower_case("at.token").alias("folded"))
-        .select(
-            "note_id",
-            (_running_total(F.length("piece"), in_order) - F.length("token")).alias("start"),
-            next_few("folded", "folded").alias("ahead"),
-            next_few("token", "piece").alias("written"),
-        )
+    width, place = F.length(pieces(1, SEGMENT_TOKENS)), F.col("place")
+    offset = _running_total(width, Window.partitionBy("note_id").orderBy("segment")) - width
+    segments = _segments(tokenized, spelled).withColumn("offset", offset)
+
+    first_token = F.col("tokens")[place]
+    spans = {
+        "start": F.col("offset") + F.length(pieces(1, place + 1)) - F.length(first_token),
+        "text": F.concat(first_token, pieces(place + 2, F.col("length") - 1)),
+    }
+    return (
+        _match_runs(segments, spelled, fold=lower_case)
+        .withColumns(spans)
+        .withColumn("end", F.col("start") + F.length("text"))
+        .select(*MATCH_COLUMNS, "length")
     )
-    matches = _join_runs(tokens, entries, lengths)
-    text = F.array_join(F.slice("written", 1, F.col("length")), "")
-    spans = {"end": F.col("start") + F.length(text), "text": text}
-    return matches.withColumns(spans).select(*MATCH_COLUMNS, "length")
 
 
 def _running_total(lengths: Column, order: WindowSpec) -> Column:
     return F.sum(lengths).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
 
 
-def _phrase_entries(
-    phrases: DataFrame, tokens_of: Callable[[str], Column]
-) -> tuple[DataFrame, list[int]]:
-    """The first entry for each run of tokens that a phrase spells, and the lengths of those runs."""
-    spelled = phrases.select("entry_id", "label", tokens_of("phrase").alias("tokens"))
-    lengths = spelled.agg(F.collect_set(F.array_size("tokens"))).first()[0]
-    entries = spelled.groupBy(F.array_join("tokens", " ").alias("run")).agg(
-        F.min("entry_id").alias("entry_id"), F.min_by("label", "entry_id").alias("label")
+def _segments(tokenized: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Cut each note's lists into short segments, which overlap by enough for the longest phrase.
+
+    A token's row can then carry its surroundings at a cost that does not grow with the note.
+    """
+    size = SEGMENT_TOKENS + (phrases.agg(F.max(F.array_size("tokens"))).first()[0] or 0)
+    lists = [name for name in tokenized.columns if name != "note_id"]
+    firsts = F.sequence(F.lit(1), F.array_size("tokens") + 1, F.lit(SEGMENT_TOKENS))
+    cut = F.transform(
+        firsts, lambda first: F.struct(*(F.slice(name, first, size).alias(name) for name in lists))
     )
-    return entries, sorted(set(lengths) - {0})
+    numbered = tokenized.select("note_id", F.posexplode(cut).alias("segment", "lists"))
+    return numbered.select("note_id", "segment", "lists.*")
 
 
-def _join_runs(tokens: DataFrame, entries: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Look up the runs that start at each token, given the tokens ``ahead`` from there."""
-    length = F.col("length")
-    runs = (
-        tokens.withColumn("length", F.explode(array_literal(lengths, "int")))
-        .where(F.get("ahead", length - 1).isNotNull())
-        .withColumn("run", F.concat_ws(" ", F.slice("ahead", 1, length)))
+def _match_runs(
+    segments: DataFrame, phrases: DataFrame, fold: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``place`` and ``length`` of every run of tokens that spells a phrase after ``fold``.
+
+    Runs are built only where a phrase of that length starts with that token. Of phrases with equal
+    tokens, only the first entry counts.
+    """
+    openings = phrases.select(
+        fold(F.get("tokens", 0)).alias("opening"), F.array_size("tokens").alias("length")
+    ).distinct()
+    entries = phrases.groupBy(fold(F.concat_ws(" ", "tokens")).alias("run")).agg(
+        F.min("entry_id").alias("entry_id"), F.min_by("label", "entry_id").alias("label")
+    )
+    tokens = (
+        segments.select("*", F.posexplode("tokens").alias("place", "token"))
+        .where(F.col("place") < SEGMENT_TOKENS)
+        .withColumn("opening", fold(F.col("token")))
     )
+    run = fold(F.concat_ws(" ", F.slice("tokens", F.col("place") + 1, F.col("length"))))
+    is_whole = F.col("place") + F.col("length") <= F.array_size("tokens")
+    runs = lookup_join(tokens, openings, ["opening"]).where(is_whole).withColumn("run", run)
     return lookup_join(runs, entries, ["run"])
 
 
@@ -123,9 +136,10 @@ def pattern_spans(notes: DataFrame, patterns: DataFrame, ignore_case: bool = Fal
     searches = F.array(*map(search, _valid_patterns(notes.sparkSession, rows))).cast(
         "array<struct<entry_id: bigint, label: string, parts: array<string>>>"
     )
+    unfenced = F.replace("text", F.lit(_FENCE), F.lit("\N{REPLACEMENT CHARACTER}"))
     # The parts alternate between unmatched and matched text.
     parts = (
-        notes.select("note_id", F.replace("text", F.lit(_FENCE), F.lit("\N{REPLACEMENT CHARACTER}")).alias("text"))
+        notes.select("note_id", unfenced.alias("text"))
         .select("note_id", F.inline(searches))
         .where(F.array_size("parts") > 1)
         .select("note_id", "entry_id", "label", F.posexplode("parts").alias("place", "part"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.notes.corpus import by_note
+from wardlens.notes.corpus import by_note, with_findings
 from wardlens.notes.entities import HYPOTENSION, mentions_column, with_mention_counts
 from wardlens.notes.sentiment import note_sentiment
 
@@ -12,7 +12,7 @@ def note_signals(notes: DataFrame, lexicon: DataFrame, target: str = HYPOTENSION
     """The patient, admission, sentiment and mentions of ``target`` of every note with a text."""
     owners = notes.select("note_id", "subject_id", "hadm_id")
     scored = with_mention_counts(note_sentiment(notes, lexicon), by_note(notes), lexicon, target)
-    return owners.join(scored, "note_id")
+    return with_findings(owners, scored, "inner")
 
 
 def admission_signals(

@@ -1,6 +1,11 @@
 """Moving small things, such as model parameters, between Spark and the calling process."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 class TooManyRowsError(ValueError):
@@ -13,3 +18,9 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise TooManyRowsError(f"More than {limit:,} {what}.")
     return rows
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few rows as part of the plan itself, so that reading them starts no Python task."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)

@@ -5,20 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.session import shuffle_partitions
+from wardlens.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
 _SALT = "_salt"
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark sizes the frame within the session's own broadcast threshold."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -28,7 +21,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, as an inner, left, semi or anti join.
 
-    A lookup within the broadcast threshold is left for Spark to broadcast. Beyond it, keys that
+    A lookup within the session's broadcast threshold is broadcast. Beyond it, the keys that
     hold over ``HOT_KEY_SHARE`` of the facts are salted: their facts spread over all reducers
     and their lookup rows are copied to each. Milder skew is left to adaptive execution.
 
@@ -37,8 +30,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
-    if fits_broadcast(lookup):
-        return facts.join(lookup, list(keys), how)
+    if estimated_bytes(lookup) <= broadcast_threshold(facts.sparkSession):
+        return facts.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     source = facts if skewed_like is None else skewed_like

@@ -7,17 +7,19 @@ seed alone and not on how the input is ordered, partitioned or recomputed.
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import number_rows
 from wardlens.operators.summaries import first_rows
 
 SEED = 42
 TEST_ONLY = {"test": 0.2}
 TEST_AND_VALIDATION = {"test": 0.2, "validation": 0.2}
 
+_LOWEST_HASH, _HASH_BITS, _DIGIT_BITS = -(2**63), 64, 12
+
 
 def random_order(key: str, seed: int = SEED) -> list[Column]:
     """Sort keys that shuffle the rows repeatably."""
@@ -32,17 +34,37 @@ def sample_exactly(frame: DataFrame, key: str, n: int, seed: int = SEED) -> Data
 def split_exactly(
     frame: DataFrame, key: str, held_out: Mapping[str, float], seed: int = SEED
 ) -> DataFrame:
-    """Add a ``split`` column; the result is materialized.
+    """Add a ``split`` column. Only the keys are read, a few times, and no row is shuffled.
 
     Each held-out set in turn takes its share, rounded up, of the rows still left. The rest
-    are ``train``.
+    are ``train``. The key must be an integer, so that no two rows have the same hash.
     """
-    numbered, rows = number_rows(frame, random_order(key, seed), "split")
+    draw, _ = random_order(key, seed)
+
+    @cache
+    def histogram(low: int, bits: int) -> list[Row]:
+        """The rows per leading digit, among the hashes from ``low`` that vary in ``bits`` bits."""
+        digits = F.shiftright(draw, max(bits - _DIGIT_BITS, 0))
+        return sorted(frame.where(draw.between(low, low + 2**bits - 1)).groupBy(digits).count().collect())
+
+    def cut_after(rows: int, low: int = _LOWEST_HASH, bits: int = _HASH_BITS) -> int:
+        """A hash with exactly ``rows`` hashes at or below it, found one digit at a time."""
+        finer = max(bits - _DIGIT_BITS, 0)
+        for digits, count in histogram(low, bits):
+            if rows < count and finer:
+                return cut_after(rows, digits << finer, finer)
+            if rows <= count:
+                break
+            rows -= count
+        return ((digits + 1) << finer) - 1
+
+    total = sum(count for _, count in histogram(_LOWEST_HASH, _HASH_BITS))
     taken, sets = 0, []
     for name, share in held_out.items():
-        taken += math.ceil(Fraction(str(share)) * (rows - taken))
-        sets.append(F.when(F.col("split") <= taken, name))
-    return numbered.withColumn("split", F.coalesce(*sets, F.lit("train")))
+        taken += math.ceil(Fraction(str(share)) * (total - taken))
+        if taken:
+            sets.append(F.when(draw <= cut_after(taken), name))
+    return frame.withColumn("split", F.coalesce(*sets, F.lit("train")))
 
 
 def in_split(frame: DataFrame, *names: str) -> DataFrame:

@@ -41,7 +41,8 @@ def standardize(frame: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     moments = frame.agg(*(F.array(F.avg(v), F.stddev_pop(v)) for v in values.values())).first()
     for name, (mean, deviation) in zip(list(values), moments, strict=True):
         if mean is not None:
-            values[name] = (values[name] - mean) * _inverse_deviation(mean, deviation)
+            # Adding zero turns the negative zero that a constant can give into a plain one.
+            values[name] = (values[name] - mean) * _inverse_deviation(mean, deviation) + 0.0
     return frame.withColumns(values)
 
 

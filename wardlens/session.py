@@ -1,10 +1,11 @@
 """Setting up a Spark session, and sizing work to it."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,9 +27,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def training_partitions(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
-    """Partitions for an iterative fit: one per ``rows_per_partition``, up to a shuffle's width."""
-    return max(1, min(rows // rows_per_partition, shuffle_partitions(spark)))
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The largest size in bytes that the session is willing to broadcast; negative for none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a frame's size, which costs no job."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def iteration_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for an iterative fit, which pays for every task again in every step.
+
+    The tasks and the rows per task grow together, up to the width of a shuffle.
+    """
+    return max(1, min(math.isqrt(rows // 100), shuffle_partitions(spark)))
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 5) -> list:

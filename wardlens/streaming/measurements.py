@@ -55,7 +55,7 @@ def _first_arrivals(readings: DataFrame, batch: int, destination: Destination) -
     A row that is sent again is an exact copy, so only the ids of its own period need checking.
     """
     ledger = f"{destination.folder}/row_ids"
-    distinct = materialize(readings.dropDuplicates(["row_id"]))
+    distinct = materialize(readings.distinct())
     ids = distinct.select("row_id", PARTITION).hint("rebalance", PARTITION)
     write_table(ids, ledger, f"batch={batch}", partition_by=[PARTITION])
     seen = read_or_empty(

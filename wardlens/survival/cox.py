@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite
+from wardlens.operators.bounded import small_frame
 from wardlens.survival.concordance import concordance_index
 from wardlens.survival.kaplan_meier import Z_95
 from wardlens.survival.likelihood import PartialLikelihood
@@ -88,18 +88,13 @@ def fit_cox(
 
 def coefficient_table(spark: SparkSession, model: CoxModel, z_level: float = Z_95) -> DataFrame:
     """Per covariate: coefficient, hazard ratio, standard error, bounds and Wald test."""
-    unknown = [None] * len(model.covariates)
-    tests = map(_two_sided_p, model.coefficients or [], model.std_errors or [])
-    fitted = pa.table(
-        {
-            "covariate": model.covariates,
-            "coef": pa.array(model.coefficients or unknown, pa.float64()),
-            "std_error": pa.array(model.std_errors or unknown, pa.float64()),
-            "p": pa.array(list(tests) or unknown, pa.float64()),
-        }
-    )
+    rows = [{"covariate": name} for name in model.covariates]
+    if not model.failure:
+        for row, value, error in zip(rows, model.coefficients, model.std_errors, strict=True):
+            row.update(coef=value, std_error=error, p=chi_squared_tail((value / error) ** 2, 1))
+    fitted = small_frame(spark, rows, "covariate string, coef double, std_error double, p double")
     coef, std_error = F.col("coef"), F.col("std_error")
-    return spark.createDataFrame(fitted).select(
+    return fitted.select(
         "covariate",
         "coef",
         F.exp(coef).alias("hazard_ratio"),
@@ -136,10 +131,6 @@ def fit_summary(model: CoxModel, subjects: DataFrame, duration: str, event: str)
     )
 
 
-def _two_sided_p(coefficient: float, std_error: float) -> float:
-    return chi_squared_tail((coefficient / std_error) ** 2, 1)
-
-
 def chi_squared_tail(statistic: float, degrees: int) -> float:
     """The upper tail of the chi-squared distribution, in closed form for whole degrees."""
     half = statistic / 2

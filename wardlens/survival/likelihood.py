@@ -74,7 +74,8 @@ class PartialLikelihood:
             F.array(*(F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(1.0) for x in names)),
         ).first()
         self.scales = np.array(scales)
-        standardized = map(lambda x, centre, scale: (F.col(x) - centre) / scale, names, centres, scales)
+        moments = zip(names, centres, scales, strict=True)
+        standardized = ((F.col(name) - centre) / scale for name, centre, scale in moments)
         self._blocks = blocks.select(BLOCK, "time", "event", F.array(*standardized).alias("x"))
 
     def at(self, beta: np.ndarray) -> Evaluation:
