@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, settings
 from wardlens.operators import encoding, imputation, ordering, sampling, scaling, summaries
 from wardlens.operators.bounded import TooManyRowsError, collect_at_most
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, with_true_size
 from wardlens.operators.named_sql import run_sql
 from wardlens.operators.quantiles import exact_quantiles
 
@@ -86,6 +86,15 @@ def test_a_salted_lookup_spreads_identical_rows_of_a_hot_key(spark):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) <= 12_000
 
 
+def test_a_small_summary_of_a_large_table_is_broadcast_once_its_size_is_known(spark, capsys):
+    facts = spark.range(1_000_000).select((F.col("id") % 3).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        lookup_join(facts, with_true_size(facts.groupBy("key").count()), ["key"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_splits_have_exact_sizes_and_ignore_the_layout(spark):
     def split(rows, seed=42):
         return dict(sampling.split_exactly(rows, "id", sampling.TEST_AND_VALIDATION, seed).collect())

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, at, frame, rows_of, table
+from wardlens.operators import ordering
 from wardlens.survival import cox
 from wardlens.survival.concordance import concordance_index
 from wardlens.survival.kaplan_meier import kaplan_meier, median_time
@@ -79,7 +80,8 @@ def test_the_living_are_censored_and_undated_deaths_left_out(spark):
     assert_rows(subjects, [(0, -1, True), (1, 9, False), (3, 2, False)])
 
 
-def test_concordance_equals_counting_every_pair(spark, tied_subjects):
+def test_concordance_equals_counting_every_pair(spark, tied_subjects, monkeypatch):
+    monkeypatch.setattr(ordering, "IN_MEMORY_ROWS", 12)
     subjects = frame(spark, SUBJECTS, [*tied_subjects, (1, True, None, 0.0)])
     assert_rows(concordance_index(subjects, "t", "event", "x"), [count_pairs(tied_subjects)])
 

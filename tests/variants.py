@@ -12,10 +12,16 @@ from wardlens.sources.schemas import SCHEMAS
 
 NEVER_NULL = {"row_id", "note_id", "entry_id", "icustay_id", "subject_id", "hadm_id", "kind", "phrase"}
 SENT_TWICE = {"chartevents", "labevents", "prescriptions", "procedureevents"}
+ODD_VALUES = {
+    "los": [math.nan, math.inf, -math.inf],
+    "valuenum": [math.nan, math.inf, -math.inf],
+    "diagnosis": ["", " SEPSIS\r", 'a "b",\nc\\'],
+    "drug_name_generic": ["", "\t", "two\r\nlines"],
+}
 
 
 def roughen(name: str, rows: list[dict]) -> list[dict]:
-    """Add nulls, non-finite numbers and copies, and give one admission a third of the rows."""
+    """Add nulls, odd values and copies, and give one admission a third of the rows."""
     draw, busiest = random.Random(name), {"subject_id": 10_000_000, "hadm_id": 20_000_000}
     if name in SENT_TWICE:
         # Copies are made after the damage, since rows with one id have to stay equal.
@@ -23,8 +29,7 @@ def roughen(name: str, rows: list[dict]) -> list[dict]:
     for row in rows:
         for column in sorted(row.keys() - NEVER_NULL):
             if draw.random() < 0.04:
-                odd = [math.nan, math.inf, -math.inf] if column in ("los", "valuenum") else []
-                row[column] = draw.choice([None, *odd])
+                row[column] = draw.choice([None, *ODD_VALUES.get(column, [])])
         if "hadm_id" in row and name != "admissions" and draw.random() < 1 / 3:
             row.update(busiest)
     if name in SENT_TWICE:

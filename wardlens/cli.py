@@ -154,13 +154,20 @@ def assess_risk(
 
 
 def stream(
-    spark: SparkSession, name: str, arrivals: str, tables: str, output: str, *, interval: str = ""
+    spark: SparkSession,
+    name: str,
+    arrivals: str,
+    tables: str,
+    output: str,
+    *,
+    interval: str = "",
+    files_per_batch: int = 10_000,
 ) -> None:
     """Follow arriving files; NAME is means, windows, timeline, labs or notes."""
     hospital, destination = Hospital(spark, tables), Destination(output, interval or None)
 
     def arriving(table: str) -> DataFrame:
-        return read_arrivals(spark, arrivals, table)
+        return read_arrivals(spark, arrivals, table, files_per_batch)
 
     match name:
         case "means":

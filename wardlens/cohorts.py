@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.temporal import elapsed_days, year_difference
 from wardlens.functions.text import contains_ignoring_case
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, with_true_size
 from wardlens.sources.hospital import of_kind
 from wardlens.sources.schemas import ADMISSION_KEY
 
@@ -33,7 +33,7 @@ def coded_with(diagnoses: DataFrame, codes: Sequence[str]) -> DataFrame:
 
 def during(records: DataFrame, admissions: DataFrame) -> DataFrame:
     """The records whose ``hadm_id`` is among the admissions, unchanged and with repeats."""
-    kept = lookup_join(records, admissions.select("hadm_id"), ["hadm_id"], "semi")
+    kept = lookup_join(records, with_true_size(admissions.select("hadm_id")), ["hadm_id"], "semi")
     return kept.select(*records.columns)
 
 

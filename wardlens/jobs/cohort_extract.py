@@ -29,10 +29,9 @@ def extract_cohort(
     """
     hospital = Hospital(spark, input_folder)
     coded = coded_with(hospital.diagnoses_icd, [code]).select("hadm_id").distinct()
+    admitted = hospital.admissions.join(coded, "hadm_id", "semi").hint("rebalance")
     # Stored once, so that five joins share it and can tell from its true size how to join.
-    cohort = write_table(
-        hospital.admissions.join(coded, "hadm_id", "semi"), scratch_folder(spark, "cohort"), "rows"
-    )
+    cohort = write_table(admitted, scratch_folder(spark, "cohort"), "rows")
     extracts = {name: during(hospital.table(name), cohort) for name in EVENT_EXTRACTS}
     described = with_age_and_gender(cohort, hospital.patients)
     extracts["stays"] = admitted_stays(hospital.icustays, described)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.jobs.resume import process_once
-from wardlens.notes.corpus import by_note
+from wardlens.notes.corpus import over_all_cores
 from wardlens.notes.entities import HYPOTENSION, annotate, mentions_column
 from wardlens.notes.pretrained import Encoder, EntityModel, encoder_embeddings, model_entities
 
@@ -37,7 +37,7 @@ def store_model_entities(
     """Store what a pretrained entity model finds in every note in ``model_entities``."""
 
     def find(part: DataFrame) -> DataFrame:
-        return model_entities(by_note(part), load_model)
+        return model_entities(over_all_cores(part), load_model)
 
     return _store_per_note(notes, find, f"{output_folder}/model_entities", notes_per_part)
 
@@ -51,7 +51,7 @@ def store_encoder_embeddings(
     """Store a pretrained encoder's embedding of every note in ``encoder_embeddings``."""
 
     def embed(part: DataFrame) -> DataFrame:
-        return encoder_embeddings(by_note(part), load_encoder)
+        return encoder_embeddings(over_all_cores(part), load_encoder)
 
     return _store_per_note(notes, embed, f"{output_folder}/encoder_embeddings", notes_per_part)
 

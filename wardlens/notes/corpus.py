@@ -1,6 +1,7 @@
 """Preparing notes for the text jobs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlens.session import estimated_bytes, shuffle_partitions
 
@@ -20,6 +21,23 @@ def by_note(notes: DataFrame) -> DataFrame:
     return notes.select("note_id", "text").repartition(partitions, "note_id")
 
 
+def over_all_cores(notes: DataFrame) -> DataFrame:
+    """``note_id`` and ``text`` for work that needs no partitioning: only a small corpus is shuffled."""
+    cores = notes.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(notes) < cores * BYTES_PER_PARTITION
+    return by_note(notes) if is_small else notes.select("note_id", "text")
+
+
+def pool_findings(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The union of two kinds of findings, safe to group by note.
+
+    Spark 4.1 can plan a union of equally partitioned inputs as still partitioned, and then run it
+    as a plain concatenation that leaves a note's rows in two tasks. Recomputing the key hides the
+    partitioning from the planner.
+    """
+    return first.unionByName(second).withColumn("note_id", F.least("note_id", "note_id"))
+
+
 def with_findings(notes: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join what was found in notes back to them, in place.
 

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import lower_case, tokenize
-from wardlens.notes.corpus import by_note, with_findings
+from wardlens.notes.corpus import by_note, pool_findings, with_findings
 from wardlens.notes.matching import keep_longest, pattern_spans, phrase_matches, phrase_spans
-from wardlens.operators.summaries import union_all
 from wardlens.sources.hospital import of_kind
 
 HYPOTENSION = "hypotension"
@@ -32,7 +31,7 @@ def _term_matches(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _rule_matches(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     phrases = phrase_spans(corpus, of_kind(lexicon, "rule_phrase")).drop("length")
     patterns = pattern_spans(corpus, of_kind(lexicon, "rule_pattern"), ignore_case=True)
-    return keep_longest(phrases.unionByName(patterns))
+    return keep_longest(pool_findings(phrases, patterns))
 
 
 def general_entities(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -57,13 +56,15 @@ def rule_entities(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
 def entity_spans(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     """General entities and terms with their offsets in the original text, for highlighting."""
     corpus = by_note(notes)
-    extractors = {
-        "pattern": pattern_spans(corpus, of_kind(lexicon, "pattern"), ignore_case=True),
-        "term": keep_longest(phrase_spans(corpus, of_kind(lexicon, "term")), "length"),
-    }
-    spans = union_all(found.withColumn("extractor", F.lit(name)) for name, found in extractors.items())
-    columns = ["note_id", "extractor", "entry_id", "start", "end", "text", "label"]
-    return spans.select(*columns).withColumnsRenamed(_OFFSETS)
+    patterns = pattern_spans(corpus, of_kind(lexicon, "pattern"), ignore_case=True)
+    terms = keep_longest(phrase_spans(corpus, of_kind(lexicon, "term")), "length")
+
+    def credited(matches: DataFrame, extractor: str) -> DataFrame:
+        name = F.lit(extractor).alias("extractor")
+        return matches.select("note_id", name, "entry_id", "start", "end", "text", "label")
+
+    spans = pool_findings(credited(patterns, "pattern"), credited(terms, "term"))
+    return spans.withColumnsRenamed(_OFFSETS)
 
 
 def compare_entities(notes: DataFrame, lexicon: DataFrame) -> DataFrame:

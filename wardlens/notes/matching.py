@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import TOKEN, lower_case, split_tokens, tokenize
 from wardlens.operators.bounded import collect_at_most
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, with_true_size
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def phrase_matches(notes: DataFrame, phrases: DataFrame) -> DataFrame:
 
     Spans are counted in tokens, and ``text`` is the tokens with single spaces between.
     """
-    spelled = phrases.select("entry_id", "label", tokenize("phrase").alias("tokens"))
+    spelled = with_true_size(phrases.select("entry_id", "label", tokenize("phrase").alias("tokens")))
     tokenized = notes.select("note_id", tokenize("text").alias("tokens"))
     matches = _match_runs(_segments(tokenized, spelled), spelled, fold=lambda token: token)
     start = F.col("segment") * SEGMENT_TOKENS + F.col("place")
@@ -53,7 +53,7 @@ def phrase_spans(notes: DataFrame, phrases: DataFrame) -> DataFrame:
     def pieces(first: Column | int, count: Column | int) -> Column:
         return F.concat_ws("", F.slice("pieces", first, count))
 
-    spelled = phrases.select("entry_id", "label", split_tokens("phrase").alias("tokens"))
+    spelled = with_true_size(phrases.select("entry_id", "label", split_tokens("phrase").alias("tokens")))
     tokenized = notes.select(
         "note_id",
         split_tokens("text").alias("tokens"),

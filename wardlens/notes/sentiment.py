@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numeric import as_column, finite
 from wardlens.functions.text import split_tokens, tokenize
 from wardlens.notes.corpus import by_note
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, with_true_size
 
 # The published weights of the rules, the score's normalising constant and the label threshold.
 CONTEXT_TOKENS = 3
@@ -40,7 +40,7 @@ def note_sentiment(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     weight to what follows. Exclamation marks push the sum away from zero.
     """
     tokens = _tokens_in_context(by_note(notes).where(F.isnotnull("text")))
-    marked = lookup_join(tokens, _sentiment_words(lexicon), ["token"], "left")
+    marked = lookup_join(tokens, with_true_size(_sentiment_words(lexicon)), ["token"], "left")
     # A note's first row is kept in any case, so that a note without listed words scores 0.
     relevant = marked.where(F.isnotnull("negates") | (F.coalesce("place", F.lit(0)) == 0))
     totals = (

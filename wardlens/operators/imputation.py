@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, with_true_size
 from wardlens.operators.quantiles import exact_quantiles
 
 
@@ -23,7 +23,7 @@ def impute_median(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataF
     if by:
         group = F.struct(*by).alias("_key")
         medians = exact_quantiles(frame, value, {"_median": 0.5}, by).select(group, "_median")
-        joined = lookup_join(frame.select("*", group), medians, ["_key"], "left")
+        joined = lookup_join(frame.select("*", group), with_true_size(medians), ["_key"], "left")
     else:
         joined = frame.withColumn("_median", F.lit(median(frame, value)))
     filled = {"was_missing": F.isnull(finite(value)), value: F.coalesce(finite(value), "_median")}

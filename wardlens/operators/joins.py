@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.session import broadcast_threshold, estimated_bytes, shuffle_partitions
+from wardlens.sources.storage import scratch_folder, write_table
 
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
 _SALT = "_salt"
 
 
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup that is filtered or aggregated from a large table and may well be small.
+
+    Spark sizes it by that table, and would shuffle all the facts to meet it. Stored, it is sized
+    by its own files.
+    """
+    spark = lookup.sparkSession
+    if not 0 < broadcast_threshold(spark) < estimated_bytes(lookup):
+        return lookup
+    return write_table(lookup.hint("rebalance"), scratch_folder(spark, "lookup"), "rows")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

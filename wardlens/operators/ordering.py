@@ -5,6 +5,7 @@ cut into ranges called blocks. Work is done inside each block, and only one summ
 block is carried on to the others.
 """
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +20,7 @@ from wardlens.functions.numeric import as_column
 from wardlens.sources.storage import materialize
 
 BLOCK, ROW, GROUP = "_block", "_row", "_group"
+IN_MEMORY_ROWS = 5_000_000
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _ROW_MASK = (1 << 33) - 1
@@ -87,12 +89,16 @@ class SortedBlocks:
 
 
 def sorted_blocks(
-    frame: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    in_memory: bool = False,
 ) -> SortedBlocks:
     """Sort by the groups ``by`` and then by ``order``, into one partition per block.
 
     A large group spans as many blocks as it needs, provided that ``order`` tells its rows apart.
-    The rows are materialized, because Spark draws new range boundaries on every evaluation.
+    Blocks that a task will hold ``in_memory`` are kept to about ``IN_MEMORY_ROWS``, even if the
+    session gives a shuffle too few partitions for that.
     """
     keys = [*by, *order]
     numbering = {
@@ -100,9 +106,15 @@ def sorted_blocks(
         ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK),
         GROUP: F.struct(*by) if by else F.lit(0),
     }
-    ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    rows = materialize(ordered.withColumns(numbering))
-    return SortedBlocks(rows, rows.rdd.getNumPartitions())
+
+    def fix(ranges: DataFrame) -> SortedBlocks:
+        # Materialized, because Spark draws new range boundaries on every evaluation.
+        rows = materialize(ranges.sortWithinPartitions(*keys).withColumns(numbering))
+        return SortedBlocks(rows, rows.rdd.getNumPartitions())
+
+    blocks = fix(frame.repartitionByRange(*keys))
+    needed = math.ceil(blocks.rows.count() / IN_MEMORY_ROWS) if in_memory else 0
+    return fix(blocks.rows.repartitionByRange(needed, *keys)) if needed > blocks.count else blocks
 
 
 def number_rows(

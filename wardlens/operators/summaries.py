@@ -5,7 +5,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+
+from wardlens.functions.arrays import array_literal
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,10 +19,14 @@ def grand_total(frame: DataFrame, column: str) -> Column:
     return frame.agg(F.sum(column)).scalar()
 
 
+def top_k(frame: DataFrame, measure: str, key: str, k: int) -> DataFrame:
+    """The ``k`` rows with the largest ``measure``; ties go by ``key``, null first."""
+    return frame.orderBy(F.desc(measure), F.asc_nulls_first(key)).limit(k)
+
+
 def top_counts(frame: DataFrame, key: str, k: int, name: str = "count") -> DataFrame:
-    """The ``k`` commonest values of ``key``; ties go by value, null first."""
-    counts = frame.groupBy(key).agg(F.count("*").alias(name))
-    return counts.orderBy(F.desc(name), F.asc_nulls_first(key)).limit(k)
+    """The ``k`` commonest values of ``key``, with their counts."""
+    return top_k(frame.groupBy(key).agg(F.count("*").alias(name)), name, key, k)
 
 
 def top_counts_per_group(
@@ -51,18 +56,20 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile_table(name: str, frame: DataFrame) -> DataFrame:
-    def describe(field: StructField) -> Column:
-        present = frame[field.name].isNotNull()
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            present &= ~F.isnan(frame[field.name])
-        return F.struct(
+    present = (
+        F.count(F.nanvl(frame[column], F.lit(None)) if kind in ("float", "double") else frame[column])
+        for column, kind in frame.dtypes
+    )
+    names, kinds = (array_literal(texts, "string") for texts in zip(*frame.dtypes, strict=True))
+    return (
+        frame.agg(F.count("*").alias("row_count"), F.array(*present).alias("present"))
+        .select("row_count", F.posexplode("present").alias("index", "non_null_count"))
+        .select(
             F.lit(name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
+            F.get(names, "index").alias("column_name"),
+            F.get(kinds, "index").alias("data_type"),
+            "row_count",
             F.lit(len(frame.columns)).alias("column_count"),
-            F.count_if(present).alias("non_null_count"),
+            "non_null_count",
         )
-
-    described = frame.agg(F.array(*map(describe, frame.schema.fields)).alias("columns"))
-    return described.select(F.inline("columns"))
+    )

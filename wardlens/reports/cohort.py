@@ -11,7 +11,7 @@ from wardlens.functions.temporal import year_difference
 from wardlens.functions.text import contains_ignoring_case
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ordering import ntile
-from wardlens.operators.summaries import top_counts
+from wardlens.operators.summaries import top_counts, top_k
 from wardlens.sources.hospital import of_kind
 
 VENTILATION = "ventilation"
@@ -114,13 +114,18 @@ def readmission_rate(
     return per_patient.join(patients, "subject_id").agg(rate.alias("readmission_percentage"))
 
 
-def cohort_lab_tests(
+def _count_by_label(records: DataFrame, dictionary: DataFrame, key: str, name: str) -> DataFrame:
+    """Records per dictionary label. Counting per key first leaves one row per entry to join."""
+    per_key = records.groupBy(key).count().join(dictionary.select(key, "label"), key)
+    return per_key.groupBy("label").agg(F.sum("count").alias(name))
+
+
+def cohort_lab_counts(
     labevents: DataFrame, d_codes: DataFrame, admissions: DataFrame, diagnosis: str = SEPSIS
 ) -> DataFrame:
-    """The ``label`` of every lab result of the cohort whose item is in the dictionary."""
+    """The cohort's lab results per label; items that share a label merge, unlisted ones drop out."""
     results = during(labevents, admitted_for(admissions, diagnosis))
-    labels = of_kind(d_codes, "lab").select("itemid", "label")
-    return lookup_join(results, labels, ["itemid"]).select("label")
+    return _count_by_label(results, of_kind(d_codes, "lab"), "itemid", "lab_test_count")
 
 
 def top_lab_tests(
@@ -130,9 +135,9 @@ def top_lab_tests(
     diagnosis: str = SEPSIS,
     k: int = 5,
 ) -> DataFrame:
-    """The lab tests run most often in the cohort; items that share a label merge."""
-    tests = cohort_lab_tests(labevents, d_codes, admissions, diagnosis)
-    return top_counts(tests, "label", k, "lab_test_count")
+    """The lab tests run most often in the cohort; a null label can rank."""
+    counts = cohort_lab_counts(labevents, d_codes, admissions, diagnosis)
+    return top_k(counts, "lab_test_count", "label", k)
 
 
 def procedure_rate(
@@ -174,9 +179,8 @@ def top_procedures(
 ) -> DataFrame:
     """The procedures coded most often in the cohort; codes that share a title merge."""
     coded = during(procedures, admitted_for(admissions, diagnosis))
-    titles = of_kind(d_codes, "procedure").select("icd9_code", F.col("label").alias("short_title"))
-    titled = lookup_join(coded, titles, ["icd9_code"])
-    return top_counts(titled, "short_title", k, "procedure_count")
+    counts = _count_by_label(coded, of_kind(d_codes, "procedure"), "icd9_code", "procedure_count")
+    return top_k(counts, "procedure_count", "label", k).withColumnRenamed("label", "short_title")
 
 
 def stays_with_medication_counts(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens.functions.temporal import parse_timestamp
 from wardlens.functions.text import lower_case
+from wardlens.operators.bounded import small_frame
 from wardlens.operators.ordering import running_sum, sorted_blocks
 from wardlens.sources.hospital import MissingInputError
 
@@ -22,44 +23,51 @@ MAX_UNSPLIT_BYTES = 2**30
 
 # Spark reads a quoted empty field as null unless null has another spelling, here one never used.
 _DIALECT = {"escape": '"', "nullValue": chr(0xFFFF) * 2, "columnNameOfCorruptRecord": RAW_RECORD}
-_INTEGER = r"\A[+-]?[0-9]+\z"
+_INTEGER = r"\A[+-]?[0-9]++\z"
 _FLOAT = r"(?i)\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\z"
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    # Without pruning, whether a record fits does not depend on which of its columns are read.
-    checks = {"header": True, "enforceSchema": False, "columnPruning": False}
-    return spark.read.options(multiLine=multi_line, **checks, **_DIALECT)
-
-
-def read_untyped(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Every field as text, under the header's names in lower case."""
-    texts = _reader(spark, multi_line).csv(path)
-    return texts.toDF(*(name.lower() for name in texts.columns))
-
-
-def read_typed(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """The declared columns, found in the header in any order and case, and ``RAW_RECORD``.
 
     That last column holds the text of a record that does not fit its types, and is null otherwise.
-    ``multi_line`` allows line breaks inside quotes.
+    Without a ``schema`` every column is text. ``multi_line`` says whether quoted texts may span
+    lines; if it is not given, one quick pass over the files finds out.
     """
-    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     header = _reader(spark, multi_line=False).csv(path).columns
-    if absent := [name for name in declared if name not in map(str.lower, header)]:
+    names = [name.lower() for name in header]
+    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+    if absent := [name for name in declared if name not in names]:
         raise MissingInputError(f"Columns missing from {path}: {', '.join(absent)}")
     fields = [StructField(name, declared.get(name.lower(), StringType())) for name in header]
     layout = StructType(fields).add(RAW_RECORD, StringType())
+
+    if multi_line is None:
+        multi_line = spark.read.text(path).where(_quotes() % 2 == 1).count() > 0
     if multi_line and not _suits_whole_file_reader(spark, path):
         records = _reassemble_records(spark, path, layout)
     else:
         records = _reader(spark, multi_line).csv(path, layout)
-    return records.toDF(*map(str.lower, records.columns)).select(*declared, RAW_RECORD)
+    return records.toDF(*names, RAW_RECORD).select(*(declared or names), RAW_RECORD)
+
+
+def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    # Without pruning, whether a record fits does not depend on which of its columns are read.
+    checks = {"header": True, "enforceSchema": False, "columnPruning": False}
+    return spark.read.options(multiLine=multi_line, **checks, **_DIALECT)
+
+
+def _quotes() -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
 
 
 def _suits_whole_file_reader(spark: SparkSession, path: str) -> bool:
-    """Spark's multi-line reader gives each file to one task, and in a file whose records end with
-    CRLF it drops the carriage returns inside texts too.
+    """Whether Spark's own multi-line reader will do.
+
+    It gives each file to one task, and where records end with CRLF it also drops the carriage
+    returns inside texts.
     """
     largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
     first_line = spark.read.text(path, lineSep="\n").first().value
@@ -76,7 +84,7 @@ def _reassemble_records(spark: SparkSession, path: str, layout: StructType) -> D
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
+        _quotes().alias("quotes"),
     )
     order = ["file_block_start", "line"]
     starts_record = 1 - (F.col("quotes_so_far") - F.col("quotes")) % 2
@@ -104,22 +112,23 @@ def infer_kinds(texts: DataFrame, always_text: Collection[str] = CODE_COLUMNS) -
 
     Every record is looked at, in one pass. Columns in ``always_text`` keep their leading zeros.
     """
-
-    def describe(position: int, name: str) -> Column:
-        field = F.nullif(texts[name], F.lit(""))
-        whole_seconds = F.regexp_replace(field, r"(?<=:\d\d)\.\d+\z", "")
-        is_time = F.when(field.isNotNull(), parse_timestamp(whole_seconds).isNotNull())
-        kind = (
-            F.when(F.bool_and(field.rlike(_INTEGER)), "integer")
-            .when(F.bool_and(field.rlike(_FLOAT)), "float")
-            .when(F.bool_and(is_time), "timestamp")
-            .otherwise("text")
-        )
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            (F.lit("text") if name in always_text else kind).alias("inferred_kind"),
-        )
-
-    columns = F.array(*(describe(*column) for column in enumerate(texts.columns, start=1)))
-    return texts.agg(columns.alias("columns")).select(F.inline("columns"))
+    field = F.col("field")
+    is_time = parse_timestamp(F.regexp_replace(field, r"(?<=:\d\d)\.\d+\z", "")).isNotNull()
+    narrowest = F.when(field.rlike(_INTEGER), "integer").when(field.rlike(_FLOAT), "float")
+    found = (
+        texts.select(F.posexplode(F.array("*")).alias("index", "field"))
+        .where(field != "")
+        .select("index", narrowest.when(is_time, "timestamp").otherwise("text").alias("kind"))
+        .distinct()
+        .groupBy((F.col("index") + 1).alias("position"))
+        .agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
+    )
+    kind = (
+        F.when(F.col("column_name").isin(*always_text), "text")
+        .when(F.array_size("kinds") == 1, F.col("kinds")[0])
+        .when(F.col("kinds") == F.lit(["float", "integer"]), "float")
+        .otherwise("text")
+    )
+    named = [{"column_name": name, "position": n} for n, name in enumerate(texts.columns, start=1)]
+    columns = small_frame(texts.sparkSession, named, "column_name string, position int")
+    return columns.join(found, "position", "left").select(*columns.columns, kind.alias("inferred_kind"))

@@ -1,6 +1,6 @@
 """Loading the hospital's CSV exports into a folder of typed tables."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.summaries import union_all
 from wardlens.session import concurrently
-from wardlens.sources.csv_files import RAW_RECORD, infer_kinds, read_typed, read_untyped
+from wardlens.sources.csv_files import RAW_RECORD, infer_kinds, read_csv
 from wardlens.sources.hospital import MissingInputError
 from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.storage import exists, write_table
 
 RECORD_TABLES = tuple(name for name in SCHEMAS if name not in ("noteevents", "lexicon"))
-MULTI_LINE_TABLES = ("noteevents",)
 
 
 class Load(NamedTuple):
@@ -39,7 +38,7 @@ def ingest_exports(
     input_folder: str,
     output_folder: str,
     tables: Sequence[str] = RECORD_TABLES,
-    multi_line: Collection[str] = MULTI_LINE_TABLES,
+    multi_line: bool | None = None,
 ) -> dict[str, Load]:
     """Store each export as ``<table>.parquet`` and its unreadable records under ``rejected``.
 
@@ -48,7 +47,7 @@ def ingest_exports(
 
     def read(name: str) -> tuple[str, DataFrame]:
         path = find_export(spark, input_folder, name)
-        return name, read_typed(spark, path, SCHEMAS[name], name in multi_line)
+        return name, read_csv(spark, path, SCHEMAS[name], multi_line)
 
     exports = dict(concurrently(spark, read, tables))
 
@@ -88,12 +87,12 @@ def infer_export_types(
     spark: SparkSession,
     input_folder: str,
     tables: Sequence[str],
-    multi_line: Collection[str] = MULTI_LINE_TABLES,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Report the type found for each column of exports that come without a schema."""
 
     def describe(name: str) -> DataFrame:
-        texts = read_untyped(spark, find_export(spark, input_folder, name), name in multi_line)
-        return infer_kinds(texts).select(F.lit(name).alias("table_name"), "*")
+        texts = read_csv(spark, find_export(spark, input_folder, name), multi_line=multi_line)
+        return infer_kinds(texts.drop(RAW_RECORD)).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(concurrently(spark, describe, tables))

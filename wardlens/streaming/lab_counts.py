@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.cohorts import SEPSIS
 from wardlens.operators.ordering import number_rows
-from wardlens.reports.cohort import cohort_lab_tests
+from wardlens.reports.cohort import cohort_lab_counts
 from wardlens.streaming.merge import PARTITION, merge_batch, read_or_empty
 from wardlens.streaming.runner import Destination
 
@@ -26,10 +26,9 @@ def follow_lab_counts(
         return rows.groupBy("label", PARTITION).agg(F.sum(COUNT).alias(COUNT))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        tests = cohort_lab_tests(arrived, d_codes, admissions, diagnosis)
+        counts = cohort_lab_counts(arrived, d_codes, admissions, diagnosis)
         # The table has a row per label and not per result, so one partition holds it.
-        changes = tests.groupBy("label", F.lit("all").alias(PARTITION)).agg(F.count("*").alias(COUNT))
-        merge_batch(changes, batch, destination, combine)
+        merge_batch(counts.withColumn(PARTITION, F.lit("all")), ["all"], combine, batch, destination)
 
     return destination.for_each_batch(labevents, apply)
 

@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.measurements.readings import TIME_KEY, usable
 from wardlens.measurements.windows import window_stats, zero_if_equal
-from wardlens.sources.storage import materialize, write_table
+from wardlens.sources.storage import materialize
 from wardlens.streaming.merge import (
     PARTITION,
-    in_partitions_of,
     merge_batch,
+    partitions_of,
     period_of,
     read_or_empty,
+    read_partitions,
+    replace_partitions,
 )
 from wardlens.streaming.runner import Destination
 
@@ -40,28 +42,26 @@ def follow_measurement_means(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         readings = usable(arrived).withColumn(PARTITION, period_of("charttime", period))
-        fresh = _first_arrivals(readings.select("row_id", *key, "valuenum"), batch, destination)
+        distinct = materialize(readings.select("row_id", *key, "valuenum").distinct())
+        partitions = partitions_of(distinct)
+        fresh = _first_arrivals(distinct, partitions, batch, f"{destination.folder}/row_ids")
         changes = fresh.groupBy(*key).agg(
             F.count("*").alias("readings"), F.avg("valuenum").alias("mean_value")
         )
-        merge_batch(changes, batch, destination, combine)
+        merge_batch(changes, partitions, combine, batch, destination)
 
     return destination.for_each_batch(chartevents, apply)
 
 
-def _first_arrivals(readings: DataFrame, batch: int, destination: Destination) -> DataFrame:
-    """The readings whose ``row_id`` no earlier batch had, once each; records the batch's ids.
+def _first_arrivals(readings: DataFrame, partitions: list[str], batch: int, ledger: str) -> DataFrame:
+    """The readings whose ``row_id`` no earlier batch had. Enters this batch's ids in the ledger.
 
-    A row that is sent again is an exact copy, so only the ids of its own period need checking.
+    A row that is sent again is an exact copy, so only the ids of its own partition need checking.
     """
-    ledger = f"{destination.folder}/row_ids"
-    distinct = materialize(readings.distinct())
-    ids = distinct.select("row_id", PARTITION).hint("rebalance", PARTITION)
-    write_table(ids, ledger, f"batch={batch}", partition_by=[PARTITION])
-    seen = read_or_empty(
-        readings.sparkSession, ledger, f"row_id bigint, batch bigint, {PARTITION} string"
-    ).where((F.col("batch") < batch) & in_partitions_of(distinct))
-    return distinct.join(seen, "row_id", "anti")
+    ids = readings.select("row_id", PARTITION, F.lit(batch).cast("bigint").alias("batch"))
+    replace_partitions(ids, ledger, "batch")
+    seen = read_partitions(ledger, partitions, ids).where(F.col("batch") < batch)
+    return readings.join(seen, "row_id", "anti")
 
 
 def read_measurement_means(spark: SparkSession, destination: Destination) -> DataFrame:
@@ -76,7 +76,8 @@ def follow_window_stats(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         by = ["itemid", period_of("admittime", period)]
-        merge_batch(window_stats(usable(arrived), admissions, by), batch, destination, _pool_stats)
+        changes = materialize(window_stats(usable(arrived), admissions, by))
+        merge_batch(changes, partitions_of(changes), _pool_stats, batch, destination)
 
     return destination.for_each_batch(chartevents, apply)
 

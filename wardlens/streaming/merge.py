@@ -1,17 +1,17 @@
 """Merging batches into a partitioned Parquet table, exactly once each.
 
 The table itself holds the running figures, so the streams keep no state in executors and need no
-watermark: a row can be any amount late. A batch rewrites only the partitions that it touches.
+watermark: a row can be any amount late. A batch lists, reads and rewrites only the partitions that
+it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardlens.operators.bounded import collect_at_most
-from wardlens.sources.storage import exists, is_complete, materialize, write_table
+from wardlens.operators.bounded import collect_at_most, small_frame
+from wardlens.sources.storage import exists, is_complete, write_table
 from wardlens.streaming.runner import Destination
 
 PARTITION = "period"
@@ -26,43 +26,53 @@ def period_of(time: str, period: str) -> Column:
     return F.substring(F.col(time).cast("string"), 1, _PERIOD_LENGTHS[period]).alias(PARTITION)
 
 
-def in_partitions_of(rows: DataFrame) -> Column:
-    """A filter, usable for partition pruning, that keeps the partitions in which ``rows`` lie."""
+def partitions_of(rows: DataFrame) -> list[str]:
+    """The partitions in which the rows lie."""
     found = collect_at_most(rows.select(PARTITION).distinct(), MAX_PARTITIONS_PER_BATCH, "partitions")
-    return F.col(PARTITION).isin([row[PARTITION] for row in found])
+    return [row[PARTITION] for row in found]
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """A stored table, or no rows if nothing has been stored yet."""
-    empty = spark.createDataFrame([], schema)
-    if not exists(spark, path):
-        return empty.limit(0)
-    return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    empty = small_frame(spark, [], schema)
+    if not exists(spark, table):
+        return empty
+    return spark.read.schema(schema).parquet(table).select(*empty.columns)
+
+
+def read_partitions(table: str, partitions: Sequence[str], like: DataFrame) -> DataFrame:
+    """The rows, if any, that a table with the columns of ``like`` has in some partitions."""
+    spark = like.sparkSession
+    paths = [path for name in partitions if exists(spark, path := f"{table}/{PARTITION}={name}")]
+    if not paths:
+        return like.limit(0)
+    return spark.read.schema(like.schema).option("basePath", table).parquet(*paths)
+
+
+def replace_partitions(rows: DataFrame, table: str, *nested: str) -> None:
+    """Replace the partitions in which the rows lie, and leave all others alone."""
+    writer = rows.hint("rebalance", PARTITION).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table, mode="overwrite", partitionBy=[PARTITION, *nested])
 
 
 def merge_batch(
     changes: DataFrame,
+    partitions: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
     batch: int,
     destination: Destination,
-    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Fold a batch's ``changes`` into the stored table.
+    """Fold a batch's ``changes``, which lie in ``partitions``, into the stored table.
 
-    ``combine`` gets the changes together with the stored rows of their partitions, and reduces
-    them to one row per key. Its result is staged in full before it replaces those partitions. A
+    ``combine`` gets the changes together with the stored rows of those partitions, and reduces
+    them to one row per key. Its result is staged in full before it replaces the partitions. A
     batch that is repeated after a stop finds it staged, and only publishes it again.
     """
     spark = changes.sparkSession
     staging = f"{destination.folder}/staging"
     staged = f"{staging}/batch={batch}"
     if not (is_complete(spark, staging) and exists(spark, staged)):
-        changes = materialize(changes)
-        stored = read_or_empty(spark, destination.table, changes.schema)
-        merged = combine(stored.where(in_partitions_of(changes)).unionByName(changes))
+        merged = combine(changes.unionByName(read_partitions(destination.table, partitions, changes)))
         write_table(merged.withColumn("batch", F.lit(batch)), destination.folder, "staging", ["batch"])
-    (
-        read_or_empty(spark, staged, changes.schema)
-        .hint("rebalance", PARTITION)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(destination.table, mode="overwrite", partitionBy=PARTITION)
-    )
+    if exists(spark, staged):
+        replace_partitions(spark.read.schema(changes.schema).parquet(staged), destination.table)

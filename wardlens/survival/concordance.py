@@ -32,8 +32,8 @@ def concordance_index(subjects: DataFrame, duration: str, event: str, risk: str)
         F.count("*").alias("size"), F.count_if(~F.col("censored")).alias("events")
     )
     time_order, risk_order = ["time", "censored", "risk"], ["risk", "time", "censored"]
-    by_time = sorted_blocks(cells, time_order)
-    by_risk = sorted_blocks(by_time.rows.withColumnRenamed(BLOCK, "time_block"), risk_order)
+    by_time = sorted_blocks(cells, time_order, in_memory=True)
+    by_risk = sorted_blocks(by_time.rows.withColumnRenamed(BLOCK, "time_block"), risk_order, in_memory=True)
     cells = by_risk.rows.withColumnRenamed(BLOCK, "risk_block")
 
     lower_risk = union_all(

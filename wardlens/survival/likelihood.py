@@ -6,8 +6,9 @@ own subjects with the other blocks' outlines, which is all it needs to know of t
 many subjects share may span any number of blocks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, product
 from typing import Self
 
 import numpy as np
@@ -45,15 +46,15 @@ class _TimeSums:
     sums: np.ndarray
 
     @classmethod
-    def merged(cls, times: np.ndarray, sums: np.ndarray) -> Self:
+    def merged(cls, times: np.ndarray, columns: Iterable[np.ndarray]) -> Self:
         distinct, places = np.unique(times, return_inverse=True)
-        return cls(distinct, np.column_stack([np.bincount(places, column) for column in sums.T]))
+        return cls(distinct, np.column_stack([np.bincount(places, column) for column in columns]))
 
     def outline(self) -> Self:
         """The same totals with all times between the first and the last merged into one."""
         times = self.times.copy()
         times[1:-1] = times[1:2]
-        return self.merged(times, self.sums)
+        return self.merged(times, self.sums.T)
 
 
 class PartialLikelihood:
@@ -66,7 +67,7 @@ class PartialLikelihood:
         complete = complete.toDF("time", "event", *names).dropna()
         # The input partition tells apart subjects that are alike, so that blocks can split them.
         spread = complete.withColumn("origin", F.spark_partition_id())
-        blocks = sorted_blocks(spread, ["time", *names, "origin"]).rows
+        blocks = sorted_blocks(spread, ["time", *names, "origin"], in_memory=True).rows
         self.subjects, self.events, centres, scales = blocks.agg(
             F.count("*"),
             F.count_if("event"),
@@ -108,10 +109,10 @@ class PartialLikelihood:
 
 
 def _time_sums(block: pa.Table, beta: np.ndarray) -> _TimeSums:
-    x, event = to_matrix(block["x"]), block["event"].to_numpy()[:, None]
-    extended = np.column_stack([np.ones(len(x)), x])
-    moments = np.einsum("n,ni,nj->nij", np.exp(x @ beta), extended, extended).reshape(len(x), -1)
-    return _TimeSums.merged(block["time"].to_numpy(), np.hstack([event, moments, event * moments]))
+    x, event = to_matrix(block["x"]), block["event"].to_numpy()
+    hazard, extended = np.exp(x @ beta), [1.0, *x.T]
+    moments = (weight * a * b for weight, a, b in product([hazard, hazard * event], extended, extended))
+    return _TimeSums.merged(block["time"].to_numpy(), chain([event], moments))
 
 
 def _outline(block: pa.Table, beta: np.ndarray) -> pa.RecordBatch:
@@ -128,7 +129,7 @@ def _efron_terms(block: pa.Table, outlines: pa.Table, beta: np.ndarray) -> pa.Re
     offsets = outlines["block"].to_numpy() - block[BLOCK][0].as_py()
     times, sums = outlines["time"].to_numpy(), to_matrix(outlines["sums"])
     whole = _TimeSums.merged(
-        np.concatenate([own.times, times[offsets != 0]]), np.vstack([own.sums, sums[offsets != 0]])
+        np.concatenate([own.times, times[offsets != 0]]), np.vstack([own.sums, sums[offsets != 0]]).T
     )
     tied_events, (leaving, failing) = whole.sums[:, 0], np.hsplit(whole.sums[:, 1:], 2)
     at_risk = np.cumsum(leaving[::-1], axis=0)[::-1]
@@ -140,12 +141,18 @@ def _efron_terms(block: pa.Table, outlines: pa.Table, beta: np.ndarray) -> pa.Re
     rank = np.arange(len(event_times)) - np.searchsorted(event_times, event_times)
     rank = rank + tied_in_earlier_blocks * (event_times == own.times[0])
     places = np.searchsorted(whole.times, event_times)
-    moments = at_risk[places] - (rank / tied_events[places])[:, None] * failing[places]
+    removed = rank / tied_events[places]
 
-    moments = moments.reshape(-1, len(beta) + 1, len(beta) + 1)
-    hazard = moments[:, 0, 0]
-    means = moments[:, 0, 1:] / hazard[:, None]
-    information = np.tensordot(1 / hazard, moments[:, 1:, 1:], 1) - means.T @ means
+    square = (-1, len(beta) + 1, len(beta) + 1)
+    at_risk, failing = at_risk.reshape(square), failing.reshape(square)
+    first_moments = at_risk[places, 0] - removed[:, None] * failing[places, 0]
+    hazard, means = first_moments[:, 0], first_moments[:, 1:] / first_moments[:, :1]
+
+    def second_moments(weights: np.ndarray, moments: np.ndarray) -> np.ndarray:
+        return np.tensordot(np.bincount(places, weights, len(moments)), moments[:, 1:, 1:], 1)
+
+    spread = second_moments(1 / hazard, at_risk) - second_moments(removed / hazard, failing)
+    information = spread - means.T @ means
     observed = to_matrix(block["x"])[event].sum(axis=0)
     return pa.record_batch(
         {
