@@ -64,3 +64,7 @@ def test_types_are_inferred_from_whole_columns(spark, tmp_path):
     kinds = ["integer", "float", "timestamp", "text", "text", "text", "text"]
     columns = zip(lines[0].lower().split(","), range(1, 8), kinds)
     assert_rows(infer_export_types(spark, str(tmp_path), ["extract"]), [("extract", *c) for c in columns])
+
+    texts = csv_files.read_csv(spark, f"{tmp_path}/extract.csv").drop(csv_files.RAW_RECORD)
+    first = csv_files.with_inferred_types(texts).first()
+    assert first == (-1, 1.0, datetime(2201, 1, 1), "1", "", "0331", "2201-01-01")

@@ -36,13 +36,13 @@ def test_a_stopped_report_run_redoes_only_what_is_unfinished(spark, tiny_folder,
         if name != "top_lab_tests":
             return storage.write_table(rows, folder, name)
         Path(folder, name).mkdir(parents=True)
-        Path(folder, name, "half.parquet").write_text("made-up remains of a write")
+        Path(folder, name, "part-half.parquet").write_text("made-up remains of a write")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(cohort_reports, "write_table", stop_midway)
         cohort_reports.run_cohort_reports(spark, tiny_folder, str(tmp_path))
-    finished = files_in(tmp_path)
+    finished = {path: time for path, time in files_in(tmp_path).items() if path.stem != "part-half"}
     assert len({path.parent for path in finished}) == 9
 
     reports = cohort_reports.run_cohort_reports(spark, tiny_folder, str(tmp_path))
@@ -89,6 +89,15 @@ def test_exported_files_are_sorted_by_name_and_share_out_many_copies(spark, tmp_
     assert_rows(stored, enumerate(keys, start=1))
 
 
+def test_a_write_never_replaces_files_that_are_not_a_stored_result(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for name in ("exports/patients.csv", "patients.parquet"):
+        (tmp_path / name).write_text("precious")
+        with pytest.raises(FileExistsError):
+            storage.write_table(spark.range(1), str(tmp_path), name.split("/")[0])
+        assert (tmp_path / name).read_text() == "precious"
+
+
 def test_json_records_keep_null_fields(spark, tmp_path):
     rows = spark.range(1, numPartitions=1).withColumn("share", F.lit(None).cast("double"))
     assert_rows(storage.write_json_records(rows, str(tmp_path), "records"), [(0, None)])

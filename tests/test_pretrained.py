@@ -1,6 +1,7 @@
 """Pretrained models over notes, with tiny made-up ONNX networks."""
 
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tests.support import assert_rows, table
 from tests.tiny_onnx import lookup_model
 from wardlens.jobs.note_annotation import store_encoder_embeddings, store_model_entities
 from wardlens.notes.onnx_models import OnnxEncoder, OnnxEntityTagger
-from wardlens.notes.pretrained import encoder_embeddings
+from wardlens.notes.pretrained import SpacyEntities, encoder_embeddings, model_entities
 
 WORDS = ["[PAD]", "[UNK]", "[CLS]", "heart", "failure"]
 
@@ -49,3 +50,12 @@ def test_tagged_entities_keep_their_offsets_across_windows(spark, save_model, tm
         store_model_entities(notes, load, str(tmp_path)),
         [(0, [(*entity, "PROBLEM") for entity in found]), (1, []), (2, [])],
     )
+
+
+def test_entities_of_a_made_up_spacy_model_come_in_text_order(spark):
+    found = [SimpleNamespace(start_char=start, end_char=start + 1, label_="X") for start in (2, 0)]
+    language = SimpleNamespace(pipe=lambda texts: [SimpleNamespace(ents=found) for _ in texts])
+    notes = table(spark, "noteevents", "note_id text", [(1, "a b")])
+    assert_rows(
+        model_entities(notes, lambda: SpacyEntities(language)), [(1, [(0, 1, "a", "X"), (2, 3, "b", "X")])]
+    )

@@ -20,9 +20,10 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 SUBJECTS = "t bigint, event boolean, x double, y double"
 
 
-@pytest.fixture(scope="module")
-def tied_subjects():
+@pytest.fixture
+def tied_subjects(monkeypatch):
     """A third of the subjects share one time, which therefore spans several blocks."""
+    monkeypatch.setattr(ordering, "IN_MEMORY_ROWS", 15)
     draw, rows = random.Random(3), []
     for _ in range(240):
         x, y = float(draw.randrange(12)), float(draw.randrange(2))
@@ -80,8 +81,7 @@ def test_the_living_are_censored_and_undated_deaths_left_out(spark):
     assert_rows(subjects, [(0, -1, True), (1, 9, False), (3, 2, False)])
 
 
-def test_concordance_equals_counting_every_pair(spark, tied_subjects, monkeypatch):
-    monkeypatch.setattr(ordering, "IN_MEMORY_ROWS", 12)
+def test_concordance_equals_counting_every_pair(spark, tied_subjects):
     subjects = frame(spark, SUBJECTS, [*tied_subjects, (1, True, None, 0.0)])
     assert_rows(concordance_index(subjects, "t", "event", "x"), [count_pairs(tied_subjects)])
 

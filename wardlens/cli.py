@@ -36,7 +36,11 @@ from wardlens.streaming.runner import Destination, read_arrivals
 
 def query(spark: SparkSession, name: str, tables: str, *, output: str = "") -> DataFrame:
     """Run a ready-made query such as cohort.demographics, and store it if OUTPUT is given."""
-    result = pkgutil.resolve_name(f"wardlens.plans.{name}")(spark, tables)
+    try:
+        ready_made = pkgutil.resolve_name(f"wardlens.plans.{name}")
+    except AttributeError:
+        raise SystemExit(f"There is no query named {name!r}; the README lists them.") from None
+    result = ready_made(spark, tables)
     return write_table(result, output, name.rpartition(".")[2]) if output else result
 
 
@@ -162,6 +166,7 @@ def stream(
     *,
     interval: str = "",
     files_per_batch: int = 10_000,
+    period: str = "day",
 ) -> None:
     """Follow arriving files; NAME is means, windows, timeline, labs or notes."""
     hospital, destination = Hospital(spark, tables), Destination(output, interval or None)
@@ -171,10 +176,10 @@ def stream(
 
     match name:
         case "means":
-            running = measurements.follow_measurement_means(arriving("chartevents"), destination)
+            running = measurements.follow_measurement_means(arriving("chartevents"), destination, period)
         case "windows":
             running = measurements.follow_window_stats(
-                arriving("chartevents"), hospital.admissions, destination
+                arriving("chartevents"), hospital.admissions, destination, period
             )
         case "timeline":
             running = timeline.follow_event_timeline(

@@ -37,5 +37,5 @@ def generate_responses(
 
 def assess_risk(cases: DataFrame, model: LanguageModel, output_folder: str) -> DataFrame:
     """Ask for every patient's risk in all six prompt styles, and read the level off each answer."""
-    responses = generate_responses(prompts_in_every_style(cases), model, output_folder)
+    responses = generate_responses(prompts_in_every_style(cases), model, f"{output_folder}/by_style")
     return responses.withColumn("risk_level", risk_level("response"))

@@ -10,10 +10,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.operators.bounded import small_frame
 from wardlens.operators.encoding import TableEncoder
 from wardlens.operators.sampling import SEED, TEST_ONLY, in_split, split_exactly
 from wardlens.session import iteration_partitions
-from wardlens.sources.storage import materialize, write_table
+from wardlens.sources.storage import materialize, replaceable, write_table
 
 LABEL = "hospital_expire_flag"
 
@@ -90,16 +91,19 @@ class MortalityModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the forest and the encoder in ``folder``, replacing earlier ones."""
-        settings = F.lit(json.dumps(asdict(self.encoder))).alias("settings")
-        write_table(spark.range(1, numPartitions=1).select(settings), folder, "encoder")
-        self.forest.write().overwrite().save(f"{folder}/forest")
+        forest = replaceable(spark, folder, "forest", own_entries="data|metadata|treesMetadata")
+        self.forest.write().overwrite().save(forest)
+        row = {"forest_id": self.forest.uid, "settings": json.dumps(asdict(self.encoder))}
+        write_table(small_frame(spark, [row], "forest_id string, settings string"), folder, "encoder")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that ``save`` stored."""
-        settings = json.loads(spark.read.parquet(f"{folder}/encoder").first().settings)
+        encoder = spark.read.parquet(f"{folder}/encoder").first()
         forest = RandomForestClassificationModel.load(f"{folder}/forest")
-        return cls(TableEncoder(**settings), forest)
+        if encoder.forest_id != forest.uid:
+            raise ValueError(f"The last save to {folder} was cut short; train the model again.")
+        return cls(TableEncoder(**json.loads(encoder.settings)), forest)
 
 
 def predict_mortality(

@@ -1,7 +1,7 @@
 """Running a user's pretrained entity model or contextual encoder over all notes.
 
 The caller passes a function that loads the model. It runs once per task, on the executor, so the
-model itself is never serialised. ``onnx_models`` has ready-made loaders.
+model itself is never serialised. ``onnx_models`` adapts exported transformer models.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -35,6 +35,18 @@ class Encoder(Protocol):
         """The vectors, shaped (window, token, dimension), of windows padded where ``mask`` is 0."""
 
 
+class SpacyEntities:
+    """An ``EntityModel`` over a loaded spaCy pipeline, whether general, biomedical or clinical."""
+
+    def __init__(self, language):
+        self._language = language
+
+    def find(self, texts: Sequence[str]) -> Iterator[list[Span]]:
+        """The entities of each text, as the pipeline labels them."""
+        for document in self._language.pipe(texts):
+            yield [(entity.start_char, entity.end_char, entity.label_) for entity in document.ents]
+
+
 def model_entities(notes: DataFrame, load_model: Callable[[], EntityModel]) -> DataFrame:
     """Each note's ``entities`` in text order, with offsets, text and label; none for null text."""
 

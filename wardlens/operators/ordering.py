@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import array_literal
 from wardlens.functions.numeric import as_column
+from wardlens.session import iteration_partitions
 from wardlens.sources.storage import materialize
 
 BLOCK, ROW, GROUP = "_block", "_row", "_group"
@@ -97,24 +98,25 @@ def sorted_blocks(
     """Sort by the groups ``by`` and then by ``order``, into one partition per block.
 
     A large group spans as many blocks as it needs, provided that ``order`` tells its rows apart.
-    Blocks that a task will hold ``in_memory`` are kept to about ``IN_MEMORY_ROWS``, even if the
-    session gives a shuffle too few partitions for that.
+    Blocks that a task will hold ``in_memory`` are sized by a count of the rows and not by the
+    session's settings, so that none has much more than ``IN_MEMORY_ROWS``.
     """
     keys = [*by, *order]
+    if in_memory:
+        frame = materialize(frame)
+        count = frame.count()
+        blocks = max(iteration_partitions(frame.sparkSession, count), math.ceil(count / IN_MEMORY_ROWS))
+        ranges = frame.repartitionByRange(blocks, *keys)
+    else:
+        ranges = frame.repartitionByRange(*keys)
     numbering = {
         BLOCK: F.spark_partition_id(),
         ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK),
         GROUP: F.struct(*by) if by else F.lit(0),
     }
-
-    def fix(ranges: DataFrame) -> SortedBlocks:
-        # Materialized, because Spark draws new range boundaries on every evaluation.
-        rows = materialize(ranges.sortWithinPartitions(*keys).withColumns(numbering))
-        return SortedBlocks(rows, rows.rdd.getNumPartitions())
-
-    blocks = fix(frame.repartitionByRange(*keys))
-    needed = math.ceil(blocks.rows.count() / IN_MEMORY_ROWS) if in_memory else 0
-    return fix(blocks.rows.repartitionByRange(needed, *keys)) if needed > blocks.count else blocks
+    # Materialized, because Spark draws new range boundaries on every evaluation.
+    rows = materialize(ranges.sortWithinPartitions(*keys).withColumns(numbering))
+    return SortedBlocks(rows, rows.rdd.getNumPartitions())
 
 
 def number_rows(

@@ -132,3 +132,14 @@ def infer_kinds(texts: DataFrame, always_text: Collection[str] = CODE_COLUMNS) -
     named = [{"column_name": name, "position": n} for n, name in enumerate(texts.columns, start=1)]
     columns = small_frame(texts.sparkSession, named, "column_name string, position int")
     return columns.join(found, "position", "left").select(*columns.columns, kind.alias("inferred_kind"))
+
+
+def with_inferred_types(texts: DataFrame, always_text: Collection[str] = CODE_COLUMNS) -> DataFrame:
+    """Give each column of an untyped export the type that ``infer_kinds`` finds for it."""
+    types = {"integer": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
+    casts = {
+        name: F.nullif(texts[name], F.lit("")).cast(types[kind])
+        for name, _, kind in infer_kinds(texts, always_text).collect()
+        if kind in types
+    }
+    return texts.withColumns(casts)

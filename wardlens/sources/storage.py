@@ -1,5 +1,6 @@
 """Stored results and intermediate data, on any file system that Spark can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,9 @@ from wardlens.session import concurrently
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+# What Spark puts into a table's folder: data files, partitions, markers and checksums.
+_TABLE_ENTRY = r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*"
+
 # Resuming depends on both, whatever the cluster's defaults are.
 _WHOLE_TABLE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -74,6 +78,16 @@ def is_complete(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/{SUCCESS_MARKER}")
 
 
+def replaceable(spark: SparkSession, folder: str, name: str, own_entries: str = _TABLE_ENTRY) -> str:
+    """The path for result ``name``, provided that nothing but an earlier such result lies there."""
+    path = f"{folder}/{name}"
+    file_system, location = _locate(spark, path)
+    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
+        if not re.fullmatch(own_entries, entry.getPath().getName()):
+            raise FileExistsError(f"{entry.getPath()} is not a stored result and will not be replaced.")
+    return path
+
+
 def write_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,7 +95,7 @@ def write_table(
 
     An earlier table of that name is replaced; nothing else in the folder is touched.
     """
-    path = f"{folder}/{name}"
+    path = replaceable(frame.sparkSession, folder, name)
     writer = frame.write.options(**_WHOLE_TABLE_OPTIONS)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -98,6 +112,6 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str, suffix: str = "")
 
 def write_json_records(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store each row as one JSON object with every field, and return the records as read back."""
-    path = f"{folder}/{name}"
+    path = replaceable(frame.sparkSession, folder, name)
     frame.write.json(path, mode="overwrite", ignoreNullFields=False)
     return frame.sparkSession.read.schema(frame.schema).json(path)
