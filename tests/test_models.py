@@ -63,7 +63,7 @@ def test_adam_follows_the_published_update():
 
 
 def test_a_network_stops_early_keeps_its_best_weights_and_ignores_test_rows(spark, monkeypatch):
-    monkeypatch.setattr(network, "iteration_partitions", lambda spark, rows: 5)
+    monkeypatch.setattr(network, "iteration_partitions", lambda rows: 5)
     draw = np.random.default_rng(0)
     inputs = draw.normal(size=(500, 3))
     targets = 10 + 3 * np.abs(inputs[:, 0]) + draw.normal(size=500) / 2

@@ -47,6 +47,13 @@ def test_the_reported_correlation_differs_from_pearsons(spark, admissions, lengt
     assert_rows(by_diagnosis.stay_medication_pearson(*tables), [("SEPSIS", 3, exact)], 1e-6)
 
 
+def test_a_code_listed_twice_does_not_multiply_procedure_lines(spark, admissions):
+    entries = [("procedure", "0331", "Mech VENTILATION"), ("procedure", "0331", "ventilation")]
+    d_codes = table(spark, "d_codes", "kind icd9_code label", entries)
+    procedures = table(spark, "procedures_icd", "hadm_id icd9_code", [(1, "0331"), (1, "331"), (3, "0331")])
+    assert_rows(cohort.procedure_rate(admissions, procedures, d_codes), [(4, 1, 25.0)])
+
+
 def test_workload_is_cut_toward_zero_but_its_share_is_not(spark, admissions):
     roles = table(spark, "d_codes", "kind cgid label", [("caregiver", 1, "RN"), ("caregiver", 2, "MD")])
     work = [(1, 1, 1, at(0), at(84)), (1, 1, 1, at(0), None), (1, 1, 2, at(36), at(0))]

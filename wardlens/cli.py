@@ -53,10 +53,18 @@ def sql(spark: SparkSession, file: str, tables: str, *, output: str = "") -> Dat
 
 
 def ingest(
-    spark: SparkSession, exports: str, output: str, *, only: Sequence[str] = RECORD_TABLES
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    *,
+    only: Sequence[str] = RECORD_TABLES,
+    single_line: bool = False,
 ) -> DataFrame:
-    """Load CSV exports into typed tables; load the notes with --only noteevents."""
-    return load_summary(ingest_exports(spark, exports, output, only))
+    """Load CSV exports into typed tables; load the notes with --only noteevents.
+
+    --single-line promises that no record spans lines, which saves a pass over the files.
+    """
+    return load_summary(ingest_exports(spark, exports, output, only, False if single_line else None))
 
 
 def infer_types(
@@ -118,10 +126,17 @@ def score_mortality(spark: SparkSession, tables: str, model: str, output: str) -
     return mortality_scoring.score_mortality(spark, tables, model, output)
 
 
-def annotate(spark: SparkSession, notes: str, lexicon: str, output: str) -> DataFrame:
+def annotate(
+    spark: SparkSession,
+    notes: str,
+    lexicon: str,
+    output: str,
+    *,
+    notes_per_part: int = note_annotation.NOTES_PER_PART,
+) -> DataFrame:
     """Annotate the notes table at NOTES from the word lists at LEXICON; resumes a stopped run."""
     stored = note_annotation.annotate_notes(
-        spark.read.parquet(notes), spark.read.parquet(lexicon), output
+        spark.read.parquet(notes), spark.read.parquet(lexicon), output, notes_per_part
     )
     return note_annotation.annotation_counts(stored)
 

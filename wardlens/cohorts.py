@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.temporal import elapsed_days, year_difference
 from wardlens.functions.text import contains_ignoring_case
 from wardlens.operators.joins import lookup_join, with_true_size
-from wardlens.sources.hospital import of_kind
+from wardlens.sources.hospital import first_entries, of_kind
 from wardlens.sources.schemas import ADMISSION_KEY
 
 SEPSIS = "SEPSIS"
@@ -42,7 +42,7 @@ def condition_cohort(
 ) -> DataFrame:
     """Every recorded condition whose description contains ``term``, with its patient."""
     described = of_kind(d_codes, "diagnosis").where(contains_ignoring_case("description", term))
-    conditions = lookup_join(diagnoses, described.select("icd9_code", "description"), ["icd9_code"])
+    conditions = lookup_join(diagnoses, first_entries(described, "icd9_code", "description"), ["icd9_code"])
     people = patients.select("subject_id", "gender", "dob")
     return lookup_join(conditions, people, ["subject_id"]).select(
         "row_id", "subject_id", "description", "gender", "dob"
@@ -54,14 +54,21 @@ def admitted_stays(icustays: DataFrame, admissions: DataFrame) -> DataFrame:
     return lookup_join(icustays, admissions, ADMISSION_KEY)
 
 
-def with_age_and_gender(admitted: DataFrame, patients: DataFrame) -> DataFrame:
+def with_age_and_gender(
+    admitted: DataFrame, patients: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the patient's ``gender`` and ``age`` in calendar years at ``admittime``, if known."""
     people = patients.select("subject_id", "gender", "dob")
-    return lookup_join(admitted, people, ["subject_id"], "left").select(
+    return lookup_join(admitted, people, ["subject_id"], "left", skewed_like).select(
         *admitted.columns, "gender", year_difference("dob", "admittime").alias("age")
     )
 
 
+def described_stays(icustays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """``admitted_stays`` with the patient's gender and age."""
+    return with_age_and_gender(admitted_stays(icustays, admissions), patients, skewed_like=icustays)
+
+
 def length_of_stay() -> Column:
     """Fractional days from ``admittime`` to ``dischtime``, even if negative."""
     return elapsed_days("admittime", "dischtime").alias("length_of_stay")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cohorts import SEPSIS_CODE, admitted_stays, coded_with, during, with_age_and_gender
+from wardlens.cohorts import SEPSIS_CODE, coded_with, described_stays, during
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.summaries import union_all
 from wardlens.sources.hospital import Hospital
@@ -33,8 +33,7 @@ def extract_cohort(
     # Stored once, so that five joins share it and can tell from its true size how to join.
     cohort = write_table(admitted, scratch_folder(spark, "cohort"), "rows")
     extracts = {name: during(hospital.table(name), cohort) for name in EVENT_EXTRACTS}
-    described = with_age_and_gender(cohort, hospital.patients)
-    extracts["stays"] = admitted_stays(hospital.icustays, described)
+    extracts["stays"] = described_stays(hospital.icustays, cohort, hospital.patients)
     return write_tables(extracts, keyed_folder(output_folder, "code", code), ".parquet")
 
 

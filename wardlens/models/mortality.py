@@ -67,7 +67,7 @@ class MortalityModel:
             raise ValueError("There are no stays with a known outcome to train on.")
         encoder = TableEncoder.fit(stays, NUMBERS, categories)
         # Bootstrap samples are drawn per partition in row order, so both are fixed by the key.
-        partitions = iteration_partitions(stays.sparkSession, rows)
+        partitions = iteration_partitions(rows)
         ordered = stays.repartition(partitions, "icustay_id").sortWithinPartitions("icustay_id")
         both_outcomes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         examples = encoder.transform(ordered).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.text import TOKEN, lower_case, split_tokens, tokenize
 from wardlens.operators.bounded import collect_at_most
 from wardlens.operators.joins import lookup_join, with_true_size
+from wardlens.sources.hospital import first_entries
 
 logger = logging.getLogger(__name__)
 
@@ -106,9 +107,7 @@ def _match_runs(
     openings = phrases.select(
         fold(F.get("tokens", 0)).alias("opening"), F.array_size("tokens").alias("length")
     ).distinct()
-    entries = phrases.groupBy(fold(F.concat_ws(" ", "tokens")).alias("run")).agg(
-        F.min("entry_id").alias("entry_id"), F.min_by("label", "entry_id").alias("label")
-    )
+    entries = first_entries(phrases, fold(F.concat_ws(" ", "tokens")).alias("run"), "entry_id", "label")
     tokens = (
         segments.select("*", F.posexplode("tokens").alias("place", "token"))
         .where(F.col("place") < SEGMENT_TOKENS)

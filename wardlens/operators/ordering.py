@@ -105,7 +105,7 @@ def sorted_blocks(
     if in_memory:
         frame = materialize(frame)
         count = frame.count()
-        blocks = max(iteration_partitions(frame.sparkSession, count), math.ceil(count / IN_MEMORY_ROWS))
+        blocks = max(iteration_partitions(count), math.ceil(count / IN_MEMORY_ROWS))
         ranges = frame.repartitionByRange(blocks, *keys)
     else:
         ranges = frame.repartitionByRange(*keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from wardlens.cohorts import admitted_for, admitted_stays, with_age_and_gender
+from wardlens.cohorts import admitted_for, described_stays
 from wardlens.functions.temporal import is_malformed, parse_timestamp
 from wardlens.models.mortality import CATEGORIES
 from wardlens.operators import encoding, imputation, scaling
@@ -59,8 +59,7 @@ def global_ntile(spark: SparkSession, folder: str) -> DataFrame:
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """The z-scores of every numeric feature of the ICU stays."""
     hospital = Hospital(spark, folder)
-    admissions = with_age_and_gender(hospital.admissions, hospital.patients)
-    stays = admitted_stays(hospital.icustays, admissions)
+    stays = described_stays(hospital.icustays, hospital.admissions, hospital.patients)
     features = scaling.columns_of_type(stays, NumericType, NOT_FEATURES)
     return scaling.standardize(stays, NOT_FEATURES).select("icustay_id", *features)
 

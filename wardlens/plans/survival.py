@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.cohorts import admitted_stays, with_age_and_gender
+from wardlens.cohorts import admitted_stays, described_stays
 from wardlens.functions.numeric import recode
 from wardlens.operators.summaries import union_all
 from wardlens.plans.dates import DEATHS_KNOWN_UNTIL
@@ -25,8 +25,7 @@ def _stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def _described_stays(spark: SparkSession, folder: str) -> DataFrame:
     hospital = Hospital(spark, folder)
-    admissions = with_age_and_gender(hospital.admissions, hospital.patients)
-    return admitted_stays(hospital.icustays, admissions)
+    return described_stays(hospital.icustays, hospital.admissions, hospital.patients)
 
 
 def _cox_subjects(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlens.cohorts import COMORBIDITY_CODES, coded_with
 from wardlens.functions.numeric import percentage
-from wardlens.functions.text import contains_ignoring_case
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.quantiles import exact_quantiles
 from wardlens.operators.summaries import top_counts_per_group
-from wardlens.reports.cohort import VENTILATION, stays_with_medication_counts
-from wardlens.sources.hospital import of_kind
+from wardlens.reports.cohort import VENTILATION, procedures_titled, stays_with_medication_counts
 
 NEGLIGIBLE_CORRELATION = 1e-9
 
@@ -63,11 +61,8 @@ def scorecard(
     codes: Sequence[str] = COMORBIDITY_CODES,
 ) -> DataFrame:
     """Readmission, comorbidity and ventilation figures, counting each admission once."""
-    ventilation_codes = of_kind(d_codes, "procedure").where(
-        contains_ignoring_case("label", VENTILATION, ascii_only=True)
-    )
     ventilated = (
-        lookup_join(procedures, ventilation_codes.select("icd9_code"), ["icd9_code"], "semi")
+        lookup_join(procedures, procedures_titled(d_codes, VENTILATION), ["icd9_code"], "semi")
         .select("hadm_id", F.lit(True).alias("ventilated"))
         .distinct()
     )

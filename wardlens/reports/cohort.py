@@ -140,6 +140,12 @@ def top_lab_tests(
     return top_k(counts, "lab_test_count", "label", k)
 
 
+def procedures_titled(d_codes: DataFrame, term: str) -> DataFrame:
+    """Each procedure code, once, whose title contains ``term`` in any ASCII case."""
+    titled = of_kind(d_codes, "procedure").where(contains_ignoring_case("label", term, ascii_only=True))
+    return titled.select("icd9_code").distinct()
+
+
 def procedure_rate(
     admissions: DataFrame,
     procedures: DataFrame,
@@ -152,11 +158,9 @@ def procedure_rate(
     An admission has one line per procedure, or one untitled line if it has none.
     ``by_diagnosis.scorecard`` counts each admission once instead.
     """
-    titles = of_kind(d_codes, "procedure").select(
-        "icd9_code", contains_ignoring_case("label", term, ascii_only=True).alias("matches")
-    )
+    wanted = procedures_titled(d_codes, term).withColumn("matches", F.lit(True))
     per_admission = (
-        lookup_join(procedures, titles, ["icd9_code"], "left")
+        lookup_join(procedures, wanted, ["icd9_code"], "left")
         .groupBy("hadm_id")
         .agg(F.count("*").alias("lines"), F.count_if("matches").alias("matches"))
     )

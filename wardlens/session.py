@@ -37,12 +37,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def iteration_partitions(spark: SparkSession, rows: int) -> int:
+def iteration_partitions(rows: int) -> int:
     """Partitions for an iterative fit, which pays for every task again in every step.
 
-    The tasks and the rows per task grow together, up to the width of a shuffle.
+    The tasks and the rows per task grow together. The number follows from the data alone, so that
+    the same rows give the same model on any cluster.
     """
-    return max(1, min(math.isqrt(rows // 100), shuffle_partitions(spark)))
+    return max(1, math.isqrt(rows // 100))
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 5) -> list:

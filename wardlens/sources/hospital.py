@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.sources.schemas import SCHEMAS
@@ -19,6 +19,11 @@ def of_kind(entries: DataFrame, kind: str) -> DataFrame:
     return entries.where(F.col("kind") == kind)
 
 
+def first_entries(entries: DataFrame, key: Column | str, *columns: str) -> DataFrame:
+    """One row per ``key`` of a dictionary or word list: where it repeats, the lowest ``entry_id``."""
+    return entries.groupBy(key).agg(*(F.min_by(name, "entry_id").alias(name) for name in columns))
+
+
 def _declared(name: str) -> property:
     return property(lambda hospital: hospital.table(name), doc=f"The {name} table.")
 

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +45,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into the shared folder and cut its lineage."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
