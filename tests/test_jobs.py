@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, table
 from wardlens import cli
 from wardlens.jobs import cohort_reports
 from wardlens.jobs.cohort_extract import extract_cohort
+from wardlens.jobs.note_annotation import annotate_notes
 from wardlens.jobs.resume import process_once
 from wardlens.jobs.sorted_export import export_sorted
 from wardlens.plans.runs_sql import COHORT_REPORT_RUN
@@ -68,6 +69,17 @@ def test_stopped_row_work_resumes_with_the_missing_rows_only(spark, tmp_path):
     assert_rows(stored, [(key, 2 * key) for key in range(30)])
 
 
+def test_annotating_again_keeps_finished_notes_and_adds_new_ones(spark, tmp_path):
+    def annotate(texts, label):
+        notes = table(spark, "noteevents", "note_id text", enumerate(texts))
+        lexicon = table(spark, "lexicon", "entry_id kind phrase label", [(1, "term", "fever", label)])
+        return annotate_notes(notes, lexicon, str(tmp_path)).select("note_id", "terms.label")
+
+    annotate(["Fever", None], "FIRST RUN")
+    stored = annotate(["Fever", None, "Fever"], "SECOND RUN")
+    assert_rows(stored, [(0, ["FIRST RUN"]), (1, []), (2, ["SECOND RUN"])])
+
+
 def test_an_extract_replaces_only_its_own_code(spark, tiny_folder, tmp_path):
     def cut(code):
         return extract_cohort(spark, tiny_folder, str(tmp_path), code)["labevents"].count()

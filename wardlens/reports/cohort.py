@@ -114,20 +114,12 @@ def readmission_rate(
     return per_patient.join(patients, "subject_id").agg(rate.alias("readmission_percentage"))
 
 
-def _count_by_label(records: DataFrame, dictionary: DataFrame, key: str, name: str) -> DataFrame:
+def count_by_label(records: DataFrame, dictionary: DataFrame, key: str, name: str) -> DataFrame:
     """Records per dictionary label. Counting per key first leaves one row per entry to join."""
     per_key = records.groupBy(key).count().join(dictionary.select(key, "label"), key)
     return per_key.groupBy("label").agg(F.sum("count").alias(name))
 
 
-def cohort_lab_counts(
-    labevents: DataFrame, d_codes: DataFrame, admissions: DataFrame, diagnosis: str = SEPSIS
-) -> DataFrame:
-    """The cohort's lab results per label; items that share a label merge, unlisted ones drop out."""
-    results = during(labevents, admitted_for(admissions, diagnosis))
-    return _count_by_label(results, of_kind(d_codes, "lab"), "itemid", "lab_test_count")
-
-
 def top_lab_tests(
     labevents: DataFrame,
     d_codes: DataFrame,
@@ -135,8 +127,9 @@ def top_lab_tests(
     diagnosis: str = SEPSIS,
     k: int = 5,
 ) -> DataFrame:
-    """The lab tests run most often in the cohort; a null label can rank."""
-    counts = cohort_lab_counts(labevents, d_codes, admissions, diagnosis)
+    """The lab tests run most often in the cohort; items that share a label merge."""
+    results = during(labevents, admitted_for(admissions, diagnosis))
+    counts = count_by_label(results, of_kind(d_codes, "lab"), "itemid", "lab_test_count")
     return top_k(counts, "lab_test_count", "label", k)
 
 
@@ -183,7 +176,7 @@ def top_procedures(
 ) -> DataFrame:
     """The procedures coded most often in the cohort; codes that share a title merge."""
     coded = during(procedures, admitted_for(admissions, diagnosis))
-    counts = _count_by_label(coded, of_kind(d_codes, "procedure"), "icd9_code", "procedure_count")
+    counts = count_by_label(coded, of_kind(d_codes, "procedure"), "icd9_code", "procedure_count")
     return top_k(counts, "procedure_count", "label", k).withColumnRenamed("label", "short_title")
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.cohorts import SEPSIS
+from wardlens.cohorts import SEPSIS, admitted_for
+from wardlens.operators.joins import lookup_join
 from wardlens.operators.ordering import number_rows
-from wardlens.reports.cohort import cohort_lab_counts
+from wardlens.reports.cohort import count_by_label
+from wardlens.sources.hospital import of_kind
 from wardlens.streaming.merge import PARTITION, merge_batch, read_or_empty
 from wardlens.streaming.runner import Destination
 
@@ -26,7 +28,9 @@ def follow_lab_counts(
         return rows.groupBy("label", PARTITION).agg(F.sum(COUNT).alias(COUNT))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        counts = cohort_lab_counts(arrived, d_codes, admissions, diagnosis)
+        # An inner join, so that Spark can also broadcast the batch when the cohort is the large side.
+        results = lookup_join(arrived, admitted_for(admissions, diagnosis).select("hadm_id"), ["hadm_id"])
+        counts = count_by_label(results, of_kind(d_codes, "lab"), "itemid", COUNT)
         # The table has a row per label and not per result, so one partition holds it.
         merge_batch(counts.withColumn(PARTITION, F.lit("all")), ["all"], combine, batch, destination)
 
