@@ -16,8 +16,8 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-type Span = tuple[int, int]
-type Decoded = Iterator[tuple[bytes, Callable[[int, int], Span]]]
+Span = tuple[int, int]
+Decoded = Iterator[tuple[bytes, Callable[[int, int], Span]]]
 
 # URL, backslash and HTML escapes; then invisible, no-break and full-width characters in UTF-8.
 _ESCAPE = re.compile(
@@ -79,6 +79,7 @@ def _substitute(data: bytes, start: int, end: int, pattern: re.Pattern, replace:
             result += piece
             result_bounds.append(len(result))
             data_bounds.append(bound)
+    result += data[data_bounds[-1] : end]
 
     def source(place: int) -> Span:
         piece = bisect_right(result_bounds, place) - 1

@@ -18,8 +18,8 @@ SIZE_CLASSES_PER_DOUBLING = 256
 # Sums of expected copies are exact, so that neighbouring tasks agree on every boundary.
 _COPIES = "decimal(30,15)"
 
-type Source = str | None
-type Weights = Mapping[Source, float]
+Source = str | None
+Weights = Mapping[Source, float]
 
 
 def repeating_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
