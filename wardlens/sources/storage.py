@@ -52,6 +52,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the frame to a new table in the shared folder and return the stored rows.
+
+    Like a checkpoint this outlives executors. It also keeps column pruning and has a true size.
+    The table is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, purpose)
+    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def keyed_folder(parent: str, key: str, value: str) -> str:
     """``parent/key=value``, escaped so that no value can point outside its own folder."""
     return f"{parent}/{key}={quote(value, safe='')}"
