@@ -1,5 +1,13 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+"""Connected components by alternating large and small stars (Kiveris et al., 2014).
 
+Before each step, every task collapses the components of its own links, which saves most steps.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +15,43 @@ from wardlens.llm.frames import stage
 from wardlens.operators.joins import lookup_join
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links between ``node`` and ``root`` into one per node, to the smallest node that it reaches.
+def connected_components(links: DataFrame, expected_links: int, links_per_task: int = 1_000_000) -> DataFrame:
+    """Turn links between ``node`` and ``root`` into one per node, to the smallest that it reaches.
 
     The smallest nodes themselves get no row. The steps needed grow with the logarithm of the longest
-    chain, the links never grow in number, and a node with very many links is salted.
+    chain, the links never grow in number, and a node with very many links is salted. ``expected_links``
+    only sizes the tasks.
     """
-    oriented = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    edges = stage(oriented.where(F.col("node") != F.col("root")).distinct(), "components")
-    while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges), edges), "components")
-    return edges
+    tasks = max(1, math.ceil(expected_links / links_per_task))
+    while True:
+        edges = stage(links.repartition(tasks).mapInArrow(_collapse, "node long, root long"), "components")
+        if tasks == 1 or _are_stars(edges):
+            return edges
+        links = _small_star(_large_star(edges), edges)
+
+
+def smallest_reached(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1`` of a graph in memory, the smallest node that it reaches."""
+    roots = np.arange(count)
+    while (apart := roots[ends] != roots[other_ends]).any():
+        ends, other_ends = roots[ends[apart]], roots[other_ends[apart]]
+        np.minimum.at(roots, np.maximum(ends, other_ends), np.minimum(ends, other_ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def as_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    """A link from each of ``nodes`` to the one at its place in ``roots``, unless that is itself."""
+    linked = roots != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
+
+
+def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        links = pa.Table.from_batches(held)
+        nodes, ends = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+        yield as_links(nodes, smallest_reached(len(nodes), *ends.reshape(2, -1)))
 
 
 def _lowest(edges: DataFrame, key: str) -> DataFrame:

@@ -53,7 +53,7 @@ def shingle_counts(texts: pa.Array | pa.ChunkedArray, width: int) -> WeightedSet
 def _poisson_table() -> np.ndarray:
     """For each 16-bit number, a draw from the Poisson distribution with mean 1."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.int8)
+    return np.repeat(np.arange(12, dtype=np.int8), np.diff(np.rint(cumulative * 2**16).astype(int), prepend=0))
 
 
 def _derive(seeds: np.ndarray, numbers: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@
 3. In a bucket that still holds several classes, the nodes outside the largest class are compared
    with all the others. So no link inside a bucket is lost.
 
-Comparisons run in tiles of bounded size, and a tile returns only links that join two classes.
+Comparisons run in tiles of bounded size, and a tile returns only links that join two classes. Buckets,
+classes and copies are summarised by partial aggregation, and adaptive execution splits the joins back.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.components import connected_components
+from wardlens.llm.components import as_links, connected_components, smallest_reached
 from wardlens.llm.darts import WeightedSets, band_keys, shingle_counts, signatures
 from wardlens.llm.expressions import or_empty, places
 from wardlens.llm.frames import Carried, stage
 from wardlens.llm.words import bounded_batches, spread
-from wardlens.operators.joins import lookup_join
 
 _TEXT_BYTES_PER_STEP = 256 << 10
 _TEXTS_PER_TILE = 512
@@ -74,20 +74,30 @@ def _with_leaders(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Add the ``leader`` and the number of ``rows`` of each row's class; null for a row on its own."""
     rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2(or_empty("text"), 256), 1, 32)))
     nodes = _signed_nodes(rows, similarity)
-    members = _bucket_members(nodes)
+    members = _bucket_members(nodes, similarity)
 
     wanted = nodes.join(members.select("node"), "node", "semi").select("node", _identity().alias("identity"))
     found = rows.select(_identity().alias("identity"), "text").join(wanted, "identity")
     texts = stage(found.dropDuplicates(["identity"]).select("node", "text"), "candidate-texts")
 
-    classes = connected_components(_compare(_against_pivots(members), texts, similarity))
+    memberships = members.count()
+    classes = connected_components(_compare(_against_pivots(members), texts, similarity), memberships)
     late_links = _compare(_across_classes(members, classes), texts, similarity)
-    classes = connected_components(classes.unionByName(late_links))
+    classes = connected_components(classes.unionByName(late_links), memberships)
 
     rooted = _with_roots(nodes, classes)
     leaders = rooted.groupBy("root").agg(F.min(_identity()).alias("leader"), F.sum("copies").alias("rows"))
-    led = lookup_join(rooted, leaders.where(F.col("rows") > 1), ["root"], skewed_like=classes)
-    return lookup_join(rows, stage(led.select("digest", "leader", "rows"), "leaders"), ["digest"], "left")
+    led = _with_summary(rooted, leaders.where(F.col("rows") > 1), "root")
+    return rows.join(led.select("digest", "leader", "rows"), "digest", "left")
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of them by ``key``.
+
+    A hot key is split only if both sides are shuffled for the join itself. Wrapping the key keeps Spark
+    from reusing the aggregate's shuffle.
+    """
+    return rows.join(summary.withColumnRenamed(key, "summed"), F.array(key) == F.array("summed"))
 
 
 def _with_roots(nodes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -118,64 +128,64 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
         yield pa.record_batch(own | {"size": sizes, "buckets": buckets})
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket with two or more, and its ``pivot``. Equal buckets count once."""
-    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of each bucket with two or more, its ``pivot``, and how many ``tiles`` they fill.
+
+    A node's ``load`` is its share of a tile. Buckets with the same nodes count once.
+    """
+    load = F.col("size") / similarity.shingles_per_tile + 1 / _TEXTS_PER_TILE
+    members = nodes.select("node", load.cast("float").alias("load"), F.explode("buckets").alias("bucket"))
     shared = (
         members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("all"))
-        .where(F.col("pivot") < F.col("last"))
-        .groupBy("pivot", "all")
-        .agg(F.min("bucket").alias("bucket"))
+        .agg(F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("roster"), _tiles(F.sum("load")))
+        .where(F.col("roster") != F.xxhash64("pivot"))
+        .groupBy("pivot", "roster")
+        .agg(F.min("bucket").alias("bucket"), F.max("tiles").alias("tiles"))
     )
-    return stage(lookup_join(members, stage(shared.drop("all"), "buckets"), ["bucket"]), "bucket-members")
+    return stage(members.join(shared.drop("roster"), "bucket"), "bucket-members")
+
+
+def _tiles(load: Column) -> Column:
+    return F.ceil(load).cast("int").alias("tiles")
+
+
+def _tile_of_node(tiles: str) -> Column:
+    return F.pmod(F.hash("node"), tiles)
 
 
 def _against_pivots(members: DataFrame) -> DataFrame:
-    """One group per pivot, in which it probes all nodes of its buckets."""
-    is_pivot = F.col("node") == F.col("pivot")
-    columns = F.col("pivot").alias("group"), "node", F.col("node").alias("root"), "size", is_pivot.alias("probe")
-    return members.select(*columns).distinct()
+    """Cells in which a pivot probes a tile of the nodes of all its buckets."""
+    cell = F.struct("pivot", _tile_of_node("tiles")).alias("cell")
+    ends = members.where(F.col("node") != F.col("pivot")).select(cell, F.posexplode(F.array("pivot", "node")))
+    node = F.col("col")
+    return ends.select("cell", node.alias("node"), node.alias("root"), (F.col("pos") == 0).alias("probe")).distinct()
 
 
 def _across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """One group per unsettled bucket, in which the nodes outside its largest class probe."""
+    """Cells in which a tile of the nodes outside a bucket's largest class probes a tile of all its nodes."""
     others = _with_roots(members.where(F.col("node") != F.col("pivot")), classes)
     unsettled = (
         others.groupBy("bucket", "root")
-        .count()
+        .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
-        .where(F.col("classes") > 1)
-    )
-    joined = lookup_join(others, stage(unsettled, "unsettled"), ["bucket"], skewed_like=members)
-    is_outside = F.col("root") != F.col("largest")
-    return joined.select(F.col("bucket").alias("group"), "node", "root", "size", is_outside.alias("probe"))
-
-
-def _compare(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the probes of each group with all its nodes, and return links between their roots.
-
-    Probes and nodes are each dealt into tiles, and one call meets a tile of either.
-    """
-    groups = stage(groups, "groups")
-    load = F.col("size") / similarity.shingles_per_tile + 1 / _TEXTS_PER_TILE
-    grids = groups.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("probe"), load))).cast("int").alias("probe_tiles"),
-        F.ceil(F.sum(load)).cast("int").alias("node_tiles"),
+        .agg(F.max_by("root", "load").alias("largest"), _tiles(F.sum("load") - F.max("load")).alias("probe_tiles"))
+        .where(F.col("probe_tiles") > 0)
     )
-    as_probe, as_node = (F.pmod(F.hash("node"), tiles) for tiles in ("probe_tiles", "node_tiles"))
-    cells = F.array_union(
+    probes = F.col("root") != F.col("largest")
+    as_probe, as_node = _tile_of_node("probe_tiles"), _tile_of_node("tiles")
+    grid = F.array_union(
         F.transform(places(F.col("probe_tiles")), lambda tile: F.array(tile, as_node)),
-        F.transform(places(F.when(F.col("probe"), F.col("node_tiles"))), lambda tile: F.array(as_probe, tile)),
-    )
-    dealt = (
-        lookup_join(groups, grids, ["group"])
-        .withColumn("cell", F.explode(cells))
-        .select("group", "cell", "node", "root", (F.col("probe") & (F.col("cell")[0] == as_probe)).alias("probe"))
+        F.transform(places(F.when(probes, F.col("tiles"))), lambda tile: F.array(as_probe, tile)),
     )
-    tiles = dealt.join(texts, "node").groupBy("group", "cell")
-    return tiles.applyInArrow(lambda cell: _joining_links(cell, similarity), "node long, root long")
+    dealt = _with_summary(others, unsettled, "bucket").withColumn("pair", F.explode(grid))
+    probes_here = probes & (F.col("pair")[0] == as_probe)
+    return dealt.select(F.struct("bucket", "pair").alias("cell"), "node", "root", probes_here.alias("probe"))
+
+
+def _compare(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the probes of each cell with all its nodes, and return links between their roots."""
+    grouped = cells.join(texts, "node").drop("node").groupBy("cell")
+    return grouped.applyInArrow(lambda cell: _joining_links(cell, similarity), "node long, root long")
 
 
 def _joining_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
@@ -184,15 +194,9 @@ def _joining_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
     probes = np.flatnonzero(cell["probe"].to_numpy())
     sets = shingle_counts(cell["text"], similarity.shingle_words)
     common, sizes = _overlaps(sets, probes), sets.sizes
-    linked = common / (sizes[probes, None] + sizes - common) >= similarity.threshold
-
-    merged = np.arange(len(roots))
-    for probe, partners in zip(probes, linked):
-        reached = merged[np.append(labels[partners], labels[probe])]
-        if reached.min() < reached.max():
-            merged[np.isin(merged, reached)] = reached.min()
-    moved = merged != np.arange(len(roots))
-    return pa.table({"node": roots[moved], "root": roots[merged[moved]]})
+    probing, probed = np.nonzero(common / (sizes[probes, None] + sizes - common) >= similarity.threshold)
+    reached = smallest_reached(len(roots), labels[probes[probing]], labels[probed])
+    return pa.Table.from_batches([as_links(roots, reached)])
 
 
 def _overlaps(sets: WeightedSets, probes: np.ndarray) -> np.ndarray:
