@@ -73,7 +73,7 @@ def remove_repeated_windows(
     results = StructType.fromDDL(_RESULTS)
     cleaned = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
         lambda block, answers: _cut(block, index(block), answers, window),
-        StructType([*rows.schema.toNullable(), *results]),
+        StructType([*rows.schema, *results]),
     )
     return carried.restore(cleaned, *results.names)
 
