@@ -11,13 +11,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.frames import Carried, stage
+from wardlens.llm.frames import Carried
 from wardlens.llm.tokenization import TOKEN_ID, TextEncoder
 from wardlens.llm.words import bounded_batches, spread
+from wardlens.sources.storage import stage
 
 _TEXT_BYTES_PER_STEP = 4 << 20
 # A bin's number holds its partition above these bits.
@@ -83,13 +84,12 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, packing:
     a document that a mix repeats is packed that often. Other columns are ignored. No rows give no rows.
     """
     texts = Carried(docs, "doc_id", "text").rows.select("doc_id", F.col("text").cast("string"))
-    # A worker keeps a broadcast value between tasks, and with it the encoder's cache.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
     packed = texts.mapInArrow(
-        lambda batches: _pack_partition(batches, shared.value, end_id, packing),
+        lambda batches: _pack_partition(batches, _encoder_of_worker(shared.value), end_id, packing),
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECES}",
     )
-    pieces = stage(packed, "packed-pieces")
+    pieces = stage(packed, "packed-pieces", partition_by=["underfull"])
 
     underfull = pieces.where("underfull")
     moves = _merge_upwards(underfull.where(F.col("offset") == 0), packing)
@@ -115,6 +115,13 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _encoder_of_worker(shared: dict) -> TextEncoder:
+    """A worker keeps a broadcast value between tasks, and so the encoder in it and the words that it knows."""
+    if "encoder" not in shared:
+        shared["encoder"] = cloudpickle.loads(shared["pickled"])
+    return shared["encoder"]
+
+
 def _cut_pieces(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int, capacity: int) -> pa.RecordBatch:
     end, width = np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
     documents = [ids + end for ids in encoder.encode(batch["text"])]

@@ -1,27 +1,29 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
-from itertools import batched, pairwise
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
-from wardlens.llm.words import flat_bytes, split_words
+from wardlens.llm.words import Words, split_words
 
 TOKEN_ID = np.dtype("<u4")
-MAX_CACHE_BYTES = 96 << 20
-_BYTES_PER_CACHED_WORD = 120
-_WORDS_PER_CALL = 1024
-_PROBE = "It's  one\ttext,\n\nin Two 42 lines. "
+_LATIN = range(0x250)
+_PROBE = "It's  one\ttext,\n\nin ÉlanVital 42 lines... (a-b) etc./c! "
 
 
 class TextEncoder:
     """Turns texts into token ids, without special tokens, as little-endian unsigned 32-bit numbers.
 
-    The file is read here, so executors need no copy of it. A tokenizer that drops white space and never
-    looks across it gives the same ids word by word. ``by_word`` says so, and then each executor encodes
-    a word only once, which is many times faster.
+    The file is read here, so executors need no copy of it. Some tokenizers drop white space, never look
+    across it, and split punctuation off letters. ``by_word`` says that this is one, and then a worker
+    remembers the ids of the words that it has seen, which is many times faster.
     """
 
     def __init__(self, path: str | Path, by_word: bool = False):
@@ -29,33 +31,95 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
-        if self.encode(pa.array([_PROBE])) != [self._encode_whole(_PROBE)]:
-            raise ValueError(f"{path} depends on white space, so it cannot encode word by word.")
+        if by_word and WordCache(self._tokenizer, 1).encode(pa.array([_PROBE])) != [self._encode_whole(_PROBE)]:
+            raise ValueError(f"{path} looks across white space or punctuation, so it cannot encode by word.")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; none for a null text."""
-        if not self._by_word:
-            return [self._encode_whole(text or "") for text in texts.to_pylist()]
-        words = split_words(texts)
-        ids, bounds = flat_bytes(pa.array(self._of_words(words.spellings), pa.large_binary()).take(words.codes))
-        return [ids[start:end].tobytes() for start, end in pairwise(bounds[words.first].tolist())]
+        if self._by_word:
+            return self._cache.encode(texts)
+        return [self._encode_whole(text or "") for text in texts.to_pylist()]
+
+    @cached_property
+    def _cache(self) -> "WordCache":
+        return WordCache(self._tokenizer)
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
-    def _of_words(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._cache.get, words))
-        for unknown in batched([place for place, ids in enumerate(known) if ids is None], _WORDS_PER_CALL):
-            spelled = [words[place].decode(errors="replace") for place in unknown]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(unknown) + 1)) * TOKEN_ID.itemsize
-            for place, (start, end) in zip(unknown, pairwise(bounds.tolist())):
-                known[place] = ids[start:end]
-                # Common words come early, so a full cache is left as it is.
-                if self._cache_bytes < MAX_CACHE_BYTES:
-                    self._cache[words[place]] = known[place]
-                    self._cache_bytes += len(words[place]) + end - start + _BYTES_PER_CACHED_WORD
-        return known
+
+class WordCache:
+    """The token ids of up to ``slots`` words, in arrays that a whole batch is looked up in at once.
+
+    One hash of a word picks its slot and another is its key there. The first word to claim a slot keeps
+    it, since common words come early.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, slots: int = 1 << 22):
+        self._tokenizer = tokenizer
+        self._letters = _letters_as_modelled(tokenizer)
+        self._slots = np.zeros(slots, [("key", np.uint64), ("start", np.int32), ("length", np.int32)])
+        self._ids = np.zeros(0, TOKEN_ID)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, from those of its words."""
+        words = _split_off_punctuation(split_words(texts))
+        keys, addresses = words.hashes(halves=2)
+        places = (addresses % np.uint64(len(self._slots))).view(np.int64)
+        entries = self._slots.take(places)
+
+        missed = np.flatnonzero(entries["key"] != keys)
+        _, firsts, copy_of = np.unique(keys[missed], return_index=True, return_inverse=True)
+        new = missed[firsts]
+        new_ids, lengths = self._tokenize(words.spell(new))
+        ids = np.append(self._ids, new_ids)
+        is_free = entries["length"][new] == 0
+        entries[new] = np.rec.fromarrays([keys[new], len(self._ids) + np.cumsum(lengths) - lengths, lengths])
+        entries[missed] = entries[new][copy_of]
+        if len(ids) <= 2 * len(self._slots):
+            self._ids, self._slots[places[new[is_free]]] = ids, entries[new[is_free]]
+
+        bounds = np.cumulative_sum(entries["length"], include_initial=True)
+        in_order = ids[np.repeat(entries["start"] - bounds[:-1], entries["length"]) + np.arange(bounds[-1])]
+        return [in_order[start:end].tobytes() for start, end in pairwise(bounds[words.first].tolist())]
+
+    def _tokenize(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each has.
+
+        A word of Latin letters is one piece for the model, so it can skip the tokenizer's slow first steps.
+        """
+        model, letters = self._tokenizer.model, set(map(chr, self._letters))
+        ids, bounds = [], [0]
+        for word in words:
+            if letters.issuperset(word):
+                ids += [token.id for token in model.tokenize(word.translate(self._letters))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return np.array(ids, TOKEN_ID), np.diff(bounds)
+
+
+def _letters_as_modelled(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter that never splits a word reaches the model.
+
+    There are none if an added token could hide inside a word.
+    """
+    normalizer, splitter = tokenizer.normalizer or Sequence([]), tokenizer.pre_tokenizer
+    if splitter is None or any(added.content.isalpha() for added in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    letters = filter(str.isalpha, map(chr, _LATIN))
+    return {ord(letter): pieces(letter)[0] for letter in letters if len(pieces(letter) + pieces(f"a{letter}a")) == 2}
+
+
+def _split_off_punctuation(words: Words) -> Words:
+    """Cut between an ASCII letter and a common mark, so that "end," and "end." are no new words."""
+    data = words.data
+    marks = np.flatnonzero((data >= ord("!")) & (data <= ord("/")) & (data != ord("'")))
+    before = data[marks - 1] | 0x20
+    cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
+    starts, ends = (np.sort(np.append(edges, cuts), kind="stable") for edges in (words.starts, words.ends))
+    return replace(words, first=np.searchsorted(starts, words.text_starts), starts=starts, ends=ends)

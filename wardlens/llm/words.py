@@ -12,6 +12,8 @@ import xxhash
 # An odd base for each half of the 128-bit polynomial hash.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4B)
 _BYTES_PER_ROW = 256
+# Longer words are rare, and are hashed one by one.
+_MAX_VECTORIZED_BYTES = 64
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -38,48 +40,64 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Itera
             yield batch.slice(start, end - start)
 
 
-def flat_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a newly built array end to end, and the bounds of its values."""
-    _, bounds, data = values.buffers()
-    bounds = np.frombuffer(bounds, np.int64, len(values) + 1)
-    return np.frombuffer(data or b"", np.uint8, bounds[-1]), bounds
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, numbered straight through.
 
     Text ``t`` lies at ``data[text_starts[t]:text_starts[t + 1] - 1]`` and owns the words from
-    ``first[t]`` up to ``first[t + 1]``. Word ``w`` begins at ``starts[w]`` and reads
-    ``spellings[codes[w]]``.
+    ``first[t]`` up to ``first[t + 1]``. Word ``w`` lies at ``data[starts[w]:ends[w]]``.
     """
 
     data: np.ndarray
     text_starts: np.ndarray
     first: np.ndarray
     starts: np.ndarray
-    codes: np.ndarray
-    spellings: list[bytes]
+    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.first)
 
+    def spell(self, numbers: np.ndarray) -> Iterator[str]:
+        """The words with these numbers."""
+        data = self.data.tobytes()
+        for start, end in zip(self.starts[numbers].tolist(), self.ends[numbers].tolist()):
+            yield data[start:end].decode(errors="replace")
+
     def sequence_hashes(self, begin: np.ndarray, end: np.ndarray, halves: int = 1) -> list[np.ndarray]:
         """One or two independent 64-bit hashes of the words from each ``begin`` up to its ``end``."""
-        digests = b"".join(map(xxhash.xxh3_128_digest, self.spellings))
-        word_hashes = np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
         hashes = []
-        for base, of_spelling in zip(_BASES[:halves], word_hashes):
+        for base, of_word in zip(_BASES, self.hashes(halves)):
             powers, inverses = (
-                np.cumprod(np.full(len(self.codes), factor, np.uint64))
-                for factor in (base, pow(base, -1, 1 << 64))
+                np.cumprod(np.full(len(of_word), factor, np.uint64)) for factor in (base, pow(base, -1, 1 << 64))
             )
-            sums = np.cumulative_sum(of_spelling[self.codes] * powers, include_initial=True)
+            sums = np.cumulative_sum(of_word * powers, include_initial=True)
             hashes.append(scramble((sums[end] - sums[begin]) * inverses[begin]))
         return hashes
 
+    def hashes(self, halves: int = 1) -> list[np.ndarray]:
+        """One or two 64-bit hashes of every word, taking in its length and then eight bytes at a time."""
+        seeds = _BASES[:halves]
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        masks = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+        lengths = self.ends - self.starts
+
+        first_bytes = eight_from[self.starts] & masks[np.minimum(lengths, 8)]
+        hashes = [scramble(lengths.view(np.uint64) * np.uint64(seed) + first_bytes) for seed in seeds]
+        done, longer = 8, np.flatnonzero(lengths > 8)
+        while len(longer) and done < _MAX_VECTORIZED_BYTES:
+            left = lengths[longer] - done
+            next_bytes = eight_from[self.starts[longer] + done] & masks[np.minimum(left, 8)]
+            for hashed in hashes:
+                hashed[longer] = scramble(hashed[longer] + next_bytes)
+            done, longer = done + 8, longer[left > 8]
+        for word in longer:
+            for seed, hashed in zip(seeds, hashes):
+                hashed[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]], seed)
+        return hashes
+
 
 def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     """Find the words of all texts at once; a null text has none."""
@@ -87,19 +105,10 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     nothing, space = (pa.scalar(value, pa.large_binary()) for value in (b"", b" "))
-    data, text_starts = flat_bytes(pc.binary_join_element_wise(texts, nothing, space))
+    _, offsets, joined = pc.binary_join_element_wise(texts, nothing, space).buffers()
+    text_starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.frombuffer(joined or b"", np.uint8, text_starts[-1])
 
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    edges = np.append(np.flatnonzero(np.diff(in_word, prepend=False)), len(data))
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-    words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-    encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
-    starts = edges[:-1:2].copy()
-    return Words(
-        data=data,
-        text_starts=text_starts,
-        first=np.searchsorted(starts, text_starts),
-        starts=starts,
-        codes=encoded.indices.to_numpy(),
-        spellings=encoded.dictionary.to_numpy(zero_copy_only=False).tolist(),
-    )
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    return Words(data, text_starts, np.searchsorted(starts, text_starts), starts, ends)
