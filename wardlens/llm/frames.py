@@ -1,10 +1,8 @@
-"""Carrying a caller's columns through an operator, and storing what it needs more than once."""
+"""Carrying a caller's columns through an operator."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.sources.storage import scratch_folder
-
 
 class Carried:
     """A frame in which all but the ``used`` columns go by neutral names, so that none can clash."""
@@ -20,13 +18,3 @@ class Carried:
         """The caller's columns under their own names, then ``results``, which replace namesakes."""
         own = (F.col(slot).alias(name) for slot, name in self._names.items() if name.lower() not in results)
         return frame.select(*own, *results)
-
-
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write the frame to a new table in the shared folder and return the stored rows.
-
-    Like a checkpoint this outlives executors. It also keeps column pruning and has a true size.
-    """
-    path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path, compression="zstd")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
