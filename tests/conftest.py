@@ -10,6 +10,12 @@ from wardlens.session import build_session
 from wardlens.sources.hospital import Hospital
 
 
+def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -36,7 +42,7 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def tiny_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +57,7 @@ def empty_folder(tiny_folder, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,4 +67,4 @@ def hospital(spark, sample_folder):
 
 @pytest.fixture(scope="session")
 def large_hospital(spark):
-    return Hospital(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    return Hospital(spark, data_folder("sf0.1"))

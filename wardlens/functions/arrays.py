@@ -30,7 +30,7 @@ def indicators(value: Column | str, levels: Sequence[str]) -> Column:
 def densify(entries: str, slots: int, width: int = 1, gap: float | None = 0.0) -> Column:
     """Lay sparse entries out as one flat array of ``slots * width`` numbers, in linear time.
 
-    ``entries`` names a non-empty array of ``(slot, values)`` structs in slot order, each with
+    ``entries`` names an array of ``(slot, values)`` structs in slot order, each with
     ``width`` values. Slots without an entry are filled with ``gap``.
     """
 
@@ -41,5 +41,5 @@ def densify(entries: str, slots: int, width: int = 1, gap: float | None = 0.0) -
         previous = F.coalesce(F.get(entries, index - 1)["slot"], F.lit(-1))
         return F.concat(gaps(entry["slot"] - previous - 1), entry["values"])
 
-    trailing_gaps = gaps(slots - 1 - F.element_at(entries, -1)["slot"])
+    trailing_gaps = gaps(slots - 1 - F.coalesce(F.try_element_at(entries, F.lit(-1))["slot"], F.lit(-1)))
     return F.concat(F.flatten(F.transform(entries, with_leading_gaps)), trailing_gaps)

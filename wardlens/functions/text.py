@@ -23,7 +23,24 @@ def tokenize(text: Column | str) -> Column:
     return split_tokens(lower_case(text))
 
 
+def _literally(text: str) -> str:
+    return "".join(char if char.isalnum() else f"\\{char}" for char in text)
+
+
 def contains_ignoring_case(text: Column | str, term: str, ascii_only: bool = False) -> Column:
     """Whether the literal ``term`` occurs anywhere in the text, whatever its case."""
-    literal = "".join(char if char.isalnum() else f"\\{char}" for char in term)
-    return F.regexp_like(text, F.lit(("(?i)" if ascii_only else "(?iu)") + literal))
+    return F.regexp_like(text, F.lit(("(?i)" if ascii_only else "(?iu)") + _literally(term)))
+
+
+def holds_regex(text: Column | str, pattern: str) -> Column:
+    """Whether a regular expression matches anywhere in the text, whatever its case."""
+    return F.regexp_like(text, F.lit(f"(?iu){pattern}"))
+
+
+def fits_wildcards(text: Column | str, pattern: str) -> Column:
+    """Whether the pattern covers the whole text, ignoring ASCII case.
+
+    ``%`` stands for any run of characters, ``_`` for exactly one, and anything else for itself.
+    """
+    regex = "".join({"%": ".*", "_": "."}.get(char) or _literally(char) for char in pattern)
+    return F.regexp_like(text, F.lit(rf"(?is)\A{regex}\z"))

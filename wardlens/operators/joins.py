@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.session import broadcast_threshold, estimated_bytes, shuffle_partitions
-from wardlens.sources.storage import scratch_folder, write_table
+from wardlens.sources.storage import stage
 
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
@@ -22,7 +22,7 @@ def with_true_size(lookup: DataFrame) -> DataFrame:
     spark = lookup.sparkSession
     if not 0 < broadcast_threshold(spark) < estimated_bytes(lookup):
         return lookup
-    return write_table(lookup.hint("rebalance"), scratch_folder(spark, "lookup"), "rows")
+    return stage(lookup.hint("rebalance"), "lookup")
 
 
 def lookup_join(
@@ -31,6 +31,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    sample_by: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, as an inner, left, semi or anti join.
 
@@ -40,6 +41,8 @@ def lookup_join(
 
     Hot keys are found on a sample, which affects the balance but never the result. Where the
     facts are costly to compute, ``skewed_like`` names the table they come from, to sample instead.
+    Where many facts come out of each row, as tokens do, ``sample_by`` names that row's key. Sampling
+    is then a filter on the key, which Spark applies before it makes the facts.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
@@ -48,8 +51,11 @@ def lookup_join(
 
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     source = facts if skewed_like is None else skewed_like
-    sample = source.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    is_hot = key_hash.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    if sample_by:
+        sample = source.where(F.xxhash64(sample_by) % round(1 / HOT_KEY_SAMPLE) == 0)
+    else:
+        sample = source.sample(HOT_KEY_SAMPLE, seed=0)
+    is_hot = key_hash.isin(sample.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
 
     # The input partition splits even identical rows, and is the same when a task is retried.
     salts = 4 * shuffle_partitions(facts.sparkSession)

@@ -16,6 +16,7 @@ from wardlens.operators.summaries import first_rows
 
 SEED = 42
 TEST_ONLY = {"test": 0.2}
+VALIDATION_ONLY = {"validation": 0.2}
 TEST_AND_VALIDATION = {"test": 0.2, "validation": 0.2}
 
 _LOWEST_HASH, _HASH_BITS, _DIGIT_BITS = -(2**63), 64, 12

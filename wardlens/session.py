@@ -1,8 +1,10 @@
 """Setting up a Spark session, and sizing work to it."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate of a frame's size, which costs no job."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    try:
+        return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except ValueError:
+        # Joins multiply estimates, and a long chain of them gives more digits than Python will read.
+        return sys.maxsize
 
 
 def iteration_partitions(rows: int) -> int:
@@ -46,6 +52,16 @@ def iteration_partitions(rows: int) -> int:
     return max(1, math.isqrt(rows // 100))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep a frame on the executors while a block reads it again and again. A lost share is recomputed."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 5) -> list:
     """Run an action on each item, several at a time, so that small jobs do not idle the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
