@@ -1,14 +1,20 @@
 """Loading CSV exports. Every record, broken ones included, is made up for the test."""
 
+import csv
 import gzip
+import io
+import random
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.support import assert_rows, rows_of, settings
 from wardlens.sources import csv_files
+from wardlens.sources.csv_records import UnclosedQuoteError
 from wardlens.sources.hospital import Hospital, MissingInputError
-from wardlens.sources.ingest import infer_export_types, ingest_exports, load_summary
+from wardlens.sources.ingest import infer_export_types, ingest_dictionaries, ingest_exports, load_summary
 
 CODES = ["0331", "", None, " 430 ", 'a "b", c\\', "\\", "déjà 🙂", "null", "#1"]
 TEXTS = [*CODES, "a\nb", "a\r\nb\r", "\n\n", '"\n"', '1,2,3,"x"\n4', "long " * 30_000]
@@ -41,15 +47,14 @@ def test_a_missing_file_or_column_fails_before_any_write(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize(("ending", "unsplit_bytes"), [("\n", 2**30), ("\r\n", 2**30), ("\n", 100)])
-def test_notes_keep_every_character(spark, tmp_path, monkeypatch, as_if_large, ending, unsplit_bytes):
+@pytest.mark.parametrize(("ending", "split_bytes"), [("\n", 2**30), ("\r\n", 100_000), ("\n", 100_000)])
+def test_notes_keep_every_character(spark, tmp_path, as_if_large, ending, split_bytes):
     texts = [*TEXTS, 'one "line" of many\r\n' * 20_000, *TEXTS]
     lines = ["NOTE_ID,SUBJECT_ID,HADM_ID,CHARTTIME,STORETIME,CATEGORY,TEXT"]
     lines += [f"{key},1,,2201-02-03 04:05:06.000007,,,{field(text)}" for key, text in enumerate(texts)]
     lines += ['bad,1,,,,,"two\nlines"', ""]
     (tmp_path / "noteevents.csv").write_bytes(ending.join(lines).encode())
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", unsplit_bytes)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         (load,) = ingest_exports(spark, str(tmp_path), f"{tmp_path}/out", ["noteevents"]).values()
 
     time = datetime(2201, 2, 3, 4, 5, 6, 7)
@@ -68,3 +73,60 @@ def test_types_are_inferred_from_whole_columns(spark, tmp_path):
     texts = csv_files.read_csv(spark, f"{tmp_path}/extract.csv").drop(csv_files.RAW_RECORD)
     first = csv_files.with_inferred_types(texts).first()
     assert first == (-1, 1.0, datetime(2201, 1, 1), "1", "", "0331", "2201-01-01")
+
+
+@pytest.mark.parametrize("with_line_breaks", [False, True])
+def test_bare_quotes_lose_no_record_whatever_the_ending_compression_or_split(spark, tmp_path, with_line_breaks):
+    draw = random.Random(0)
+    fields = ['5" x', 'a"', 'a""b"', "plain", '"a,""b"""', '","', '""""']
+    if with_line_breaks:
+        fields += ['"a\nb"', '"\n"', '",\n"",""\r\n5"" x\n"', '"a\rb"', '"' + "long\n" * 400 + '"']
+    lines = ["a,b,c", *(f"{key},{draw.choice(fields)},{draw.choice(fields[:-1])}" for key in range(100))]
+    files = {"lf.csv": "\n".join(lines).encode(), "crlf.csv": "\r\n".join([*lines, "", " ", ""]).encode()}
+    for name, content in (files | {"packed.csv.gz": gzip.compress(files["crlf.csv"])}).items():
+        (tmp_path / name).write_bytes(content)
+
+    expected = [(*row, None) for row in csv.reader(io.StringIO("\n".join(lines[1:]), newline=""))]
+    small = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for values in ({}, small):
+        with settings(spark, values):
+            assert_rows(csv_files.read_csv(spark, str(tmp_path)), expected * 3)
+
+
+@pytest.mark.parametrize("later", ["2,b", '2,"b"', '2,5" x'])
+def test_a_field_that_is_never_closed_fails_clearly(spark, tmp_path, later):
+    (tmp_path / "export.csv").write_text(f'key,text\n1,"open\n{later}\n3,c\n')
+    with pytest.raises((UnclosedQuoteError, PythonException), match="never closed in .*export.csv"):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
+
+
+def test_oversized_integers_keep_every_digit(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"a,b,c\n{2**63 - 1},{10**19},{10**40}\n")
+    texts = csv_files.read_csv(spark, str(tmp_path)).drop(csv_files.RAW_RECORD)
+    assert rows_of(csv_files.with_inferred_types(texts)) == [(2**63 - 1, Decimal(10**19), str(10**40))]
+
+
+def test_separate_dictionaries_become_one_table(spark, tmp_path):
+    exports = {
+        "lab": 'ITEMID,LABEL,DESCRIPTION\n7,"two\nlines",""\nbad,,\n7, a ,',
+        "diagnosis": "ROW_ID,ICD9_CODE,SHORT_TITLE,LONG_TITLE\n1,0331,short,long",
+        "procedure": "ICD9_CODE,SHORT_TITLE,LONG_TITLE\n0331,other,",
+    }
+    for kind, content in exports.items():
+        (tmp_path / kind).write_text(content)
+    files = {kind: f"{tmp_path}/{kind}" for kind in exports}
+    with pytest.raises(MissingInputError, match="chart"):
+        ingest_dictionaries(spark, files | {"chart": f"{tmp_path}/absent"}, f"{tmp_path}/out")
+
+    assert rows_of(ingest_dictionaries(spark, files, f"{tmp_path}/out").rejected) == [("bad,,",)]
+    stored = Hospital(spark, f"{tmp_path}/out").d_codes
+    assert stored.select("entry_id").dropna().distinct().count() == 4
+    assert_rows(
+        stored.drop("entry_id", "cgid"),
+        [
+            ("lab", 7, None, "two\nlines", ""),
+            ("lab", 7, None, " a ", None),
+            ("diagnosis", None, "0331", "short", "long"),
+            ("procedure", None, "0331", "other", None),
+        ],
+    )

@@ -2,7 +2,7 @@
 
 The dialect is RFC 4180: a header, texts in double quotes where needed and inner quotes doubled.
 An unquoted empty field is null and a quoted one is empty text. Gzipped files are recognised by
-their extension.
+their extension. A quote inside an unquoted field is an ordinary character.
 """
 
 from collections.abc import Collection
@@ -14,12 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardlens.functions.temporal import parse_timestamp
 from wardlens.functions.text import lower_case
 from wardlens.operators.bounded import small_frame
-from wardlens.operators.ordering import running_sum, sorted_blocks
+from wardlens.sources.csv_records import has_line_breaks_in_fields, read_records
 from wardlens.sources.hospital import MissingInputError
 
 RAW_RECORD = "raw_record"
 CODE_COLUMNS = ("icd9_code",)
-MAX_UNSPLIT_BYTES = 2**30
+_INTEGER_TYPES = ("bigint", "decimal(38,0)")
 
 # Spark reads a quoted empty field as null unless null has another spelling, here one never used.
 _DIALECT = {"escape": '"', "nullValue": chr(0xFFFF) * 2, "columnNameOfCorruptRecord": RAW_RECORD}
@@ -34,9 +34,10 @@ def read_csv(
 
     That last column holds the text of a record that does not fit its types, and is null otherwise.
     Without a ``schema`` every column is text. ``multi_line`` says whether quoted texts may span
-    lines; if it is not given, one quick pass over the files finds out.
+    lines; if it is not given, one quick pass over the files finds out. A quoted field that is never
+    closed raises ``UnclosedQuoteError``, since the records after it cannot be told apart.
     """
-    header = _reader(spark, multi_line=False).csv(path).columns
+    header = _reader(spark).csv(path).columns
     names = [name.lower() for name in header]
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
     if absent := [name for name in declared if name not in names]:
@@ -45,61 +46,22 @@ def read_csv(
     layout = StructType(fields).add(RAW_RECORD, StringType())
 
     if multi_line is None:
-        multi_line = spark.read.text(path).where(_quotes() % 2 == 1).count() > 0
-    if multi_line and not _suits_whole_file_reader(spark, path):
-        records = _reassemble_records(spark, path, layout)
-    else:
-        records = _reader(spark, multi_line).csv(path, layout)
+        multi_line = has_line_breaks_in_fields(spark, path)
+    records = _parse_records(read_records(spark, path), layout) if multi_line else _reader(spark).csv(path, layout)
     return records.toDF(*names, RAW_RECORD).select(*(declared or names), RAW_RECORD)
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+def _reader(spark: SparkSession) -> DataFrameReader:
     # Without pruning, whether a record fits does not depend on which of its columns are read.
-    checks = {"header": True, "enforceSchema": False, "columnPruning": False}
-    return spark.read.options(multiLine=multi_line, **checks, **_DIALECT)
+    return spark.read.options(header=True, enforceSchema=False, columnPruning=False, **_DIALECT)
 
 
-def _quotes() -> Column:
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-
-
-def _suits_whole_file_reader(spark: SparkSession, path: str) -> bool:
-    """Whether Spark's own multi-line reader will do.
-
-    It gives each file to one task, and where records end with CRLF it also drops the carriage
-    returns inside texts.
-    """
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    first_line = spark.read.text(path, lineSep="\n").first().value
-    return largest <= MAX_UNSPLIT_BYTES and not first_line.endswith("\r")
-
-
-def _reassemble_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    """Read lines in parallel and join them into records, at the cost of shuffling the text.
-
-    A line starts a record if an even number of quotes precedes it in its file.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-        _quotes().alias("quotes"),
-    )
-    order = ["file_block_start", "line"]
-    starts_record = 1 - (F.col("quotes_so_far") - F.col("quotes")) % 2
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
-    records = (
-        sorted_blocks(lines, order, by=["file_path"])
-        .with_running({"quotes_so_far": running_sum("quotes")})
-        .with_running({"record": running_sum(starts_record)})
-        .rows.groupBy("file_path", "record")
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("raw"))
-    )
+def _parse_records(records: DataFrame, layout: StructType) -> DataFrame:
+    """Check the headers, skip blank lines and parse the rest, all as ``_reader`` does with single lines."""
     header = ",".join(layout.names[:-1]).lower()
-    other_header = F.raise_error(F.concat(F.lit("The header differs in "), "file_path"))
+    other_header = F.raise_error(F.concat(F.lit("The header differs in "), "file"))
     is_data = (
-        F.when(F.col("record") > 1, F.col("raw") != "")
+        F.when(~F.col("is_header"), F.col("raw").rlike(r"[^\x00-\x20]"))
         .when(lower_case(F.replace("raw", F.lit('"'))) == header, False)
         .otherwise(other_header)
     )
@@ -135,11 +97,20 @@ def infer_kinds(texts: DataFrame, always_text: Collection[str] = CODE_COLUMNS) -
 
 
 def with_inferred_types(texts: DataFrame, always_text: Collection[str] = CODE_COLUMNS) -> DataFrame:
-    """Give each column of an untyped export the type that ``infer_kinds`` finds for it."""
-    types = {"integer": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
-    casts = {
-        name: F.nullif(texts[name], F.lit("")).cast(types[kind])
-        for name, _, kind in infer_kinds(texts, always_text).collect()
-        if kind in types
-    }
+    """Give each column of an untyped export the type that ``infer_kinds`` finds for it.
+
+    Integers beyond 64 bits become decimals, and beyond 38 digits stay text, so that no digit is lost.
+    """
+    kinds = {name: kind for name, _, kind in infer_kinds(texts, always_text).collect()}
+    fields = {name: F.nullif(texts[name], F.lit("")) for name in kinds}
+    types = {"float": "double", "timestamp": "timestamp_ntz"}
+    casts = {name: fields[name].cast(types[kind]) for name, kind in kinds.items() if kind in types}
+
+    def narrowest(name: str) -> Column:
+        misfits = (F.count(fields[name]) - F.count(fields[name].try_cast(kind)) for kind in _INTEGER_TYPES)
+        return F.coalesce(*(F.when(count == 0, kind) for count, kind in zip(misfits, _INTEGER_TYPES)))
+
+    if integers := [name for name, kind in kinds.items() if kind == "integer"]:
+        chosen = zip(integers, texts.agg(*map(narrowest, integers)).first())
+        casts |= {name: fields[name].cast(kind) for name, kind in chosen if kind}
     return texts.withColumns(casts)

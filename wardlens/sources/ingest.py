@@ -3,16 +3,16 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.operators.bounded import small_frame
 from wardlens.operators.summaries import union_all
-from wardlens.session import concurrently
+from wardlens.session import cached, concurrently
 from wardlens.sources.csv_files import RAW_RECORD, infer_kinds, read_csv
 from wardlens.sources.hospital import MissingInputError
-from wardlens.sources.schemas import SCHEMAS
-from wardlens.sources.storage import exists, write_table
+from wardlens.sources.schemas import DICTIONARY_SCHEMAS, SCHEMAS
+from wardlens.sources.storage import exists, materialize, write_table
 
 RECORD_TABLES = tuple(name for name in SCHEMAS if name not in ("noteevents", "lexicon"))
 
@@ -50,20 +50,36 @@ def ingest_exports(
         return name, read_csv(spark, path, SCHEMAS[name], multi_line)
 
     exports = dict(concurrently(spark, read, tables))
+    loads = concurrently(spark, lambda name: _store(exports[name], output_folder, name), tables)
+    return dict(zip(tables, loads))
 
-    def store(name: str) -> tuple[str, Load]:
-        # Parsed once for both writes; a lost executor's share is simply parsed again.
-        records = exports[name].persist(StorageLevel.DISK_ONLY)
-        try:
-            readable = records.where(F.isnull(RAW_RECORD)).drop(RAW_RECORD)
-            return name, Load(
-                write_table(readable, output_folder, f"{name}.parquet"),
-                write_table(records.select(RAW_RECORD).dropna(), f"{output_folder}/rejected", name),
-            )
-        finally:
-            records.unpersist()
-
-    return dict(concurrently(spark, store, tables))
+
+def ingest_dictionaries(spark: SparkSession, files: Mapping[str, str], output_folder: str) -> Load:
+    """Merge the exports of separate dictionaries, given by their kind, into the table ``d_codes``.
+
+    Every file and header is checked before the first write. An earlier load is replaced.
+    """
+    if unknown := sorted(files.keys() - DICTIONARY_SCHEMAS.keys()):
+        raise ValueError(f"There is no dictionary of the kind {', '.join(unknown)}.")
+
+    def read(kind: str) -> DataFrame:
+        if not exists(spark, files[kind]):
+            raise MissingInputError(f"No export of the {kind} dictionary at {files[kind]}")
+        entries = read_csv(spark, files[kind], DICTIONARY_SCHEMAS[kind]).withColumn("kind", F.lit(kind))
+        return entries.withColumnsRenamed({"short_title": "label", "long_title": "description"})
+
+    merged = union_all([small_frame(spark, [], SCHEMAS["d_codes"]), *concurrently(spark, read, files)])
+    return _store(materialize(merged.withColumn("entry_id", F.monotonically_increasing_id())), output_folder, "d_codes")
+
+
+def _store(records: DataFrame, folder: str, name: str) -> Load:
+    # Parsed once for both writes; a lost executor's share is simply parsed again.
+    with cached(records):
+        readable = records.where(F.isnull(RAW_RECORD)).drop(RAW_RECORD)
+        return Load(
+            write_table(readable, folder, f"{name}.parquet"),
+            write_table(records.select(RAW_RECORD).dropna(), f"{folder}/rejected", name),
+        )
 
 
 def load_summary(loads: Mapping[str, Load]) -> DataFrame:

@@ -53,4 +53,13 @@ SCHEMAS = {
     """,
 }
 
+# The exports that ``d_codes`` is merged from, by their kind.
+DICTIONARY_SCHEMAS = {
+    "chart": "itemid bigint, label string, description string",
+    "lab": "itemid bigint, label string, description string",
+    "caregiver": "cgid bigint, label string, description string",
+    "diagnosis": "icd9_code string, short_title string, long_title string",
+    "procedure": "icd9_code string, short_title string, long_title string",
+}
+
 ADMISSION_KEY = ["subject_id", "hadm_id"]
