@@ -6,15 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, at, frame, rows_of, table
 from wardlens.measurements.readings import TIME_KEY, usable
 from wardlens.measurements.windows import window_stats
 from wardlens.notes import signals
 from wardlens.reports.cohort import top_lab_tests
 from wardlens.reports.overview import event_timeline
 from wardlens.sources.hospital import Hospital
+from wardlens.sources.storage import SUCCESS_MARKER
 from wardlens.streaming import lab_counts, measurements, note_signals, timeline
 from wardlens.streaming.runner import Destination, read_arrivals
+from wardlens.streaming.segments import SegmentLog
 
 
 @pytest.fixture
@@ -55,11 +57,13 @@ def run_with_a_stop(spark, rough, destination, tmp_path):
 
 
 def test_means_count_a_row_once_and_recover_from_a_torn_write(spark, rough, destination, run_with_a_stop):
-    run_with_a_stop(
-        ["chartevents"],
-        lambda rows: measurements.follow_measurement_means(rows, destination, "year"),
-        damage=lambda: next(Path(destination.table).rglob("part-*")).unlink(),
-    )
+    def tear():
+        segment = Path(destination.table, "batch=1")
+        (segment / SUCCESS_MARKER).unlink()
+        assert measurements.read_measurement_means(spark, destination).count() == 0
+        next(segment.glob("part-*")).unlink()
+
+    run_with_a_stop(["chartevents"], lambda rows: measurements.follow_measurement_means(rows, destination, "year"), tear)
     readings = usable(rough.chartevents).distinct().groupBy(*TIME_KEY, "itemid")
     expected = readings.agg(F.count("*"), F.avg("valuenum"))
     assert_rows(measurements.read_measurement_means(spark, destination), rows_of(expected))
@@ -68,7 +72,7 @@ def test_means_count_a_row_once_and_recover_from_a_torn_write(spark, rough, dest
 def test_window_statistics_pool_across_batches(spark, rough, destination, run_with_a_stop):
     run_with_a_stop(
         ["chartevents"],
-        lambda rows: measurements.follow_window_stats(rows, rough.admissions, destination, "year"),
+        lambda rows: measurements.follow_window_stats(rows, rough.admissions, destination),
     )
     expected = window_stats(usable(rough.chartevents), rough.admissions, ["itemid"])
     assert_rows(measurements.read_window_stats(spark, destination), rows_of(expected))
@@ -97,3 +101,32 @@ def test_each_note_is_scored_once(spark, rough, destination, run_with_a_stop):
     )
     expected = signals.note_signals(rough.noteevents, rough.lexicon)
     assert_rows(note_signals.read_note_signals(spark, destination), rows_of(expected))
+
+
+def test_one_late_row_writes_one_row_and_rewrites_nothing(spark, destination, tmp_path):
+    def deliver(row_ids):
+        rows = [(key, 1, 1, at(key % 50), 1, float(key)) for key in row_ids]
+        arrived = table(spark, "chartevents", "row_id subject_id hadm_id charttime itemid valuenum", rows)
+        arrived.coalesce(1).write.parquet(f"{tmp_path}/chartevents", mode="append")
+        stream = read_arrivals(spark, str(tmp_path), "chartevents")
+        measurements.follow_measurement_means(stream, destination).awaitTermination()
+        return set(Path(destination.folder).rglob("part-*"))
+
+    before = deliver(range(50))
+    after = deliver([3, 50])
+    assert before < after
+    assert [pq.read_metadata(path).num_rows for path in after - before] == [1, 1]
+    updated = measurements.read_measurement_means(spark, destination).where("readings > 1")
+    assert rows_of(updated) == [(1, 1, at(0), 1, 2, 25.0)]
+
+
+def test_segments_are_folded_so_that_readers_open_few(spark, tmp_path):
+    log = SegmentLog(spark, str(tmp_path), "row_id bigint, period int", partition_by=["period"], fan_in=2)
+    assert log.read().count() == 0
+    for batch in range(7):
+        log.append(frame(spark, log.schema, [(batch, batch % 2)]), batch)
+    log.append(frame(spark, log.schema, [(99, 1)]), 6)
+
+    assert_rows(log.read(), [(batch, batch % 2) for batch in range(7)])
+    assert sorted({Path(file).parts[-3] for file in log.read().inputFiles()}) == ["batch=3", "batch=5", "batch=6"]
+    assert [Path(path).name for path in log.superseded()] == ["batch=0", "batch=1", "batch=2", "batch=4"]

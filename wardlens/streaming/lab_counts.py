@@ -9,12 +9,21 @@ from wardlens.operators.joins import lookup_join
 from wardlens.operators.ordering import number_rows
 from wardlens.reports.cohort import count_by_label
 from wardlens.sources.hospital import of_kind
-from wardlens.streaming.merge import PARTITION, merge_batch, read_or_empty
 from wardlens.streaming.runner import Destination
+from wardlens.streaming.segments import SegmentLog
 
 COUNT = "lab_test_count"
 
 
+def lab_counts_log(spark: SparkSession, destination: Destination) -> SegmentLog:
+    """The segments of the table that ``follow_lab_counts`` keeps."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("label").agg(F.sum(COUNT).alias(COUNT))
+
+    return SegmentLog(spark, destination.table, f"label string, {COUNT} bigint", combine)
+
+
 def follow_lab_counts(
     labevents: DataFrame,
     d_codes: DataFrame,
@@ -24,21 +33,17 @@ def follow_lab_counts(
 ) -> StreamingQuery:
     """Keep the number of the cohort's results per lab label current; repeated rows count."""
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("label", PARTITION).agg(F.sum(COUNT).alias(COUNT))
-
     def apply(arrived: DataFrame, batch: int) -> None:
         # An inner join, so that Spark can also broadcast the batch when the cohort is the large side.
         results = lookup_join(arrived, admitted_for(admissions, diagnosis).select("hadm_id"), ["hadm_id"])
         counts = count_by_label(results, of_kind(d_codes, "lab"), "itemid", COUNT)
-        # The table has a row per label and not per result, so one partition holds it.
-        merge_batch(counts.withColumn(PARTITION, F.lit("all")), ["all"], combine, batch, destination)
+        lab_counts_log(arrived.sparkSession, destination).append(counts, batch)
 
     return destination.for_each_batch(labevents, apply)
 
 
 def read_lab_ranking(spark: SparkSession, destination: Destination) -> DataFrame:
     """The stored counts with a ``rank`` from 1: by count, then by label with null first."""
-    counts = read_or_empty(spark, destination.table, f"label string, {COUNT} bigint")
+    counts = lab_counts_log(spark, destination).read()
     ranked, _ = number_rows(counts, [F.desc(COUNT), F.asc_nulls_first("label")], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))

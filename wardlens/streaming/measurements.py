@@ -7,16 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.measurements.readings import TIME_KEY, usable
 from wardlens.measurements.windows import window_stats, zero_if_equal
 from wardlens.sources.storage import materialize
-from wardlens.streaming.merge import (
-    PARTITION,
-    merge_batch,
-    partitions_of,
-    period_of,
-    read_or_empty,
-    read_partitions,
-    replace_partitions,
-)
 from wardlens.streaming.runner import Destination
+from wardlens.streaming.segments import SegmentLog
 
 MEANS_SCHEMA = """
     subject_id bigint, hadm_id bigint, charttime timestamp_ntz, itemid bigint, readings bigint,
@@ -28,76 +20,90 @@ WINDOW_STATS_SCHEMA = """
 """
 
 
+def means_log(spark: SparkSession, destination: Destination) -> SegmentLog:
+    """The segments of the table that ``follow_measurement_means`` keeps."""
+    return SegmentLog(spark, destination.table, MEANS_SCHEMA, _pool_means)
+
+
+def row_id_ledger(spark: SparkSession, destination: Destination) -> SegmentLog:
+    """The ids that ``follow_measurement_means`` has counted, by the period in which they were measured."""
+    return SegmentLog(spark, f"{destination.folder}/row_ids", "row_id bigint, period date", partition_by=["period"])
+
+
 def follow_measurement_means(
     chartevents: DataFrame, destination: Destination, period: str = "day"
 ) -> StreamingQuery:
     """Keep the mean value per admission, time and item current; a ``row_id`` counts only once."""
-    key = [*TIME_KEY, "itemid", PARTITION]
-
-    def combine(rows: DataFrame) -> DataFrame:
-        total = F.sum(F.col("readings") * F.col("mean_value"))
-        return rows.groupBy(*key).agg(
-            F.sum("readings").alias("readings"), (total / F.sum("readings")).alias("mean_value")
-        )
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        readings = usable(arrived).withColumn(PARTITION, period_of("charttime", period))
-        distinct = materialize(readings.select("row_id", *key, "valuenum").distinct())
-        partitions = partitions_of(distinct)
-        fresh = _first_arrivals(distinct, partitions, batch, f"{destination.folder}/row_ids")
-        changes = fresh.groupBy(*key).agg(
+        ledger = row_id_ledger(arrived.sparkSession, destination)
+        start = F.date_trunc(period, "charttime").cast("date").alias("period")
+        readings = materialize(usable(arrived).select("row_id", *TIME_KEY, "itemid", "valuenum", start).distinct())
+        fresh = _first_arrivals(readings, ledger.read(through=batch - 1))
+        changes = fresh.groupBy(*TIME_KEY, "itemid").agg(
             F.count("*").alias("readings"), F.avg("valuenum").alias("mean_value")
         )
-        merge_batch(changes, partitions, combine, batch, destination)
+        ledger.append(fresh.select("row_id", "period"), batch)
+        means_log(arrived.sparkSession, destination).append(changes, batch)
 
     return destination.for_each_batch(chartevents, apply)
 
 
-def _first_arrivals(readings: DataFrame, partitions: list[str], batch: int, ledger: str) -> DataFrame:
-    """The readings whose ``row_id`` no earlier batch had. Enters this batch's ids in the ledger.
+def _first_arrivals(readings: DataFrame, counted: DataFrame) -> DataFrame:
+    """The readings whose ``row_id`` has not been counted.
 
-    A row that is sent again is an exact copy, so only the ids of its own partition need checking.
+    A row that is sent again is an exact copy, so only the periods and ids at hand are read from the ledger.
     """
-    ids = readings.select("row_id", PARTITION, F.lit(batch).cast("bigint").alias("batch"))
-    replace_partitions(ids, ledger, "batch")
-    seen = read_partitions(ledger, partitions, ids).where(F.col("batch") < batch)
-    return readings.join(seen, "row_id", "anti")
+    periods, low, high = readings.agg(F.collect_set("period"), F.min("row_id"), F.max("row_id")).first()
+    nearby = counted.where(F.col("period").isin(periods) & F.col("row_id").between(low, high))
+    return readings.join(nearby, "row_id", "anti")
+
+
+def _pool_means(rows: DataFrame) -> DataFrame:
+    total = F.sum(F.col("readings") * F.col("mean_value"))
+    return rows.groupBy(*TIME_KEY, "itemid").agg(
+        F.sum("readings").alias("readings"), (total / F.sum("readings")).alias("mean_value")
+    )
 
 
 def read_measurement_means(spark: SparkSession, destination: Destination) -> DataFrame:
     """The table that ``follow_measurement_means`` keeps."""
-    return read_or_empty(spark, destination.table, MEANS_SCHEMA)
+    return means_log(spark, destination).read()
 
 
-def follow_window_stats(
-    chartevents: DataFrame, admissions: DataFrame, destination: Destination, period: str = "day"
-) -> StreamingQuery:
+def window_stats_log(spark: SparkSession, destination: Destination) -> SegmentLog:
+    """The segments of the table that ``follow_window_stats`` keeps."""
+    return SegmentLog(spark, destination.table, WINDOW_STATS_SCHEMA, _pool_stats)
+
+
+def follow_window_stats(chartevents: DataFrame, admissions: DataFrame, destination: Destination) -> StreamingQuery:
     """Keep each admission's statistics for its first three days current; repeated rows count."""
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        by = ["itemid", period_of("admittime", period)]
-        changes = materialize(window_stats(usable(arrived), admissions, by))
-        merge_batch(changes, partitions_of(changes), _pool_stats, batch, destination)
+        changes = window_stats(usable(arrived), admissions, ["itemid"])
+        window_stats_log(arrived.sparkSession, destination).append(changes, batch)
 
     return destination.for_each_batch(chartevents, apply)
 
 
 def _pool_stats(rows: DataFrame) -> DataFrame:
-    """Pool a key's stored and new statistics, at most two rows, as Chan et al. (1983) do."""
-    size, mean = F.col("readings").cast("double"), F.col("mean_value")
-    total, low, high = F.sum(size), F.min("min_value"), F.max("max_value")
-    within = F.sum((size - 1) * F.pow(F.coalesce("std_value", F.lit(0.0)), 2))
-    between = F.pow(F.max(mean) - F.min(mean), 2) * F.min(size) * F.max(size) / total
-    deviation = F.sqrt(F.try_divide(within + between, total - 1))
-    return rows.groupBy("hadm_id", "window_start", "itemid", PARTITION).agg(
-        F.sum("readings").alias("readings"),
-        (F.sum(size * mean) / total).alias("mean_value"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-        zero_if_equal(deviation, low, high).alias("std_value"),
+    """Pool a key's statistics, at most one row per segment, as Chan et al. (1983) do."""
+    size, mean = F.col("readings"), F.col("mean_value")
+    pooled = rows.groupBy("hadm_id", "window_start", "itemid").agg(
+        F.sum(size).alias("readings"),
+        (F.sum(size * mean) / F.sum(size)).alias("mean_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum((size - 1) * F.pow(F.coalesce("std_value", F.lit(0.0)), 2)).alias("within"),
+        F.collect_list(F.struct(size, mean)).alias("parts"),
+    )
+    squares = F.aggregate(
+        "parts", "within", lambda total, part: total + part["readings"] * F.pow(part["mean_value"] - mean, 2)
     )
+    deviation = zero_if_equal(F.sqrt(F.try_divide(squares, size - 1)), F.col("min_value"), F.col("max_value"))
+    return pooled.withColumn("std_value", deviation).drop("within", "parts")
 
 
 def read_window_stats(spark: SparkSession, destination: Destination) -> DataFrame:
     """The table that ``follow_window_stats`` keeps."""
-    return read_or_empty(spark, destination.table, WINDOW_STATS_SCHEMA)
+    return window_stats_log(spark, destination).read()

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.notes.signals import note_signals
-from wardlens.sources.storage import write_table
-from wardlens.streaming.merge import read_or_empty
 from wardlens.streaming.runner import Destination
+from wardlens.streaming.segments import SegmentLog
 
 SIGNALS_SCHEMA = """
     note_id bigint, subject_id bigint, hadm_id bigint, sentiment_score double, sentiment string,
@@ -14,17 +13,22 @@ SIGNALS_SCHEMA = """
 """
 
 
+def signals_log(spark: SparkSession, destination: Destination) -> SegmentLog:
+    """The segments of the table that ``follow_note_signals`` keeps."""
+    return SegmentLog(spark, destination.table, SIGNALS_SCHEMA)
+
+
 def follow_note_signals(
     notes: DataFrame, lexicon: DataFrame, destination: Destination
 ) -> StreamingQuery:
-    """Score each batch into a partition of its own, which a repeated batch simply replaces."""
+    """Score each batch and append it to the stored table."""
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        write_table(note_signals(arrived, lexicon), destination.table, f"batch={batch}")
+        signals_log(arrived.sparkSession, destination).append(note_signals(arrived, lexicon), batch)
 
     return destination.for_each_batch(notes, apply)
 
 
 def read_note_signals(spark: SparkSession, destination: Destination) -> DataFrame:
     """The table that ``follow_note_signals`` keeps."""
-    return read_or_empty(spark, destination.table, SIGNALS_SCHEMA)
+    return signals_log(spark, destination).read()

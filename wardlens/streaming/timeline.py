@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.operators.bounded import small_frame
 from wardlens.reports.overview import event_timeline
-from wardlens.streaming.merge import read_or_empty
+from wardlens.sources.storage import exists
 from wardlens.streaming.runner import Destination
 
 TIMELINE_SCHEMA = "subject_id bigint, hadm_id bigint, event_type string, event_time timestamp_ntz"
@@ -20,4 +21,6 @@ def follow_event_timeline(
 
 def read_event_timeline(spark: SparkSession, destination: Destination) -> DataFrame:
     """The table that ``follow_event_timeline`` keeps."""
-    return read_or_empty(spark, destination.table, TIMELINE_SCHEMA)
+    if not exists(spark, destination.table):
+        return small_frame(spark, [], TIMELINE_SCHEMA)
+    return spark.read.schema(TIMELINE_SCHEMA).parquet(destination.table)
