@@ -1,12 +1,13 @@
 """The measurement matrix, windows and features on examples worked out by hand."""
 
+from dataclasses import replace
 from math import nan, sqrt
 
 import pytest
 
 from tests.support import assert_rows, at, rows_of, settings, table
 from wardlens.measurements.features import windowed_features
-from wardlens.measurements.matrix import item_matrix, with_item_columns
+from wardlens.measurements.matrix import item_matrix, listed_item_matrix, with_item_columns
 from wardlens.measurements.readings import Readings
 from wardlens.measurements.windows import window_stats
 
@@ -36,6 +37,19 @@ def test_named_columns_keep_chart_and_lab_items_apart(readings):
     )
 
 
+def test_an_item_list_fixes_the_layout_whatever_is_measured(spark, readings, admissions):
+    listed = replace(readings, listed=[("lab", 9), ("lab", 10), ("chart", 10), ("lab", 9)])
+    matrix = listed_item_matrix(listed)
+    assert matrix.schema["item_values"].metadata["names"] == ["lab_9", "lab_10", "chart_10"]
+    assert_rows(
+        matrix.drop("subject_id", "hadm_id"),
+        [(at(0), [0.0, 0.0, 10.0], 0), (at(24), [4.0, 0.0, 20.0], 0), (at(73), [0.0, 0.0, 0.0], 1)],
+    )
+    unmeasured = replace(readings, listed=[("lab", 1)])
+    features = windowed_features(unmeasured, admissions, table(spark, "patients", "dob", []))
+    assert_rows(features.rows.select("features"), [([0.0] * 13,)])
+
+
 def test_a_reading_on_a_border_falls_in_both_windows_unless_ends_are_excluded(readings, admissions):
     def stats(include_end):
         found = window_stats(readings.rows, admissions, ["itemid"], include_end=include_end)

@@ -140,6 +140,13 @@ def test_one_hot_can_drop_the_first_level(spark):
     assert encoding.one_hot(rows, ["sex"], drop_first=True).columns == ["id", "sex_M"]
 
 
+def test_one_hot_tells_levels_apart_that_differ_only_in_case(spark):
+    rows = frame(spark, "payer string, payer_self int", [("Medicare", 7), ("MEDICARE", 8), ("Self", 9)])
+    encoded = encoding.one_hot(rows, ["payer"])
+    assert encoded.columns == ["payer_self", "payer_MEDICARE", "payer_Medicare_2", "payer_Self_2"]
+    assert_rows(encoded, [(7, 0, 1, 0), (8, 1, 0, 0), (9, 0, 0, 1)])
+
+
 def test_an_encoder_applies_what_it_learned_to_other_rows(spark):
     schema = "x double, c string, never string"
     known = frame(spark, schema, [(1.0, "b", None), (4.0, "B", None), (nan, None, None)])

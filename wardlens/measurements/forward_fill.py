@@ -2,20 +2,23 @@
 
 A window would need one expression per item, shuffle the dense matrix, and put a long admission
 through one task. Instead the sparse rows are sorted into blocks, and each block is streamed through
-NumPy, starting from the values that the blocks before it left behind.
+NumPy. Its first row inherits the values that its admission left behind in earlier blocks.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from wardlens.functions.matrices import from_matrix
 from wardlens.measurements.readings import TIME_KEY
-from wardlens.operators.ordering import BLOCK, sorted_blocks
+from wardlens.operators.ordering import BLOCK, ROW, sorted_blocks
+from wardlens.session import broadcast_threshold, estimated_bytes
 from wardlens.sources.schemas import ADMISSION_KEY
+from wardlens.sources.storage import stage
 
 # An admission's key and the last value of each of its items, NaN if there has been none.
 _Known = tuple[list[int], np.ndarray]
@@ -26,39 +29,43 @@ def fill_forward(sparse: DataFrame, items: int) -> DataFrame:
 
     An item holds 0 before its first value in the admission.
     """
-    blocks = sorted_blocks(sparse, TIME_KEY).rows.select(BLOCK, *sparse.columns)
-    inherited = sparse.sparkSession.sparkContext.broadcast(_known_before_each_block(blocks, items))
+    blocks = sorted_blocks(sparse, TIME_KEY).rows.select(BLOCK, ROW, *sparse.columns)
+    inherited = stage(_inherited(blocks), "inherited")
+    if estimated_bytes(inherited) <= broadcast_threshold(sparse.sparkSession):
+        rows = blocks.join(F.broadcast(inherited), [BLOCK, ROW], "left")
+    else:
+        rows = blocks.join(inherited, [BLOCK, ROW], "left").repartition(BLOCK).sortWithinPartitions(BLOCK, ROW)
+    kept = sparse.drop("slots", "values").columns
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None
+        known = [0] * len(ADMISSION_KEY), np.full(items, np.nan)
         for batch in batches:
-            values, known = _fill_batch(batch, known or inherited.value[batch[BLOCK][0].as_py()])
+            values, known = _fill_batch(batch, known)
             values = from_matrix(np.where(np.isnan(values), 0.0, values))
-            yield batch.select(TIME_KEY).append_column("item_values", values)
-
-    schema = sparse.select(TIME_KEY).schema.add("item_values", ArrayType(DoubleType()))
-    return blocks.mapInArrow(fill, schema)
-
-
-def _known_before_each_block(blocks: DataFrame, items: int) -> dict[int, _Known]:
-    """One row per block is collected: what the block alone knows of its last admission."""
-    nothing = [0] * len(ADMISSION_KEY), np.full(items, np.nan)
-
-    def last_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, (admission, values) = None, nothing
-        for batch in batches:
-            _, (admission, values) = _fill_batch(batch, (admission, values))
-            block = batch[BLOCK][:1]
-        if block is not None:
-            yield pa.record_batch({"block": block, "admission": [admission], "values": [values]})
-
-    ends = blocks.mapInArrow(last_row, "block int, admission array<bigint>, values array<double>")
-    before, (admission, values) = {}, nothing
-    for block, last_admission, last_values in sorted(ends.collect()):
-        before[block] = admission, values
-        older = values if admission == last_admission else np.nan
-        admission, values = last_admission, np.where(np.isnan(last_values), older, last_values)
-    return before
+            yield batch.select(kept).append_column("item_values", values)
+
+    return rows.mapInArrow(fill, sparse.select(kept).schema.add("item_values", ArrayType(DoubleType())))
+
+
+def _inherited(blocks: DataFrame) -> DataFrame:
+    """For the first row of each block, the slots that its admission filled earlier and their last values."""
+    openers = blocks.where(F.col(ROW) == 0).select(*ADMISSION_KEY, BLOCK)
+    item = [*ADMISSION_KEY, "slots"]
+    left_behind = (
+        blocks.join(F.broadcast(openers), ADMISSION_KEY, "semi")
+        .select(*ADMISSION_KEY, BLOCK, ROW, F.inline(F.arrays_zip("slots", "values")))
+        .groupBy(*item, BLOCK)
+        .agg(F.max_by("values", ROW).alias("value"))
+    )
+    wanted = left_behind.select(*item).distinct().join(F.broadcast(openers), ADMISSION_KEY)
+    earlier = Window.partitionBy(*item).orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        left_behind.unionByName(wanted, allowMissingColumns=True)
+        .withColumn("known", F.last("value", ignorenulls=True).over(earlier))
+        .where(F.isnull("value") & F.isnotnull("known"))
+        .groupBy(BLOCK, F.lit(0).cast("long").alias(ROW))
+        .agg(F.collect_list("slots").alias("known_slots"), F.collect_list("known").alias("known_values"))
+    )
 
 
 def _fill_batch(batch: pa.RecordBatch, known: _Known) -> tuple[np.ndarray, _Known]:
@@ -67,8 +74,9 @@ def _fill_batch(batch: pa.RecordBatch, known: _Known) -> tuple[np.ndarray, _Know
     keys = np.vstack([admission, np.column_stack([batch[key].to_numpy() for key in ADMISSION_KEY])])
     values = np.full((len(keys), len(earlier)), np.nan)
     values[0] = earlier
-    rows, slots = batch["slots"].value_parent_indices(), batch["slots"].flatten()
-    values[rows.to_numpy() + 1, slots.to_numpy()] = batch["values"].flatten().to_numpy()
+    for slots, numbers in (("known_slots", "known_values"), ("slots", "values")):
+        rows = batch[slots].value_parent_indices().to_numpy()
+        values[rows + 1, batch[slots].flatten().to_numpy()] = batch[numbers].flatten().to_numpy()
 
     starts_admission = (keys != np.roll(keys, 1, axis=0)).any(axis=1, keepdims=True)
     own_row = np.arange(len(values))[:, None] * (starts_admission | ~np.isnan(values))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.cohorts import length_of_stay
 from wardlens.functions.arrays import densify, named_places
 from wardlens.measurements.forward_fill import fill_forward
-from wardlens.measurements.readings import TIME_KEY, Readings
+from wardlens.measurements.readings import TIME_KEY, UNLISTED, Readings
 from wardlens.operators.joins import lookup_join
 from wardlens.sources.schemas import ADMISSION_KEY
 
@@ -23,24 +23,44 @@ def item_matrix(readings: Readings, fill: Fill = "zero") -> DataFrame:
     A gap holds 0, or null, or with ``forward`` the item's last value in the admission and 0
     before its first.
     """
-    cells = readings.slotted.groupBy(*TIME_KEY, "slot").agg(F.avg("valuenum").alias("value"))
-    # A time now has at most one cell per item, and cells are cheaper to shuffle than partial lists.
-    times, items = cells.repartition(*TIME_KEY).groupBy(*TIME_KEY), len(readings.items)
-    if fill == "forward":
-        lists = [F.collect_list("slot").alias("slots"), F.collect_list("value").alias("values")]
-        rows, values = fill_forward(times.agg(*lists), items), F.col("item_values")
-    else:
-        entry = F.struct("slot", F.array("value").alias("values"))
-        rows = times.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        values = densify("entries", items, gap=_GAP_VALUES[fill])
-    return rows.select(*TIME_KEY, named_places(values, "item_values", readings.item_names))
+    return _dense(_sparse_rows(readings).drop("unlisted_readings"), readings, fill)
+
+
+def listed_item_matrix(readings: Readings) -> DataFrame:
+    """The zero-filled ``item_matrix``, with each row's number of ``unlisted_readings``."""
+    return _dense(_sparse_rows(readings), readings, "zero")
 
 
 def measurement_matrix(readings: Readings, admissions: DataFrame, fill: Fill = "zero") -> DataFrame:
     """``item_matrix`` with the admission's times and length of stay, null without an admission."""
     stays = admissions.select(*ADMISSION_KEY, "admittime", "dischtime", length_of_stay())
-    matrix = item_matrix(readings, fill)
-    return lookup_join(matrix, stays, ADMISSION_KEY, "left", skewed_like=readings.rows)
+    sparse = _sparse_rows(readings).drop("unlisted_readings")
+    return _dense(lookup_join(sparse, stays, ADMISSION_KEY, "left", skewed_like=readings.rows), readings, fill)
+
+
+def _sparse_rows(readings: Readings) -> DataFrame:
+    """One row per time, with ``entries`` for the listed items that were measured."""
+    cells = readings.slotted.groupBy(*TIME_KEY, "slot").agg(
+        F.avg("valuenum").alias("value"), F.count("*").alias("readings")
+    )
+    is_listed = F.col("slot") != UNLISTED
+    entry = F.when(is_listed, F.struct("slot", F.array("value").alias("values")))
+    # A time now has at most one cell per item, and cells are cheaper to shuffle than partial lists.
+    return cells.repartition(*TIME_KEY).groupBy(*TIME_KEY).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+        F.sum(F.when(is_listed, 0).otherwise(F.col("readings"))).alias("unlisted_readings"),
+    )
+
+
+def _dense(sparse: DataFrame, readings: Readings, fill: Fill) -> DataFrame:
+    """Replace ``entries`` with ``item_values``. This comes last, so that no gap is ever shuffled."""
+    items, others = len(readings.items), sparse.drop(*TIME_KEY, "entries").columns
+    if fill == "forward":
+        lists = {"slots": F.col("entries.slot"), "values": F.flatten("entries.values")}
+        rows, values = fill_forward(sparse.withColumns(lists).drop("entries"), items), F.col("item_values")
+    else:
+        rows, values = sparse, densify("entries", items, gap=_GAP_VALUES[fill])
+    return rows.select(*TIME_KEY, named_places(values, "item_values", readings.item_names), *others)
 
 
 def with_item_columns(matrix: DataFrame, item_names: Sequence[str]) -> DataFrame:

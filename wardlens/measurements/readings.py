@@ -1,5 +1,6 @@
 """Usable readings from the bedside and the lab, and the items that they measure."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,6 +14,10 @@ from wardlens.sources.schemas import ADMISSION_KEY
 
 TIME_KEY = [*ADMISSION_KEY, "charttime"]
 MAX_ITEMS = 100_000
+UNLISTED = -1
+
+# A source, ``chart`` or ``lab``, and an ``itemid``.
+Item = tuple[str, int]
 
 
 def usable(events: DataFrame) -> DataFrame:
@@ -31,10 +36,14 @@ def by_source(chartevents: DataFrame, labevents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Readings:
-    """Chart and lab readings together. An ``itemid`` that occurs in both is two items."""
+    """Chart and lab readings together. An ``itemid`` that occurs in both is two items.
+
+    With ``listed`` items the feature layout is fixed, whatever the data holds, and costs no scan.
+    """
 
     chartevents: DataFrame
     labevents: DataFrame
+    listed: Sequence[Item] | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -42,8 +51,10 @@ class Readings:
         return usable(by_source(self.chartevents, self.labevents))
 
     @cached_property
-    def items(self) -> list[tuple[str, int]]:
-        """``(source, itemid)`` in feature order: chart items by id, then lab items by id."""
+    def items(self) -> list[Item]:
+        """The feature order: as first listed, or else chart items by id, then lab items by id."""
+        if self.listed is not None:
+            return list(dict.fromkeys(self.listed))
         found = self.rows.select("source", "itemid").distinct()
         return sorted(map(tuple, collect_at_most(found, MAX_ITEMS, "items to lay side by side")))
 
@@ -54,13 +65,21 @@ class Readings:
 
     @cached_property
     def slotted(self) -> DataFrame:
-        """The readings with their item given as its ``slot`` in the feature order."""
+        """The readings with their item given as its ``slot`` in the feature order, or as ``UNLISTED``."""
         slots = [
             {"source": source, "itemid": itemid, "slot": slot}
             for slot, (source, itemid) in enumerate(self.items)
         ]
         table = small_frame(self.rows.sparkSession, slots, "source string, itemid bigint, slot int")
-        return self.rows.join(F.broadcast(table), ["source", "itemid"]).drop("source", "itemid")
+        joined = self.rows.join(F.broadcast(table), ["source", "itemid"], "left")
+        return joined.drop("source", "itemid").fillna({"slot": UNLISTED})
+
+
+def dictionary_items(d_codes: DataFrame) -> list[Item]:
+    """The chart and lab items of the dictionary, in the order of its entries."""
+    entries = d_codes.where(F.col("kind").isin("chart", "lab") & F.isnotnull("itemid"))
+    rows = collect_at_most(entries.select("entry_id", "kind", "itemid"), MAX_ITEMS, "items to lay side by side")
+    return [(kind, itemid) for _, kind, itemid in sorted(rows)]
 
 
 def approx_item_quartiles(

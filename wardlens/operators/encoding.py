@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count as counting
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -25,12 +26,17 @@ def count_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, dict[str
 
 
 def one_hot(frame: DataFrame, columns: Sequence[str], drop_first: bool = False) -> DataFrame:
-    """Replace text columns with a 0/1 column ``<column>_<level>`` per level; null sets none."""
-    flags = {
-        f"{column}_{level}": F.col(column).eqNullSafe(level).cast("int")
-        for column, levels in count_levels(frame, columns).items()
-        for level in list(levels)[int(drop_first) :]
-    }
+    """Replace text columns with a 0/1 column ``<column>_<level>`` per level; null sets none.
+
+    Column names ignore case, so a name that is taken gets the first free suffix of ``_2``, ``_3``, ...
+    """
+    flags, taken = {}, {name.casefold() for name in frame.columns}
+    for column, levels in count_levels(frame, columns).items():
+        for level in list(levels)[int(drop_first) :]:
+            names = (f"{column}_{level}" + (f"_{number}" if number > 1 else "") for number in counting(1))
+            name = next(name for name in names if name.casefold() not in taken)
+            taken.add(name.casefold())
+            flags[name] = F.col(column).eqNullSafe(level).cast("int")
     return frame.withColumns(flags).drop(*columns)
 
 

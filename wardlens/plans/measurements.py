@@ -22,6 +22,13 @@ def measurement_columns(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.with_item_columns(rows, measured.item_names)
 
 
+def listed_item_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The measurement matrix in the fixed layout of the dictionary's items, measured or not."""
+    hospital = Hospital(spark, folder)
+    items = readings.dictionary_items(hospital.d_codes)
+    return matrix.listed_item_matrix(readings.Readings(hospital.chartevents, hospital.labevents, items))
+
+
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The measurement matrix with each gap holding the item's last value in the admission."""
     hospital = Hospital(spark, folder)

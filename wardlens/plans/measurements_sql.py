@@ -113,3 +113,28 @@ SELECT row_id, itemid, known IS NULL AS was_missing,
        coalesce(known, median(known) OVER (PARTITION BY itemid)) AS valuenum
 FROM (SELECT row_id, itemid, CASE WHEN isfinite(valuenum) THEN valuenum END AS known FROM chartevents)
 """
+
+LISTED_ITEM_MATRIX = """
+WITH listed AS (
+    SELECT kind, itemid, min(entry_id) AS place FROM d_codes
+    WHERE kind IN ('chart', 'lab') AND itemid IS NOT NULL GROUP BY ALL
+),
+events AS (
+    SELECT 'chart' AS kind, subject_id, hadm_id, charttime, itemid, valuenum FROM chartevents
+    UNION ALL SELECT 'lab', subject_id, hadm_id, charttime, itemid, valuenum FROM labevents
+),
+cells AS (
+    SELECT subject_id, hadm_id, charttime, place, avg(valuenum) AS mean, count(*) AS readings
+    FROM events LEFT JOIN listed USING (kind, itemid)
+    WHERE hadm_id IS NOT NULL AND charttime IS NOT NULL AND itemid IS NOT NULL AND isfinite(valuenum)
+    GROUP BY ALL
+),
+times AS (
+    SELECT subject_id, hadm_id, charttime, sum(if(place IS NULL, readings, 0))::BIGINT AS unlisted_readings
+    FROM cells GROUP BY ALL
+)
+SELECT subject_id, hadm_id, charttime, list(coalesce(mean, 0) ORDER BY place) AS item_values, unlisted_readings
+FROM (SELECT *, unnest((SELECT list(place) FROM listed)) AS place FROM times)
+LEFT JOIN cells USING (subject_id, hadm_id, charttime, place)
+GROUP BY ALL
+"""
