@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, rows_of, table
+from wardlens.cohorts import Search, search_records
 from wardlens.measurements.readings import approx_item_quartiles
 from wardlens.reports import by_diagnosis, cohort, overview
 
@@ -54,6 +55,80 @@ def test_a_code_listed_twice_does_not_multiply_procedure_lines(spark, admissions
     assert_rows(cohort.procedure_rate(admissions, procedures, d_codes), [(4, 1, 25.0)])
 
 
+def test_insurers_count_exact_cohort_admissions_and_null_is_one(spark):
+    rows = [("SEPSIS", "Private"), ("SEPSIS", "Private"), ("SEPSIS", None), ("sepsis", "Private")]
+    mix = cohort.insurance_mix(table(spark, "admissions", "diagnosis insurance", rows))
+    assert_rows(mix, [("Private", 2), (None, 1)])
+
+
+def test_patients_count_once_in_comorbidity_readmission_and_the_scorecard(spark, admissions):
+    patients = table(spark, "patients", "subject_id", [(1,), (2,), (3,)])
+    coded = table(spark, "diagnoses_icd", "subject_id icd9_code", [(1, "4019"), (1, "2724"), (2, "4019"), (3, "401.9")])
+    assert rows_of(cohort.comorbid_patients(patients, admissions, coded)) == [(1,)]
+    assert rows_of(cohort.readmission_rate(patients, admissions)) == [(50.0,)]
+
+    d_codes = table(spark, "d_codes", "kind icd9_code label", [("procedure", "1", "Ventilation")])
+    procedures = table(spark, "procedures_icd", "hadm_id icd9_code", [(1, "1"), (1, "1"), (3, "2")])
+    assert_rows(
+        by_diagnosis.scorecard(patients, admissions, coded, procedures, d_codes),
+        [("SEPSIS", 3, 2, 50.0, 1, 1, 100 / 3), ("UROSEPSIS", 1, 1, 0.0, 1, 0, 0.0)],
+    )
+
+
+def test_entries_that_share_a_label_rank_together(spark, admissions):
+    labels = {1: "b", 2: "b", 3: "a", 4: "c"}
+    entries = [(kind, key, str(key), label) for kind in ("lab", "procedure") for key, label in labels.items()]
+    d_codes = table(spark, "d_codes", "kind itemid icd9_code label", [*entries, ("chart", 9, "9", "z")])
+    records = [(1, 1), (2, 2), (4, 4), (4, 3), (1, 9), (1, 9), (3, 4), (3, 4), (None, 4)]
+    labs = table(spark, "labevents", "hadm_id itemid", records)
+    procedures = table(spark, "procedures_icd", "hadm_id icd9_code", [(key, str(code)) for key, code in records])
+    assert rows_of(cohort.top_lab_tests(labs, d_codes, admissions, k=2)) == [("b", 2), ("a", 1)]
+    assert rows_of(cohort.top_procedures(procedures, d_codes, admissions, k=2)) == [("b", 2), ("a", 1)]
+
+
+def test_flows_count_stays_and_keep_a_link_per_raw_value(spark):
+    rows = [(1, 1, "EMERGENCY", "HOME"), (2, 1, "NEWBORN", "REHAB"), (3, 1, None, "DEAD/EXPIRED"), (4, 2, "URGENT", None)]
+    admissions = table(spark, "admissions", "hadm_id subject_id admission_type discharge_location", rows)
+    stays = table(spark, "icustays", "hadm_id subject_id", [(1, 1), (1, 1), (2, 1), (3, 1), (4, 2), (1, 9)])
+    flow = overview.patient_flow(admissions, stays, table(spark, "patients", "subject_id", [(1,), (9,)]))
+    assert_rows(
+        flow,
+        [
+            (0, 3, "Emergency Admission", "ICU Stay", "EMERGENCY", 2),
+            (7, 3, "Other", "ICU Stay", "NEWBORN", 1),
+            (3, 4, "ICU Stay", "Discharge Home", "HOME", 2),
+            (3, 4, "ICU Stay", "Discharge Home", "REHAB", 1),
+            (3, 6, "ICU Stay", "Death", "DEAD/EXPIRED", 1),
+        ],
+    )
+
+
+def test_the_timeline_drops_unknown_times_and_keeps_repeats(spark):
+    timeline = overview.event_timeline(
+        table(spark, "admissions", "hadm_id admittime deathtime", [(1, at(0), at(9))]),
+        table(spark, "icustays", "hadm_id intime outtime", [(1, at(1), at(8))]),
+        table(spark, "procedureevents", "hadm_id endtime", [(1, at(3))] * 2),
+    )
+    hours = [("Admission", 0), ("Death", 9), ("ICU Admission", 1), ("ICU Discharge", 8), *[("Procedure End", 3)] * 2]
+    assert_rows(timeline, [(None, 1, event, at(hour)) for event, hour in hours])
+
+
+def test_cohorts_are_searched_by_regex_and_by_wildcards(spark):
+    titles = ["Mech\nVENT", "mechanical vent.", "vent mech", "a.c", "abc", "Prediabetic", None]
+    entries = [(key, "procedure", str(max(key, 1)), title) for key, title in enumerate(titles)]
+    d_codes = table(spark, "d_codes", "entry_id kind icd9_code label", [*entries, (9, "diagnosis", "2", "DIABETES")])
+    records = table(spark, "procedures_icd", "row_id icd9_code", [(key, str(key)) for key in range(7)])
+    searches = [
+        Search("machine", "procedure", "label", "%mech%vent%", "wildcard"),
+        Search("dot", "procedure", "label", "_.C", "wildcard"),
+        Search("sugar", "diagnosis", "label", "diabetes|diabetic", "regex"),
+    ]
+    assert_rows(
+        search_records(records, records, d_codes, searches).select("search_name", "row_id", "title"),
+        [("machine", 1, "Mech\nVENT"), ("dot", 3, "a.c"), ("sugar", 2, "DIABETES")],
+    )
+
+
 def test_workload_is_cut_toward_zero_but_its_share_is_not(spark, admissions):
     roles = table(spark, "d_codes", "kind cgid label", [("caregiver", 1, "RN"), ("caregiver", 2, "MD")])
     work = [(1, 1, 1, at(0), at(84)), (1, 1, 1, at(0), None), (1, 1, 2, at(36), at(0))]

@@ -1,13 +1,16 @@
 """Who is studied: cohorts of admissions and patients, and the links between their tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.temporal import elapsed_days, year_difference
-from wardlens.functions.text import contains_ignoring_case
+from wardlens.functions.text import contains_ignoring_case, fits_wildcards, holds_regex
 from wardlens.operators.joins import lookup_join, with_true_size
+from wardlens.operators.summaries import union_all
 from wardlens.sources.hospital import first_entries, of_kind
 from wardlens.sources.schemas import ADMISSION_KEY
 
@@ -20,6 +23,19 @@ HAEMORRHAGE_CODE = "430"
 # ICD-9 codes of diabetes, high blood pressure, high blood fats and coronary disease.
 COMORBIDITY_CODES = ("25000", "4019", "2724", "41401")
 
+PATTERN_TYPES = {"literal": contains_ignoring_case, "regex": holds_regex, "wildcard": fits_wildcards}
+
+
+@dataclass(frozen=True)
+class Search:
+    """A named search for a pattern in one text ``column`` of a ``dictionary``."""
+
+    name: str
+    dictionary: Literal["diagnosis", "procedure"]
+    column: Literal["label", "description"]
+    pattern: str
+    pattern_type: Literal["literal", "regex", "wildcard"]
+
 
 def admitted_for(admissions: DataFrame, diagnosis: str = SEPSIS) -> DataFrame:
     """The admissions with exactly this admitting diagnosis; case and white space matter."""
@@ -49,6 +65,27 @@ def condition_cohort(
     )
 
 
+def search_records(
+    diagnoses: DataFrame, procedures: DataFrame, d_codes: DataFrame, searches: Sequence[Search]
+) -> DataFrame:
+    """A row per search and coded record whose dictionary entry it matches, with the matching ``title``.
+
+    Patterns run over the dictionary only, and each table of records is read once for all searches.
+    """
+
+    def codes(search: Search) -> DataFrame:
+        entries = of_kind(d_codes, search.dictionary).withColumn("title", F.col(search.column))
+        matching = entries.where(PATTERN_TYPES[search.pattern_type]("title", search.pattern))
+        return first_entries(matching, "icd9_code", "title").withColumn("search_name", F.lit(search.name))
+
+    def records(dictionary: str) -> DataFrame:
+        wanted = union_all(codes(search) for search in searches if search.dictionary == dictionary)
+        return lookup_join({"diagnosis": diagnoses, "procedure": procedures}[dictionary], wanted, ["icd9_code"])
+
+    found = union_all(map(records, sorted({search.dictionary for search in searches})))
+    return found.select("search_name", "row_id", "subject_id", "hadm_id", "icd9_code", "title")
+
+
 def admitted_stays(icustays: DataFrame, admissions: DataFrame) -> DataFrame:
     """Each ICU stay with the columns of the admission that has its patient and ``hadm_id``."""
     return lookup_join(icustays, admissions, ADMISSION_KEY)

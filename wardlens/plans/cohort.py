@@ -7,6 +7,12 @@ from wardlens.operators.sampling import sample_exactly
 from wardlens.reports import by_diagnosis, cohort
 from wardlens.sources.hospital import Hospital
 
+SEARCHES = (
+    cohorts.Search("diabetes", "diagnosis", "description", "diabetes|diabetic", "regex"),
+    cohorts.Search("mechanical", "procedure", "label", "%mech%vent%", "wildcard"),
+    cohorts.Search("ventilation", "procedure", "label", "VENTILAT_ON%", "wildcard"),
+)
+
 
 def demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Per ethnicity and gender, the share of sepsis admissions and the mean age at death."""
@@ -121,3 +127,9 @@ def condition_cohort(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Five random rows of the diabetes cohort, for checking by hand."""
     return sample_exactly(condition_cohort(spark, folder), "row_id", 5)
+
+
+def cohort_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The coded records of diabetes and of ventilation, found by patterns in their titles."""
+    hospital = Hospital(spark, folder)
+    return cohorts.search_records(hospital.diagnoses_icd, hospital.procedures_icd, hospital.d_codes, SEARCHES)

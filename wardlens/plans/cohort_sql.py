@@ -156,3 +156,21 @@ SELECT row_id, subject_id, description, gender, dob
 FROM diagnoses_icd JOIN d_codes USING (icd9_code) JOIN patients USING (subject_id)
 WHERE kind = 'diagnosis' AND description ILIKE '%diabetes%'
 """
+
+COHORT_SEARCH = """
+WITH matching AS (
+    SELECT 'diabetes' AS search_name, kind, icd9_code, entry_id, description AS title FROM d_codes
+    WHERE kind = 'diagnosis' AND regexp_matches(description, '(?i)diabetes|diabetic')
+    UNION ALL
+    SELECT 'mechanical', kind, icd9_code, entry_id, label FROM d_codes
+    WHERE kind = 'procedure' AND label ILIKE '%mech%vent%'
+    UNION ALL
+    SELECT 'ventilation', kind, icd9_code, entry_id, label FROM d_codes
+    WHERE kind = 'procedure' AND label ILIKE 'VENTILAT_ON%'
+),
+records AS (
+    SELECT 'diagnosis' AS kind, * FROM diagnoses_icd UNION ALL SELECT 'procedure', * FROM procedures_icd
+)
+SELECT search_name, row_id, subject_id, hadm_id, icd9_code, arg_min(title, entry_id) AS title
+FROM records JOIN matching USING (kind, icd9_code) GROUP BY ALL
+"""

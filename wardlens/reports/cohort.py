@@ -201,7 +201,8 @@ def stay_medication_correlation(
     ``by_diagnosis.stay_medication_pearson`` gives the textbook figure.
     """
     cohort = admitted_for(admissions, diagnosis)
-    pairs = stays_with_medication_counts(icustays, cohort, prescriptions).fillna({"los": 0.0})
+    orders = during(prescriptions, cohort)
+    pairs = stays_with_medication_counts(icustays, cohort, orders).fillna({"los": 0.0})
     n, medications = F.count("*"), F.col("medications").cast("decimal(18,0)")
     square = F.sum(medications) * F.sum(medications)
     square_per_stay = F.try_divide(square - F.try_mod(square, n), n)
