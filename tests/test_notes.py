@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, table
-from wardlens.notes import entities, sentiment
+from wardlens.notes import entities, matching, negation, sentiment, signals
 
 TOKEN = regex.compile(r"(?:[\p{L}\p{Nd}]|(?<=\p{Nd})\.(?=\p{Nd}))+")
 PHRASES = ["a", "A b", "a-b", "b cc", "cc a b", "a a", "é 1.5", "hypotension", "cc hypotension", "--"]
@@ -184,3 +184,47 @@ def test_label_thresholds_are_included(spark):
     scores = frame(spark, "s double", [(0.05,), (-0.05,), (0.0499,), (None,)])
     labels = rows_of(scores.select(sentiment.sentiment_label("s")))
     assert labels == [("Positive",), ("Negative",), ("Neutral",), (None,)]
+
+
+def test_a_target_with_punctuation_is_counted(spark):
+    lexicon = table(spark, "lexicon", "entry_id kind phrase label", [(1, "term", "x-ray", "TEST")])
+    notes = notes_of(spark, ["Chest X-ray done, x ray clear"])
+    assert entities.count_mentions(notes, lexicon, "X-ray").first().x_ray_mentions == 2
+    assert entities.compare_entities(notes, lexicon).select(entities.mentions("terms", "X-ray")).first()[0] == 2
+
+
+def test_a_long_list_of_patterns_is_searched_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PATTERNS_PER_PASS", 2)
+    entries = [(key, "pattern", letter, letter.upper()) for key, letter in enumerate("abc")]
+    found = entities.general_entities(
+        notes_of(spark, ["c a b"]), table(spark, "lexicon", "entry_id kind phrase label", entries)
+    )
+    assert_rows(found, [(0, 1, "c", "C"), (0, 2, "a", "A"), (0, 3, "b", "B")])
+
+
+def test_a_cue_negates_entities_up_to_the_next_stop(spark, as_if_large):
+    words = {"fever": "rule_phrase", "cough": "rule_phrase", "no appetite": "rule_phrase"}
+    words |= {"no": "negator", "denies": "negator"}
+    lexicon = table(spark, "lexicon", "entry_id phrase kind", [(n, *word) for n, word in enumerate(words.items())])
+    cues = {
+        "Denies fever, cough BUT has fever": ["denies", "denies", None],
+        "🙂 denies pain,\nNO 38.5 fever.cough": ["no", None],
+        "no appetite or fever; no! cough": [None, "no", None],
+        "nobody has fever, no butter cough no": [None, "no"],
+    }
+    found = negation.negated_entities(notes_of(spark, [*cues, None]), lexicon).orderBy("note_id", "start_offset")
+    expected = [(key, cue is not None, cue) for key, own in enumerate(cues.values()) for cue in own]
+    assert rows_of(found.select("note_id", "negated", "cue")) == expected
+
+
+def test_signals_roll_up_to_admissions(spark):
+    entries = [(1, "valence", "good", 1.0), (2, "valence", "bad", -7.0), (3, "term", "hypotension", None)]
+    lexicon = table(spark, "lexicon", "entry_id kind phrase weight", entries)
+    written = [(1, 1, "good hypotension"), (2, 1, "bad hypotension, hypotension"), (3, 1, None), (4, None, "bad")]
+    notes = table(spark, "noteevents", "note_id hadm_id text", written)
+    admissions = table(spark, "admissions", "hadm_id hospital_expire_flag", [(1, 1), (2, 0)])
+    # The two notes score 1 / sqrt(1 + 15) and -7 / sqrt(49 + 15).
+    assert_rows(
+        signals.admission_signals(notes, lexicon, admissions),
+        [(1, 1, 2, (1 / 4 - 7 / 8) / 2, 1, 3), (2, 0, 0, None, 0, 0)],
+    )

@@ -5,6 +5,7 @@ biomedical terms from ``term``, and a user's clinical rules from ``rule_phrase``
 ``rule_pattern``.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,12 +103,12 @@ def _with_entity_lists(corpus: DataFrame, found: Mapping[str, DataFrame]) -> Dat
 
 def mentions_column(target: str) -> str:
     """The name of the column that counts ``target``, such as ``hypotension_mentions``."""
-    return "_".join([*target.lower().split(), "mentions"])
+    return "_".join([*re.findall(r"\w+", target.lower()), "mentions"])
 
 
 def mentions(entities: Column | str, target: str) -> Column:
-    """How many of a list of entities are exactly ``target``, ignoring case and label."""
-    return F.size(F.filter(entities, lambda entity: lower_case(entity["text"]) == target.lower()))
+    """How many of a list of entities have exactly the tokens of ``target``, whatever their label."""
+    return F.size(F.filter(entities, lambda entity: tokenize(entity["text"]) == tokenize(F.lit(target))))
 
 
 def count_mentions(notes: DataFrame, lexicon: DataFrame, target: str = HYPOTENSION) -> DataFrame:
@@ -120,8 +121,8 @@ def with_mention_counts(
     rows: DataFrame, corpus: DataFrame, lexicon: DataFrame, target: str = HYPOTENSION
 ) -> DataFrame:
     """Add the counts of ``count_mentions`` to any rows that have a ``note_id``."""
-    name, term = mentions_column(target), target.lower()
-    candidates = corpus.where(lower_case("text").contains(term.split()[0]))
-    found = _term_matches(candidates, lexicon).where(F.col("text") == term)
+    name, tokens = mentions_column(target), tokenize(F.lit(target))
+    candidates = corpus.where(lower_case("text").contains(F.get(tokens, 0)))
+    found = _term_matches(candidates, lexicon).where(F.col("text") == F.concat_ws(" ", tokens))
     counts = found.groupBy("note_id").agg(F.count("*").cast("int").alias(name))
     return with_findings(rows, counts).fillna({name: 0})

@@ -7,20 +7,23 @@ counted from 0 with the end excluded. The work is linear in the length of a note
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import TOKEN, lower_case, split_tokens, tokenize
-from wardlens.operators.bounded import collect_at_most
+from wardlens.notes.corpus import pool_findings
 from wardlens.operators.joins import lookup_join, with_true_size
 from wardlens.sources.hospital import first_entries
+from wardlens.sources.storage import stage
 
 logger = logging.getLogger(__name__)
 
 MATCH_COLUMNS = ["note_id", "start", "end", "text", "entry_id", "label"]
-MAX_PATTERNS = 10_000
+PATTERNS_PER_PASS = 1_000
 SEGMENT_TOKENS = 32
 
 # A token together with whatever separates it from the token before.
@@ -115,18 +118,25 @@ def _match_runs(
     )
     run = fold(F.concat_ws(" ", F.slice("tokens", F.col("place") + 1, F.col("length"))))
     is_whole = F.col("place") + F.col("length") <= F.array_size("tokens")
-    runs = lookup_join(tokens, openings, ["opening"]).where(is_whole).withColumn("run", run)
-    return lookup_join(runs, entries, ["run"])
+    runs = lookup_join(tokens, openings, ["opening"], sample_by="note_id").where(is_whole).withColumn("run", run)
+    single_words = tokens.withColumnRenamed("opening", "run")
+    return lookup_join(runs, entries, ["run"], skewed_like=single_words, sample_by="note_id")
 
 
 def pattern_spans(notes: DataFrame, patterns: DataFrame, ignore_case: bool = False) -> DataFrame:
     """The non-empty matches of each regular expression, searched on its own from left to right.
 
-    Spans are counted in code points. Invalid patterns are logged and skipped.
+    Spans are counted in code points. Invalid patterns are logged and skipped. Each pattern is part of
+    the plan, so that it is compiled once; a long list is searched ``PATTERNS_PER_PASS`` at a time.
     """
-    rows = collect_at_most(patterns.select("entry_id", "label", "phrase"), MAX_PATTERNS, "patterns")
-    flags = "(?iu)" if ignore_case else ""
+    listed, flags = patterns.select("entry_id", "label", "phrase"), "(?iu)" if ignore_case else ""
+    if len(few := listed.take(PATTERNS_PER_PASS + 1)) <= PATTERNS_PER_PASS:
+        return _search_patterns(notes, few, flags)
+    passes = batched(listed.toLocalIterator(), PATTERNS_PER_PASS)
+    return reduce(pool_findings, (stage(_search_patterns(notes, rows, flags), "matches") for rows in passes))
 
+
+def _search_patterns(notes: DataFrame, rows: Sequence[Row], flags: str) -> DataFrame:
     def search(pattern: Row) -> Column:
         fenced = F.regexp_replace("text", flags + _guarded(pattern), f"{_FENCE}$0{_FENCE}")
         entry_id, label = F.lit(pattern.entry_id).cast("bigint"), F.lit(pattern.label).cast("string")

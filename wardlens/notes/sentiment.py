@@ -40,7 +40,8 @@ def note_sentiment(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     weight to what follows. Exclamation marks push the sum away from zero.
     """
     tokens = _tokens_in_context(by_note(notes).where(F.isnotnull("text")))
-    marked = lookup_join(tokens, with_true_size(_sentiment_words(lexicon)), ["token"], "left")
+    words = with_true_size(_sentiment_words(lexicon))
+    marked = lookup_join(tokens, words, ["token"], "left", sample_by="note_id")
     # A note's first row is kept in any case, so that a note without listed words scores 0.
     relevant = marked.where(F.isnotnull("negates") | (F.coalesce("place", F.lit(0)) == 0))
     totals = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions import text
-from wardlens.notes import entities, sentiment, signals
+from wardlens.notes import entities, negation, sentiment, signals
 from wardlens.operators.summaries import first_rows
 from wardlens.sources.hospital import Hospital
 
@@ -52,6 +52,12 @@ def rule_entities(spark: SparkSession, folder: str) -> DataFrame:
     return entities.rule_entities(hospital.noteevents, hospital.lexicon)
 
 
+def entity_negation(spark: SparkSession, folder: str) -> DataFrame:
+    """For every problem, treatment and test in the notes, whether its note denies it."""
+    hospital = Hospital(spark, folder)
+    return negation.negated_entities(hospital.noteevents, hospital.lexicon)
+
+
 def count_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The mentions of hypotension in each note."""
     hospital = Hospital(spark, folder)
