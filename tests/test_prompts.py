@@ -1,14 +1,16 @@
 """Prompt styles and batch generation. Patients and model answers are made up for the tests."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, table
 from wardlens.jobs.risk_assessment import assess_risk, generate_responses
+from wardlens.plans import prompts as ready_made
 from wardlens.prompts import styles
-from wardlens.prompts.cases import printed_facts
+from wardlens.prompts.cases import describe_patients, printed_facts, risk_cases
 from wardlens.prompts.generation import LanguageModel, risk_distribution
 
 
@@ -106,3 +108,56 @@ def test_every_patient_is_assessed_in_six_styles(cases, tmp_path):
     assessed = assess_risk(cases, model, str(tmp_path)).collect()
     assert len({(row.subject_id, row.style) for row in assessed}) == len(assessed) == 30
     assert [(row.subject_id, row.style) for row in assessed if row.risk_level == "High"] == [(0, "tree")]
+
+
+def test_a_hung_call_fails_alone(spark):
+    def connect():
+        return lambda prompt: time.sleep(600) if prompt == "hang" else "fine"
+
+    prompts = frame(spark, "prompt string", [("hang",), ("ask",)]).coalesce(1)
+    answered = prompts.select(LanguageModel(connect, timeout_seconds=1).respond("prompt"))
+    assert rows_of(answered) == [("LLM Error",), ("fine",)]
+
+
+def test_cases_state_the_latest_finite_values(spark):
+    items = [("chart", 1, "BMI"), ("chart", 2, "BMI"), ("chart", 3, "Weight"), ("lab", 1, "A1C")]
+    d_codes, columns = table(spark, "d_codes", "kind itemid label", items), "row_id subject_id itemid charttime valuenum"
+    chart = [(1, 1, 1, at(5), 20.0), (2, 1, 2, at(5), 28.04), (3, 1, 1, at(9), float("nan")), (4, 1, 1, None, 50.0)]
+    chartevents = table(spark, "chartevents", columns, [*chart, (5, 1, 3, at(0), 80.0)])
+    labevents = table(spark, "labevents", columns, [(1, 1, 1, at(2), 6.1), (2, 1, 1, at(1), 9.0)])
+    patients = table(spark, "patients", "subject_id gender dob", [(1, "F", at(0)), (2, None, None)])
+    diagnoses = table(spark, "diagnoses_icd", "subject_id icd9_code", [(1, "V180"), (1, "V180"), (2, "v180")])
+    assert_rows(
+        risk_cases(patients, chartevents, labevents, diagnoses, d_codes, 2248).select("subject_id", "case_line"),
+        [
+            (1, "Age: 47, BMI: 28.0, A1C: 6.1%, Family History: Yes"),
+            (2, "Age: N/A, BMI: N/A, A1C: N/A, Family History: No"),
+        ],
+    )
+    assert_rows(
+        describe_patients(patients.union(patients), chartevents, d_codes, 2248),
+        [
+            (1, "Age: 47, Gender: F, Condition: Diabetes, Weight: 80.0, BMI: 28.0"),
+            (2, "Age: N/A, Gender: N/A, Condition: Diabetes, Weight: N/A, BMI: N/A"),
+        ],
+    )
+
+
+def test_item_ids_reach_the_scans_of_the_events(spark, tiny_folder, capsys):
+    ready_made.risk_cases(spark, tiny_folder).explain("formatted")
+    assert len(re.findall(r"PushedFilters: .*(?:In|EqualTo)\(itemid", capsys.readouterr().out)) == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "each", "mark"),
+    [
+        (ready_made.shot_prompts, 3, "diabetes risk"),
+        (ready_made.stepwise_prompts, 1, "Step 4:"),
+        (ready_made.tree_prompts, 1, "START"),
+        (ready_made.combined_prompts, 1, "decision tree"),
+    ],
+)
+def test_ready_made_prompts_cover_every_patient(spark, tiny_folder, query, each, mark):
+    rows = query(spark, tiny_folder).collect()
+    assert len(rows) == each * spark.read.parquet(f"{tiny_folder}/patients.parquet").count()
+    assert all(mark in row.prompt for row in rows)

@@ -7,7 +7,8 @@ from wardlens.prompts.generation import LanguageModel, risk_level
 from wardlens.prompts.styles import prompts_in_every_style
 from wardlens.sources.storage import materialize
 
-PROMPTS_PER_PART = 1_000_000
+# About as many paid calls as a stop can waste.
+PROMPTS_PER_PART = 10_000
 
 
 def generate_responses(
@@ -35,7 +36,10 @@ def generate_responses(
     return stored.join(prompts, prompts.columns, "semi")
 
 
-def assess_risk(cases: DataFrame, model: LanguageModel, output_folder: str) -> DataFrame:
+def assess_risk(
+    cases: DataFrame, model: LanguageModel, output_folder: str, prompts_per_part: int = PROMPTS_PER_PART
+) -> DataFrame:
     """Ask for every patient's risk in all six prompt styles, and read the level off each answer."""
-    responses = generate_responses(prompts_in_every_style(cases), model, f"{output_folder}/by_style")
+    prompts = prompts_in_every_style(cases)
+    responses = generate_responses(prompts, model, f"{output_folder}/by_style", prompts_per_part)
     return responses.withColumn("risk_level", risk_level("response"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.cohorts import coded_with
 from wardlens.functions.numeric import is_finite, one_decimal
-from wardlens.operators.joins import lookup_join
+from wardlens.measurements.readings import MAX_ITEMS
+from wardlens.operators.bounded import collect_at_most
 from wardlens.sources.hospital import of_kind
 
 NOT_AVAILABLE = "N/A"
@@ -21,14 +22,16 @@ def latest_values(events: DataFrame, items: DataFrame, labels: Mapping[str, str]
 
     Latest means by ``charttime`` and then by ``row_id``; rows without a time do not count.
     """
-    wanted = items.where(F.col("label").isin(*labels.values())).select("itemid", "label")
-    timed = events.where(F.isnotnull("charttime") & is_finite("valuenum"))
-    reading = F.struct("charttime", "row_id", "valuenum")
-    latest = (
-        F.max(F.when(F.col("label") == label, reading))["valuenum"].alias(name)
-        for name, label in labels.items()
-    )
-    return lookup_join(timed, wanted, ["itemid"]).groupBy("subject_id").agg(*latest)
+    named = items.where(F.col("label").isin(*labels.values())).select("itemid", "label").dropna()
+    # As literals the few ids reach the scan, which then skips most of the events.
+    wanted = collect_at_most(named, MAX_ITEMS, "items with the wanted labels")
+    item, reading = F.col("itemid"), F.struct("charttime", "row_id", "valuenum")
+
+    def latest(label: str) -> Column:
+        return F.max(F.when(item.isin([row.itemid for row in wanted if row.label == label]), reading))["valuenum"]
+
+    usable = item.isin([row.itemid for row in wanted]) & F.isnotnull("charttime") & is_finite("valuenum")
+    return events.where(usable).groupBy("subject_id").agg(*(latest(label).alias(name) for name, label in labels.items()))
 
 
 def printed_facts() -> dict[str, Column]:

@@ -3,9 +3,10 @@
 import logging
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from threading import Thread
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,13 +30,14 @@ class LanguageModel:
 
     Credentials belong inside ``connect``, where they are read on the executor. Each task keeps
     up to ``concurrency`` calls in flight. A failed call is tried ``attempts`` times in all, with
-    waits that double from ``backoff_seconds``.
+    waits that double from ``backoff_seconds``. A call counts as failed after ``timeout_seconds``.
     """
 
     connect: Callable[[], Client]
     concurrency: int = 1
     attempts: int = 1
     backoff_seconds: float = 1.0
+    timeout_seconds: float = 120.0
 
     def respond(self, prompt: Column | str) -> Column:
         """The model's answer, or ``FAILED_RESPONSE``; one failed call never affects another."""
@@ -56,13 +58,27 @@ class LanguageModel:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
                 # Fails for an answer that is no text, or not valid Unicode.
-                return client(prompt).encode().decode()
+                return _call_within(self.timeout_seconds, client, prompt).encode().decode()
             except Exception as error:
                 # The error's message may quote the prompt, which is patient data.
                 logger.info("A language model call failed with %s.", type(error).__name__)
         return FAILED_RESPONSE
 
 
+def _call_within(seconds: float, client: Client, prompt: str) -> str:
+    """A running call cannot be cancelled, so it gets a thread that can be left behind."""
+    answer = Future()
+
+    def call() -> None:
+        try:
+            answer.set_result(client(prompt))
+        except Exception as error:
+            answer.set_exception(error)
+
+    Thread(target=call, daemon=True).start()
+    return answer.result(seconds)
+
+
 def risk_level(response: Column | str) -> Column:
     """The first of the whole words low, moderate and high in an answer, else ``Unknown``."""
     levels = {level.lower(): level for level in RISK_LEVELS}
