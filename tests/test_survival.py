@@ -13,6 +13,7 @@ from wardlens.operators import ordering
 from wardlens.survival import cox
 from wardlens.survival.concordance import concordance_index
 from wardlens.survival.kaplan_meier import kaplan_meier, median_time
+from wardlens.survival.logrank import logrank_test
 from wardlens.survival.subjects import time_to_death
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -145,3 +146,24 @@ def test_chi_squared_tails_at_the_tabulated_five_percent_points():
     points = [3.841459, 5.991465, 7.814728, 9.487729, 11.070498]
     tails = [cox.chi_squared_tail(point, degrees) for degrees, point in enumerate(points, start=1)]
     assert tails == pytest.approx([0.05] * 5, abs=1e-7)
+
+
+def test_the_log_rank_test_of_the_published_leukaemia_trial(spark):
+    # Weeks of remission under treatment and placebo (Freireich et al., 1963).
+    relapsed, censored = [6, 6, 6, 7, 10, 13, 16, 22, 23], [6, 9, 10, 11, 17, 19, 20, 25, 32, 32, 34, 35]
+    placebo = [1, 1, 2, 2, 3, 4, 4, 5, 5, 8, 8, 8, 8, 11, 11, 12, 12, 15, 17, 22, 23]
+    groups = [("treated", 1, relapsed), ("treated", 0, censored), ("placebo", 1, placebo), (None, 1, [3])]
+    subjects = frame(spark, "g string, e int, t int", [(g, e, t) for g, e, times in groups for t in times])
+    assert_rows(
+        logrank_test(subjects, "t", "e", "g"),
+        [("placebo", 21, 10.7495, 1, 16.7929, 4.17e-5), ("treated", 9, 19.2505, 1, 16.7929, 4.17e-5)],
+        tolerance=1e-5,
+    )
+
+
+def test_strata_that_are_never_at_risk_together_cannot_be_compared(spark):
+    subjects = frame(spark, "g string, e int, t int", [("a", 0, 1), ("b", 1, 2), ("b", 1, 3), ("c", 1, 3)])
+    assert_rows(
+        logrank_test(subjects, "t", "e", "g"),
+        [("a", 0, 0.0, 2, None, None), ("b", 2, 5 / 3, 2, None, None), ("c", 1, 4 / 3, 2, None, None)],
+    )

@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.cohorts import admitted_stays, described_stays
-from wardlens.functions.numeric import recode
 from wardlens.operators.summaries import union_all
 from wardlens.plans.dates import DEATHS_KNOWN_UNTIL
 from wardlens.session import concurrently
 from wardlens.sources.hospital import Hospital
-from wardlens.survival import concordance, cox, curves
+from wardlens.survival import concordance, cox, curves, discharge
 from wardlens.survival.kaplan_meier import median_time
-from wardlens.survival.subjects import time_to_death, time_to_discharge
-
-COX_COVARIATES = ("age", "male")
-_BAND = ("survival", "lower_95", "upper_95")
-_STRATIFIED = ("stratum", "duration_micros", "time", "at_risk", "events", *_BAND)
+from wardlens.survival.subjects import time_to_death
 
 
 def _stays(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,33 +23,31 @@ def _described_stays(spark: SparkSession, folder: str) -> DataFrame:
     return described_stays(hospital.icustays, hospital.admissions, hospital.patients)
 
 
-def _cox_subjects(spark: SparkSession, folder: str) -> DataFrame:
-    subjects = time_to_discharge(_described_stays(spark, folder))
-    return subjects.withColumn("male", recode("gender", {"M": 1, "F": 0}))
-
-
 def kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
     """The curve of days until discharge for ICU patients."""
     curve = curves.discharge_curve(_stays(spark, folder))
-    return curve.select("duration_micros", "time", "at_risk", "events", "censored", "survival")
+    return curve.select(*discharge.CURVE_COLUMNS)
 
 
 def survival_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The 95% confidence band around the curve of days until discharge."""
     curve = curves.discharge_curve(_stays(spark, folder))
-    return curve.select("duration_micros", "time", *_BAND)
+    return curve.select(*discharge.BAND_COLUMNS)
 
 
 def survival_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Curves of days until discharge for men and women."""
-    stays = _described_stays(spark, folder)
-    return curves.discharge_curve(stays, curves.gender_stratum()).select(*_STRATIFIED)
+    return discharge.stratified_curves(_described_stays(spark, folder), curves.gender_stratum())
 
 
 def survival_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Curves of days until discharge for three age bands."""
-    stays = _described_stays(spark, folder)
-    return curves.discharge_curve(stays, curves.age_stratum()).select(*_STRATIFIED)
+    return discharge.stratified_curves(_described_stays(spark, folder), curves.age_stratum())
+
+
+def logrank_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the time to discharge differs between men and women, and between age bands."""
+    return discharge.compare_strata(_described_stays(spark, folder))
 
 
 def survival_after_admission(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,15 +69,13 @@ def median_survival(spark: SparkSession, folder: str) -> DataFrame:
 
 def cox_fit(spark: SparkSession, folder: str) -> DataFrame:
     """How age and gender bear on the time to discharge, with standard errors and tests."""
-    model = cox.fit_cox(_cox_subjects(spark, folder), "duration_micros", "event", COX_COVARIATES)
-    return cox.coefficient_table(spark, model)
+    return cox.coefficient_table(spark, discharge.fit_discharge_model(_described_stays(spark, folder)))
 
 
 def cox_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How well the Cox model of the time to discharge fits."""
-    subjects = _cox_subjects(spark, folder)
-    model = cox.fit_cox(subjects, "duration_micros", "event", COX_COVARIATES)
-    return cox.fit_summary(model, subjects, "duration_micros", "event")
+    stays = _described_stays(spark, folder)
+    return discharge.summarize_discharge_model(discharge.fit_discharge_model(stays), stays)
 
 
 def concordance_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import finite
 from wardlens.operators.bounded import small_frame
+from wardlens.session import cached
 from wardlens.survival.concordance import concordance_index
 from wardlens.survival.kaplan_meier import Z_95
 from wardlens.survival.likelihood import PartialLikelihood
@@ -53,6 +54,11 @@ def fit_cox(
     Subjects that lack any of the columns are left out. A failed fit is logged and returned.
     """
     likelihood = PartialLikelihood(subjects, duration, event, covariates)
+    with cached(likelihood.blocks):
+        return _maximize(likelihood, covariates, max_iterations)
+
+
+def _maximize(likelihood: PartialLikelihood, covariates: Sequence[str], max_iterations: int) -> CoxModel:
     model = CoxModel(list(covariates), likelihood.subjects, likelihood.events)
 
     def failed(reason: str) -> CoxModel:

@@ -77,12 +77,12 @@ class PartialLikelihood:
         self.scales = np.array(scales)
         moments = zip(names, centres, scales, strict=True)
         standardized = ((F.col(name) - centre) / scale for name, centre, scale in moments)
-        self._blocks = blocks.select(BLOCK, "time", "event", F.array(*standardized).alias("x"))
+        self.blocks = blocks.select(BLOCK, "time", "event", F.array(*standardized).alias("x"))
 
     def at(self, beta: np.ndarray) -> Evaluation:
         """Evaluate the likelihood at ``beta``."""
-        time_type = self._blocks.schema["time"].dataType.simpleString()
-        outlines = self._blocks.sparkSession.sparkContext.broadcast(
+        time_type = self.blocks.schema["time"].dataType.simpleString()
+        outlines = self.blocks.sparkSession.sparkContext.broadcast(
             self._per_block(
                 lambda block: _outline(block, beta),
                 f"block int, time {time_type}, sums array<double>",
@@ -105,7 +105,7 @@ class PartialLikelihood:
                 with np.errstate(all="ignore"):
                     yield summarize(pa.Table.from_batches(block))
 
-        return self._blocks.mapInArrow(task, schema).toArrow()
+        return self.blocks.mapInArrow(task, schema).toArrow()
 
 
 def _time_sums(block: pa.Table, beta: np.ndarray) -> _TimeSums:
