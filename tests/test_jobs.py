@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, rows_of, table
 from wardlens import cli
 from wardlens.jobs import cohort_reports
+from wardlens.jobs.chart_tables import refresh_chart_tables
 from wardlens.jobs.cohort_extract import extract_cohort
 from wardlens.jobs.note_annotation import annotate_notes
 from wardlens.jobs.resume import process_once
@@ -91,6 +92,15 @@ def test_an_extract_replaces_only_its_own_code(spark, tiny_folder, tmp_path):
     assert files_in(tmp_path / "code=..%2F99591") == other != {}
 
 
+def test_refreshing_the_charts_again_leaves_the_same_tables(spark, tiny_folder, tmp_path):
+    def refresh():
+        return refresh_chart_tables(spark, tiny_folder, str(tmp_path), "2213-01-01")
+
+    first = {name: rows_of(stored) for name, stored in refresh().items()}
+    for name, stored in refresh().items():
+        assert_rows(stored, first[name])
+
+
 def test_exported_files_are_sorted_by_name_and_share_out_many_copies(spark, tmp_path):
     key = F.when(F.col("id") % 2 == 0, 500).when(F.col("id") % 9 > 0, F.col("id") * 7 % 1_000)
     stored = export_sorted(spark.range(0, 4_000, 1, 8).select(key.alias("k")), str(tmp_path), "t", ["k"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.quality import area_under_roc
 from tests.support import assert_rows, frame, rows_of
+from tests.variants import write_variant
 from wardlens.cohorts import admitted_stays
 from wardlens.jobs.model_evaluation import evaluate_mortality, evaluate_stay_length
 from wardlens.jobs.mortality_scoring import score_mortality, train_mortality_model
@@ -18,6 +19,8 @@ from wardlens.models.metrics import classification_report, regression_metrics
 from wardlens.models.mortality import LABEL, MortalityModel, predict_mortality
 from wardlens.models.perceptron import Perceptron
 from wardlens.models.stay_length import fit_stay_length
+from wardlens.plans import models
+from wardlens.session import concurrently
 
 
 def test_classification_report_gives_undefined_ratios_zero(spark):
@@ -63,13 +66,12 @@ def test_adam_follows_the_published_update():
 
 
 def test_a_network_stops_early_keeps_its_best_weights_and_ignores_test_rows(spark, monkeypatch):
-    monkeypatch.setattr(network, "iteration_partitions", lambda rows: 5)
     draw = np.random.default_rng(0)
     inputs = draw.normal(size=(500, 3))
     targets = 10 + 3 * np.abs(inputs[:, 0]) + draw.normal(size=500) / 2
     examples = zip(range(500), inputs.tolist(), targets)
     rows = frame(spark, "hadm_id bigint, features array<double>, length_of_stay double", examples)
-    settings = network.NetworkSettings((16,), (0.1,), 30, patience=1, batch_size=8, learning_rate=0.05)
+    settings = network.NetworkSettings((16,), (0.1,), 30, patience=1, batch_size=8, learning_rate=0.05, replicas=5)
     fit = fit_stay_length(FeatureTable(rows, ["a", "b", "c"]), settings)
 
     history, predicted = fit.network.history, fit.predictions.toArrow().to_pandas()
@@ -91,6 +93,33 @@ def test_a_network_stops_early_keeps_its_best_weights_and_ignores_test_rows(spar
     assert np.array(again.network.history) == pytest.approx(np.array(history[:2]), rel=1e-3)
 
 
+def test_inputs_far_from_the_mean_reach_the_network_unchanged():
+    passing_on, far = np.array([1.0, 0.0, 1.0, 0.0]), np.array([[50.0]])
+    shape = Perceptron(1, (1,), (0.0,))
+    assert shape.predict(passing_on, far) == 50
+    assert shape.errors_and_gradient(passing_on, far, np.zeros(1), np.random.default_rng(0))[0] == 50
+
+
+def test_networks_learn_with_any_number_of_replicas(spark):
+    inputs = np.random.default_rng(0).normal(size=(3_000, 2))
+    targets = 5 + 2 * inputs[:, 0] + np.abs(inputs[:, 1])
+    examples = zip(range(3_000), inputs.tolist(), targets, ["train", "train", "validation"] * 1_000)
+    rows = frame(spark, "key bigint, x array<double>, y double, split string", examples)
+
+    def loss(replicas):
+        settings = network.NetworkSettings((16,), (0.0,), 4, 4, batch_size=8, learning_rate=0.02, replicas=replicas)
+        return network.train_network(rows, "key", "x", "y", settings).history[-1].val_loss
+
+    assert max(concurrently(spark, loss, [1, 4, 12])) < targets.var() / 20
+
+
+def test_the_history_covers_both_networks(spark, tiny_folder):
+    history = models.training_history(spark, tiny_folder).toArrow().to_pandas()
+    best = history.loc[history.groupby("model").val_loss.idxmin()]
+    assert best.model.tolist() == ["stay_regressor", "stay_regressor_windowed"]
+    assert best.is_best.all() and history.is_best.sum() == 2
+
+
 @pytest.mark.parametrize(("windowed", "limit", "patience"), [(False, 30, 10), (True, 50, 15)])
 def test_stay_networks_beat_the_training_mean(spark, sample_folder, tmp_path, windowed, limit, patience):
     stored = evaluate_stay_length(spark, sample_folder, str(tmp_path), windowed)
@@ -141,6 +170,30 @@ def test_a_stored_forest_scores_as_the_trained_one(spark, hospital, tmp_path):
     assert area_under_roc(later[LABEL], later.probability) > 0.6
 
 
+def test_the_discharge_location_cannot_change_the_leak_free_scores(spark, tiny_folder, tmp_path):
+    def send_all_home(name, rows):
+        return [row | {"discharge_location": "HOME"} for row in rows] if name == "admissions" else rows
+
+    folders = [tiny_folder, write_variant(tiny_folder, tmp_path, send_all_home)]
+    runs = [(models.mortality_classifier_no_leak, folder) for folder in folders]
+    runs.append((models.mortality_classifier, tiny_folder))
+    original, changed, leaky = concurrently(spark, lambda run: sorted(rows_of(run[0](spark, run[1]))), runs)
+    assert original == changed != leaky
+
+
+def test_the_depth_of_the_forest_can_be_chosen(spark, tiny_folder, tmp_path):
+    model = train_mortality_model(spark, tiny_folder, str(tmp_path), before="2209-01-01", max_depth=2)
+    assert max(tree.depth for tree in model.forest.trees) == 2
+
+
+def test_models_without_a_training_row_predict_null(spark):
+    stays = frame(spark, f"icustay_id bigint, los double, insurance string, {LABEL} int", [(1, 1.0, "a", 0)])
+    assert rows_of(predict_mortality(stays, ["insurance"])) == [(1, 0, "test", None, None)]
+    rows = frame(spark, "hadm_id bigint, features array<double>, length_of_stay double", [(1, [1.0], 2.0)])
+    fit = fit_stay_length(FeatureTable(rows, ["a"]), network.NetworkSettings((2,), (0.0,), 1, 1))
+    assert rows_of(fit.predictions) == [(1, 2.0, "test", None)]
+
+
 def test_a_forest_that_saw_no_death_predicts_none(spark):
     schema = f"icustay_id bigint, los double, insurance string, {LABEL} int"
     stays = frame(spark, schema, [(1, None, None, 0), (2, None, None, None)])

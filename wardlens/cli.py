@@ -8,18 +8,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.cohorts import SEPSIS, SEPSIS_CODE
+from wardlens.cohorts import SEPSIS, SEPSIS_CODE, Search, search_records
 from wardlens.jobs import (
     chart_tables,
     cohort_extract,
     cohort_reports,
+    cohort_studies,
     model_evaluation,
     mortality_scoring,
     note_annotation,
     risk_assessment,
     sorted_export,
+    stay_scoring,
 )
-from wardlens.models.mortality import CATEGORIES, LEAK_FREE_CATEGORIES
+from wardlens.models.mortality import CATEGORIES, LEAK_FREE_CATEGORIES, MAX_DEPTH
+from wardlens.models.network import REPLICAS
 from wardlens.operators.named_sql import run_sql
 from wardlens.plans.dates import DEATHS_KNOWN_UNTIL, TRAINING_CUTOFF
 from wardlens.plans.prompts import risk_cases
@@ -27,7 +30,13 @@ from wardlens.prompts.generation import LanguageModel, risk_distribution
 from wardlens.prompts.styles import direct_prompts
 from wardlens.session import build_session
 from wardlens.sources.hospital import Hospital
-from wardlens.sources.ingest import RECORD_TABLES, infer_export_types, ingest_exports, load_summary
+from wardlens.sources.ingest import (
+    RECORD_TABLES,
+    infer_export_types,
+    ingest_dictionaries,
+    ingest_exports,
+    load_summary,
+)
 from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.storage import exists, write_table
 from wardlens.streaming import lab_counts, measurements, note_signals, timeline
@@ -67,6 +76,24 @@ def ingest(
     return load_summary(ingest_exports(spark, exports, output, only, False if single_line else None))
 
 
+def merge_dictionaries(
+    spark: SparkSession,
+    output: str,
+    *,
+    chart: str = "",
+    lab: str = "",
+    caregiver: str = "",
+    diagnosis: str = "",
+    procedure: str = "",
+) -> DataFrame:
+    """Load the CSV exports of separate dictionaries, one per option, into the table d_codes."""
+    paths = {"chart": chart, "lab": lab, "caregiver": caregiver, "diagnosis": diagnosis, "procedure": procedure}
+    files = {kind: path for kind, path in paths.items() if path}
+    if not files:
+        raise SystemExit("Name the export of at least one dictionary.")
+    return load_summary({"d_codes": ingest_dictionaries(spark, files, output)})
+
+
 def infer_types(
     spark: SparkSession, exports: str, *, only: Sequence[str] = RECORD_TABLES
 ) -> DataFrame:
@@ -74,12 +101,47 @@ def infer_types(
     return infer_export_types(spark, exports, only)
 
 
+def search(
+    spark: SparkSession,
+    tables: str,
+    pattern: str,
+    *,
+    dictionary: str = "diagnosis",
+    column: str = "description",
+    pattern_type: str = "regex",
+    output: str = "",
+) -> DataFrame:
+    """Find the diagnosis or procedure records whose title matches a regex, wildcard or literal PATTERN."""
+    hospital, wanted = Hospital(spark, tables), Search(pattern, dictionary, column, pattern, pattern_type)
+    found = search_records(hospital.diagnoses_icd, hospital.procedures_icd, hospital.d_codes, [wanted])
+    return write_table(found, output, "search") if output else found
+
+
 def extract(spark: SparkSession, tables: str, output: str, *, code: str = SEPSIS_CODE) -> DataFrame:
     """Cut the stay, chart, lab, prescription and note extracts of one diagnosis code."""
     extracts = cohort_extract.extract_cohort(spark, tables, output, code)
     return cohort_extract.extract_overview(extracts)
 
 
+def cohort_models(
+    spark: SparkSession,
+    extracts: str,
+    output: str,
+    *,
+    code: str = SEPSIS_CODE,
+    max_depth: int = MAX_DEPTH,
+    replicas: int = REPLICAS,
+) -> DataFrame:
+    """Train and test the forest and both networks on the stored extracts of one code."""
+    models = cohort_studies.train_cohort_models(spark, extracts, output, code, max_depth, replicas)
+    return cohort_studies.model_predictions(models)
+
+
+def cohort_survival(spark: SparkSession, extracts: str, output: str, *, code: str = SEPSIS_CODE) -> DataFrame:
+    """Study the time to discharge on the stored stay extract of one code."""
+    return cohort_studies.survival_cells(cohort_studies.study_cohort_survival(spark, extracts, output, code))
+
+
 def reports(spark: SparkSession, tables: str, output: str, *, diagnosis: str = SEPSIS) -> DataFrame:
     """Store the ten cohort reports of one admitting diagnosis; resumes a stopped run."""
     stored = cohort_reports.run_cohort_reports(spark, tables, output, diagnosis)
@@ -100,25 +162,25 @@ def export_readings(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 
 def evaluate_mortality(
-    spark: SparkSession, tables: str, output: str, *, no_leak: bool = False
+    spark: SparkSession, tables: str, output: str, *, no_leak: bool = False, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Train and test the mortality forest; --no-leak leaves the discharge location out."""
     categories = LEAK_FREE_CATEGORIES if no_leak else CATEGORIES
-    return model_evaluation.evaluate_mortality(spark, tables, output, categories)["test_report"]
+    return model_evaluation.evaluate_mortality(spark, tables, output, categories, max_depth)["test_report"]
 
 
 def evaluate_stay(
-    spark: SparkSession, tables: str, output: str, *, windowed: bool = False
+    spark: SparkSession, tables: str, output: str, *, windowed: bool = False, replicas: int = REPLICAS
 ) -> DataFrame:
     """Train and test a length-of-stay network; --windowed uses the first three days."""
-    return model_evaluation.evaluate_stay_length(spark, tables, output, windowed)["test_metrics"]
+    return model_evaluation.evaluate_stay_length(spark, tables, output, windowed, replicas)["test_metrics"]
 
 
 def train_mortality(
-    spark: SparkSession, tables: str, model: str, *, before: str = TRAINING_CUTOFF
+    spark: SparkSession, tables: str, model: str, *, before: str = TRAINING_CUTOFF, max_depth: int = MAX_DEPTH
 ) -> None:
     """Train the mortality forest on past stays and store it in the folder MODEL."""
-    mortality_scoring.train_mortality_model(spark, tables, model, before)
+    mortality_scoring.train_mortality_model(spark, tables, model, before, max_depth)
 
 
 def score_mortality(spark: SparkSession, tables: str, model: str, output: str) -> DataFrame:
@@ -126,6 +188,18 @@ def score_mortality(spark: SparkSession, tables: str, model: str, output: str) -
     return mortality_scoring.score_mortality(spark, tables, model, output)
 
 
+def train_stay(
+    spark: SparkSession, tables: str, model: str, *, before: str = TRAINING_CUTOFF, replicas: int = REPLICAS
+) -> None:
+    """Train a length-of-stay network on past admissions and store it in the folder MODEL."""
+    stay_scoring.train_stay_model(spark, tables, model, before, replicas)
+
+
+def score_stay(spark: SparkSession, tables: str, model: str, output: str) -> DataFrame:
+    """Predict the length of all admissions with the network stored in the folder MODEL."""
+    return stay_scoring.score_stay_length(spark, tables, model, output)
+
+
 def annotate(
     spark: SparkSession,
     notes: str,
@@ -162,14 +236,16 @@ def assess_risk(
     every_style: bool = False,
     concurrency: int = 4,
     attempts: int = 3,
+    timeout_seconds: float = LanguageModel.timeout_seconds,
+    prompts_per_part: int = risk_assessment.PROMPTS_PER_PART,
 ) -> DataFrame:
     """Ask the client that CONNECT, given as module:function, returns for each diabetes risk."""
-    model = LanguageModel(pkgutil.resolve_name(connect), concurrency, attempts)
+    model = LanguageModel(pkgutil.resolve_name(connect), concurrency, attempts, timeout_seconds=timeout_seconds)
     cases = risk_cases(spark, tables)
     if every_style:
-        return risk_distribution(risk_assessment.assess_risk(cases, model, output))
+        return risk_distribution(risk_assessment.assess_risk(cases, model, output, prompts_per_part))
     prompts = direct_prompts(cases)
-    return risk_distribution(risk_assessment.generate_responses(prompts, model, output))
+    return risk_distribution(risk_assessment.generate_responses(prompts, model, output, prompts_per_part))
 
 
 def stream(
@@ -193,9 +269,7 @@ def stream(
         case "means":
             running = measurements.follow_measurement_means(arriving("chartevents"), destination, period)
         case "windows":
-            running = measurements.follow_window_stats(
-                arriving("chartevents"), hospital.admissions, destination, period
-            )
+            running = measurements.follow_window_stats(arriving("chartevents"), hospital.admissions, destination)
         case "timeline":
             running = timeline.follow_event_timeline(
                 *map(arriving, ["admissions", "icustays", "procedureevents"]), destination
@@ -217,8 +291,12 @@ COMMANDS = [
     query,
     sql,
     ingest,
+    merge_dictionaries,
     infer_types,
+    search,
     extract,
+    cohort_models,
+    cohort_survival,
     reports,
     charts,
     export_readings,
@@ -226,6 +304,8 @@ COMMANDS = [
     evaluate_stay,
     train_mortality,
     score_mortality,
+    train_stay,
+    score_stay,
     annotate,
     model_entities,
     encode_notes,

@@ -1,6 +1,6 @@
 """Cutting one diagnosis code's extracts, as the modelling and text jobs get them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from wardlens.cohorts import SEPSIS_CODE, coded_with, described_stays, during
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.summaries import union_all
 from wardlens.sources.hospital import Hospital
-from wardlens.sources.storage import keyed_folder, scratch_folder, write_table, write_tables
+from wardlens.sources.storage import keyed_folder, stage, write_tables
 
 # The tables that are cut, and the column that counts their rows in the overview.
 EVENT_EXTRACTS = {
@@ -21,22 +21,33 @@ EVENT_EXTRACTS = {
 
 
 def extract_cohort(
-    spark: SparkSession, input_folder: str, output_folder: str, code: str = SEPSIS_CODE
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    code: str = SEPSIS_CODE,
+    events: Collection[str] = tuple(EVENT_EXTRACTS),
 ) -> dict[str, DataFrame]:
-    """Store the stays and events of the admissions with ``code`` under ``code=<code>``.
+    """Store the stays and ``events`` of the admissions with ``code`` under ``code=<code>``.
 
-    A rerun replaces this code's five extracts and leaves other codes' alone.
+    A rerun replaces this code's extracts and leaves other codes' alone.
     """
     hospital = Hospital(spark, input_folder)
     coded = coded_with(hospital.diagnoses_icd, [code]).select("hadm_id").distinct()
     admitted = hospital.admissions.join(coded, "hadm_id", "semi").hint("rebalance")
-    # Stored once, so that five joins share it and can tell from its true size how to join.
-    cohort = write_table(admitted, scratch_folder(spark, "cohort"), "rows")
-    extracts = {name: during(hospital.table(name), cohort) for name in EVENT_EXTRACTS}
+    # Stored once, so that all joins share it and can tell from its true size how to join.
+    cohort = stage(admitted, "cohort")
+    extracts = {name: during(hospital.table(name), cohort) for name in events}
     extracts["stays"] = described_stays(hospital.icustays, cohort, hospital.patients)
     return write_tables(extracts, keyed_folder(output_folder, "code", code), ".parquet")
 
 
+def open_extracts(spark: SparkSession, folder: str, code: str, events: Collection[str] = ()) -> Hospital:
+    """A code's stored extracts, after checking that its ``stays`` and the wanted ``events`` are there."""
+    extracts = Hospital(spark, keyed_folder(folder, "code", code))
+    extracts.require(dict.fromkeys(["stays", *events], ["hadm_id"]))
+    return extracts
+
+
 def extract_overview(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Each stored stay with the number of rows that its admission has in every other extract."""
     origins = union_all(

@@ -32,6 +32,13 @@ CATEGORIES = (
 )
 LEAK_FREE_CATEGORIES = tuple(name for name in CATEGORIES if name != "discharge_location")
 
+# Any depth up to MLlib's 30 can be asked for; each level is another pass over the stays.
+MAX_DEPTH = 10
+
+
+class NoTrainingRowsError(ValueError):
+    """There is nothing to learn from."""
+
 
 def labelled(stays: DataFrame) -> DataFrame:
     """The stays whose outcome is known."""
@@ -57,14 +64,14 @@ class MortalityModel:
         stays: DataFrame,
         categories: Sequence[str] = CATEGORIES,
         trees: int = 100,
-        max_depth: int = 10,
+        max_depth: int = MAX_DEPTH,
         seed: int = SEED,
     ) -> Self:
         """Train on the labelled stays. The same stays give the same model, in any order."""
         stays = labelled(stays)
         rows = stays.count()
         if not rows:
-            raise ValueError("There are no stays with a known outcome to train on.")
+            raise NoTrainingRowsError("There are no stays with a known outcome to train on.")
         encoder = TableEncoder.fit(stays, NUMBERS, categories)
         # Bootstrap samples are drawn per partition in row order, so both are fixed by the key.
         partitions = iteration_partitions(rows)
@@ -107,15 +114,19 @@ class MortalityModel:
 
 
 def predict_mortality(
-    stays: DataFrame, categories: Sequence[str] = CATEGORIES, seed: int = SEED
+    stays: DataFrame, categories: Sequence[str] = CATEGORIES, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> DataFrame:
-    """Hold out a random fifth of the labelled stays, learn from the others, and score them all."""
+    """Hold out a random fifth of the labelled stays, learn from the others, and score them all.
+
+    If that leaves no stay to learn from, the scores are null.
+    """
     needed = materialize(labelled(stays).select("icustay_id", LABEL, *NUMBERS, *categories))
     split = split_exactly(needed, "icustay_id", TEST_ONLY, seed)
-    if needed.isEmpty():
-        scored = split.withColumns({"probability": F.lit(0.0), "prediction": F.lit(0)})
-    else:
-        scored = MortalityModel.fit(in_split(split, "train"), categories, seed=seed).score(split)
+    try:
+        model = MortalityModel.fit(in_split(split, "train"), categories, max_depth=max_depth, seed=seed)
+        scored = model.score(split)
+    except NoTrainingRowsError:
+        scored = split.withColumns({"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
     return scored.select(
         "icustay_id", F.col(LABEL).alias("label"), "split", "probability", "prediction"
     )
