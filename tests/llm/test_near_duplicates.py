@@ -14,6 +14,7 @@ from wardlens.llm import queries
 from wardlens.llm.components import connected_components
 from wardlens.llm.darts import NO_DART, WeightedSets, shingle_counts, signatures
 from wardlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from wardlens.llm.private_shingles import private_shares
 
 
 def shingles_of(text):
@@ -66,6 +67,16 @@ def test_components_follow_long_chains(spark, links_per_task):
     assert roots == {node: min(chain) for node in chain if node != min(chain)} | {2: 1, 3: 1}
 
 
+def test_private_shares_count_the_shingles_that_no_other_text_has(spark):
+    passage = prose("passage", 30)
+    texts = [passage, *(f"{passage} {prose(key % 7, 5 * key)}" for key in range(10)), "a b c d e " * 3]
+    bags = list(map(shingles_of, texts))
+    holders = Counter(shingle for bag in bags for shingle in bag)
+    expected = [sum(count for shingle, count in bag.items() if holders[shingle] == 1) / bag.total() for bag in bags]
+    found = dict(rows_of(private_shares(documents(spark, texts).toDF("node", "text").repartition(3), 5, shards=4)))
+    assert [found.get(node, 0) for node in range(len(texts))] == pytest.approx(expected)
+
+
 def test_no_link_is_lost_in_tiled_hot_buckets_and_none_is_made_up(spark, as_if_large):
     draw, passage = random.Random(5), prose("passage", 100)
     around_the_threshold = [edited(passage, draw, draw.choice([1, 2, 3])) for _ in range(70)]
@@ -74,7 +85,7 @@ def test_no_link_is_lost_in_tiled_hot_buckets_and_none_is_made_up(spark, as_if_l
         chain.append(edited(chain[-1], draw, 2))
     base = prose("edge", 104).split()
     just_in_and_just_out = [" ".join(base), " ".join(base[:84]), " ".join(base[21:])]
-    quoting = [f"{passage} {prose(key, 60)}" for key in range(20)]
+    quoting = [f"{passage} {prose(key, 10 + key)}" for key in range(30)]
     texts = [*around_the_threshold, *chain, *just_in_and_just_out, *quoting, *[chain[3]] * 50, "a  b", "a b", "a c"]
     draw.shuffle(texts)
 

@@ -3,13 +3,16 @@
 1. Exact copies become one node, and nodes meet in a bucket if they agree in a band.
 2. Each node is compared with the first node of its buckets, and the links are closed into classes.
    This settles nearly everything, in linear time even for a huge group of near copies.
-3. In a bucket that still holds several classes, the nodes outside the largest class are compared
+3. A common passage draws unlike texts into one bucket. From such crowded buckets go the nodes with so
+   many shingles of their own that they cannot reach the threshold with any other.
+4. In a bucket that still holds several classes, the nodes outside the largest class are compared
    with all the others. So no link inside a bucket is lost.
 
 Comparisons run in tiles of bounded size, and a tile returns only links that join two classes. Buckets,
 classes and copies are summarised by partial aggregation, and adaptive execution splits the joins back.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,12 +25,15 @@ from wardlens.llm.components import as_links, connected_components, smallest_rea
 from wardlens.llm.darts import WeightedSets, band_keys, shingle_counts, signatures
 from wardlens.llm.expressions import or_empty, places
 from wardlens.llm.frames import Carried
+from wardlens.llm.private_shingles import private_shares
 from wardlens.llm.words import bounded_batches, spread
 from wardlens.sources.storage import stage
 
 _TEXT_BYTES_PER_STEP = 256 << 10
 _TEXTS_PER_TILE = 512
 _SHINGLES_PER_PRODUCT = 4096
+_TILES_PER_SHARD = 4
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -81,9 +87,11 @@ def _with_leaders(rows: DataFrame, similarity: Similarity) -> DataFrame:
     found = rows.select(_identity().alias("identity"), "text").join(wanted, "identity")
     texts = stage(found.dropDuplicates(["identity"]).select("node", "text"), "candidate-texts")
 
-    memberships = members.count()
+    memberships, crowd = members.agg(F.count("*"), F.sum(F.when(F.col("tiles") > 1, F.col("load")))).first()
     classes = connected_components(_compare(_against_pivots(members), texts, similarity), memberships)
-    late_links = _compare(_across_classes(members, classes), texts, similarity)
+    if crowd:
+        members = _without_loners(members, texts, crowd, similarity)
+    late_links = _compare(_across_classes(members, classes, similarity), texts, similarity)
     classes = connected_components(classes.unionByName(late_links), memberships)
 
     rooted = _with_roots(nodes, classes)
@@ -132,13 +140,14 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each bucket with two or more, its ``pivot``, and how many ``tiles`` they fill.
 
-    A node's ``load`` is its share of a tile. Buckets with the same nodes count once.
+    A node's ``load`` is its size and a fixed cost. Buckets with the same nodes count once.
     """
-    load = F.col("size") / similarity.shingles_per_tile + 1 / _TEXTS_PER_TILE
-    members = nodes.select("node", load.cast("float").alias("load"), F.explode("buckets").alias("bucket"))
+    load = F.col("size") + similarity.shingles_per_tile // _TEXTS_PER_TILE
+    tiles = _tiles(F.sum("load"), similarity).alias("tiles")
+    members = nodes.select("node", load.alias("load"), F.explode("buckets").alias("bucket"))
     shared = (
         members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("roster"), _tiles(F.sum("load")))
+        .agg(F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("roster"), tiles)
         .where(F.col("roster") != F.xxhash64("pivot"))
         .groupBy("pivot", "roster")
         .agg(F.min("bucket").alias("bucket"), F.max("tiles").alias("tiles"))
@@ -146,8 +155,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(members.join(shared.drop("roster"), "bucket"), "bucket-members")
 
 
-def _tiles(load: Column) -> Column:
-    return F.ceil(load).cast("int").alias("tiles")
+def _tiles(load: Column, similarity: Similarity) -> Column:
+    return F.ceil(load / similarity.shingles_per_tile).cast("int")
 
 
 def _tile_of_node(tiles: str) -> Column:
@@ -162,21 +171,34 @@ def _against_pivots(members: DataFrame) -> DataFrame:
     return ends.select("cell", node.alias("node"), node.alias("root"), (F.col("pos") == 0).alias("probe")).distinct()
 
 
-def _across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _without_loners(members: DataFrame, texts: DataFrame, crowd: int, similarity: Similarity) -> DataFrame:
+    """Thin out the buckets of more than one tile, whose loads add up to ``crowd``."""
+    crowded = members.where(F.col("tiles") > 1)
+    shards = math.ceil(crowd / similarity.shingles_per_tile / _TILES_PER_SHARD)
+    shares = private_shares(texts.join(crowded, "node", "semi"), similarity.shingle_words, shards)
+    loners = shares.where(F.col("share") > 1 - similarity.threshold + _ROUNDING).withColumnRenamed("node", "loner")
+    return members.join(loners, (F.col("node") == F.col("loner")) & (F.col("tiles") > 1), "anti")
+
+
+def _across_classes(members: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """Cells in which a tile of the nodes outside a bucket's largest class probes a tile of all its nodes."""
     others = _with_roots(members.where(F.col("node") != F.col("pivot")), classes)
     unsettled = (
         others.groupBy("bucket", "root")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
-        .agg(F.max_by("root", "load").alias("largest"), _tiles(F.sum("load") - F.max("load")).alias("probe_tiles"))
+        .agg(
+            F.max(F.struct("load", "root"))["root"].alias("largest"),
+            _tiles(F.sum("load") - F.max("load"), similarity).alias("probe_tiles"),
+            _tiles(F.sum("load"), similarity).alias("node_tiles"),
+        )
         .where(F.col("probe_tiles") > 0)
     )
     probes = F.col("root") != F.col("largest")
-    as_probe, as_node = _tile_of_node("probe_tiles"), _tile_of_node("tiles")
+    as_probe, as_node = _tile_of_node("probe_tiles"), _tile_of_node("node_tiles")
     grid = F.array_union(
         F.transform(places(F.col("probe_tiles")), lambda tile: F.array(tile, as_node)),
-        F.transform(places(F.when(probes, F.col("tiles"))), lambda tile: F.array(as_probe, tile)),
+        F.transform(places(F.when(probes, F.col("node_tiles"))), lambda tile: F.array(as_probe, tile)),
     )
     dealt = _with_summary(others, unsettled, "bucket").withColumn("pair", F.explode(grid))
     probes_here = probes & (F.col("pair")[0] == as_probe)
