@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import answer, by_id, documents, prose, words_of
-from tests.support import assert_rows, rows_of
+from tests.llm.corpus import SCHEMA, answer, by_id, documents, prose, words_of
+from tests.support import assert_rows, frame, rows_of
 from wardlens.llm import queries, queries_sql
 from wardlens.llm.count_min import CountMinSketch
 from wardlens.llm.substrings import remove_repeated_windows
@@ -78,6 +79,14 @@ def test_a_passage_in_most_documents_goes_and_the_layout_of_the_rest_stays(spark
     assert [row["clean_text"] for row in rows] == [f" before{n}\n\nafter{n} " for n in range(200)] + texts[-1:]
 
 
+def test_identical_rows_are_spread_over_blocks(spark, as_if_large):
+    docs = frame(spark, SCHEMA, [(1, prose("copy", 50))] * 100 + [(2, prose("own", 50))])
+    cleaned = remove_repeated_windows(docs, block_bytes=2_000)
+    rows = rows_of(cleaned.select("doc_id", "n_removed", F.spark_partition_id()))
+    assert Counter(row[:2] for row in rows) == {(1, 50): 100, (2, 0): 1}
+    assert max(Counter(row[2] for row in rows).values()) < 50
+
+
 def test_odd_rows(odd_docs, odd_rows, no_docs):
     cleaned = remove_repeated_windows(odd_docs, 35).select("doc_id", "clean_text", "block", "tags")
     expected = [(key, "" if key == 5 else text, "own", (("key", 1),)) for key, text, _ in odd_rows]

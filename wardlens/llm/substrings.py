@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from wardlens.llm.count_min import REPEATED, CountMinSketch
 from wardlens.llm.frames import Carried
 from wardlens.llm.words import Words, split_words, spread
+from wardlens.sources.storage import stage
 
 BLOCKS_PER_SHARD = 2
 _BYTES_PER_ROW = 64
@@ -54,12 +55,10 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("A window has one word or more.")
     carried = Carried(docs, "doc_id", "text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
-    n_blocks = math.ceil((carried.rows.agg(F.sum(size)).first()[0] or 1) / block_bytes)
+    rows, n_blocks = _deal_into_blocks(carried.rows, block_bytes)
     index = partial(_index_windows, window=window, n_shards=math.ceil(n_blocks / BLOCKS_PER_SHARD))
 
     # All three passes read this one shuffle.
-    rows = carried.rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
     blocks = rows.groupBy("block")
 
     sketches = blocks.applyInArrow(lambda block: _sketch(index(block)), _SKETCH)
@@ -78,6 +77,20 @@ def remove_repeated_windows(
     return carried.restore(cleaned, *results.names)
 
 
+def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Add a ``block`` that is the same in every pass and retry. Also returns the number of blocks."""
+    identity = F.xxhash64("doc_id", "text")
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_PER_ROW
+    alike = rows.groupBy(identity).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total, repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    if (repeated or 0) > block_bytes:
+        # Only a stored number tells identical rows apart.
+        rows = stage(rows.withColumn("number", F.monotonically_increasing_id()), "numbered")
+        identity = F.xxhash64("number")
+    n_blocks = math.ceil((total or 1) / block_bytes)
+    return rows.withColumn("block", F.pmod(identity, F.lit(n_blocks))), n_blocks
+
+
 @dataclass(frozen=True)
 class _Windows:
     """A block's distinct windows, called entries, in an order that its rows' order does not affect."""
