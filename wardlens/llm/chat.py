@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from wardlens.llm.expressions import or_empty
 from wardlens.llm.frames import Carried
 from wardlens.llm.templates import ChatTemplate, unescape
+from wardlens.operators.ordering import running_sum, sorted_blocks
 
 INSTRUCT = ChatTemplate(
     source="""
@@ -52,7 +53,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part`` (from 0), ``n_parts``, ``formatted`` and ``loss_spans`` (code points of
     ``formatted``, the end excluded). A conversation is cut wherever its turn numbers pass a multiple of
-    ``turns_per_part``, so that many tasks share an endless one. Its parts, in order, are the whole text.
+    ``turns_per_part``, and no part has more turns than that, so that many tasks share an endless one. Its
+    parts, in order, are the whole text.
 
     A null role or text is empty, and texts of any length are kept whole. Null turns come last, ties are
     ordered by role and text, and a repeated row is a repeated turn. Rows with a null id form one
@@ -70,14 +72,7 @@ def format_conversations(
         ]
         return pa.array(results, arrow_output)
 
-    unnumbered = F.isnull("turn").alias("unnumbered")
-    stretch = F.floor(F.col("turn") / turns_per_part).alias("stretch")
-    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
-    keyed = Carried(turns, "conv_id", "turn", "role", "text").rows.select(
-        F.struct("conv_id", unnumbered, stretch).alias("key"),
-        F.struct(unnumbered, "turn", role, text).alias("message"),
-    )
-
+    keyed = _keyed_by_part(Carried(turns, "conv_id", "turn", "role", "text").rows, turns_per_part)
     conversation = Window.partitionBy("key.conv_id")
     in_order = conversation.orderBy("key")
     places = keyed.groupBy("key").count().select(
@@ -93,3 +88,17 @@ def format_conversations(
         .withColumn("output", rendered("messages", "first", "total"))
         .select("key.conv_id", "part", "n_parts", "output.*")
     )
+
+
+def _keyed_by_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn as a ``message``, with the ``key`` of its part. Both sort in the conversation's order."""
+    unnumbered = F.isnull("turn").alias("unnumbered")
+    message = F.struct(unnumbered, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    rows = turns.select("conv_id", "turn", message.alias("message"))
+    key = F.struct("conv_id", unnumbered, F.floor(F.col("turn") / turns_per_part).alias("stretch")).alias("key")
+    if not rows.groupBy(key).count().where(F.col("count") > turns_per_part).isEmpty():
+        # So many turn numbers are tied or null that they must be given anew, which costs a sort.
+        spread = rows.withColumn("origin", F.spark_partition_id())
+        counted = sorted_blocks(spread, ["message", "origin"], ["conv_id"]).with_running({"n": running_sum(F.lit(1))})
+        rows = counted.rows.withColumn("turn", F.col("n") - 1)
+    return rows.select(key, "message")
