@@ -168,6 +168,8 @@ def unwrap(
                 if not data or (identity := (data, inner.origin)) in seen:
                     continue
                 if len(data) > max_bytes:
+                    # Finding this out was work too, and a text may hold any number of bombs.
+                    max_bytes //= 2
                     yield inner, False
                     continue
                 max_bytes -= len(data)
