@@ -5,6 +5,8 @@ last return the columns that they were given. Nulls, repeated rows and extra col
 stage's operator describes, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,11 @@ from wardlens.llm.frames import Carried
 from wardlens.llm.line_chunks import remove_repeated_chunks
 from wardlens.llm.mixing import mix_sources
 from wardlens.llm.near_duplicates import drop_near_duplicates
-from wardlens.llm.packing import pack_documents
+from wardlens.llm.packing import assemble_sequences, pack_documents
 from wardlens.llm.quality import judge_quality
 from wardlens.llm.queries import END_OF_DOCUMENT, MIX, default_encoder, read_documents
-from wardlens.sources.storage import stage
+from wardlens.session import build_session
+from wardlens.sources.storage import stage, write_table
 
 
 def _adopt_clean_text(carried: Carried, cleaned: DataFrame) -> DataFrame:
@@ -68,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and pack a corpus.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder in which to store the table 'sequences'")
+    folders = parser.parse_args()
+    sequences = assemble_sequences(run(build_session(), folders.corpus))
+    print(f"Stored {write_table(sequences, folders.output, 'sequences').count():,} sequences.")
+
+
+if __name__ == "__main__":
+    main()
