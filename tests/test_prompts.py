@@ -121,7 +121,8 @@ def test_a_hung_call_fails_alone(spark):
 
 def test_cases_state_the_latest_finite_values(spark):
     items = [("chart", 1, "BMI"), ("chart", 2, "BMI"), ("chart", 3, "Weight"), ("lab", 1, "A1C")]
-    d_codes, columns = table(spark, "d_codes", "kind itemid label", items), "row_id subject_id itemid charttime valuenum"
+    d_codes = table(spark, "d_codes", "kind itemid label", items)
+    columns = "row_id subject_id itemid charttime valuenum"
     chart = [(1, 1, 1, at(5), 20.0), (2, 1, 2, at(5), 28.04), (3, 1, 1, at(9), float("nan")), (4, 1, 1, None, 50.0)]
     chartevents = table(spark, "chartevents", columns, [*chart, (5, 1, 3, at(0), 80.0)])
     labevents = table(spark, "labevents", columns, [(1, 1, 1, at(2), 6.1), (2, 1, 1, at(1), 9.0)])

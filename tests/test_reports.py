@@ -87,7 +87,8 @@ def test_entries_that_share_a_label_rank_together(spark, admissions):
 
 
 def test_flows_count_stays_and_keep_a_link_per_raw_value(spark):
-    rows = [(1, 1, "EMERGENCY", "HOME"), (2, 1, "NEWBORN", "REHAB"), (3, 1, None, "DEAD/EXPIRED"), (4, 2, "URGENT", None)]
+    rows = [(1, 1, "EMERGENCY", "HOME"), (2, 1, "NEWBORN", "REHAB"), (3, 1, None, "DEAD/EXPIRED")]
+    rows.append((4, 2, "URGENT", None))
     admissions = table(spark, "admissions", "hadm_id subject_id admission_type discharge_location", rows)
     stays = table(spark, "icustays", "hadm_id subject_id", [(1, 1), (1, 1), (2, 1), (3, 1), (4, 2), (1, 9)])
     flow = overview.patient_flow(admissions, stays, table(spark, "patients", "subject_id", [(1,), (9,)]))

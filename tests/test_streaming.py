@@ -63,7 +63,9 @@ def test_means_count_a_row_once_and_recover_from_a_torn_write(spark, rough, dest
         assert measurements.read_measurement_means(spark, destination).count() == 0
         next(segment.glob("part-*")).unlink()
 
-    run_with_a_stop(["chartevents"], lambda rows: measurements.follow_measurement_means(rows, destination, "year"), tear)
+    run_with_a_stop(
+        ["chartevents"], lambda rows: measurements.follow_measurement_means(rows, destination, "year"), tear
+    )
     readings = usable(rough.chartevents).distinct().groupBy(*TIME_KEY, "itemid")
     expected = readings.agg(F.count("*"), F.avg("valuenum"))
     assert_rows(measurements.read_measurement_means(spark, destination), rows_of(expected))

@@ -31,7 +31,8 @@ def latest_values(events: DataFrame, items: DataFrame, labels: Mapping[str, str]
         return F.max(F.when(item.isin([row.itemid for row in wanted if row.label == label]), reading))["valuenum"]
 
     usable = item.isin([row.itemid for row in wanted]) & F.isnotnull("charttime") & is_finite("valuenum")
-    return events.where(usable).groupBy("subject_id").agg(*(latest(label).alias(name) for name, label in labels.items()))
+    columns = (latest(label).alias(name) for name, label in labels.items())
+    return events.where(usable).groupBy("subject_id").agg(*columns)
 
 
 def printed_facts() -> dict[str, Column]:
