@@ -20,7 +20,7 @@ from wardlens.llm.tokenization import TOKEN_ID, TextEncoder
 from wardlens.llm.words import bounded_batches, spread
 from wardlens.sources.storage import stage
 
-_TEXT_BYTES_PER_STEP = 4 << 20
+_TEXT_BYTES_PER_STEP = 1 << 20
 # A bin's number holds its partition above these bits.
 _BIN_BITS = 36
 _PIECES = "piece int, start long, length long, ids binary, bin long, offset long, underfull boolean, fill long"
@@ -38,7 +38,7 @@ class Packing:
 
     capacity: int = 4096
     nearly_full: float = 0.995
-    tokens_per_leaf: int = 8_000_000
+    tokens_per_leaf: int = 4_000_000
     fan_in: int = 32
     carry: int = 256
 

@@ -55,11 +55,11 @@ class WordCache:
     it, since common words come early.
     """
 
-    def __init__(self, tokenizer: Tokenizer, slots: int = 1 << 22):
+    def __init__(self, tokenizer: Tokenizer, slots: int = 1 << 21):
         self._tokenizer = tokenizer
         self._letters = _letters_as_modelled(tokenizer)
         self._slots = np.zeros(slots, [("key", np.uint64), ("start", np.int32), ("length", np.int32)])
-        self._ids = np.zeros(0, TOKEN_ID)
+        self._ids, self._used = np.zeros(0, TOKEN_ID), 0
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, from those of its words."""
@@ -72,15 +72,18 @@ class WordCache:
         _, firsts, copy_of = np.unique(keys[missed], return_index=True, return_inverse=True)
         new = missed[firsts]
         new_ids, lengths = self._tokenize(words.spell(new))
-        ids = np.append(self._ids, new_ids)
+        used = self._used + len(new_ids)
+        if used > len(self._ids):
+            self._ids = np.pad(self._ids[: self._used], (0, len(new_ids) + used // 8))
+        self._ids[self._used : used] = new_ids
         is_free = entries["length"][new] == 0
-        entries[new] = np.rec.fromarrays([keys[new], len(self._ids) + np.cumsum(lengths) - lengths, lengths])
+        entries[new] = np.rec.fromarrays([keys[new], self._used + np.cumsum(lengths) - lengths, lengths])
         entries[missed] = entries[new][copy_of]
-        if len(ids) <= 2 * len(self._slots):
-            self._ids, self._slots[places[new[is_free]]] = ids, entries[new[is_free]]
+        if used <= 2 * len(self._slots):
+            self._used, self._slots[places[new[is_free]]] = used, entries[new[is_free]]
 
         bounds = np.cumulative_sum(entries["length"], include_initial=True)
-        in_order = ids[np.repeat(entries["start"] - bounds[:-1], entries["length"]) + np.arange(bounds[-1])]
+        in_order = self._ids[np.repeat(entries["start"] - bounds[:-1], entries["length"]) + np.arange(bounds[-1])]
         return [in_order[start:end].tobytes() for start, end in pairwise(bounds[words.first].tolist())]
 
     def _tokenize(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
