@@ -4,6 +4,7 @@ Everything is a column expression over one row, so there is no shuffle and no Py
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -96,32 +97,44 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     )
 
 
+def _twinned(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. They must sort by that key first."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda item, rank: key(item).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+        )
+
+    return let(F.sort_array(items), among)
+
+
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     """How many words of a computed array lie in a window that occurs in it twice or more.
 
-    Windows are compared as text, but only in the few documents where two of them have the same hash.
+    Windows are compared as text, but only the few that share their hash with another.
     """
     count = F.greatest(F.size(words) - window + 1, F.lit(0))
-    hashes = F.transform(places(count), lambda start: F.xxhash64(*(words[start + k] for k in range(window))))
-
-    def spelled(start: Column) -> Column:
-        text = F.concat_ws(" ", F.slice(words, start + 1, window))
-        return F.struct(text.alias("text"), start.alias("start"))
+    low_half = (1 << 32) - 1
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(this: Column, rank: Column) -> Column:
-            return this["text"].isin(F.get(ordered, rank - 1)["text"], F.get(ordered, rank + 1)["text"])
+    def window_hashes(of_word: Column) -> Column:
+        return F.transform(places(count), lambda start: F.xxhash64(*(of_word[start + k] for k in range(window))))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(low_half).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, window)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        def newly_covered(start: Column, rank: Column) -> Column:
-            return F.least(start - F.get(starts, rank - 1), F.lit(window))
+        return total(F.transform(starts, lambda start, rank: F.least(start - F.get(starts, rank - 1), F.lit(window))))
 
-        return total(F.transform(starts, newly_covered))
+    def count_repeats(hashes: Column) -> Column:
+        # Plain numbers sort far faster than structs, so a window's start takes the low half of its hash.
+        tagged = F.transform(hashes, lambda hashed, start: hashed.bitwiseAND(~low_half) + start)
+        suspects = F.transform(_twinned(tagged, lambda one: F.shiftright(one, 32)), spelled)
+        repeats = _twinned(suspects, lambda one: one["text"])
+        return F.when(F.size(F.array_distinct(hashes)) < count, let(F.sort_array(repeats["start"]), covered))
 
-    exact = let(let(F.sort_array(F.transform(places(count), spelled)), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(hashes)) < count, exact).otherwise(0)
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.zeroifnull(let(let(word_hashes, window_hashes), count_repeats))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
