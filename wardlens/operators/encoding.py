@@ -1,7 +1,9 @@
 """Turning a table of numbers and categories into feature arrays."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count as counting
 from typing import Self
 
@@ -12,6 +14,7 @@ from wardlens.functions.arrays import indicators, named_places
 from wardlens.functions.numeric import finite
 from wardlens.operators.bounded import collect_at_most
 from wardlens.operators.imputation import level_counts, median
+from wardlens.session import concurrently
 
 MAX_LEVELS = 100_000
 
@@ -51,9 +54,10 @@ class TableEncoder:
     @classmethod
     def fit(cls, frame: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Self:
         """Learn exact medians (0 without values), modes (smallest on ties) and sorted levels."""
-        counts = count_levels(frame, categories)
+        jobs = [partial(count_levels, frame, categories), *(partial(median, frame, column) for column in numbers)]
+        counts, *medians = concurrently(frame.sparkSession, operator.call, jobs)
         return cls(
-            medians={column: median(frame, column) or 0.0 for column in numbers},
+            medians={column: value or 0.0 for column, value in zip(numbers, medians)},
             modes={column: max(levels, key=levels.get) for column, levels in counts.items()},
             levels={column: list(levels) for column, levels in counts.items()},
         )

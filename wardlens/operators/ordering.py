@@ -98,14 +98,15 @@ def sorted_blocks(
     """Sort by the groups ``by`` and then by ``order``, into one partition per block.
 
     A large group spans as many blocks as it needs, provided that ``order`` tells its rows apart.
-    Blocks that a task will hold ``in_memory`` are sized by a count of the rows and not by the
-    session's settings, so that none has much more than ``IN_MEMORY_ROWS``.
+    Blocks that a task will hold ``in_memory`` are sized by a count of the rows: no more blocks
+    than cores, unless one would then have much more than ``IN_MEMORY_ROWS``.
     """
     keys = [*by, *order]
     if in_memory:
         frame = materialize(frame)
         count = frame.count()
-        blocks = max(iteration_partitions(count), math.ceil(count / IN_MEMORY_ROWS))
+        one_wave = min(iteration_partitions(count), frame.sparkSession.sparkContext.defaultParallelism)
+        blocks = max(one_wave, math.ceil(count / IN_MEMORY_ROWS))
         ranges = frame.repartitionByRange(blocks, *keys)
     else:
         ranges = frame.repartitionByRange(*keys)
