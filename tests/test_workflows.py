@@ -13,7 +13,7 @@ from tests.support import assert_rows, rows_of
 from tests.variants import write_variant
 from wardlens import cli
 from wardlens.jobs.stay_scoring import train_stay_model
-from wardlens.plans import cohort, measurements, preparation, runs, survival
+from wardlens.plans import cohort, embeddings, measurements, models, notes, preparation, runs, survival
 from wardlens.session import concurrently
 from wardlens.sources.hospital import Hospital, MissingInputError
 
@@ -124,3 +124,21 @@ def test_indicators_samples_and_splits_of_the_ready_made_queries(spark, tiny_fol
     conditions = cohort.condition_cohort(spark, tiny_folder)
     drawn = set(rows_of(cohort.cohort_sample(spark, tiny_folder).select(conditions.columns)))
     assert len(drawn) == 5 and drawn <= set(rows_of(conditions))
+
+
+def test_ready_made_models_and_estimates_give_one_finite_row_per_key(spark, tiny_folder):
+    keys = {
+        runs.cohort_model_run: ["model", "example_id"],
+        runs.mortality_batch_scoring: ["icustay_id"],
+        embeddings.word_vectors: ["word"],
+        models.stay_regressor_windowed: ["hadm_id"],
+        models.stay_regressor: ["hadm_id"],
+        survival.cox_summary: ["subjects"],
+        notes.entity_negation: ["note_id", "start_offset"],
+        measurements.approx_item_quartiles: ["source", "itemid"],
+        cohort.approx_patients_per_code: ["icd9_code"],
+    }
+    results = concurrently(spark, lambda query: query(spark, tiny_folder).toArrow().to_pandas(), keys)
+    for (query, key), rows in zip(keys.items(), results):
+        assert len(rows) and not rows.duplicated(key).any(), query.__name__
+        assert np.isfinite(rows.select_dtypes("number")).all(axis=None), query.__name__

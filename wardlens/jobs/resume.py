@@ -6,13 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.sources.storage import (
-    SUCCESS_MARKER,
-    exists,
-    matching_paths,
-    scratch_folder,
-    write_table,
-)
+from wardlens.sources.storage import SUCCESS_MARKER, matching_paths, stage, write_table
 
 
 def read_parts(spark: SparkSession, table: str) -> DataFrame:
@@ -49,12 +43,9 @@ def process_once(
 
 def _divide(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> list[DataFrame]:
     """Parts of about equal size. Several are staged, so that each reads only its own rows."""
-    spark = rows.sparkSession
     count = math.ceil(rows.count() / rows_per_part)
     if count <= 1:
         return [rows] * count
-    staging = scratch_folder(spark, "pending")
     numbered = rows.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(count)))
-    write_table(numbered.hint("rebalance", "part"), staging, "rows", partition_by=["part"])
-    paths = (f"{staging}/rows/part={number}" for number in range(count))
-    return [spark.read.schema(rows.schema).parquet(path) for path in paths if exists(spark, path)]
+    staged = stage(numbered.hint("rebalance", "part"), "pending", partition_by=["part"])
+    return [staged.where(F.col("part") == number).drop("part") for number in range(count)]
