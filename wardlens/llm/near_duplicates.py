@@ -60,16 +60,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     given to unlike texts can name two classes. No rows give no rows.
     """
     carried = Carried(docs, "doc_id", "text")
+    rows = _with_digest(carried.rows)
+    nodes = _classified_nodes(rows, similarity)
+    led = _with_summary(nodes, _leaders(nodes).where(F.col("rows") > 1), "root").select("digest", "leader", "rows")
     names = {"class_id": F.coalesce("leader.doc_id", "doc_id"), "class_size": F.coalesce("rows", F.lit(1))}
-    return carried.restore(_with_leaders(carried.rows, similarity).withColumns(names), *names)
+    return carried.restore(rows.join(led, "digest", "left").withColumns(names), *names)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_classes``: one with its lowest id."""
     carried = Carried(docs, "doc_id", "text")
-    rows = _with_leaders(carried.rows, similarity)
-    leaders = rows.where(F.col("leader") == _identity()).dropDuplicates(["digest"])
-    return carried.restore(rows.where(F.isnull("leader")).unionByName(leaders))
+    rows = _with_digest(carried.rows)
+    leaders = _leaders(_classified_nodes(rows, similarity))
+    staying = rows.withColumn("leader", _identity()).join(leaders, "leader", "semi")
+    return carried.restore(staying.dropDuplicates(["leader"]))
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("digest", F.unhex(F.substring(F.sha2(or_empty("text"), 256), 1, 32)))
 
 
 def _identity() -> Column:
@@ -77,9 +85,13 @@ def _identity() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
 
 
-def _with_leaders(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add the ``leader`` and the number of ``rows`` of each row's class; null for a row on its own."""
-    rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2(or_empty("text"), 256), 1, 32)))
+def _leaders(nodes: DataFrame) -> DataFrame:
+    """Per class, the identity of its first row as ``leader``, and its number of ``rows``."""
+    return nodes.groupBy("root").agg(F.min(_identity()).alias("leader"), F.sum("copies").alias("rows"))
+
+
+def _classified_nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct text's node, with the ``root`` of its class."""
     nodes = _signed_nodes(rows, similarity)
     members = _bucket_members(nodes, similarity)
 
@@ -92,12 +104,7 @@ def _with_leaders(rows: DataFrame, similarity: Similarity) -> DataFrame:
     if crowd:
         members = _without_loners(members, texts, crowd, similarity)
     late_links = _compare(_across_classes(members, classes, similarity), texts, similarity)
-    classes = connected_components(classes.unionByName(late_links), memberships)
-
-    rooted = _with_roots(nodes, classes)
-    leaders = rooted.groupBy("root").agg(F.min(_identity()).alias("leader"), F.sum("copies").alias("rows"))
-    led = _with_summary(rooted, leaders.where(F.col("rows") > 1), "root")
-    return rows.join(led.select("digest", "leader", "rows"), "digest", "left")
+    return _with_roots(nodes, connected_components(classes.unionByName(late_links), memberships))
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
