@@ -9,6 +9,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from bisect import bisect_right
@@ -16,6 +17,8 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import zstandard
+
 Span = tuple[int, int]
 Decoded = Iterator[tuple[bytes, Callable[[int, int], Span]]]
 
@@ -30,9 +33,13 @@ _UTF16 = re.compile(rb"(?:[\t-~]\x00){8,}[\t-~]?")
 # Either alphabet; a run goes on over the line break after a full line.
 _BASE64 = re.compile(rb"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}")
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
-# The first bytes of gzip, zlib, bzip2 and xz streams.
-_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
+# The first bytes of gzip, zlib, bzip2, xz and zstd streams, and the header of a deflated zip entry.
+_COMPRESSED = re.compile(
+    rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00|\x28\xb5\x2f\xfd|PK\x03\x04.{4}\x08\x00.{20}", re.DOTALL
+)
 _COMPRESSED_STEP = 256
+# Four bytes of zstd can stand for a block of 128 KiB.
+_ZSTD_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -122,19 +129,44 @@ def _decode_base64(data: bytes, room: int) -> Decoded:
             yield binascii.a2b_base64(aligned + b"=="), to_parent
 
 
+class _ZstdDecompressor:
+    """Reads one zstd frame with a limit on its output, as the standard library's decompressors do."""
+
+    def __init__(self):
+        self._frame = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, data: bytes, max_length: int) -> bytes:
+        content, end = bytearray(), 0
+        while end < len(data) and not self._frame.eof and len(content) < max_length:
+            content += self._frame.decompress(data[end : end + _ZSTD_STEP])
+            end += _ZSTD_STEP
+        if self._frame.eof:
+            self.eof, self.unused_data = True, self._frame.unused_data + data[end:]
+        return bytes(content[:max_length])
+
+
+def _open_stream(magic: re.Match):
+    """A decompressor for the stream that begins with these bytes, and the place where its input starts."""
+    if magic[0].startswith(b"PK"):
+        name_length, extra_length = struct.unpack("<HH", magic[0][-4:])
+        return zlib.decompressobj(-zlib.MAX_WBITS), magic.end() + name_length + extra_length
+    other_kind = {b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor, b"(": _ZstdDecompressor}.get(magic[0][:1])
+    return other_kind() if other_kind else zlib.decompressobj(zlib.MAX_WBITS | 32), magic.start()
+
+
 def _decompress(data: bytes, room: int) -> Decoded:
     """Any span of a stream's content maps to the whole stream. A damaged stream gives its readable start."""
     end = 0
     while magic := _COMPRESSED.search(data, end):
-        other_kind = {b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}.get(magic[0][:1])
-        stream = other_kind() if other_kind else zlib.decompressobj(zlib.MAX_WBITS | 32)
-        content, end = bytearray(), magic.start()
+        stream, end = _open_stream(magic)
+        content = bytearray()
         try:
             while end < len(data) and not stream.eof and len(content) <= room:
                 step = data[end : end + _COMPRESSED_STEP]
                 end += len(step)
                 content += stream.decompress(step, room + 1 - len(content))
-        except (OSError, lzma.LZMAError, zlib.error):
+        except (OSError, lzma.LZMAError, zlib.error, zstandard.ZstdError):
             pass
         span = magic.start(), end - len(stream.unused_data)
         yield bytes(content), lambda start, end, span=span: span
