@@ -4,6 +4,7 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, sample_texts
@@ -87,9 +89,40 @@ def test_underfull_bins_of_many_partitions_merge_up_the_tree(spark, encoder):
     assert fills_of(rows_of(pieces.select("sequence_id", "offset", "length")), 16) == [16, 16]
 
 
-def test_sequences_hold_their_pieces_when_few_bins_are_handed_on(spark, encoder, ids_of):
+def plain_best_fit(sizes, capacity):
+    fills = []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((fill for fill in fills if fill + size <= capacity), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + size)
+    return fills
+
+
+@pytest.mark.parametrize(
+    "partitions",
+    [
+        [[17] * 299 + [29], [32] * 299 + [3]],
+        [[20, 20, 20, 20], [32, 32, 32, 12], [32, 32, 32, 12], [32, 32, 32, 12]],
+        [[1], [2], [3], [4], [5], [1], [1], [9], [2], [3]],
+        np.random.default_rng(0).integers(1, 33, (11, 5)).tolist(),
+    ],
+    ids=["one tight bin among many", "equal hosts", "hosts that move on", "random"],
+)
+def test_the_tree_packs_as_if_every_node_saw_all_its_bins(spark, encoder, partitions):
+    size = F.lit([size for sizes in partitions for size in sizes])[F.col("id")]
+    rows = spark.range(sum(map(len, partitions)), numPartitions=len(partitions))
+    docs = rows.select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), size - 1).alias("text"))
+    nodes = [plain_best_fit(sizes, 32) for sizes in partitions]
+    while len(nodes) > 1:
+        nodes = [plain_best_fit(chain(*children), 32) for children in batched(nodes, 3)]
+    pieces = pack_documents(docs, encoder, 1, Packing(capacity=32, fan_in=3))
+    assert fills_of(rows_of(pieces.select("sequence_id", "offset", "length")), 32) == sorted(nodes[0])
+
+
+def test_sequences_hold_their_pieces_after_several_merges(spark, encoder, ids_of):
     texts = ["word " * (key * 7 % 45) for key in range(80)]
-    packing = Packing(capacity=32, tokens_per_leaf=1, fan_in=3, carry=1)
+    packing = Packing(capacity=32, tokens_per_leaf=1, fan_in=3)
     pieces = pack_documents(documents(spark, texts).repartition(5), encoder, 1, packing)
     found = Counter(
         (key, ids[4 * start : 4 * end])

@@ -1,18 +1,18 @@
 """Best-fit packing of documents into training sequences (Ding et al., 2024), as a tree of merges.
 
 Each task tokenizes its documents and packs them best-fit. Nearly full bins are final, and their tokens
-never pass a shuffle. Underfull bins move up a tree as plain sizes, and each level packs them as items.
+never pass a shuffle. All underfull bins move up a tree as plain sizes, and each level packs them as items.
+Best-fit leaves at most one bin half empty and only those can move, so a level has little to do.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.frames import Carried
@@ -24,33 +24,30 @@ _TEXT_BYTES_PER_STEP = 1 << 20
 # A bin's number holds its partition above these bits.
 _BIN_BITS = 36
 _PIECES = "piece int, start long, length long, ids binary, bin long, offset long, underfull boolean, fill long"
-_BINS = "bin long, node long, sequence_id long, shift long, fill long, underfull boolean"
+_MERGES = "node long, bin long, host long, shift long, fill long"
 
 
 @dataclass(frozen=True)
 class Packing:
     """The size of a sequence, and the shape of the tree.
 
-    A task packs about ``tokens_per_leaf`` tokens at a time, and a node merges ``fan_in`` others. Best-fit
-    leaves at most one bin half empty, so few bins of a node can ever gain from a merge. It hands on its
-    ``carry`` emptiest, which bounds every level; the others are final as they are.
+    A task packs about ``tokens_per_leaf`` tokens at a time, and a node merges ``fan_in`` others. A bin is
+    final once the share ``nearly_full`` of it is used. Until then it stays open, up to the root.
     """
 
     capacity: int = 4096
     nearly_full: float = 0.995
     tokens_per_leaf: int = 4_000_000
     fan_in: int = 32
-    carry: int = 256
 
     def __post_init__(self):
         if self.capacity < 1 or self.fan_in < 2:
             raise ValueError("A sequence holds one token or more, and a node merges two or more.")
 
-    def to_merge(self, fills: np.ndarray) -> np.ndarray:
-        """Which of a node's bins go up to the next level."""
-        emptiest = np.zeros(len(fills), bool)
-        emptiest[np.argsort(fills, kind="stable")[: self.carry]] = True
-        return emptiest & (fills < self.nearly_full * self.capacity)
+    @property
+    def final_fill(self) -> float:
+        """The number of tokens below which a bin is underfull."""
+        return self.nearly_full * self.capacity
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,8 +92,8 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, packing:
     moves = _merge_upwards(underfull.where(F.col("offset") == 0), packing)
     own = ["doc_id", "piece", "start", "length", "ids"]
     final = pieces.where(~F.col("underfull")).select(*own, F.col("bin").alias("sequence_id"), "offset")
-    moved = underfull.join(moves, "bin").withColumn("offset", F.col("offset") + F.col("shift"))
-    return final.unionByName(moved.select(*final.columns))
+    place = {"sequence_id": F.coalesce("host", "bin"), "offset": F.col("offset") + F.zeroifnull("shift")}
+    return final.unionByName(underfull.join(moves, "bin", "left").withColumns(place).select(*final.columns))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -162,7 +159,7 @@ def _pack_partition(
         placed = {
             "bin": first_bin + bins,
             "offset": offsets,
-            "underfull": packing.to_merge(fills)[bins],
+            "underfull": fills[bins] < packing.final_fill,
             "fill": fills[bins],
         }
         first_bin += len(fills)
@@ -170,39 +167,50 @@ def _pack_partition(
 
 
 def _merge_upwards(underfull: DataFrame, packing: Packing) -> DataFrame:
-    """For each underfull ``bin``, the ``sequence_id`` that it ends up in and its ``shift`` there."""
-    level = underfull.select(
-        "bin",
-        F.shiftright("bin", _BIN_BITS).alias("node"),
-        F.col("bin").alias("sequence_id"),
-        F.lit(0).cast("long").alias("shift"),
-        "fill",
-    )
+    """For each ``bin`` that moves, the ``host`` bin that it ends up in and its ``shift`` there."""
+    level = underfull.select(F.shiftright("bin", _BIN_BITS).alias("node"), "bin", "fill")
     last_node = level.agg(F.max("node")).first()[0] or 0
-    settled = []
+    moves, stays = None, F.col("bin") == F.col("host")
     while True:
-        parents = level.withColumn("node", F.floor(F.col("node") / packing.fan_in)).groupBy("node")
-        merged = stage(parents.applyInArrow(lambda node: _merge_node(node, packing), _BINS), "merged-bins")
+        level = level.withColumn("node", F.floor(F.col("node") / packing.fan_in))
+        nodes = _contenders(level, packing.capacity).groupBy("node")
+        merged = stage(nodes.applyInArrow(lambda node: _merge_node(node, packing.capacity), _MERGES), "merged-bins")
+        latest = merged.where(~stays).select("bin", "host", "shift")
+        moves = latest if moves is None else stage(_followed_by(moves, latest), "moved-bins")
         last_node //= packing.fan_in
         if last_node == 0:
-            return reduce(DataFrame.unionByName, settled, merged).select("bin", "sequence_id", "shift")
-        settled.append(merged.where(~F.col("underfull")))
-        level = merged.where("underfull")
-
-
-def _merge_node(node: pa.Table, packing: Packing) -> pa.Table:
-    """Pack the sequences that reach a node as items. A new sequence takes the id of its first item."""
-    ids, first_rows, items = np.unique(node["sequence_id"].to_numpy(), return_index=True, return_inverse=True)
-    bins, offsets, fills = best_fit(node["fill"].to_numpy()[first_rows], packing.capacity)
-    new_ids = np.zeros(len(fills), np.int64)
-    new_ids[bins[offsets == 0]] = ids[offsets == 0]
-    return pa.table(
-        {
-            "bin": node["bin"],
-            "node": node["node"],
-            "sequence_id": new_ids[bins[items]],
-            "shift": node["shift"].to_numpy() + offsets[items],
-            "fill": fills[bins[items]],
-            "underfull": packing.to_merge(fills)[bins[items]],
-        }
-    )
+            return moves
+        still_open = merged.where(stays & (F.col("fill") < packing.final_fill))
+        level = level.join(merged, "bin", "anti").unionByName(still_open.select(*level.columns))
+
+
+def _contenders(level: DataFrame, capacity: int) -> DataFrame:
+    """The bins that best-fit can touch, which are few however many a node has. Its result is the same.
+
+    Two bins over half full never merge, so such a bin changes only by taking in one of the others, the
+    guests. Among equal bins best-fit takes the first, and so ``n`` guests reach only the first ``n`` of a fill.
+    """
+    is_guest = F.col("fill") * 2 <= capacity
+    guests = level.where(is_guest)
+    most_guests = guests.groupBy("node").count().agg(F.max("count")).first()[0] or 0
+    rank = F.row_number().over(Window.partitionBy("node", "fill").orderBy("bin"))
+    hosts = level.where(~is_guest).withColumn("rank", rank).where(F.col("rank") <= most_guests)
+    return guests.unionByName(hosts.drop("rank"))
+
+
+def _merge_node(node: pa.Table, capacity: int) -> pa.Table:
+    """Pack a node's bins as items. Returns those that met another, with the ``fill`` of their ``host``."""
+    node = node.sort_by("bin")
+    own = node["bin"].to_numpy()
+    bins, offsets, fills = best_fit(node["fill"].to_numpy(), capacity)
+    hosts = np.zeros(len(fills), np.int64)
+    hosts[bins[offsets == 0]] = own[offsets == 0]
+    merged = pa.table({"node": node["node"], "bin": own, "host": hosts[bins], "shift": offsets, "fill": fills[bins]})
+    return merged.filter(np.bincount(bins)[bins] > 1)
+
+
+def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The moves of two levels as one: a host that moves takes its guests along."""
+    onward = {"host": F.coalesce("next_host", "host"), "shift": F.col("shift") + F.zeroifnull("next_shift")}
+    joined = earlier.join(later.toDF("host", "next_host", "next_shift"), "host", "left")
+    return joined.withColumns(onward).select(*later.columns).unionByName(later)
