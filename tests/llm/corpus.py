@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import frame
 
@@ -32,6 +34,21 @@ def documents(spark: SparkSession, texts) -> DataFrame:
     return frame(spark, SCHEMA, list(enumerate(texts)))
 
 
+def one_row_again_and_again(spark: SparkSession) -> DataFrame:
+    """30,000 two-line documents in 30 partitions. Two thirds are the same row, with the id 0."""
+    key = F.when(F.col("id") % 3 == 1, F.col("id")).otherwise(0)
+    own_text = F.format_string("first line of %d\nsecond line of %d", key, key)
+    text = F.when(key > 0, own_text).otherwise(f"{prose('first', 40)}\n{prose('second', 40)}")
+    return spark.range(30_000, numPartitions=30).select(key, text, F.lit("web")).toDF("doc_id", "text", "source")
+
+
+def evenly_computed(result: DataFrame) -> list[dict]:
+    """The rows by id, once no task is known to have computed over two fifths of them."""
+    rows = by_id(result.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row["task"] for row in rows).values()) <= 0.4 * len(rows)
+    return rows
+
+
 def by_id(result: DataFrame) -> list[dict]:
     return sorted(result.toArrow().to_pylist(), key=lambda row: row["doc_id"])
 

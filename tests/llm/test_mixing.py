@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import by_id, sample_texts, words_of
+from tests.llm.corpus import by_id, evenly_computed, one_row_again_and_again, sample_texts, words_of
 from tests.support import AS_IF_LARGE, frame, rows_of, settings
 from wardlens.llm import queries
 from wardlens.llm.mixing import mix_sources, plan_mix, repeating_weights, source_targets
@@ -62,6 +62,12 @@ def test_each_source_meets_its_target_whatever_the_partitions(spark):
         assert by_id(plan_mix(docs.repartition(5), repeating_weights(5, 2, 1), volume=1.2)) == planned
 
 
+def test_many_tasks_sample_the_copies_of_one_row(spark, as_if_large):
+    rows = evenly_computed(plan_mix(one_row_again_and_again(spark), {"web": 1}, volume=1.25))
+    assert Counter(row["copies"] for row in rows) == {1: 22_500, 2: 7_500}
+    assert sum(row["copies"] for row in rows if row["doc_id"] == 0) == 25_000
+
+
 def test_odd_rows_are_mixed_unchanged(odd_docs, odd_rows, no_docs):
     mixed = mix_sources(odd_docs, repeating_weights(1), volume=2)
     assert mixed.columns == odd_docs.columns

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, sample_texts
+from tests.llm.corpus import by_id, documents, evenly_computed, one_row_again_and_again, sample_texts
 from tests.support import AS_IF_LARGE, rows_of, settings
 from wardlens.llm import queries
 from wardlens.llm.sharding import assign_shards, rendezvous_shard, write_shards
@@ -49,6 +49,14 @@ def test_slots_do_not_depend_on_partitions_and_files_follow_them(spark, tmp_path
         assert slots == sorted(slots)
 
 
+def test_many_tasks_number_the_copies_of_one_row(spark, as_if_large):
+    rows = evenly_computed(assign_shards(one_row_again_and_again(spark), [1] * 3))
+    assert len(rows) == 30_000
+    assert_gapless((row["shard"], row["slot"]) for row in rows)
+    slots = [row["slot"] for row in rows if row["doc_id"] == 0]
+    assert max(slots) - min(slots) + 1 == len(slots)
+
+
 def test_odd_rows_each_get_a_slot(odd_docs, odd_rows, no_docs):
     rows = rows_of(assign_shards(odd_docs, [1] * 3).select("doc_id", "shard", "slot", "draw"))
     assert len(rows) == len(odd_rows)

@@ -78,7 +78,7 @@ def plan_mix(
     )
     rows = rows.withColumn("draw_range", draw_range(docs.sparkSession, F.col("draw")))
     levels = ["stratum", "size_class", "draw_range"]
-    counted = rows.groupBy(*levels).agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
+    counted = rows.groupBy(*levels).agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
     ranges = stage(counted, "mix-ranges")
 
     rates = F.broadcast(_rates(ranges, weights, volume, max_epochs))
@@ -86,8 +86,8 @@ def plan_mix(
     def with_rate(frame: DataFrame) -> DataFrame:
         return frame.join(rates, F.col("stratum").eqNullSafe(F.col("rated")))
 
-    of_range = F.col("expected").cast("decimal(22,15)") * F.col("documents").cast("decimal(15,0)")
-    totals = with_rate(ranges).select(*levels, of_range.cast(_COPIES).alias("expected"))
+    of_range = F.col("expected").cast("decimal(22,15)") * F.col("rows").cast("decimal(15,0)")
+    totals = with_rate(ranges).select(*levels, "rows", of_range.cast(_COPIES).alias("expected"))
     summed = with_total_before(with_rate(rows), "expected", levels, ["draw", "doc_id"], "before", totals)
 
     start = F.col("before") + uniform(F.xxhash64(F.lit(seed), "stratum")).cast(_COPIES)

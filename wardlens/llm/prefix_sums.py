@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.session import shuffle_partitions
+from wardlens.sources.storage import stage
+
+# A range is crowded if it has more rows than the first number, and more tasks' shares than the second.
+_CROWDED_ROWS = 10_000
+_CROWDED_SHARES = 2
 
 
 def draw_range(spark: SparkSession, draw: Column) -> Column:
@@ -25,8 +30,35 @@ def with_total_before(
 
     A group is ordered by the other ``levels``, which cut it into ever smaller ranges, and then by
     ``order``. A window runs over one smallest range only; above that, just the totals of ranges
-    are summed. Those of the smallest ranges may be given as ``totals``. Nulls form a group or range.
+    are summed. Those of the smallest ranges may be given as ``totals``, with their number of ``rows``.
+    Nulls form a group or range.
+
+    Rows that tie come in no set order. Where so many tie that they crowd a range, it is cut further, by
+    ``order`` and then by the partition that a row came from. That changes the cost but not the sums.
     """
+    if totals is None:
+        totals = stage(_totals(frame, value, levels), "range-totals")
+    largest, rows = totals.agg(F.zeroifnull(F.max("rows")), F.zeroifnull(F.sum("rows"))).first()
+    if largest <= max(_CROWDED_ROWS, _CROWDED_SHARES * rows / shuffle_partitions(frame.sparkSession)):
+        return _summed(frame, value, levels, order, name, totals)
+    # Stored, because a second scan may cut the input into other partitions.
+    told_apart = stage(frame.withColumn("_origin", F.spark_partition_id()), "tied-rows")
+    return _summed(told_apart, value, [*levels, *order, "_origin"], order, name).drop("_origin")
+
+
+def _totals(frame: DataFrame, value: str, levels: Sequence[str]) -> DataFrame:
+    total = F.sum(value).cast(frame.schema[value].dataType)
+    return frame.groupBy(*levels).agg(total.alias(value), F.count("*").alias("rows"))
+
+
+def _summed(
+    frame: DataFrame,
+    value: str,
+    levels: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    totals: DataFrame | None = None,
+) -> DataFrame:
     kind = frame.schema[value].dataType
     key = F.struct(*levels).alias("_range")
     window = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -34,8 +66,8 @@ def with_total_before(
     rows = frame.select("*", key)
     if len(levels) > 1:
         if totals is None:
-            totals = frame.groupBy(*levels).agg(F.sum(value).cast(kind).alias(value))
-        ranges = with_total_before(totals, value, levels[:-1], levels[-1:], name)
+            totals = _totals(frame, value, levels)
+        ranges = _summed(totals, value, levels[:-1], levels[-1:], name)
         rows = rows.join(ranges.select(key, F.col(name).alias("_before_range")), "_range")
         before += F.col("_before_range")
     return rows.select(*frame.columns, before.cast(kind).alias(name))
