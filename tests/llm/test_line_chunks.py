@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, lines, sample_texts, words_of
-from tests.support import rows_of
+from tests.llm.corpus import by_id, documents, evenly_computed, lines, one_row_again_and_again, sample_texts, words_of
+from tests.support import rows_of, settings
 from wardlens.llm import queries
 from wardlens.llm.line_chunks import line_chunks, remove_repeated_chunks
 
@@ -72,3 +72,13 @@ def test_the_query_cleans_the_whole_corpus_without_python(spark, sample_folder,
     result.explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_many_tasks_clean_the_copies_of_one_row(spark, as_if_large):
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, small_tasks):
+        rows = evenly_computed(remove_repeated_chunks(one_row_again_and_again(spark), keep_first=False))
+    assert [row["n_removed_lines"] for row in rows] == [2] * 20_000 + [0] * 10_000

@@ -67,13 +67,16 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, keep_first: bool =
     )
     staying = (
         (groups if keep_first else groups.where(F.col("occurrences") == 1))
-        .groupBy(F.col("found.document").alias("document"))
+        .groupBy(F.col("found.document").alias("owner"))
         .agg(F.collect_list("found.place").alias("staying"))
     )
+    # A join on the grouping key itself would reuse its shuffle, and then many equal rows could not be split.
+    document, owner = F.col("document"), F.col("owner")
+    is_owner = (document["content"] == owner["content"]) & document["doc_id"].eqNullSafe(owner["doc_id"])
 
     exempt = F.filter(places(F.size(chunks)), lambda place: ~_is_multi_line(chunks[place]))
     cleaned = with_computed(
-        rows.join(staying, "document", "left"),
+        rows.join(staying, is_owner, "left"),
         chunks=cut,
         kept_places=F.sort_array(F.concat(exempt, F.coalesce("staying", F.array().cast("array<int>")))),
         kept_lines=F.flatten(F.transform("kept_places", lambda place: chunks[place])),
