@@ -103,6 +103,13 @@ def test_failures_stay_in_their_row_and_stored_prompts_are_not_sent_again(spark,
     assert sorted(log.read_text().split()) == sorted(["a", "new", *["broken", "flaky", "mute"] * 2])
 
 
+def test_answers_are_committed_about_every_ten_thousand_calls(spark, tmp_path):
+    prompts = spark.range(15_000).select("id", F.col("id").cast("string").alias("prompt"))
+    assert generate_responses(prompts, LanguageModel(lambda: str.upper), str(tmp_path)).count() == 15_000
+    parts = rows_of(spark.read.parquet(f"{tmp_path}/responses").groupBy("part").count())
+    assert max(calls for _, calls in parts) <= 10_000
+
+
 def test_every_patient_is_assessed_in_six_styles(cases, tmp_path):
     model = LanguageModel(lambda: lambda prompt: "High." if "High Risk" in prompt else "Unsure.")
     assessed = assess_risk(cases, model, str(tmp_path)).collect()
