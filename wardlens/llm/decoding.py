@@ -35,7 +35,8 @@ _BASE64 = re.compile(rb"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}")
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 # The first bytes of gzip, zlib, bzip2, xz and zstd streams, and the header of a deflated zip entry.
 _COMPRESSED = re.compile(
-    rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00|\x28\xb5\x2f\xfd|PK\x03\x04.{4}\x08\x00.{20}", re.DOTALL
+    rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00|\x28\xb5\x2f\xfd|PK\x03\x04.{4}\x08\x00.{20}",
+    re.DOTALL,
 )
 _COMPRESSED_STEP = 256
 # Four bytes of zstd can stand for a block of 128 KiB.
