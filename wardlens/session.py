@@ -62,6 +62,19 @@ def cached(frame: DataFrame) -> Iterator[None]:
         frame.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int = 5) -> list:
     """Run an action on each item, several at a time, so that small jobs do not idle the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import ContextVar
 from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ _WHOLE_TABLE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
+# The tables that ``stage`` has made for the innermost running ``stage_outcome``.
+_staged_on_the_way: ContextVar[list[str]] = ContextVar("staged_on_the_way")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which outlives any executor.
@@ -56,16 +60,33 @@ def stage(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> D
     """Write the frame to a new table in the shared folder and return the stored rows.
 
     Like a checkpoint this outlives executors. It also keeps column pruning and has a true size.
-    The table is removed when the application ends.
+    The table is removed when the application ends, or earlier inside ``stage_outcome``.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
     frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    _staged_on_the_way.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_outcome(build: Callable[[], DataFrame], purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``stage`` the frame that ``build`` returns, and remove the tables that ``build`` itself staged for it."""
+    paths = []
+    token = _staged_on_the_way.set(paths)
+    try:
+        frame = build()
+    finally:
+        _staged_on_the_way.reset(token)
+    outcome = stage(frame, purpose, partition_by)
+    for path in paths:
+        file_system, location = _locate(frame.sparkSession, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+    return outcome
+
+
 def keyed_folder(parent: str, key: str, value: str) -> str:
     """``parent/key=value``, escaped so that no value can point outside its own folder."""
     return f"{parent}/{key}={quote(value, safe='')}"
