@@ -12,7 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from wardlens.llm.words import scramble, split_words, spread
+from wardlens.functions.hashing import scramble
+from wardlens.functions.runs import spread
+from wardlens.llm.words import split_words
 
 NO_DART = np.uint64((1 << 64) - 1)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)

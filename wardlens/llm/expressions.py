@@ -63,6 +63,20 @@ def cut_after(items: Column, is_end: Callable[[Column], Column]) -> Column:
     return let(F.filter(places(count), lambda place: (place == count - 1) | is_end(place)), runs)
 
 
+def joined_spans(spans: Column) -> Column:
+    """The maximal runs that spans with a ``start`` and an ``end`` cover, in order. No span may lie inside another."""
+
+    def runs(ordered: Column) -> Column:
+        def is_gap(left: Column, right: Column) -> Column:
+            return F.coalesce(F.get(ordered, left)["end"] < F.get(ordered, right)["start"], F.lit(True))
+
+        firsts = F.filter(ordered, lambda _, place: is_gap(place - 1, place))
+        lasts = F.filter(ordered, lambda _, place: is_gap(place, place + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+
+    return let(F.sort_array(F.coalesce(spans, F.array().cast("array<struct<start: long, end: long>>"))), runs)
+
+
 def uniform(hashed: Column) -> Column:
     """A 64-bit hash as a number strictly between 0 and 1."""
     return (F.shiftrightunsigned(hashed, 12) + 0.5) / float(1 << 52)

@@ -1,7 +1,10 @@
-"""Carrying a caller's columns through an operator."""
+"""Carrying a caller's rows and columns through an operator."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from wardlens.sources.storage import stage
 
 
 class Carried:
@@ -18,3 +21,19 @@ class Carried:
         """The caller's columns under their own names, then ``results``, which replace namesakes."""
         own = (F.col(slot).alias(name) for slot, name in self._names.items() if name.lower() not in results)
         return frame.select(*own, *results)
+
+
+def with_ordinal(rows: DataFrame) -> DataFrame:
+    """Add ``ordinal``, a number that no two rows share and that is the same whenever the rows are read.
+
+    It rises with ``doc_id``, null last, and among equal ids with the SHA-256 of the text. Unique whole ids
+    serve as they are; otherwise the rows are sorted and stored once.
+    """
+    if isinstance(rows.schema["doc_id"].dataType, IntegralType):
+        ambiguous = rows.groupBy("doc_id").count().where((F.col("count") > 1) | F.isnull("doc_id"))
+        if ambiguous.isEmpty():
+            return rows.withColumn("ordinal", F.col("doc_id").cast("long"))
+    # The input partition splits any number of identical rows.
+    order = [F.asc_nulls_last("doc_id"), F.sha2(F.col("text").cast("binary"), 256), "ordinal"]
+    ranges = rows.withColumn("ordinal", F.spark_partition_id()).repartitionByRange(*order)
+    return stage(ranges.sortWithinPartitions(*order).withColumn("ordinal", F.monotonically_increasing_id()), "numbered")

@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.runs import spread
 from wardlens.llm.components import as_links, connected_components, smallest_reached
 from wardlens.llm.darts import WeightedSets, band_keys, shingle_counts, signatures
 from wardlens.llm.expressions import or_empty, places
 from wardlens.llm.frames import Carried
 from wardlens.llm.private_shingles import private_shares
-from wardlens.llm.words import bounded_batches, spread
+from wardlens.llm.words import bounded_batches
 from wardlens.sources.storage import stage
 
 _TEXT_BYTES_PER_STEP = 256 << 10

@@ -15,9 +15,10 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.runs import spread
 from wardlens.llm.frames import Carried
 from wardlens.llm.tokenization import TOKEN_ID, TextEncoder
-from wardlens.llm.words import bounded_batches, spread
+from wardlens.llm.words import bounded_batches
 from wardlens.sources.storage import stage
 
 _TEXT_BYTES_PER_STEP = 1 << 20

@@ -6,7 +6,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm.collocations import mine_collocations
 from wardlens.llm.expressions import WORD, matches, or_empty
+from wardlens.llm.infilling import fill_in_middle, restored_text
 from wardlens.llm.line_chunks import remove_repeated_chunks
 from wardlens.llm.mixing import plan_mix, repeating_weights
 from wardlens.llm.near_duplicates import near_duplicate_classes
@@ -15,6 +17,7 @@ from wardlens.llm.quality import LINE_RULES, judge_quality
 from wardlens.llm.secret_scan import BASE_RULES, describe_spans, scan_secrets
 from wardlens.llm.sharding import assign_shards, rendezvous_shard
 from wardlens.llm.substrings import remove_repeated_windows
+from wardlens.llm.suffix_dedup import remove_repeated_bytes
 from wardlens.llm.tokenization import TextEncoder
 
 MIX = {"weights": repeating_weights(5, 2, 1), "volume": 1.5, "max_epochs": 2}
@@ -101,3 +104,28 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the chunks of lines that stand earlier in the corpus."""
     cleaned = remove_repeated_chunks(read_documents(spark, folder))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "n_removed_chunks", "clean_text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of two to five words seen 100 times."""
+    return mine_collocations(read_documents(spark, folder))
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to 100-byte strings that start earlier, and a digest of the others."""
+    cleaned = remove_repeated_bytes(read_documents(spark, folder).select("doc_id", "text"))
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of its output and of the text rebuilt from it."""
+    return fill_in_middle(read_documents(spark, folder)).select(
+        "doc_id",
+        F.length(or_empty("text")).cast("long").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -50,3 +50,62 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc)
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS MATERIALIZED (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words)) AS n FROM split GROUP BY lang),
+starts AS (
+    SELECT lang, words, size, unnest(range(1, len(words) - size + 2)) AS at_word FROM split, range(1, 6) sizes(size)
+),
+counts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[at_word : at_word + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM starts GROUP BY ALL HAVING f >= 100
+),
+candidates AS MATERIALIZED (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1),
+cuts AS (
+    SELECT lang, phrase, words, f AS a, unnest(range(1, size)) AS cut FROM candidates own
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, rest.f AS r, n::BIGINT AS n,
+           ((1000 * n * a) // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:cut], ' ')
+    JOIN counts rest ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[cut + 1 :], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS content, length(content) AS n,
+           [('0x' || sha256(concat('1:', doc_id))[8 * k + 1 : 8 * k + 8])::BIGINT FOR k IN range(4)] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(content, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || left(content, low) AS head,
+           '<M>' || substr(content, low + 1, high - low) AS middle,
+           '<S>' || substr(content, high + 1) AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars, high - prefix_chars AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN head || tail || middle WHEN 'spm' THEN tail || head || middle
+              ELSE content END) AS output_sha256,
+       sha256(content) AS restored_sha256
+FROM cut
+"""

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.runs import spread
 from wardlens.llm.count_min import REPEATED, CountMinSketch
 from wardlens.llm.frames import Carried
-from wardlens.llm.words import Words, split_words, spread
+from wardlens.llm.words import Words, split_words
 from wardlens.sources.storage import stage
 
 BLOCKS_PER_SHARD = 2

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from wardlens.functions.hashing import scramble
+
 # An odd base for each half of the 128-bit polynomial hash.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4B)
 _BYTES_PER_ROW = 256
@@ -16,21 +18,6 @@ _BYTES_PER_ROW = 256
 _MAX_VECTORIZED_BYTES = 64
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection of 64-bit numbers in which every bit affects all others."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
-
-
-def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ``counts[i]`` items of each owner ``i``: every item's owner, and its number there from 0."""
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
-
-
 def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``text_bytes`` of text besides their first row."""
     for batch in batches:
@@ -99,16 +86,20 @@ class Words:
         return hashes
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """Find the words of all texts at once; a null text has none."""
+def joined_bytes(texts: pa.Array | pa.ChunkedArray, ending: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each followed by ``ending``, and the bounds between them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    nothing, space = (pa.scalar(value, pa.large_binary()) for value in (b"", b" "))
-    _, offsets, joined = pc.binary_join_element_wise(texts, nothing, space).buffers()
-    text_starts = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    data = np.frombuffer(joined or b"", np.uint8, text_starts[-1])
+    nothing, between = (pa.scalar(value, pa.large_binary()) for value in (b"", ending))
+    _, offsets, joined = pc.binary_join_element_wise(texts, nothing, between).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(joined or b"", np.uint8, bounds[-1]), bounds
+
 
+def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """Find the words of all texts at once; a null text has none."""
+    data, text_starts = joined_bytes(texts, b" ")
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
     return Words(data, text_starts, np.searchsorted(starts, text_starts), starts, ends)
