@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from contextvars import ContextVar
+from threading import get_ident
 from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ _WHOLE_TABLE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
-# The tables that ``stage`` has made for the innermost running ``stage_outcome``.
-_staged_on_the_way: ContextVar[list[str]] = ContextVar("staged_on_the_way")
+# Per thread, the tables that ``stage`` has made for its innermost running ``stage_outcome``.
+_staged_on_the_way: dict[int, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,18 +67,18 @@ def stage(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> D
     frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    _staged_on_the_way.get([]).append(path)
+    _staged_on_the_way.get(get_ident(), []).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def stage_outcome(build: Callable[[], DataFrame], purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``stage`` the frame that ``build`` returns, and remove the tables that ``build`` itself staged for it."""
-    paths = []
-    token = _staged_on_the_way.set(paths)
+    paths, outer = [], _staged_on_the_way.get(get_ident(), [])
+    _staged_on_the_way[get_ident()] = paths
     try:
         frame = build()
     finally:
-        _staged_on_the_way.reset(token)
+        _staged_on_the_way[get_ident()] = outer
     outcome = stage(frame, purpose, partition_by)
     for path in paths:
         file_system, location = _locate(frame.sparkSession, path)
@@ -97,6 +97,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as a catalog needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)
