@@ -12,15 +12,17 @@ from tests.variants import write_variant
 from wardlens.cohorts import admitted_stays
 from wardlens.jobs.model_evaluation import evaluate_mortality, evaluate_stay_length
 from wardlens.jobs.mortality_scoring import score_mortality, train_mortality_model
-from wardlens.measurements.features import FeatureTable
+from wardlens.measurements.features import FeatureTable, admission_features
+from wardlens.measurements.readings import Readings
 from wardlens.models import network
 from wardlens.models.adam import adam_state, adam_step
 from wardlens.models.metrics import classification_report, regression_metrics
 from wardlens.models.mortality import LABEL, MortalityModel, predict_mortality
 from wardlens.models.perceptron import Perceptron
-from wardlens.models.stay_length import fit_stay_length
+from wardlens.models.stay_length import MEANS_NETWORK, fit_stay_length
 from wardlens.plans import models
 from wardlens.session import concurrently
+from wardlens.sources.storage import materialize
 
 
 def test_classification_report_gives_undefined_ratios_zero(spark):
@@ -113,6 +115,41 @@ def test_networks_learn_with_any_number_of_replicas(spark):
     assert max(concurrently(spark, loss, [1, 4, 12])) < targets.var() / 20
 
 
+def test_replicas_rounds_and_momentum_grow_with_the_rows():
+    small, medium, large = map(MEANS_NETWORK.sized_for, [150, 64_000, 10**9])
+    assert (small.replicas, small.rounds_per_epoch, small.block_momentum) == (1, 1, 0)
+    assert (medium.replicas, medium.rounds_per_epoch, medium.block_momentum) == (25, 2, 0.8)
+    assert large.replicas > 3_000 and large.rounds_per_epoch > 10 and large.block_momentum < 1
+
+
+def test_the_rounds_of_an_epoch_see_every_training_row_once(spark):
+    inputs = np.random.default_rng(0).normal(size=(300, 2))
+    examples = zip(range(300), inputs.tolist(), inputs[:, 0] ** 2, ["train", "train", "validation"] * 100)
+    rows = frame(spark, "key bigint, x array<double>, y double, split string", examples)
+    standing_still = network.NetworkSettings((4,), (0.0,), 2, 2, learning_rate=0, replicas=3, rounds_per_epoch=4)
+    trained = network.train_network(rows, "key", "x", "y", standing_still)
+    losses = dict(rows_of(rows.groupBy("split").agg(F.avg((trained.predict("x") - F.col("y")) ** 2))))
+    assert len(trained.history) == 2
+    for epoch in trained.history:
+        assert (epoch.loss, epoch.val_loss) == pytest.approx((losses["train"], losses["validation"]), rel=1e-5)
+
+
+def test_block_momentum_lets_many_replicas_learn_the_hospitals_stays(large_hospital):
+    readings = Readings(large_hospital.chartevents, large_hospital.labevents)
+    table = admission_features(readings, large_hospital.admissions)
+    table = replace(table, rows=materialize(table.rows))
+
+    def error_against_the_mean(**choices):
+        fit = fit_stay_length(table, replace(MEANS_NETWORK, epochs=8, **choices))
+        sets = dict(list(fit.predictions.toArrow().to_pandas().groupby("split")))
+        actual = sets["test"].length_of_stay
+        guesses = sets["test"].prediction, sets["train"].length_of_stay.mean()
+        return np.divide(*((guess - actual).abs().mean() for guess in guesses))
+
+    assert error_against_the_mean(replicas=4) < 0.75
+    assert error_against_the_mean(replicas=64) < 0.8 < error_against_the_mean(replicas=64, block_momentum=0)
+
+
 def test_the_history_covers_both_networks(spark, tiny_folder):
     history = models.training_history(spark, tiny_folder).toArrow().to_pandas()
     best = history.loc[history.groupby("model").val_loss.idxmin()]
@@ -183,7 +220,7 @@ def test_the_discharge_location_cannot_change_the_leak_free_scores(spark, tiny_f
 
 def test_the_depth_of_the_forest_can_be_chosen(spark, tiny_folder, tmp_path):
     model = train_mortality_model(spark, tiny_folder, str(tmp_path), before="2209-01-01", max_depth=2)
-    assert max(tree.depth for tree in model.forest.trees) == 2
+    assert rows_of(model.forest.nodes.agg(F.max("depth"))) == [(2,)]
 
 
 def test_models_without_a_training_row_predict_null(spark):

@@ -11,8 +11,7 @@ from wardlens.cohorts import SEPSIS_CODE
 from wardlens.jobs.cohort_extract import open_extracts
 from wardlens.jobs.model_evaluation import store_mortality_evaluation, store_stay_evaluation
 from wardlens.measurements.readings import Readings
-from wardlens.models.mortality import MAX_DEPTH, predict_mortality
-from wardlens.models.network import REPLICAS
+from wardlens.models.mortality import predict_mortality
 from wardlens.models.stay_length import TARGET, fit_stay_network
 from wardlens.operators.scaling import columns_of_type
 from wardlens.operators.summaries import union_all
@@ -33,8 +32,8 @@ def train_cohort_models(
     extracts_folder: str,
     output_folder: str,
     code: str = SEPSIS_CODE,
-    max_depth: int = MAX_DEPTH,
-    replicas: int = REPLICAS,
+    max_depth: int | None = None,
+    replicas: int | None = None,
 ) -> dict[str, Mapping[str, DataFrame]]:
     """Train and test the forest and both networks, storing each one's tables under ``code=<code>/<model>``."""
     extracts = open_extracts(spark, extracts_folder, code, MODEL_EXTRACTS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.cohorts import admitted_stays
-from wardlens.models.mortality import LABEL, LEAK_FREE_CATEGORIES, MAX_DEPTH, NUMBERS, MortalityModel
+from wardlens.models.mortality import LABEL, LEAK_FREE_CATEGORIES, NUMBERS, MortalityModel
 from wardlens.sources.hospital import Hospital
 from wardlens.sources.storage import materialize, write_table
 
@@ -21,7 +21,7 @@ def _is_training(before: str) -> Column:
 
 
 def train_mortality_model(
-    spark: SparkSession, input_folder: str, model_folder: str, before: str, max_depth: int = MAX_DEPTH
+    spark: SparkSession, input_folder: str, model_folder: str, before: str, max_depth: int | None = None
 ) -> MortalityModel:
     """Train on the labelled stays admitted ``before`` a date, and store the model.
 
@@ -30,7 +30,7 @@ def train_mortality_model(
     """
     past = materialize(_stays(spark, input_folder).where(_is_training(before)))
     model = MortalityModel.fit(past, LEAK_FREE_CATEGORIES, max_depth=max_depth)
-    model.save(spark, model_folder)
+    model.save(model_folder)
     write_table(past.select("icustay_id"), model_folder, "training_stays")
     return model
 

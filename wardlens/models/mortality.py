@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.arrays import array_literal
+from wardlens.models.forest import Forest, NoTrainingRowsError, train_forest
+from wardlens.models.splits import Layout
+from wardlens.models.trees import NONE, ForestSettings
 from wardlens.operators.bounded import small_frame
 from wardlens.operators.encoding import TableEncoder
 from wardlens.operators.sampling import SEED, TEST_ONLY, in_split, split_exactly
-from wardlens.session import iteration_partitions
-from wardlens.sources.storage import materialize, replaceable, write_table
+from wardlens.sources.storage import is_complete, materialize, write_table
 
 LABEL = "hospital_expire_flag"
 
@@ -32,13 +33,6 @@ CATEGORIES = (
 )
 LEAK_FREE_CATEGORIES = tuple(name for name in CATEGORIES if name != "discharge_location")
 
-# Up to MLlib's 30 can be asked for. On 10,000 sample stays, 20 gains 0.02 of leak-free AUC in four times as long.
-MAX_DEPTH = 10
-
-
-class NoTrainingRowsError(ValueError):
-    """There is nothing to learn from."""
-
 
 def labelled(stays: DataFrame) -> DataFrame:
     """The stays whose outcome is known."""
@@ -56,7 +50,7 @@ class MortalityModel:
     """A forest together with the fill values and category levels that it was trained with."""
 
     encoder: TableEncoder
-    forest: RandomForestClassificationModel
+    forest: Forest
 
     @classmethod
     def fit(
@@ -64,57 +58,60 @@ class MortalityModel:
         stays: DataFrame,
         categories: Sequence[str] = CATEGORIES,
         trees: int = 100,
-        max_depth: int = MAX_DEPTH,
+        max_depth: int | None = None,
         seed: int = SEED,
     ) -> Self:
         """Train on the labelled stays. The same stays give the same model, in any order."""
         stays = labelled(stays)
-        rows = stays.count()
-        if not rows:
-            raise NoTrainingRowsError("There are no stays with a known outcome to train on.")
         encoder = TableEncoder.fit(stays, NUMBERS, categories)
-        # Bootstrap samples are drawn per partition in row order, so both are fixed by the key.
-        partitions = iteration_partitions(rows)
-        ordered = stays.repartition(partitions, "icustay_id").sortWithinPartitions("icustay_id")
-        both_outcomes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        examples = encoder.transform(ordered).select(
-            array_to_vector(F.col("features")).alias("features"),
-            F.col(LABEL).alias("label", metadata=both_outcomes),
-        )
-        forest = RandomForestClassifier(
-            numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
-        )
-        return cls(encoder, forest.fit(examples))
+        examples = stays.select("icustay_id", encoder.cells(), LABEL).toDF("key", "cells", "label")
+        return cls(encoder, train_forest(examples, _layout(encoder), ForestSettings(trees, max_depth, seed)))
 
     def score(self, stays: DataFrame) -> DataFrame:
         """Add the ``probability`` of death, and ``prediction``: 1 where it exceeds one half."""
-        kept = F.struct(*stays.columns).alias("stay")
-        encoded = self.encoder.transform(stays.select("*", kept))
-        vectors = encoded.select("stay", array_to_vector(F.col("features")).alias("features"))
-        death = vector_to_array(F.col("probability"))[1]
-        return self.forest.transform(vectors).select(
-            "stay.*", death.alias("probability"), (death > 0.5).cast("int").alias("prediction")
-        )
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the forest and the encoder in ``folder``, replacing earlier ones."""
-        forest = replaceable(spark, folder, "forest", own_entries="data|metadata|treesMetadata")
-        self.forest.write().overwrite().save(forest)
-        row = {"forest_id": self.forest.uid, "settings": json.dumps(asdict(self.encoder))}
-        write_table(small_frame(spark, [row], "forest_id string, settings string"), folder, "encoder")
+        scored = self.forest.score(stays.select(F.struct("*").alias("stay"), self.encoder.cells().alias("cells")))
+        return scored.select("stay.*", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
+
+    def nodes(self) -> DataFrame:
+        """Every node with the ``draws`` and ``deaths`` that reach it, and its split; the last is null in a leaf."""
+        split = {"feature": self._feature_name()} | {name: F.col(name) for name in ("threshold", "left_id", "right_id")}
+        unless_leaf = (F.when(F.col("feature") != NONE, value).alias(name) for name, value in split.items())
+        return self.forest.nodes.select("tree", "node_id", "draws", F.col("positives").alias("deaths"), *unless_leaf)
+
+    def importances(self) -> DataFrame:
+        """Each ``feature``'s ``share`` of the forest's total decrease in impurity; null if there is none."""
+        places = [{"feature": place} for place in range(len(self.encoder.feature_names))]
+        features = small_frame(self.forest.nodes.sparkSession, places, "feature int")
+        share = F.try_divide(F.zeroifnull("decrease"), F.sum("decrease").over(Window.partitionBy()))
+        decreases = features.join(self.forest.decreases(), "feature", "left")
+        return decreases.select(self._feature_name().alias("feature"), share.alias("share"))
+
+    def _feature_name(self) -> Column:
+        return F.get(array_literal(self.encoder.feature_names, "string"), "feature")
+
+    def save(self, folder: str) -> None:
+        """Store all of the model in one write, replacing an earlier one. The first root carries the settings."""
+        settings = json.dumps({"encoder": asdict(self.encoder), "forest": asdict(self.forest.settings)})
+        is_first_root = (F.col("tree") == 1) & (F.col("node_id") == 0)
+        write_table(self.forest.nodes.withColumn("settings", F.when(is_first_root, settings)), folder, "forest_nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that ``save`` stored."""
-        encoder = spark.read.parquet(f"{folder}/encoder").first()
-        forest = RandomForestClassificationModel.load(f"{folder}/forest")
-        if encoder.forest_id != forest.uid:
-            raise ValueError(f"The last save to {folder} was cut short; train the model again.")
-        return cls(TableEncoder(**json.loads(encoder.settings)), forest)
+        if not is_complete(spark, f"{folder}/forest_nodes"):
+            raise ValueError(f"{folder} holds no model, or its last save was cut short; train the model again.")
+        nodes = spark.read.parquet(f"{folder}/forest_nodes")
+        settings = json.loads(nodes.where(F.isnotnull("settings")).first().settings)
+        encoder = TableEncoder(**settings["encoder"])
+        return cls(encoder, Forest(nodes.drop("settings"), _layout(encoder), ForestSettings(**settings["forest"])))
+
+
+def _layout(encoder: TableEncoder) -> Layout:
+    return Layout(len(encoder.medians), tuple(map(len, encoder.levels.values())))
 
 
 def predict_mortality(
-    stays: DataFrame, categories: Sequence[str] = CATEGORIES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    stays: DataFrame, categories: Sequence[str] = CATEGORIES, max_depth: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Hold out a random fifth of the labelled stays, learn from the others, and score them all.
 

@@ -7,10 +7,10 @@ from functools import partial
 from itertools import count as counting
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.arrays import indicators, named_places
+from wardlens.functions.arrays import array_literal, indicators, named_places
 from wardlens.functions.numeric import finite
 from wardlens.operators.bounded import collect_at_most
 from wardlens.operators.imputation import level_counts, median
@@ -70,10 +70,7 @@ class TableEncoder:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Fill the columns, and add each row's own ``levels`` and its ``features``."""
-        filled = frame.withColumns(
-            {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in self.medians.items()}
-            | {name: F.coalesce(name, F.lit(fill)) for name, fill in self.modes.items()}
-        )
+        filled = frame.withColumns(self._filled())
         own_levels = F.array(*(F.concat(F.lit(f"{name}_"), name) for name in self.levels))
         features = F.concat(
             F.array(*self.medians).cast("array<double>"),
@@ -84,3 +81,13 @@ class TableEncoder:
             own_levels.cast("array<string>").alias("levels"),
             named_places(features, "features", self.feature_names),
         )
+
+    def cells(self) -> Column:
+        """The features in short: the filled numbers, and then the place of each level, -1 for an unseen one."""
+        filled = self._filled()
+        places = (F.array_position(array_literal(own, "string"), filled[name]) - 1 for name, own in self.levels.items())
+        return F.array(*(filled[name] for name in self.medians), *places).cast("array<double>")
+
+    def _filled(self) -> dict[str, Column]:
+        numbers = {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in self.medians.items()}
+        return numbers | {name: F.coalesce(name, F.lit(fill)) for name, fill in self.modes.items()}
