@@ -9,10 +9,14 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, at, frame, rows_of, table
+from wardlens.cohorts import described_stays
 from wardlens.operators import ordering
+from wardlens.plans import survival
 from wardlens.survival import cox
 from wardlens.survival.concordance import concordance_index
+from wardlens.survival.discharge import forecast_discharge
 from wardlens.survival.kaplan_meier import kaplan_meier, median_time
+from wardlens.survival.likelihood import PartialLikelihood, tied_factor_sums
 from wardlens.survival.logrank import logrank_test
 from wardlens.survival.subjects import time_to_death
 
@@ -167,3 +171,47 @@ def test_strata_that_are_never_at_risk_together_cannot_be_compared(spark):
         logrank_test(subjects, "t", "e", "g"),
         [("a", 0, 0.0, 2, None, None), ("b", 2, 5 / 3, 2, None, None), ("c", 1, 4 / 3, 2, None, None)],
     )
+
+
+def test_the_terms_of_any_number_of_tied_events_have_a_closed_form():
+    events = np.array([1.0, 256, 257, 5_000, 10**6, 10**6])
+    sizes = events * [1, 1.5, 1, 1e6, 1, 3]
+    factors = [size / (size - np.arange(count)) for count, size in zip(events, sizes)]
+    one_by_one = [[np.log(own).sum(), own.sum(), own @ own] for own in factors]
+    assert tied_factor_sums(events, sizes).T == pytest.approx(np.array(one_by_one), rel=1e-10, abs=1e-9)
+
+
+def test_equal_subjects_are_merged_and_still_count_one_by_one(spark):
+    subjects = spark.range(30_000).selectExpr("id % 7 % 3 AS t", "id % 5 > 0 AS event", "id % 7 + id % 2 AS x")
+    likelihood = PartialLikelihood(subjects, "t", "event", ["x"])
+    assert (likelihood.subjects, likelihood.events, likelihood.blocks.count()) == (30_000, 24_000, 28)
+
+    times, events, x = np.array(rows_of(subjects)).T
+    hazards, expected = np.exp(0.3 * x), 0
+    for time in range(3):
+        tied = hazards[(times == time) & (events == 1)]
+        remaining = hazards[times >= time].sum() - np.arange(len(tied)) * tied.mean()
+        expected += np.log(tied / remaining).sum()
+    assert likelihood.at(0.3 * likelihood.scales).value == pytest.approx(expected, rel=1e-11)
+
+
+def test_the_discharge_forecast_follows_breslows_baseline(spark, hospital):
+    stays = described_stays(hospital.icustays, hospital.admissions, hospital.patients).toArrow().to_pandas()
+    stays = stays.assign(male=stays.gender.map({"M": 1, "F": 0})).dropna(subset=["age", "male"])
+    days = ((stays.dischtime - stays.admittime) / np.timedelta64(1, "D")).to_numpy()
+    coefficients = dict(rows_of(survival.cox_fit(spark, hospital.folder).select("covariate", "coef")))
+    x, ended = stays[list(coefficients)].to_numpy(), ~np.isnan(days)
+    hazards = np.exp((x - x[ended].mean(axis=0)) @ list(coefficients.values()))
+    times = np.unique(days[ended])
+    baseline = np.cumsum([np.sum(days == time) / hazards[days >= time].sum() for time in times])
+    curves = np.exp(-hazards[:, None] * baseline)
+    medians = [next(iter(times[curve <= 0.5].tolist()), None) for curve in curves]
+    expected = zip(stays.icustay_id, hazards.tolist(), curves[:, times <= 7][:, -1].tolist(), medians)
+    assert not ended.all()
+    assert_rows(survival.cox_discharge_forecast(spark, hospital.folder), expected)
+
+
+def test_there_is_no_forecast_without_a_fit(spark):
+    schema = "icustay_id long, admittime timestamp_ntz, dischtime timestamp_ntz, age int, gender string"
+    rows = [(1, at(0), at(5), 50, "F"), (2, at(0), None, 60, "F"), (3, at(0), at(9), None, "M")]
+    assert_rows(forecast_discharge(frame(spark, schema, rows)), [(key, None, None, None) for key in (1, 2)])

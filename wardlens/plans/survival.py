@@ -78,6 +78,11 @@ def cox_summary(spark: SparkSession, folder: str) -> DataFrame:
     return discharge.summarize_discharge_model(discharge.fit_discharge_model(stays), stays)
 
 
+def cox_discharge_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ICU patient's median days to discharge, and chance of still being in hospital after a week."""
+    return discharge.forecast_discharge(_described_stays(spark, folder))
+
+
 def concordance_index(spark: SparkSession, folder: str) -> DataFrame:
     """How well age at admission orders the times to death."""
     hospital = Hospital(spark, folder)

@@ -35,6 +35,11 @@ class CoxModel:
     std_errors: Sequence[float] | None = None
     log_likelihood: float | None = None
     null_log_likelihood: float | None = None
+    means: Sequence[float] | None = None
+
+    def relative_hazard(self) -> Column:
+        """A subject's fitted hazard, as a multiple of that of a subject with the mean covariates."""
+        return F.exp(self.log_hazard() - float(np.dot(self.coefficients, self.means)))
 
     def log_hazard(self) -> Column:
         """A subject's fitted hazard, as a logarithm relative to all covariates being 0."""
@@ -83,6 +88,7 @@ def _maximize(likelihood: PartialLikelihood, covariates: Sequence[str], max_iter
                 std_errors=(np.sqrt(np.diag(covariance)) / likelihood.scales).tolist(),
                 log_likelihood=current.value,
                 null_log_likelihood=null.value,
+                means=likelihood.centres,
             )
         trial = likelihood.at(beta + damping * step)
         if trial.is_finite and trial.value >= current.value - 1e-12 * abs(current.value):

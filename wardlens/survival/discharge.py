@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import recode
+from wardlens.functions.temporal import MICROS_PER_DAY
 from wardlens.operators.summaries import union_all
 from wardlens.session import concurrently
 from wardlens.survival import cox, curves
+from wardlens.survival.forecast import baseline_hazard, forecast
 from wardlens.survival.logrank import logrank_test
 from wardlens.survival.subjects import time_to_discharge
 
@@ -21,8 +23,12 @@ def stratified_curves(stays: DataFrame, stratum: Column) -> DataFrame:
     return curves.discharge_curve(stays, stratum).select(*columns)
 
 
+def _with_covariates(stays: DataFrame) -> DataFrame:
+    return stays.withColumn("male", recode("gender", {"M": 1, "F": 0}))
+
+
 def _cox_subjects(stays: DataFrame) -> DataFrame:
-    return time_to_discharge(stays).withColumn("male", recode("gender", {"M": 1, "F": 0}))
+    return time_to_discharge(_with_covariates(stays))
 
 
 def fit_discharge_model(stays: DataFrame) -> cox.CoxModel:
@@ -35,6 +41,22 @@ def summarize_discharge_model(model: cox.CoxModel, stays: DataFrame) -> DataFram
     return cox.fit_summary(model, _cox_subjects(stays), "duration_micros", "event")
 
 
+def forecast_discharge(stays: DataFrame, horizon_days: float = 7) -> DataFrame:
+    """From the Cox model of the finished stays, a forecast for every stay with an age and a gender, open or not.
+
+    Returns its ``relative_hazard``, its chance to be ``still_in_hospital`` so many days after admission, and its
+    ``median_days`` to discharge. A model without a unique finite fit is logged, and leaves all three null.
+    """
+    model, rows = fit_discharge_model(stays), _with_covariates(stays).dropna(subset=COX_COVARIATES)
+    if model.failure:
+        figures = rows.select("icustay_id", *[F.lit(None).cast("double")] * 3)
+    else:
+        baseline = baseline_hazard(model, _cox_subjects(stays), "duration_micros", "event")
+        figures = forecast(model, baseline, rows, "icustay_id", horizon_days * MICROS_PER_DAY)
+        figures = figures.withColumn("median", F.col("median") / MICROS_PER_DAY)
+    return figures.toDF("icustay_id", "relative_hazard", "still_in_hospital", "median_days")
+
+
 def compare_strata(stays: DataFrame) -> DataFrame:
     """Log-rank tests of the curves by ``gender`` and by ``age_band``, named in ``comparison``."""
     strata = {"gender": curves.gender_stratum(), "age_band": curves.age_stratum()}

@@ -1,9 +1,10 @@
 """Efron's partial likelihood and its derivatives, evaluated without a shuffle.
 
-Subjects are sorted by time once. Each evaluation reads the blocks of that order twice. The first
-pass reduces every block to an outline of at most three rows. In the second, a block combines its
-own subjects with the other blocks' outlines, which is all it needs to know of them. A time that
-many subjects share may span any number of blocks.
+Equal subjects are merged into one with their number as its weight, and sorted by time once. Each evaluation
+reads the blocks of that order twice. The first pass reduces every block to an outline of three rows, and a scan
+over those gives each block a carry: all that it needs to know of the later ones. In the second pass a block
+works out the terms of the times that begin in it. A time may span any number of blocks, and its term has a
+closed form however many events tie at it.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,10 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.matrices import from_matrix, to_matrix
+from wardlens.functions.matrices import to_matrix
 from wardlens.functions.numeric import finite
+from wardlens.operators.bounded import TooManyRowsError
 from wardlens.operators.ordering import BLOCK, sorted_blocks
 
+MAX_CARRY_BYTES = 1 << 28
+# Of the terms of tied events, so many are added one by one. The others are smooth enough for an integral.
+SINGLE_TERMS = 256
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -39,7 +45,7 @@ class Evaluation:
 class _TimeSums:
     """Per time: the number of events, the moments of all subjects, and those of the events.
 
-    A subject's moments are its hazard ``exp(x . beta)`` times the outer product of ``(1, *x)``.
+    A subject's moments are its weight and its hazard ``exp(x . beta)`` times the outer product of ``(1, *x)``.
     """
 
     times: np.ndarray
@@ -56,43 +62,45 @@ class _TimeSums:
         times[1:-1] = times[1:2]
         return self.merged(times, self.sums.T)
 
+    def followed_by(self, times: np.ndarray, sums: np.ndarray) -> Self:
+        """These sums together with those of later blocks."""
+        return self.merged(np.append(self.times, times), np.vstack([self.sums, sums]).T)
+
 
 class PartialLikelihood:
-    """The likelihood of coefficients on covariates that are centred and divided by ``scales``."""
+    """The likelihood of coefficients on covariates less their ``centres`` and divided by their ``scales``."""
 
     def __init__(self, subjects: DataFrame, duration: str, event: str, covariates: Sequence[str]):
         names = [f"x{place}" for place in range(len(covariates))]
         values = [finite(F.col(name).cast("double")) for name in covariates]
         complete = subjects.select(duration, F.col(event).cast("boolean"), *values)
         complete = complete.toDF("time", "event", *names).dropna()
-        # The input partition tells apart subjects that are alike, so that blocks can split them.
-        spread = complete.withColumn("origin", F.spark_partition_id())
-        blocks = sorted_blocks(spread, ["time", *names, "origin"], in_memory=True).rows
-        self.subjects, self.events, centres, scales = blocks.agg(
-            F.count("*"),
-            F.count_if("event"),
-            F.array(*map(F.avg, names)),
+        merged = complete.groupBy(complete.columns).agg(F.count("*").alias("weight"))
+        blocks, weight = sorted_blocks(merged, ["time", *names], in_memory=True), F.col("weight")
+        if blocks.count * 64 * (len(names) + 1) ** 2 > MAX_CARRY_BYTES:
+            raise TooManyRowsError(f"{len(names)} covariates are too many for {blocks.count:,} blocks of subjects.")
+        self.subjects, self.events, self.centres, scales = blocks.rows.agg(
+            F.zeroifnull(F.sum(weight)),
+            F.zeroifnull(F.sum(F.when(F.col("event"), weight))),
+            F.array(*(F.sum(weight * F.col(x)) / F.sum(weight) for x in names)),
             F.array(*(F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(1.0) for x in names)),
         ).first()
         self.scales = np.array(scales)
-        moments = zip(names, centres, scales, strict=True)
+        moments = zip(names, self.centres, scales, strict=True)
         standardized = ((F.col(name) - centre) / scale for name, centre, scale in moments)
-        self.blocks = blocks.select(BLOCK, "time", "event", F.array(*standardized).alias("x"))
+        self.blocks = blocks.rows.select(BLOCK, "time", "event", "weight", F.array(*standardized).alias("x"))
 
     def at(self, beta: np.ndarray) -> Evaluation:
         """Evaluate the likelihood at ``beta``."""
         time_type = self.blocks.schema["time"].dataType.simpleString()
-        outlines = self.blocks.sparkSession.sparkContext.broadcast(
-            self._per_block(
-                lambda block: _outline(block, beta),
-                f"block int, time {time_type}, sums array<double>",
-            )
-        )
+        schema = f"block int, times array<{time_type}>, sums array<array<double>>"
+        outlines = self._per_block(lambda block: _outline(block, beta), schema)
+        carries = self.blocks.sparkSession.sparkContext.broadcast(_carries(outlines))
         parts = self._per_block(
-            lambda block: _efron_terms(block, outlines.value, beta),
+            lambda block: _efron_terms(block, *carries.value[block[BLOCK][0].as_py()], beta),
             "value double, score array<double>, information array<double>",
         )
-        outlines.destroy()
+        carries.destroy()
         return Evaluation(
             float(parts["value"].to_numpy().sum()),
             to_matrix(parts["score"]).sum(axis=0),
@@ -109,55 +117,74 @@ class PartialLikelihood:
 
 
 def _time_sums(block: pa.Table, beta: np.ndarray) -> _TimeSums:
-    x, event = to_matrix(block["x"]), block["event"].to_numpy()
-    hazard, extended = np.exp(x @ beta), [1.0, *x.T]
+    x, event, weights = to_matrix(block["x"]), block["event"].to_numpy(), block["weight"].to_numpy()
+    hazard, extended = weights * np.exp(x @ beta), [1.0, *x.T]
     moments = (weight * a * b for weight, a, b in product([hazard, hazard * event], extended, extended))
-    return _TimeSums.merged(block["time"].to_numpy(), chain([event], moments))
+    return _TimeSums.merged(block["time"].to_numpy(), chain([weights * event], moments))
 
 
 def _outline(block: pa.Table, beta: np.ndarray) -> pa.RecordBatch:
     outline = _time_sums(block, beta).outline()
-    numbers = pa.repeat(block[BLOCK][0], len(outline.times))
-    return pa.record_batch(
-        {"block": numbers, "time": outline.times, "sums": from_matrix(outline.sums)}
-    )
+    number = pa.repeat(block[BLOCK][0], 1)
+    return pa.record_batch({"block": number, "times": [outline.times], "sums": [outline.sums.tolist()]})
+
+
+def _carries(outlines: pa.Table) -> dict[int, tuple[tuple, bool]]:
+    """Per block: the outline of all later ones together, and whether its first time began in an earlier one."""
+    outlines, carries, later = outlines.sort_by("block").to_pylist(), {}, None
+    for place, outline in reversed(list(enumerate(outlines))):
+        own = _TimeSums(np.array(outline["times"]), np.array(outline["sums"]))
+        later = later or _TimeSums(own.times[:0], own.sums[:0])
+        continues = place > 0 and outlines[place - 1]["times"][-1] == own.times[0]
+        carries[outline["block"]] = (later.times, later.sums), continues
+        later = own.followed_by(later.times, later.sums).outline()
+    return carries
+
 
+def _efron_terms(block: pa.Table, later: tuple, continues: bool, beta: np.ndarray) -> pa.RecordBatch:
+    """This block's share of the likelihood: its events' own hazards, and the risk sets of the times it begins.
 
-def _efron_terms(block: pa.Table, outlines: pa.Table, beta: np.ndarray) -> pa.RecordBatch:
-    """This block's share of the likelihood: one term for each of its events."""
+    The k-th of d tied events sees k/d of their hazard removed. The mean moments of what is left are those of
+    the events, plus a factor that rises with k times how far the whole risk set's differ from them.
+    """
     own = _time_sums(block, beta)
-    offsets = outlines["block"].to_numpy() - block[BLOCK][0].as_py()
-    times, sums = outlines["time"].to_numpy(), to_matrix(outlines["sums"])
-    whole = _TimeSums.merged(
-        np.concatenate([own.times, times[offsets != 0]]), np.vstack([own.sums, sums[offsets != 0]]).T
-    )
-    tied_events, (leaving, failing) = whole.sums[:, 0], np.hsplit(whole.sums[:, 1:], 2)
-    at_risk = np.cumsum(leaving[::-1], axis=0)[::-1]
-
-    # The k-th of d tied events, counting from 0 across blocks, sees k/d of their hazard removed.
-    event = block["event"].to_numpy()
-    event_times = np.sort(block["time"].to_numpy()[event])
-    tied_in_earlier_blocks = sums[(offsets < 0) & (times == own.times[0]), 0].sum()
-    rank = np.arange(len(event_times)) - np.searchsorted(event_times, event_times)
-    rank = rank + tied_in_earlier_blocks * (event_times == own.times[0])
-    places = np.searchsorted(whole.times, event_times)
-    removed = rank / tied_events[places]
-
-    square = (-1, len(beta) + 1, len(beta) + 1)
-    at_risk, failing = at_risk.reshape(square), failing.reshape(square)
-    first_moments = at_risk[places, 0] - removed[:, None] * failing[places, 0]
-    hazard, means = first_moments[:, 0], first_moments[:, 1:] / first_moments[:, :1]
-
-    def second_moments(weights: np.ndarray, moments: np.ndarray) -> np.ndarray:
-        return np.tensordot(np.bincount(places, weights, len(moments)), moments[:, 1:, 1:], 1)
-
-    spread = second_moments(1 / hazard, at_risk) - second_moments(removed / hazard, failing)
-    information = spread - means.T @ means
-    observed = to_matrix(block["x"])[event].sum(axis=0)
+    whole = own.followed_by(*later).sums
+    leaving, failing = np.moveaxis(whole[:, 1:].reshape(len(whole), 2, len(beta) + 1, -1), 1, 0)
+    places = np.flatnonzero(whole[int(continues) : len(own.times), 0]) + int(continues)
+    events, at_risk, failing = whole[places, 0], np.cumsum(leaving[::-1], axis=0)[::-1][places], failing[places]
+    logarithms, factors, squares = tied_factor_sums(events, events * at_risk[:, 0, 0] / failing[:, 0, 0])
+
+    of_events = failing / failing[:, :1, :1]
+    excess = at_risk / at_risk[:, :1, :1] - of_events
+    moments = np.tensordot(events, of_events, 1) + np.tensordot(factors, excess, 1)
+    means, shifts = of_events[:, 0, 1:], excess[:, 0, 1:]
+    products = (events * means.T + factors * shifts.T) @ means + (factors * means.T + squares * shifts.T) @ shifts
+    observed = (block["weight"].to_numpy() * block["event"].to_numpy()) @ to_matrix(block["x"])
     return pa.record_batch(
         {
-            "value": [observed @ beta - np.log(hazard).sum()],
-            "score": [observed - means.sum(axis=0)],
-            "information": [information.ravel()],
+            "value": [observed @ beta - events @ np.log(at_risk[:, 0, 0]) + logarithms.sum()],
+            "score": [observed - moments[0, 1:]],
+            "information": [(moments[1:, 1:] - products).ravel()],
         }
     )
+
+
+def tied_factor_sums(events: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Over ``size / (size - k)`` for ``k`` below ``events``: the sums of its logarithm, of it and of its square.
+
+    The greatest ``SINGLE_TERMS`` are added up, and any others follow from the Euler-Maclaurin formula.
+    """
+    sums, least, going_on = np.zeros((3, len(events))), (sizes - events).clip(0) + 1, np.arange(len(events))
+    for term in range(int(min(events.max(initial=0), SINGLE_TERMS))):
+        factors = sizes[going_on] / (least[going_on] + term)
+        sums[:, going_on] += np.log(factors), factors, factors**2
+        going_on = going_on[events[going_on] > term + 1]
+
+    size, count, low = sizes[going_on], events[going_on] - SINGLE_TERMS, least[going_on] + SINGLE_TERMS - 0.5
+    high, growth = low + count, np.log1p(count / low)
+    sums[:, going_on] += (
+        count * (1 + np.log(size / high)) - low * growth + (1 / high - 1 / low) / 24,
+        size * (growth + (high**-2 - low**-2) / 24),
+        size**2 * (count / (low * high) + (high**-3 - low**-3) / 12),
+    )
+    return sums
