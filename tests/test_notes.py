@@ -5,10 +5,13 @@ import random
 
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, table
 from wardlens.notes import entities, matching, negation, sentiment, signals
+from wardlens.notes.literals import candidate_pairs, required_literals
 
 TOKEN = regex.compile(r"(?:[\p{L}\p{Nd}]|(?<=\p{Nd})\.(?=\p{Nd}))+")
 PHRASES = ["a", "A b", "a-b", "b cc", "cc a b", "a a", "é 1.5", "hypotension", "cc hypotension", "--"]
@@ -228,3 +231,43 @@ def test_signals_roll_up_to_admissions(spark):
         signals.admission_signals(notes, lexicon, admissions),
         [(1, 1, 2, (1 / 4 - 7 / 8) / 2, 1, 3), (2, 0, 0, None, 0, 0)],
     )
+
+
+@pytest.mark.parametrize(
+    ("pattern", "literals"),
+    [
+        (r"[0-9]+ ?(?:mg|mL|units?)", ["mg", "ml", "unit"]),
+        (r"dr\. [a-z]+", ["dr. "]),
+        (r"(?:severe )?(sepsis|septic)", ["sep"]),
+        (r"fever|[0-9]+", []),
+        (r"x*", []),
+        (r"\p{L}ose", []),
+        (r"[a-c[x]]yz", []),
+        (r"(?x)a b", []),
+    ],
+)
+def test_required_literals(pattern, literals):
+    assert required_literals(pattern) == literals
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"abB.|", "a?", "b+", "(a|bb)", "(?:ab)*", "(?:a|)", "(?!ab)"])), st.text("abB"))
+def test_every_match_holds_a_required_literal(pieces, text):
+    literals, found = required_literals("".join(pieces)), regex.search("".join(pieces), text)
+    assert not found or not literals or any(literal in found[0].lower() for literal in literals)
+
+
+def test_thousands_of_patterns_meet_only_the_notes_that_may_match(spark, as_if_large):
+    draw = random.Random(0)
+    drugs = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(1_200)]
+    patterns = [*(f"{drug}s? [0-9]+" for drug in drugs), "[0-9]{2}", "(broken", "ris?k|q"]
+    texts = [f"é {draw.choice(drugs).upper()} 50, {draw.choice(drugs)}s 5." for _ in range(40)] + ["RIſK", "", None]
+    notes = notes_of(spark, texts).select("note_id", "text")
+    listed = frame(spark, "entry_id long, label string, phrase string", [(n, "X", p) for n, p in enumerate(patterns)])
+    compiled = {key: regex.compile(pattern, regex.I) for key, pattern in enumerate(patterns) if pattern != "(broken"}
+    searches = ((note, key, one.finditer(text or "")) for note, text in enumerate(texts) for key, one in compiled.items())
+    expected = [(note, *found.span(), found[0], key, "X") for note, key, matches in searches for found in matches]
+    assert_rows(matching.pattern_spans(notes, listed, ignore_case=True), expected)
+
+    indexed = frame(spark, "entry_id long, literals array<string>", [(key, [drug]) for key, drug in enumerate(drugs)])
+    assert 80 <= candidate_pairs(notes, indexed).count() < 100

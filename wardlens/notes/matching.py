@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import TOKEN, lower_case, split_tokens, tokenize
-from wardlens.notes.corpus import pool_findings
+from wardlens.notes.corpus import pool_findings, with_findings
+from wardlens.notes.literals import candidate_pairs, folded, required_literals
 from wardlens.operators.joins import lookup_join, with_true_size
+from wardlens.operators.summaries import union_all
 from wardlens.sources.hospital import first_entries
 from wardlens.sources.storage import stage
 
@@ -26,6 +28,10 @@ MATCH_COLUMNS = ["note_id", "start", "end", "text", "entry_id", "label"]
 PATTERNS_PER_PASS = 1_000
 SEGMENT_TOKENS = 32
 
+_PATTERNS_PER_TABLE = 100_000
+_PATTERN_SCHEMA = "entry_id long, label string, phrase string, literals array<string>"
+_SEARCHES = "array<struct<entry_id: long, label: string, parts: array<string>>>"
+
 # A token together with whatever separates it from the token before.
 _PIECE = r"\G[^\p{L}\p{Nd}]*+" + TOKEN
 # Unicode reserves this non-character for a program's own use; here it fences matches off.
@@ -126,30 +132,55 @@ def _match_runs(
 def pattern_spans(notes: DataFrame, patterns: DataFrame, ignore_case: bool = False) -> DataFrame:
     """The non-empty matches of each regular expression, searched on its own from left to right.
 
-    Spans are counted in code points. Invalid patterns are logged and skipped. Each pattern is part of
-    the plan, so that it is compiled once; a long list is searched ``PATTERNS_PER_PASS`` at a time.
+    Spans are counted in code points. Invalid patterns are logged and skipped. A pattern runs only on the notes
+    that hold one of its required literals. Up to ``PATTERNS_PER_PASS`` patterns become part of the plan. A longer
+    list is joined to the notes through an index of its literals, with the same result. Only patterns without
+    any literal have to see every note, and are searched that many at a time.
     """
     listed, flags = patterns.select("entry_id", "label", "phrase"), "(?iu)" if ignore_case else ""
+    spark = notes.sparkSession
+    notes = notes.select("note_id", F.replace("text", F.lit(_FENCE), F.lit("\N{REPLACEMENT CHARACTER}")).alias("text"))
     if len(few := listed.take(PATTERNS_PER_PASS + 1)) <= PATTERNS_PER_PASS:
-        return _search_patterns(notes, few, flags)
-    passes = batched(listed.toLocalIterator(), PATTERNS_PER_PASS)
-    return reduce(pool_findings, (stage(_search_patterns(notes, rows, flags), "matches") for rows in passes))
+        return _search_in_plan(notes, _usable_patterns(spark, few), flags)
+
+    batches = (_usable_patterns(spark, rows) for rows in batched(listed.toLocalIterator(), _PATTERNS_PER_TABLE))
+    usable = union_all(stage(spark.createDataFrame(rows, _PATTERN_SCHEMA), "patterns") for rows in batches)
+    passes = batched(usable.where(F.size("literals") == 0).toLocalIterator(), PATTERNS_PER_PASS)
+    unindexed = (stage(_search_in_plan(notes, rows, flags), "matches") for rows in passes)
+    return reduce(pool_findings, unindexed, _search_candidates(notes, usable, flags))
+
+
+def _usable_patterns(spark: SparkSession, rows: Sequence[Row]) -> list[Row]:
+    """The valid patterns, each with its ``literals``."""
+    spelled = batched((row for row in rows if row.phrase is not None), PATTERNS_PER_PASS)
+    valid = (row for some in spelled for row in _valid_patterns(spark, some))
+    return [Row(**row.asDict(), literals=required_literals(row.phrase)) for row in valid]
+
+
+def _fenced_parts(regex: Column) -> Column:
+    """The text in parts that alternate between unmatched and matched."""
+    return F.split(F.regexp_replace("text", regex, F.lit(f"{_FENCE}$0{_FENCE}")), _FENCE)
 
 
-def _search_patterns(notes: DataFrame, rows: Sequence[Row], flags: str) -> DataFrame:
+def _search_in_plan(notes: DataFrame, patterns: Sequence[Row], flags: str) -> DataFrame:
     def search(pattern: Row) -> Column:
-        fenced = F.regexp_replace("text", flags + _guarded(pattern), f"{_FENCE}$0{_FENCE}")
-        entry_id, label = F.lit(pattern.entry_id).cast("bigint"), F.lit(pattern.label).cast("string")
-        return F.struct(entry_id, label, F.split(fenced, _FENCE))
+        holds = [F.col("folded").contains(literal) for literal in pattern.literals] or [F.lit(True)]
+        parts = F.when(F.greatest(F.lit(False), *holds), _fenced_parts(F.lit(flags + _guarded(pattern.phrase))))
+        return F.struct(F.lit(pattern.entry_id).cast("bigint"), F.lit(pattern.label).cast("string"), parts)
 
-    searches = F.array(*map(search, _valid_patterns(notes.sparkSession, rows))).cast(
-        "array<struct<entry_id: bigint, label: string, parts: array<string>>>"
-    )
-    unfenced = F.replace("text", F.lit(_FENCE), F.lit("\N{REPLACEMENT CHARACTER}"))
-    # The parts alternate between unmatched and matched text.
+    searches = F.array(*map(search, patterns)).cast(_SEARCHES)
+    return _spans(notes.withColumn("folded", folded(F.col("text"))).select("note_id", F.inline(searches)))
+
+
+def _search_candidates(notes: DataFrame, patterns: DataFrame, flags: str) -> DataFrame:
+    pairs = lookup_join(candidate_pairs(notes, patterns), patterns.drop("literals"), ["entry_id"], sample_by="note_id")
+    parts = _fenced_parts(F.format_string(flags + _guarded("%s"), "phrase")).alias("parts")
+    return _spans(with_findings(notes, pairs, "inner").select("note_id", "entry_id", "label", parts))
+
+
+def _spans(searched: DataFrame) -> DataFrame:
     parts = (
-        notes.select("note_id", unfenced.alias("text"))
-        .select("note_id", F.inline(searches))
+        searched.select("note_id", "entry_id", "label", F.explode(F.array("parts")).alias("parts"))
         .where(F.array_size("parts") > 1)
         .select("note_id", "entry_id", "label", F.posexplode("parts").alias("place", "part"))
         .withColumn("text", F.when(F.col("place") % 2 == 1, F.col("part")))
@@ -163,13 +194,13 @@ def _search_patterns(notes: DataFrame, rows: Sequence[Row], flags: str) -> DataF
     )
 
 
-def _guarded(pattern: Row) -> str:
-    return f"(?:{pattern.phrase}){_NOT_MID_CHARACTER}"
+def _guarded(pattern: str) -> str:
+    return f"(?:{pattern}){_NOT_MID_CHARACTER}"
 
 
 def _valid_patterns(spark: SparkSession, patterns: Sequence[Row]) -> list[Row]:
     """The patterns that Spark's regex engine accepts, found by halving any set that it rejects."""
-    trials = [F.lit("").rlike(regex) for row in patterns for regex in (row.phrase, _guarded(row))]
+    trials = [F.lit("").rlike(regex) for row in patterns for regex in (row.phrase, _guarded(row.phrase))]
     try:
         spark.sql("VALUES (0)").select(F.array(*trials)).collect()
     except SparkRuntimeException as error:
