@@ -1,15 +1,19 @@
 """The measurement matrix, windows and features on examples worked out by hand."""
 
+import re
 from dataclasses import replace
 from math import nan, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, rows_of, settings, table
-from wardlens.measurements.features import windowed_features
+from wardlens.measurements.features import admission_features, windowed_features
 from wardlens.measurements.matrix import item_matrix, listed_item_matrix, with_item_columns
 from wardlens.measurements.readings import Readings
+from wardlens.measurements.store import open_readings, store_readings
 from wardlens.measurements.windows import window_stats
+from wardlens.sources.hospital import Hospital, MissingInputError
 
 COLUMNS = "subject_id hadm_id charttime itemid valuenum"
 
@@ -81,3 +85,28 @@ def test_values_are_carried_across_blocks_and_batches_but_not_admissions(spark,
             item_matrix(readings, fill="forward"),
             [(*row[:3], [row[4], value]) for row, value in zip(steady, carried)],
         )
+
+
+def test_stored_readings_give_the_same_features_without_being_shuffled(spark, rough_folder, tmp_path, capsys):
+    hospital, folder = Hospital(spark, rough_folder), f"{tmp_path}/it's stored"
+    with pytest.raises(MissingInputError):
+        open_readings(spark, folder)
+    plain = Readings(hospital.chartevents, hospital.labevents)
+    for buckets in (3, 16):
+        store_readings(plain, folder, buckets)
+    stored = open_readings(spark, folder)
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+    def results(readings):
+        tables = (features(readings, hospital.admissions.withColumn("age", F.lit(1))) for features in builders)
+        return [item_matrix(readings), *(table.rows for table in tables)]
+
+    builders = admission_features, windowed_features
+    for from_store, direct in zip(results(stored), results(plain)):
+        from_store.explain()
+        plan = capsys.readouterr().out
+        assert "Bucketed: true" in plan and not re.search(r"Exchange hashpartitioning\([^)]*charttime", plan)
+        assert_rows(from_store, rows_of(direct))
+    busiest = stored.rows.where("hadm_id = 20000000").select(F.input_file_name().alias("file"), "charttime")
+    times = [count for _, count in rows_of(busiest.distinct().groupBy("file").count())]
+    assert max(times) < 0.12 * sum(times)

@@ -46,7 +46,7 @@ def _sparse_rows(readings: Readings) -> DataFrame:
     is_listed = F.col("slot") != UNLISTED
     entry = F.when(is_listed, F.struct("slot", F.array("value").alias("values")))
     # A time now has at most one cell per item, and cells are cheaper to shuffle than partial lists.
-    return cells.repartition(*TIME_KEY).groupBy(*TIME_KEY).agg(
+    return readings.by_time(cells).groupBy(*TIME_KEY).agg(
         F.sort_array(F.collect_list(entry)).alias("entries"),
         F.sum(F.when(is_listed, 0).otherwise(F.col("readings"))).alias("unlisted_readings"),
     )

@@ -74,6 +74,10 @@ class Readings:
         joined = self.rows.join(F.broadcast(table), ["source", "itemid"], "left")
         return joined.drop("source", "itemid").fillna({"slot": UNLISTED})
 
+    def by_time(self, derived: DataFrame) -> DataFrame:
+        """Rows derived from the readings, with those of one admission and time in one partition."""
+        return derived.repartition(*TIME_KEY)
+
 
 def dictionary_items(d_codes: DataFrame) -> list[Item]:
     """The chart and lab items of the dictionary, in the order of its entries."""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.measurements import features, matrix, readings, windows
+from wardlens.measurements import features, matrix, readings, store, windows
 from wardlens.operators import imputation
 from wardlens.sources.hospital import Hospital
+from wardlens.sources.storage import scratch_folder
 
 
 def measurement_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +15,14 @@ def measurement_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.measurement_matrix(measured, hospital.admissions)
 
 
+def stored_measurement_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the readings in buckets, and build the measurement matrix from there without shuffling them."""
+    hospital = Hospital(spark, folder)
+    measured = readings.Readings(hospital.chartevents, hospital.labevents)
+    stored = store.store_readings(measured, scratch_folder(spark, "readings"))
+    return matrix.measurement_matrix(stored, hospital.admissions)
+
+
 def measurement_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The measurement matrix with one named column per item."""
     hospital = Hospital(spark, folder)

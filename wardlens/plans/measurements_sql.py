@@ -138,3 +138,5 @@ FROM (SELECT *, unnest((SELECT list(place) FROM listed)) AS place FROM times)
 LEFT JOIN cells USING (subject_id, hadm_id, charttime, place)
 GROUP BY ALL
 """
+
+STORED_MEASUREMENT_MATRIX = MEASUREMENT_MATRIX
