@@ -169,3 +169,23 @@ def test_ready_made_prompts_cover_every_patient(spark, tiny_folder, query, each,
     rows = query(spark, tiny_folder).collect()
     assert len(rows) == each * spark.read.parquet(f"{tiny_folder}/patients.parquet").count()
     assert all(mark in row.prompt for row in rows)
+
+
+@pytest.mark.parametrize("tasks", [1, 7, 20])
+def test_all_tasks_together_keep_to_the_rate(spark, tmp_path, tasks):
+    model = LanguageModel(lambda: lambda prompt: repr(time.time()), concurrency=8, requests_per_second=40)
+    prompts = spark.range(60).withColumn("prompt", F.lit("ask"))
+    answered = generate_responses(prompts, model, str(tmp_path), tasks=tasks)
+    times = sorted(float(response) for _, _, response in rows_of(answered))
+    assert len(times) == 60
+    assert min(later - earlier for earlier, later in zip(times, times[30:])) > 30 / 40 - 0.2
+
+
+def test_abandoned_calls_use_up_requests(spark):
+    def connect():
+        return lambda prompt: time.sleep(4) if prompt == "hang" else repr(time.time())
+
+    model = LanguageModel(connect, timeout_seconds=0.05, requests_per_second=10)
+    prompts = frame(spark, "prompt string", [("hang",)] * 2 + [("ask",)] * 6).coalesce(1)
+    first, *_, last = (float(answer) for (answer,) in rows_of(prompts.select(model.respond("prompt", tasks=1)))[2:])
+    assert last - first > 2 * 5 / 10

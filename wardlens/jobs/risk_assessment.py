@@ -22,13 +22,13 @@ def generate_responses(
 
     A row that is already stored is not sent again, and reading the result makes no calls. Only a
     task or part that is lost before its commit repeats its calls. The model sees at most ``tasks``
-    times its concurrency calls at once.
+    times its concurrency calls at once, and no more per second than it allows.
     """
     prompts = materialize(prompts)
     tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
 
     def send(part: DataFrame) -> DataFrame:
-        return part.repartition(tasks, *part.columns).withColumn("response", model.respond("prompt"))
+        return part.repartition(tasks, *part.columns).withColumn("response", model.respond("prompt", tasks))
 
     table = f"{output_folder}/responses"
     stored = process_once(prompts, prompts.columns, send, table, prompts_per_part)

@@ -3,17 +3,19 @@
 import logging
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
 from threading import Thread
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import recode
 from wardlens.functions.text import lower_case
+from wardlens.prompts.budget import TokenBucket
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +33,9 @@ class LanguageModel:
     Credentials belong inside ``connect``, where they are read on the executor. Each task keeps
     up to ``concurrency`` calls in flight. A failed call is tried ``attempts`` times in all, with
     waits that double from ``backoff_seconds``. A call counts as failed after ``timeout_seconds``.
+
+    All tasks together start at most ``requests_per_second`` calls, repeated ones included. A call that
+    is given up on still loads the model, so it costs a request for every further timeout that it lasts.
     """
 
     connect: Callable[[], Client]
@@ -38,13 +43,19 @@ class LanguageModel:
     attempts: int = 1
     backoff_seconds: float = 1.0
     timeout_seconds: float = 120.0
+    requests_per_second: float | None = None
+
+    def respond(self, prompt: Column | str, tasks: int | None = None) -> Column:
+        """The model's answer, or ``FAILED_RESPONSE``; one failed call never affects another.
 
-    def respond(self, prompt: Column | str) -> Column:
-        """The model's answer, or ``FAILED_RESPONSE``; one failed call never affects another."""
+        A limit on requests is shared out among the ``tasks``, the partitions of the prompts.
+        """
+        if self.requests_per_second is not None and not (tasks and self.requests_per_second > 0):
+            raise ValueError("A limit on requests must be positive, and needs the number of tasks that share it.")
 
         @F.arrow_udf("string")
         def responses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ask = partial(self._ask, self.connect())
+            ask = partial(self._ask, self.connect(), self._token_source(tasks))
             with ThreadPoolExecutor(self.concurrency) as pool:
                 for batch in batches:
                     yield pa.array(pool.map(ask, batch.to_pylist()), pa.string())
@@ -52,20 +63,25 @@ class LanguageModel:
         # Marked so that the optimizer never evaluates it twice for one row.
         return responses.asNondeterministic()(prompt)
 
-    def _ask(self, client: Client, prompt: str) -> str:
+    def _token_source(self, tasks: int | None) -> Callable[[], None]:
+        if self.requests_per_second is None:
+            return lambda: None
+        return TokenBucket(self.requests_per_second, TaskContext.get().partitionId(), tasks).take
+
+    def _ask(self, client: Client, take_token: Callable[[], None], prompt: str) -> str:
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
                 # Fails for an answer that is no text, or not valid Unicode.
-                return _call_within(self.timeout_seconds, client, prompt).encode().decode()
+                return _call_within(self.timeout_seconds, client, take_token, prompt).encode().decode()
             except Exception as error:
                 # The error's message may quote the prompt, which is patient data.
                 logger.info("A language model call failed with %s.", type(error).__name__)
         return FAILED_RESPONSE
 
 
-def _call_within(seconds: float, client: Client, prompt: str) -> str:
+def _call_within(seconds: float, client: Client, take_token: Callable[[], None], prompt: str) -> str:
     """A running call cannot be cancelled, so it gets a thread that can be left behind."""
     answer = Future()
 
@@ -75,8 +91,15 @@ def _call_within(seconds: float, client: Client, prompt: str) -> str:
         except Exception as error:
             answer.set_exception(error)
 
+    def charge_while_running() -> None:
+        while wait([answer], seconds).not_done:
+            take_token()
+
+    take_token()
     Thread(target=call, daemon=True).start()
-    return answer.result(seconds)
+    if wait([answer], seconds).not_done:
+        Thread(target=charge_while_running, daemon=True).start()
+    return answer.result(0)
 
 
 def risk_level(response: Column | str) -> Column:
