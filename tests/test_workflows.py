@@ -12,6 +12,7 @@ import pytest
 from tests.support import assert_rows, rows_of
 from tests.variants import write_variant
 from wardlens import cli
+from wardlens.jobs.record_audit import CHECKS, FINDINGS, audit_records
 from wardlens.jobs.stay_scoring import train_stay_model
 from wardlens.plans import cohort, embeddings, measurements, models, notes, preparation, runs, survival
 from wardlens.session import concurrently
@@ -142,3 +143,35 @@ def test_ready_made_models_and_estimates_give_one_finite_row_per_key(spark, tiny
     for (query, key), rows in zip(keys.items(), results):
         assert len(rows) and not rows.duplicated(key).any(), query.__name__
         assert np.isfinite(rows.select_dtypes("number")).all(axis=None), query.__name__
+
+
+def test_the_audit_sums_up_its_findings_and_replaces_earlier_ones(spark, tiny_folder, empty_folder, tmp_path):
+    folder = write_variant(tiny_folder, tmp_path, lambda name, rows: rows[5:] if name == "patients" else rows)
+    stored = audit_records(spark, folder, f"{tmp_path}/audit")
+    counts = Counter((name, finding) for name, _, _, findings in rows_of(stored["findings"]) for finding in findings)
+    assert {finding for _, finding in counts} == set(FINDINGS)
+    checked = {name: len(read(folder, name)[0].unique()) for name in CHECKS}
+    assert_rows(stored["summary"], [(name, checked[name], *(counts[name, one] for one in FINDINGS)) for name in CHECKS])
+
+    stored = audit_records(spark, empty_folder, f"{tmp_path}/audit")
+    assert stored["findings"].count() == 0
+    assert_rows(stored["summary"], [(name, *[0] * 7) for name in CHECKS])
+
+
+def test_the_text_study_covers_the_cohorts_notes_and_no_others(spark, tiny_folder, empty_folder, tmp_path):
+    coded = set(read(tiny_folder, "diagnoses_icd").filter(pc.field("icd9_code") == "99591")["hadm_id"].to_pylist())
+
+    def only_the_cohort(name, rows):
+        return [row for row in rows if row["hadm_id"] in coded] if name == "noteevents" else rows
+
+    folder = write_variant(tiny_folder, tmp_path, only_the_cohort)
+    items, nothing = concurrently(spark, lambda tables: runs.cohort_text_run(spark, tables), [tiny_folder, empty_folder])
+    assert (nothing.dtypes, nothing.count()) == (items.dtypes, 0)
+    of_notes = items.where("kind = 'note'").withColumn("item", items.item.cast("long"))
+    assert_rows(of_notes.select(items.columns[1:7]), rows_of(runs.note_annotation_run(spark, folder)))
+    embedded = embeddings.whole_note_embeddings(spark, folder).drop("tokens_used")
+    assert_rows(of_notes.select("item", "embedding"), rows_of(embedded))
+    words = embeddings.vocabulary(spark, folder).drop("rank")
+    assert_rows(items.where("kind = 'word'").select("item", "frequency", "labelled"), rows_of(words))
+    rows = items.toArrow().to_pandas()
+    assert (np.isfinite(rows.x + rows.y) == (rows.embedding.notna() | rows.vector.notna())).all()

@@ -5,10 +5,12 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.cohorts import SEPSIS, SEPSIS_CODE, Search, search_records
+from wardlens.cohorts import SEPSIS, SEPSIS_CODE, Search, described_stays, search_records
+from wardlens.embeddings.words import similar_words, word_vectors
 from wardlens.jobs import (
     chart_tables,
     cohort_extract,
@@ -17,12 +19,15 @@ from wardlens.jobs import (
     model_evaluation,
     mortality_scoring,
     note_annotation,
+    record_audit,
     risk_assessment,
     sorted_export,
     stay_scoring,
+    text_study,
 )
-from wardlens.models.mortality import CATEGORIES, LEAK_FREE_CATEGORIES, MAX_DEPTH
-from wardlens.models.network import REPLICAS
+from wardlens.measurements import store
+from wardlens.measurements.readings import Readings
+from wardlens.models.mortality import CATEGORIES, LEAK_FREE_CATEGORIES
 from wardlens.operators.named_sql import run_sql
 from wardlens.plans.dates import DEATHS_KNOWN_UNTIL, TRAINING_CUTOFF
 from wardlens.plans.prompts import risk_cases
@@ -41,6 +46,7 @@ from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.storage import exists, write_table
 from wardlens.streaming import lab_counts, measurements, note_signals, timeline
 from wardlens.streaming.runner import Destination, read_arrivals
+from wardlens.survival import discharge
 
 
 def query(spark: SparkSession, name: str, tables: str, *, output: str = "") -> DataFrame:
@@ -101,6 +107,11 @@ def infer_types(
     return infer_export_types(spark, exports, only)
 
 
+def audit(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Store the records with broken links, unknown codes, reversed times or repeats, and a summary per table."""
+    return record_audit.audit_records(spark, tables, output)["summary"].orderBy("table_name")
+
+
 def search(
     spark: SparkSession,
     tables: str,
@@ -129,8 +140,8 @@ def cohort_models(
     output: str,
     *,
     code: str = SEPSIS_CODE,
-    max_depth: int = MAX_DEPTH,
-    replicas: int = REPLICAS,
+    max_depth: int | None = None,
+    replicas: int | None = None,
 ) -> DataFrame:
     """Train and test the forest and both networks on the stored extracts of one code."""
     models = cohort_studies.train_cohort_models(spark, extracts, output, code, max_depth, replicas)
@@ -142,6 +153,12 @@ def cohort_survival(spark: SparkSession, extracts: str, output: str, *, code: st
     return cohort_studies.survival_cells(cohort_studies.study_cohort_survival(spark, extracts, output, code))
 
 
+def cohort_text(spark: SparkSession, extracts: str, lexicon: str, output: str, *, code: str = SEPSIS_CODE) -> DataFrame:
+    """Run the whole text study on the stored note extract of one code, with the word lists at LEXICON."""
+    results = text_study.study_cohort_text(spark, extracts, spark.read.parquet(lexicon), output, code)
+    return text_study.study_items(results)
+
+
 def reports(spark: SparkSession, tables: str, output: str, *, diagnosis: str = SEPSIS) -> DataFrame:
     """Store the ten cohort reports of one admitting diagnosis; resumes a stopped run."""
     stored = cohort_reports.run_cohort_reports(spark, tables, output, diagnosis)
@@ -161,23 +178,43 @@ def export_readings(spark: SparkSession, tables: str, output: str) -> DataFrame:
     return sorted_export.export_sorted(Hospital(spark, tables).chartevents, output, "chartevents")
 
 
+def store_readings(spark: SparkSession, tables: str, output: str, *, buckets: int | None = None) -> None:
+    """Store the chart and lab readings bucketed by admission and time, for feature jobs that do not shuffle them."""
+    hospital = Hospital(spark, tables)
+    store.store_readings(Readings(hospital.chartevents, hospital.labevents), output, buckets)
+
+
+def forecast_discharge(spark: SparkSession, tables: str, output: str, *, horizon_days: float = 7.0) -> DataFrame:
+    """Forecast each ICU patient's median days to discharge, and chance of being in hospital at the horizon."""
+    hospital = Hospital(spark, tables)
+    stays = described_stays(hospital.icustays, hospital.admissions, hospital.patients)
+    return write_table(discharge.forecast_discharge(stays, horizon_days), output, "discharge_forecast")
+
+
 def evaluate_mortality(
-    spark: SparkSession, tables: str, output: str, *, no_leak: bool = False, max_depth: int = MAX_DEPTH
+    spark: SparkSession, tables: str, output: str, *, no_leak: bool = False, max_depth: int | None = None
 ) -> DataFrame:
     """Train and test the mortality forest; --no-leak leaves the discharge location out."""
     categories = LEAK_FREE_CATEGORIES if no_leak else CATEGORIES
     return model_evaluation.evaluate_mortality(spark, tables, output, categories, max_depth)["test_report"]
 
 
+def review_forest(spark: SparkSession, tables: str, output: str, *, no_leak: bool = False) -> DataFrame:
+    """Grow the mortality forest on all labelled stays, and store its nodes and its features' importances."""
+    categories = LEAK_FREE_CATEGORIES if no_leak else CATEGORIES
+    stored = model_evaluation.review_mortality_forest(spark, tables, output, categories)
+    return stored["importances"].orderBy("share", ascending=False)
+
+
 def evaluate_stay(
-    spark: SparkSession, tables: str, output: str, *, windowed: bool = False, replicas: int = REPLICAS
+    spark: SparkSession, tables: str, output: str, *, windowed: bool = False, replicas: int | None = None
 ) -> DataFrame:
     """Train and test a length-of-stay network; --windowed uses the first three days."""
     return model_evaluation.evaluate_stay_length(spark, tables, output, windowed, replicas)["test_metrics"]
 
 
 def train_mortality(
-    spark: SparkSession, tables: str, model: str, *, before: str = TRAINING_CUTOFF, max_depth: int = MAX_DEPTH
+    spark: SparkSession, tables: str, model: str, *, before: str = TRAINING_CUTOFF, max_depth: int | None = None
 ) -> None:
     """Train the mortality forest on past stays and store it in the folder MODEL."""
     mortality_scoring.train_mortality_model(spark, tables, model, before, max_depth)
@@ -189,7 +226,7 @@ def score_mortality(spark: SparkSession, tables: str, model: str, output: str) -
 
 
 def train_stay(
-    spark: SparkSession, tables: str, model: str, *, before: str = TRAINING_CUTOFF, replicas: int = REPLICAS
+    spark: SparkSession, tables: str, model: str, *, before: str = TRAINING_CUTOFF, replicas: int | None = None
 ) -> None:
     """Train a length-of-stay network on past admissions and store it in the folder MODEL."""
     stay_scoring.train_stay_model(spark, tables, model, before, replicas)
@@ -215,6 +252,12 @@ def annotate(
     return note_annotation.annotation_counts(stored)
 
 
+def learn_words(spark: SparkSession, notes: str, output: str, *, frequent_share: float | None = None) -> DataFrame:
+    """Store each word's vector and its ten most similar words; --frequent-share 0.001 thins out common words."""
+    vectors = word_vectors(spark.read.parquet(notes), frequent_share=frequent_share)
+    return write_table(similar_words(vectors), output, "similar_words").select("word", "neighbors")
+
+
 def model_entities(spark: SparkSession, notes: str, loader: str, output: str) -> DataFrame:
     """Run the entity model that LOADER, given as module:function, returns over all notes."""
     load = pkgutil.resolve_name(loader)
@@ -237,10 +280,12 @@ def assess_risk(
     concurrency: int = 4,
     attempts: int = 3,
     timeout_seconds: float = LanguageModel.timeout_seconds,
+    requests_per_second: float | None = None,
     prompts_per_part: int = risk_assessment.PROMPTS_PER_PART,
 ) -> DataFrame:
     """Ask the client that CONNECT, given as module:function, returns for each diabetes risk."""
-    model = LanguageModel(pkgutil.resolve_name(connect), concurrency, attempts, timeout_seconds=timeout_seconds)
+    limits = {"timeout_seconds": timeout_seconds, "requests_per_second": requests_per_second}
+    model = LanguageModel(pkgutil.resolve_name(connect), concurrency, attempts, **limits)
     cases = risk_cases(spark, tables)
     if every_style:
         return risk_distribution(risk_assessment.assess_risk(cases, model, output, prompts_per_part))
@@ -293,20 +338,26 @@ COMMANDS = [
     ingest,
     merge_dictionaries,
     infer_types,
+    audit,
     search,
     extract,
     cohort_models,
     cohort_survival,
+    cohort_text,
     reports,
     charts,
     export_readings,
+    store_readings,
+    forecast_discharge,
     evaluate_mortality,
+    review_forest,
     evaluate_stay,
     train_mortality,
     score_mortality,
     train_stay,
     score_stay,
     annotate,
+    learn_words,
     model_entities,
     encode_notes,
     assess_risk,
@@ -322,6 +373,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(name, metavar=name.upper())
         elif isinstance(default, bool):
             parser.add_argument(option, action="store_true")
+        elif default is None:
+            parser.add_argument(option, type=get_args(parameter.annotation)[0])
         elif isinstance(default, tuple):
             parser.add_argument(option, nargs="+", default=default, help="default: %(default)s")
         else:

@@ -1,6 +1,6 @@
 """What the queries of ``plans.runs`` compute, stated plainly in DuckDB's SQL for the tests."""
 
-from wardlens.plans import cohort_sql, notes_sql, overview_sql, survival_sql
+from wardlens.plans import cohort_sql, notes_sql, overview_sql, preparation_sql, survival_sql
 
 
 def _cells(report: str, sql: str, *groups: str) -> str:
@@ -80,3 +80,34 @@ SELECT row_number() OVER (ORDER BY subject_id, hadm_id NULLS LAST, charttime NUL
        AS "position", row_id, subject_id, hadm_id, charttime
 FROM chartevents
 """
+
+
+def _audited(table: str, key: str = "row_id", code: tuple[str, str] | None = None, backwards: str = "false") -> str:
+    known = "EXISTS (FROM d_codes d WHERE d.{0} = own.{0} AND kind = '{1}')".format(*code) if code else "true"
+    return f"""
+    SELECT '{table}' AS table_name, own.{key} AS record_id, copies, [finding FOR finding IN [
+        if(own.subject_id NOT IN (SELECT subject_id FROM patients), 'unknown_patient', NULL),
+        if(admitted.hadm_id IS NULL, 'no_admission', NULL),
+        if(admitted.subject_id <> own.subject_id, 'other_patient', NULL),
+        if({known}, NULL, 'unknown_code'),
+        if({backwards}, 'reversed_time', NULL),
+        if(copies > 1, 'repeated', NULL)] IF finding IS NOT NULL] AS findings
+    FROM (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL) own
+    LEFT JOIN admissions admitted ON admitted.hadm_id = own.hadm_id
+    """
+
+
+_ORDERS_BACKWARDS = f"SELECT row_id FROM ({preparation_sql.PARSE_TIMESTAMPS}) WHERE end_time < start_time"
+_AUDITED_TABLES = [
+    _audited("admissions", "hadm_id", backwards="own.dischtime < own.admittime"),
+    _audited("icustays", "icustay_id", backwards="outtime < intime"),
+    _audited("chartevents", code=("itemid", "chart")),
+    _audited("labevents", code=("itemid", "lab")),
+    _audited("prescriptions", backwards=f"own.row_id IN ({_ORDERS_BACKWARDS})"),
+    _audited("diagnoses_icd", code=("icd9_code", "diagnosis")),
+    _audited("procedures_icd", code=("icd9_code", "procedure")),
+    _audited("procedureevents", code=("cgid", "caregiver"), backwards="endtime < starttime"),
+    _audited("noteevents", "note_id"),
+]
+
+HOSPITAL_RECORD_AUDIT = f"SELECT * FROM ({' UNION ALL '.join(_AUDITED_TABLES)}) WHERE len(findings) > 0"
