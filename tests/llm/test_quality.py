@@ -15,6 +15,11 @@ FAULTS = {
     "  Read more...": "navigation",
     "© 2201 Nobody. ALL RIGHTS RESERVED.": "boilerplate",
     "This site uses cookies.": "boilerplate",
+    "« NÄCHSTE SEITE »": "navigation",
+    "Tous droits réservés.": "boilerplate",
+    "© 2201 Никто.": "boilerplate",
+    "Вчера вечером мы долго смотрели новый фильм Home и потом обсуждали его дома.": None,
+    "Under the new law every company must publish a privacy policy before it collects any data.": None,
     "best cheap spades buy spades online": "punctuation",
     "BUY!! NOW!! CHEAP!!": "punctuation",
     "win### big$$$ today%%% here.": "punctuation",

@@ -21,37 +21,26 @@ NOISE = r"[#*$%&|<>{}^~]+|[!?]{2,}"
 SENTENCE_END = r"""[.!?…؟۔।]["'”’»)\]]*(?:\s|$)|[。！？]"""
 MENU_SEPARATOR = r"\s[|»›>·•](?=\s|$)"
 
-# Links and buttons of web pages, matched against a whole line.
+# Links and buttons of web pages in English, French, German and Spanish, matched against a whole line.
 NAVIGATION_LINES = (
-    "back to top",
-    "click here",
-    "contact us",
-    "home",
-    "log in",
-    "next page",
-    "previous page",
-    "read more",
-    "share this",
-    "sign in",
-    "sign up",
-    "skip to content",
+    *("back to top", "click here", "contact us", "home", "log in", "next page", "previous page", "read more"),
+    *("share this", "sign in", "sign up", "skip to content"),
+    *("accueil", "cliquez ici", "lire la suite", "page suivante", "se connecter"),
+    *("anmelden", "hier klicken", "nächste seite", "startseite", "weiterlesen"),
+    *("haz clic aquí", "iniciar sesión", "inicio", "leer más", "página siguiente"),
 )
 
-# Legal and technical notices, matched anywhere in a short line.
+# Legal and technical notices in the same languages, matched anywhere in a line of few words.
 BOILERPLATE_PHRASES = (
-    "all rights reserved",
-    "cookie policy",
-    "enable javascript",
-    "licensed under",
-    "lorem ipsum",
-    "privacy policy",
-    "released under the",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "use cookies",
-    "uses cookies",
+    *("all rights reserved", "cookie policy", "enable javascript", "licensed under", "lorem ipsum"),
+    *("privacy policy", "released under the", "subscribe to our newsletter", "terms of service", "terms of use"),
+    *("use cookies", "uses cookies"),
+    *("politique de confidentialité", "tous droits réservés", "utilise des cookies"),
+    *("alle rechte vorbehalten", "datenschutzerklärung", "verwendet cookies"),
+    *("política de privacidad", "todos los derechos reservados", "utiliza cookies"),
 )
+# A copyright sign with a year marks a notice in any language.
+COPYRIGHT = r"©\s*\d{4}"
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -64,6 +53,7 @@ class QualityRules:
     max_menu_item_words: int = 3
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     max_notice_chars: int = 200
+    max_notice_words: int = 14
     max_noise_percent: int = 15
     max_lost_percent: int = 30
     min_words: int = 10
@@ -77,16 +67,19 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 def line_fault(line: Column, rules: QualityRules) -> Column:
     """The first of ``LINE_RULES`` that a line breaks, or null. A blank line breaks none.
 
-    Navigation is a known link text, or a row of short items between separators. Boilerplate is a short
-    line with a known notice. Punctuation fails if no sentence ends in the line or too much is ``NOISE``.
+    Navigation is a known link text, or a row of short items between separators. Boilerplate is a known
+    notice or a ``COPYRIGHT`` with few other words, so a sentence that merely speaks of one stays. Punctuation
+    fails if no sentence ends in the line or too much is ``NOISE``.
     """
     is_short = F.length(line) <= rules.max_notice_chars
-    is_link = is_short & line.rlike(rf"^\W*{_any_of(rules.navigation_lines)}\W*$")
+    marks = r"[^\p{L}\p{N}]*"
+    is_link = is_short & line.rlike(rf"^{marks}{_any_of(rules.navigation_lines)}{marks}$")
     is_menu = let(
         F.regexp_count(line, F.lit(MENU_SEPARATOR)),
         lambda cuts: (cuts > 0) & (word_count(line) - cuts <= rules.max_menu_item_words * (cuts + 1)),
     )
-    is_notice = is_short & line.rlike(rf"\b{_any_of(rules.boilerplate_phrases)}\b")
+    has_few_words = is_short & line.rlike(rf"^\s*+(?:\S++\s*+){{0,{rules.max_notice_words}}}+$")
+    is_notice = has_few_words & line.rlike(rf"(?<!\p{{L}}){_any_of(rules.boilerplate_phrases)}(?!\p{{L}})|{COPYRIGHT}")
     noise = F.length(F.array_join(matches(line, NOISE), ""))
     is_noisy = noise.cast("long") * 100 > F.length(line).cast("long") * rules.max_noise_percent
     return (
