@@ -57,10 +57,19 @@ def test_a_common_single_line_stays(spark):
     assert [row["clean_text"] for row in by_id(remove_repeated_chunks(documents(spark, texts)))] == texts
 
 
+def test_a_run_of_equal_lines_shrinks_to_a_few(spark):
+    text = "\n".join(["Before.", *["The same again."] * 1_000, "After."])
+    (row,) = by_id(remove_repeated_chunks(documents(spark, [text])))
+    assert row["n_removed_lines"] >= 990
+    assert set(row["clean_text"].split("\n")) == set(text.split("\n"))
+
+
 def test_odd_rows(odd_docs, odd_rows, no_docs):
     for keep_first in (True, False):
         cleaned = remove_repeated_chunks(odd_docs, keep_first=keep_first).select("doc_id", "clean_text", "chunks")
-        expected = [(key, "" if key == 5 and not keep_first else text, "own") for key, text, _ in odd_rows]
+        expected = [(key, "" if key == 5 else text, "own") for key, text, _ in odd_rows]
+        if keep_first:
+            expected[5] = (5, odd_rows[5][1], "own")
         assert Counter(rows_of(cleaned)) == Counter(expected)
     assert remove_repeated_chunks(no_docs).count() == 0
 

@@ -2,14 +2,15 @@
 
 A chunk ends where a rolling hash over the line hashes has a local minimum (Bjørner, Blass and
 Gurevich, 2010). That depends on the lines nearby only, so a block of lines is cut alike wherever it
-stands. Minima cannot be neighbours, so chunks have two lines or more, and three on average.
+stands. Minima cannot be neighbours, so chunks have two lines or more, and three on average. A run of
+equal lines has no minimum, and is cut after every second line.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.expressions import WORD, cut_after, let, places, with_computed
-from wardlens.llm.frames import Carried
+from wardlens.llm.frames import Carried, with_ordinal
 
 
 def line_chunks(text: Column, window: int = 2) -> Column:
@@ -24,12 +25,12 @@ def line_chunks(text: Column, window: int = 2) -> Column:
 
     def chunks(lines: Column) -> Column:
         def cut(rolling: Column) -> Column:
-            def is_minimum(place: Column) -> Column:
-                inside = place.between(1, F.size(lines) - 3)
-                neighbors = F.least(F.get(rolling, place - 1), F.get(rolling, place + 1))
-                return inside & (rolling[place] < neighbors)
+            def is_end(place: Column) -> Column:
+                before, own, after = (F.get(rolling, place + step) for step in (-1, 0, 1))
+                in_a_run = (before == own) & (own == after) & (place % 2 == 1)
+                return place.between(1, F.size(lines) - 3) & ((own < F.least(before, after)) | in_a_run)
 
-            return cut_after(lines, is_minimum)
+            return cut_after(lines, is_end)
 
         return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cut)
 
@@ -49,34 +50,31 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, keep_first: bool =
     a chunk found in most documents is reduced before the shuffle and is never joined back.
 
     A null text has no lines and stays null, and an empty or one-line text is unchanged. Texts of any
-    length are read whole. Rows equal in id and text count as copies, but all get the result of the
-    first of them. Different texts under one id are different documents. No rows give no rows.
+    length are read whole. Every row is a document: rows with one id are ordered by their texts' SHA-256,
+    and of identical rows one counts as the first. Other columns are kept, unless a result has their name.
+    No rows give no rows.
     """
     carried = Carried(docs, "doc_id", "text")
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-    rows = carried.rows.withColumn("document", identity)
+    rows = with_ordinal(carried.rows)
     cut, chunks = line_chunks(F.col("text"), window), F.col("chunks")
 
     occurrences = (
-        rows.select("document", F.posexplode(cut).alias("place", "chunk"))
+        rows.select("ordinal", F.posexplode(cut).alias("place", "chunk"))
         .where(_is_multi_line(F.col("chunk")))
-        .select(F.struct("document", "place").alias("found"), F.concat_ws("\n", "chunk").alias("bytes"))
+        .select(F.struct("ordinal", "place").alias("found"), F.concat_ws("\n", "chunk").alias("bytes"))
     )
     groups = occurrences.groupBy(F.xxhash64("bytes"), "bytes").agg(
         F.min("found").alias("found"), F.count("*").alias("occurrences")
     )
     staying = (
         (groups if keep_first else groups.where(F.col("occurrences") == 1))
-        .groupBy(F.col("found.document").alias("owner"))
+        .groupBy(F.col("found.ordinal").alias("ordinal"))
         .agg(F.collect_list("found.place").alias("staying"))
     )
-    # A join on the grouping key itself would reuse its shuffle, and then many equal rows could not be split.
-    document, owner = F.col("document"), F.col("owner")
-    is_owner = (document["content"] == owner["content"]) & document["doc_id"].eqNullSafe(owner["doc_id"])
 
     exempt = F.filter(places(F.size(chunks)), lambda place: ~_is_multi_line(chunks[place]))
     cleaned = with_computed(
-        rows.join(staying, is_owner, "left"),
+        rows.join(staying, "ordinal", "left"),
         chunks=cut,
         kept_places=F.sort_array(F.concat(exempt, F.coalesce("staying", F.array().cast("array<int>")))),
         kept_lines=F.flatten(F.transform("kept_places", lambda place: chunks[place])),
