@@ -1,11 +1,13 @@
 """Unwrapping the encoded layers of a text, and mapping spans in a layer back to the text.
 
 A decoder yields the layers directly inside some bytes. Each comes with a function that takes a span
-of the layer to the span that it was decoded from.
+of the layer to the span that it was decoded from. Only decompression can make a layer larger than its source,
+so compressed content comes in overlapping pieces, and each is done with before the next is decoded.
 """
 
 import binascii
 import bz2
+import hashlib
 import html
 import lzma
 import re
@@ -16,9 +18,13 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import zstandard
 
+COMPRESSED = "compressed"
+PIECE_BYTES = 16 << 20
+
 Span = tuple[int, int]
 Decoded = Iterator[tuple[bytes, Callable[[int, int], Span]]]
 
@@ -38,33 +44,42 @@ _COMPRESSED = re.compile(
     rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00|\x28\xb5\x2f\xfd|PK\x03\x04.{4}\x08\x00.{20}",
     re.DOTALL,
 )
-_COMPRESSED_STEP = 256
+_COMPRESSED_STEP, _OUTPUT_STEP = 256, 1 << 20
 # Four bytes of zstd can stand for a block of 128 KiB.
 _ZSTD_STEP = 8
+# So many bytes at the end of a piece may be an escape or a group of digits that the cut made unreadable.
+_RAGGED_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Layer:
-    """Decoded bytes, the ``encoding`` that they were in, and the layer that they were found in."""
+    """Where ``size`` decoded bytes come from: the ``encoding`` that they were in, and the layer that held them."""
 
-    data: bytes
+    size: int
     encoding: str = ""
     parent: "Layer | None" = None
     to_parent: Callable[[int, int], Span] | None = None
 
+    def outwards(self, start: int, end: int) -> Iterator[tuple["Layer", Span]]:
+        """This layer and each one around it, up to the text, with what a span of this one comes from there."""
+        layer = self
+        while layer.parent is not None:
+            yield layer, (start, end)
+            layer, (start, end) = layer.parent, layer.to_parent(start, end)
+        yield layer, (start, end)
+
     def trace(self, start: int, end: int) -> tuple[Span, list[str]]:
         """The span of the text that a span of this layer comes from, and the encodings from there to here."""
-        layer, encodings = self, []
-        while layer.parent is not None:
-            start, end = layer.to_parent(start, end)
-            encodings.append(layer.encoding)
-            layer = layer.parent
-        return (start, end), encodings[::-1]
+        *inner, (_, span) = self.outwards(start, end)
+        return span, [layer.encoding for layer, _ in reversed(inner)]
 
-    @property
-    def origin(self) -> Span:
-        """The span of the text that the whole layer comes from."""
-        return self.trace(0, len(self.data))[0]
+    def is_cut_off(self, piece_bytes: int) -> bool:
+        """Whether this is a stream inside compressed content, and too long to lie whole in any piece of that."""
+        streams = [found for found in self.outwards(0, self.size) if found[0].encoding == COMPRESSED]
+        if self.encoding != COMPRESSED or len(streams) < 2:
+            return False
+        piece, (start, end) = streams[1]
+        return piece.size == piece_bytes and start < piece_bytes // 2 and end > piece_bytes - _RAGGED_BYTES
 
 
 def _unescaped(escape: bytes) -> bytes:
@@ -99,7 +114,7 @@ def _substitute(data: bytes, start: int, end: int, pattern: re.Pattern, replace:
     return bytes(result), lambda first, last: (source(first)[0], source(last - 1)[1])
 
 
-def _decode_escapes(data: bytes, room: int) -> Decoded:
+def _decode_escapes(data: bytes, piece_bytes: int) -> Decoded:
     """Each line with an escape is decoded as a whole, so that a value keeps the name before it."""
     end = 0
     while found := _ESCAPE.search(data, end):
@@ -108,12 +123,12 @@ def _decode_escapes(data: bytes, room: int) -> Decoded:
         yield _substitute(data, start, end, _ESCAPE, _unescaped)
 
 
-def _decode_utf16(data: bytes, room: int) -> Decoded:
+def _decode_utf16(data: bytes, piece_bytes: int) -> Decoded:
     for run in _UTF16.finditer(data) if b"\x00" in data else ():
         yield run[0][::2], lambda start, end, at=run.start(): (at + 2 * start, at + 2 * end - 1)
 
 
-def _decode_base64(data: bytes, room: int) -> Decoded:
+def _decode_base64(data: bytes, piece_bytes: int) -> Decoded:
     """Other letters may precede the encoded ones, so a run is read at all four alignments."""
     for run in _BASE64.finditer(data):
         tail = run[0][1:]
@@ -130,81 +145,91 @@ def _decode_base64(data: bytes, room: int) -> Decoded:
             yield binascii.a2b_base64(aligned + b"=="), to_parent
 
 
-class _ZstdDecompressor:
-    """Reads one zstd frame with a limit on its output, as the standard library's decompressors do."""
-
-    def __init__(self):
-        self._frame = zstandard.ZstdDecompressor().decompressobj()
-        self.eof, self.unused_data = False, b""
-
-    def decompress(self, data: bytes, max_length: int) -> bytes:
-        content, end = bytearray(), 0
-        while end < len(data) and not self._frame.eof and len(content) < max_length:
-            content += self._frame.decompress(data[end : end + _ZSTD_STEP])
-            end += _ZSTD_STEP
-        if self._frame.eof:
-            self.eof, self.unused_data = True, self._frame.unused_data + data[end:]
-        return bytes(content[:max_length])
-
-
 def _open_stream(magic: re.Match):
     """A decompressor for the stream that begins with these bytes, and the place where its input starts."""
     if magic[0].startswith(b"PK"):
         name_length, extra_length = struct.unpack("<HH", magic[0][-4:])
         return zlib.decompressobj(-zlib.MAX_WBITS), magic.end() + name_length + extra_length
-    other_kind = {b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor, b"(": _ZstdDecompressor}.get(magic[0][:1])
+    if magic[0].startswith(b"("):
+        return zstandard.ZstdDecompressor().decompressobj(), magic.start()
+    other_kind = {b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}.get(magic[0][:1])
     return other_kind() if other_kind else zlib.decompressobj(zlib.MAX_WBITS | 32), magic.start()
 
 
-def _decompress(data: bytes, room: int) -> Decoded:
-    """Any span of a stream's content maps to the whole stream. A damaged stream gives its readable start."""
-    end = 0
-    while magic := _COMPRESSED.search(data, end):
-        stream, end = _open_stream(magic)
-        content = bytearray()
-        try:
-            while end < len(data) and not stream.eof and len(content) <= room:
-                step = data[end : end + _COMPRESSED_STEP]
-                end += len(step)
-                content += stream.decompress(step, room + 1 - len(content))
-        except (OSError, lzma.LZMAError, zlib.error, zstandard.ZstdError):
-            pass
-        span = magic.start(), end - len(stream.unused_data)
-        yield bytes(content), lambda start, end, span=span: span
-        end = span[1] if stream.eof else magic.end()
+def _inflate(data: bytes, magic: re.Match) -> Iterator[tuple[bytes, int, bool]]:
+    """A stream's content in small parts, each with how far the input is read and whether the stream has ended."""
+    (stream, end), is_zstd = _open_stream(magic), magic[0].startswith(b"(")
+    try:
+        while end < len(data) and not stream.eof:
+            step = data[end : end + (_ZSTD_STEP if is_zstd else _COMPRESSED_STEP)]
+            part, end = stream.decompress(step) if is_zstd else stream.decompress(step, _OUTPUT_STEP), end + len(step)
+            while len(part) == _OUTPUT_STEP and not (is_zstd or stream.eof):
+                yield part, end, False
+                part = stream.decompress(getattr(stream, "unconsumed_tail", b""), _OUTPUT_STEP)
+            yield part, end - len(stream.unused_data), stream.eof
+    except (OSError, lzma.LZMAError, zlib.error, zstandard.ZstdError):
+        return
+
+
+def _decompress(data: bytes, piece_bytes: int) -> Decoded:
+    """Each stream's content, in pieces that overlap by half. A damaged stream gives its readable start.
+
+    Any span of the content maps to the whole stream, so a first reading only finds where that ends.
+    """
+    resume = 0
+    while magic := _COMPRESSED.search(data, resume):
+        _, end, is_whole = deque(chain([(b"", magic.end(), False)], _inflate(data, magic)), maxlen=1).pop()
+        held, to_parent = bytearray(), lambda *_, span=(magic.start(), end): span
+        for part, _, _ in _inflate(data, magic):
+            held += part
+            while len(held) > piece_bytes:
+                yield bytes(held[:piece_bytes]), to_parent
+                del held[: piece_bytes // 2]
+        yield bytes(held), to_parent
+        resume = end if is_whole else magic.end()
 
 
 DECODERS = (
     ("escapes", _decode_escapes),
     ("utf-16", _decode_utf16),
     ("base64", _decode_base64),
-    ("compressed", _decompress),
+    (COMPRESSED, _decompress),
 )
 
 
 def unwrap(
-    text: bytes, max_bytes: int, decoders: Sequence[tuple[str, Callable]] = DECODERS
-) -> Iterator[tuple[Layer, bool]]:
-    """The text and every layer inside it, shallow ones first, until decoding finds nothing new.
+    text: bytes, piece_bytes: int = PIECE_BYTES, decoders: Sequence[tuple[str, Callable]] = DECODERS
+) -> Iterator[tuple[bytes, Layer]]:
+    """The text and every layer inside it, of any size and depth, until decoding finds nothing new.
 
-    The same bytes from the same place are opened once, which ends cycles. A layer comes with whether it
-    was opened. That is false only if it would take the decoded bytes beyond ``max_bytes``.
+    The same bytes from the same place are opened once, which ends cycles.
     """
-    worklist = deque([Layer(text)])
-    seen = {(text, (0, len(text)))}
-    while worklist:
-        layer = worklist.popleft()
-        yield layer, True
-        for encoding, decode in decoders:
-            for data, to_parent in decode(layer.data, max_bytes):
-                inner = Layer(data, encoding, layer, to_parent)
-                if not data or (identity := (data, inner.origin)) in seen:
-                    continue
-                if len(data) > max_bytes:
-                    # Finding this out was work too, and a text may hold any number of bombs.
-                    max_bytes //= 2
-                    yield inner, False
-                    continue
-                max_bytes -= len(data)
-                seen.add(identity)
-                worklist.append(inner)
+    seen = set()
+
+    def is_new(data: bytes, layer: Layer) -> bool:
+        known = len(seen)
+        seen.add((hashlib.sha256(data).digest(), layer.trace(0, len(data))[0]))
+        return len(seen) > known
+
+    def inside(*outer) -> Iterator[tuple[bytes, Layer]]:
+        """Shallow layers come first. What lies inside a compressed piece is left to the caller."""
+        worklist = deque([outer])
+        while worklist:
+            source, parent = worklist.popleft()
+            for encoding, decode in decoders:
+                for data, to_parent in decode(source, piece_bytes):
+                    if data and is_new(data, layer := Layer(len(data), encoding, parent, to_parent)):
+                        yield data, layer
+                        if encoding != COMPRESSED:
+                            worklist.append((data, layer))
+
+    whole = text, Layer(len(text))
+    is_new(*whole)
+    unfinished = [chain([whole], inside(*whole))]
+    while unfinished:
+        if (found := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+            continue
+        yield found
+        if found[1].encoding == COMPRESSED:
+            unfinished.append(inside(*found))

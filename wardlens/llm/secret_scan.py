@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from wardlens.llm.decoding import unwrap
+from wardlens.llm.decoding import PIECE_BYTES, unwrap
 from wardlens.llm.frames import Carried
 
 UNOPENED = "unopened"
@@ -49,22 +49,22 @@ FORMAT_RULES = (
 )
 
 
-def find_secrets(text: bytes, rules: Sequence[SecretRule], max_decoded_bytes: int) -> list[tuple]:
+def find_secrets(text: bytes, rules: Sequence[SecretRule], piece_bytes: int = PIECE_BYTES) -> list[tuple]:
     """The kind, start, end and encodings of each secret in a UTF-8 text, by start and then by rule."""
     patterns = [re.compile(rule.pattern.encode()) for rule in rules]
     found: dict[tuple[int, int, int], list[str]] = {}
-    for layer, opened in unwrap(text, max_decoded_bytes):
-        hits = [(len(rules), (0, len(layer.data)))]
-        if opened:
-            hits = [
-                (number, match.span())
-                for number, (rule, pattern) in enumerate(zip(rules, patterns))
-                for match in pattern.finditer(layer.data)
-                if len(match[rule.measured]) >= rule.min_length
-            ]
+    for data, layer in unwrap(text, piece_bytes):
+        hits = [
+            (number, match.span())
+            for number, (rule, pattern) in enumerate(zip(rules, patterns))
+            for match in pattern.finditer(data)
+            if len(match[rule.measured]) >= rule.min_length
+        ]
+        if layer.is_cut_off(piece_bytes):
+            hits.append((len(rules), (0, len(data))))
         for number, span in hits:
             (start, end), encodings = layer.trace(*span)
-            found.setdefault((start, number, end), encodings)
+            found[start, number, end] = min(found.get((start, number, end), encodings), encodings, key=len)
     if not found:
         return []
     kinds = [*(rule.kind for rule in rules), UNOPENED]
@@ -77,14 +77,15 @@ def find_secrets(text: bytes, rules: Sequence[SecretRule], max_decoded_bytes: in
 
 
 def scan_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES, bomb_bytes: int = 32 << 20
+    docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``encodings`` of every match of a rule.
 
     The text and each layer of URL, Unicode, base64 or compressed content in it are scanned. Spans are code
     points of the original text, the end excluded. ``encodings`` leads from the text to the secret, and is
-    empty for one in plain sight. If a document's layers outgrow four times its size plus ``bomb_bytes``,
-    those left over are reported with the kind ``UNOPENED``, so that nothing unread passes as clean.
+    empty for one in plain sight. Compressed content is scanned to its end however large it is, ``piece_bytes``
+    at a time. A second stream inside it that is itself over half a piece long, compressed, may be cut off by the
+    end of its piece. It is then reported with the kind ``UNOPENED``, so that nothing unread passes as clean.
 
     A null or empty text has no secrets, and texts of any length are read whole. Each row is scanned alone,
     so null or repeated ids and repeated rows pass through. No rows give no rows.
@@ -95,7 +96,7 @@ def scan_secrets(
     @F.arrow_udf(findings)
     def scanned(texts: pa.Array) -> pa.Array:
         contents = (text.as_py() or b"" for text in texts)
-        results = [find_secrets(text, rules, 4 * len(text) + bomb_bytes) for text in contents]
+        results = [find_secrets(text, rules, piece_bytes) for text in contents]
         return pa.array(results, arrow_findings)
 
     carried = Carried(docs, "text")
