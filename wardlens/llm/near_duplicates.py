@@ -34,6 +34,7 @@ _TEXT_BYTES_PER_STEP = 256 << 10
 _TEXTS_PER_TILE = 512
 _SHINGLES_PER_PRODUCT = 4096
 _TILES_PER_SHARD = 4
+_PIVOT_CELLS_PER_TILE = 8
 _ROUNDING = 1e-9
 
 
@@ -101,7 +102,7 @@ def _classified_nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     texts = stage(found.dropDuplicates(["identity"]).select("node", "text"), "candidate-texts")
 
     memberships, crowd = members.agg(F.count("*"), F.sum(F.when(F.col("tiles") > 1, F.col("load")))).first()
-    classes = connected_components(_compare(_against_pivots(members), texts, similarity), memberships)
+    classes = connected_components(_compare(_against_pivots(members, similarity), texts, similarity), memberships)
     if crowd:
         members = _without_loners(members, texts, crowd, similarity)
     late_links = _compare(_across_classes(members, classes, similarity), texts, similarity)
@@ -171,11 +172,12 @@ def _tile_of_node(tiles: str) -> Column:
     return F.pmod(F.hash("node"), tiles)
 
 
-def _against_pivots(members: DataFrame) -> DataFrame:
-    """Cells in which a pivot probes a tile of the nodes of all its buckets."""
-    cell = F.struct("pivot", _tile_of_node("tiles")).alias("cell")
-    ends = members.where(F.col("node") != F.col("pivot")).select(cell, F.posexplode(F.array("pivot", "node")))
-    node = F.col("col")
+def _against_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cells in which a pivot probes a tile of the nodes of all its buckets. One probe needs no large tiles."""
+    others = members.where(F.col("node") != F.col("pivot")).select("pivot", "node", "load").distinct()
+    loads = others.groupBy("pivot").agg(_tiles(F.sum("load") * _PIVOT_CELLS_PER_TILE, similarity).alias("tiles"))
+    cell, node = F.struct("pivot", _tile_of_node("tiles")).alias("cell"), F.col("col")
+    ends = _with_summary(others, loads, "pivot").select(cell, F.posexplode(F.array("pivot", "node")))
     return ends.select("cell", node.alias("node"), node.alias("root"), (F.col("pos") == 0).alias("probe")).distinct()
 
 
