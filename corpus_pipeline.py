@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns that they were given. Nulls, repeated rows and extra columns are treated as the
-stage's operator describes, and no rows give no rows.
+last return the columns that they were given. Extra columns pass through unchanged whatever
+their names, texts of any length are read whole, and no rows give no rows.
 """
 
 import argparse
@@ -18,8 +18,9 @@ from wardlens.llm.near_duplicates import drop_near_duplicates
 from wardlens.llm.packing import assemble_sequences, pack_documents
 from wardlens.llm.quality import judge_quality
 from wardlens.llm.queries import END_OF_DOCUMENT, MIX, default_encoder, read_documents
+from wardlens.llm.thrift import settle
 from wardlens.session import build_session
-from wardlens.sources.storage import stage, write_table
+from wardlens.sources.storage import write_table
 
 
 def _adopt_clean_text(carried: Carried, cleaned: DataFrame) -> DataFrame:
@@ -28,30 +29,45 @@ def _adopt_clean_text(carried: Carried, cleaned: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rejected documents, null and empty ones among them, and the failing lines of the rest."""
+    """Drop the rejected documents, null and empty ones among them, and the failing lines of the rest.
+
+    Each row is judged alone, so null ids and repeated rows pass through.
+    """
     carried = Carried(docs, "text", "n_chars")
     return _adopt_clean_text(carried, judge_quality(carried.rows).where("kept"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the later copies of chunks of lines, and the documents that thereby lose all their words."""
+    """Remove the later copies of chunks of lines, and the documents that thereby lose all their words.
+
+    Null and empty texts stay. Null ids come last, and of identical rows one counts as the first.
+    """
     carried = Carried(docs, "doc_id", "text", "n_chars")
     survives = (F.col("n_removed_lines") == 0) | F.col("clean_text").rlike(WORD)
     return _adopt_clean_text(carried, remove_repeated_chunks(carried.rows).where(survives))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of exact and near copies."""
+    """Keep one row, with the lowest id, of each group of exact and near copies.
+
+    Null and empty texts are one group. A null id is chosen last, and of identical rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source meets its target. Repeats keep their id."""
+    """Drop and repeat documents until each source meets its target. Repeats keep their id.
+
+    A null source is a source, a null text has no words, and every row is drawn for, repeated ones too.
+    """
     return mix_sources(docs, **MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per packed piece, with its token ids and their checksum. Every repeat is packed."""
+    """One row per packed piece, with its token ids and their checksum. Every repeat is packed.
+
+    A null or empty text is the end id alone, a null id is kept, and other columns are left behind.
+    """
     pieces = pack_documents(docs, default_encoder(), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -66,11 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the documents in ``sf_dir``. Each result stays in the shared folder until the next is."""
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (name, step) = stages
+        return settle(spark, lambda: step(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
 
 
 def main() -> None:

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import by_id, lines, prose
 from tests.support import frame, rows_of
-from wardlens.sources.storage import stage
+from wardlens.sources.storage import matching_paths, shared_folder, stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 IDS_KEPT_OF_ODD_ROWS = {
@@ -63,3 +63,10 @@ def test_the_whole_run_packs_most_documents_once_or_twice(spark, tiny_folder):
     total = spark.read.parquet(f"{tiny_folder}/documents.parquet").count()
     assert set(copies.values()) == {1, 2}
     assert total / 2 < len(copies) < total
+
+
+def test_a_run_over_no_documents_packs_nothing_and_leaves_only_its_result(spark, tmp_path):
+    frame(spark, SCHEMA, []).write.parquet(f"{tmp_path}/documents.parquet")
+    before = matching_paths(spark, f"{shared_folder(spark)}/*/_SUCCESS")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert len(matching_paths(spark, f"{shared_folder(spark)}/*/_SUCCESS")) == len(before) + 1

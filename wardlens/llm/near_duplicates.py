@@ -27,6 +27,7 @@ from wardlens.llm.darts import WeightedSets, band_keys, shingle_counts, signatur
 from wardlens.llm.expressions import or_empty, places
 from wardlens.llm.frames import Carried
 from wardlens.llm.private_shingles import private_shares
+from wardlens.llm.thrift import settle
 from wardlens.llm.words import bounded_batches
 from wardlens.sources.storage import stage
 
@@ -94,6 +95,10 @@ def _leaders(nodes: DataFrame) -> DataFrame:
 
 def _classified_nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text's node, with the ``root`` of its class."""
+    return settle(rows.sparkSession, lambda: _classify(rows, similarity).drop("buckets"), "classes")
+
+
+def _classify(rows: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = _signed_nodes(rows, similarity)
     members = _bucket_members(nodes, similarity)
 

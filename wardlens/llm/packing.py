@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.runs import spread
 from wardlens.llm.frames import Carried
+from wardlens.llm.thrift import kept_while_busy, settle
 from wardlens.llm.tokenization import TOKEN_ID, TextEncoder
 from wardlens.llm.words import bounded_batches
 from wardlens.sources.storage import stage
@@ -83,11 +84,14 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, packing:
     """
     texts = Carried(docs, "doc_id", "text").rows.select("doc_id", F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
-    packed = texts.mapInArrow(
-        lambda batches: _pack_partition(batches, _encoder_of_worker(shared.value), end_id, packing),
-        f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECES}",
-    )
-    pieces = stage(packed, "packed-pieces", partition_by=["underfull"])
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with kept_while_busy(shared.value) as own_encoder:
+            yield from _pack_partition(batches, own_encoder, end_id, packing)
+
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECES}"
+    pieces = settle(docs.sparkSession, lambda: texts.mapInArrow(pack, schema), "packed-pieces", ["underfull"])
+    shared.unpersist()
 
     underfull = pieces.where("underfull")
     moves = _merge_upwards(underfull.where(F.col("offset") == 0), packing)
@@ -113,13 +117,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _encoder_of_worker(shared: dict) -> TextEncoder:
-    """A worker keeps a broadcast value between tasks, and so the encoder in it and the words that it knows."""
-    if "encoder" not in shared:
-        shared["encoder"] = cloudpickle.loads(shared["pickled"])
-    return shared["encoder"]
-
-
 def _cut_pieces(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int, capacity: int) -> pa.RecordBatch:
     end, width = np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
     documents = [ids + end for ids in encoder.encode(batch["text"])]

@@ -1,7 +1,13 @@
 """Keeping the memory and the disk of executors free while whole corpora pass through them."""
 
-from collections.abc import Callable, Sequence
+import ctypes
+import gc
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from threading import Timer
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.session import configured
@@ -13,6 +19,7 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_IDLE_SECONDS = 1.0
 
 
 def settle(
@@ -21,3 +28,30 @@ def settle(
     """Store the frame that ``build`` returns in the shared folder, and leave nothing else of the work behind."""
     with configured(spark, _SETTINGS):
         return stage_outcome(build, purpose, partition_by)
+
+
+@contextmanager
+def kept_while_busy(shared: dict) -> Iterator:
+    """Use the object that a broadcast holds as ``pickled``, and keep it for the worker's next task.
+
+    Workers outlive their job. So if no next task comes soon, the object goes and its memory is given back.
+    """
+    if expiry := shared.pop("expiry", None):
+        expiry.cancel()
+    held = shared.pop("held", None) or cloudpickle.loads(shared["pickled"])
+    yield held
+
+    def expire() -> None:
+        shared.pop("held", None)
+        _give_memory_back()
+
+    shared.update(held=held, expiry=Timer(_IDLE_SECONDS, expire))
+    shared["expiry"].start()
+
+
+def _give_memory_back() -> None:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this, and needs it.
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
