@@ -18,6 +18,7 @@ from wardlens.llm.secret_scan import BASE_RULES, describe_spans, scan_secrets
 from wardlens.llm.sharding import assign_shards, rendezvous_shard
 from wardlens.llm.substrings import remove_repeated_windows
 from wardlens.llm.suffix_dedup import remove_repeated_bytes
+from wardlens.llm.thrift import settle
 from wardlens.llm.tokenization import TextEncoder
 
 MIX = {"weights": repeating_weights(5, 2, 1), "volume": 1.5, "max_epochs": 2}
@@ -120,7 +121,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fill-in-the-middle form and cuts, with digests of its output and of the text rebuilt from it."""
-    return fill_in_middle(read_documents(spark, folder)).select(
+    digests = fill_in_middle(read_documents(spark, folder)).select(
         "doc_id",
         F.length(or_empty("text")).cast("long").alias("n"),
         "form",
@@ -129,3 +130,4 @@ def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+    return settle(spark, lambda: digests, "infilling-digests")
