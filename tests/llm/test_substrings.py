@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import SCHEMA, answer, by_id, documents, prose, words_of
 from tests.support import assert_rows, frame, rows_of
-from wardlens.llm import queries, queries_sql
-from wardlens.llm.count_min import CountMinSketch
+from wardlens.llm import queries, queries_sql, substrings
+from wardlens.llm.count_min import Sketch
 from wardlens.llm.substrings import remove_repeated_windows
 from wardlens.llm.words import split_words
 
@@ -46,24 +46,28 @@ def test_words_hash_alike_only_if_every_byte_agrees():
 
 
 def test_merged_sketches_never_underestimate_and_rarely_overestimate():
-    keys = np.random.default_rng(0).permutation(np.unique(np.random.default_rng(1).integers(0, 2**32, 30_000)))
-    across, within, single = keys[:1_000], keys[1_000:2_000], keys[2_000:]
-    sketch = CountMinSketch(4 * len(keys))
-    sketch.merge(keys, np.isin(keys, within))
-    sketch.merge(across, np.zeros(len(across), bool))
-    assert (sketch.estimate(keys[:2_000]) == 2).all()
-    assert sketch.estimate(single).min() == 1
-    assert (sketch.estimate(single) == 2).mean() < 0.02
-
-
-@pytest.mark.parametrize(("window", "counters_per_window", "block_bytes"), [(6, 4, 2_000), (7, 0.01, 10**6)])
-def test_exactly_the_repeated_windows_go_however_poor_the_sketch(spark, window, counters_per_window, block_bytes):
+    keys, width = np.arange(30_000), 8 * 30_000
+    one, other = Sketch.of(np.append(keys, keys[1_000:2_000]), width), Sketch.of(keys[:1_000], width)
+    merged = Sketch.merge(Sketch.unpack(part.pack(0, len(part.cells))) for part in (one, other))
+    estimated = merged.repeated[np.searchsorted(merged.cells, Sketch.cells_of(keys, width))].all(axis=0)
+    assert estimated[:2_000].all() and estimated[2_000:].mean() < 0.02
+
+
+@pytest.mark.parametrize(
+    ("window", "counters_per_window", "block_bytes", "colliding"), [(6, 4, 3_000, False), (7, 0.01, 10**6, True)]
+)
+def test_exactly_the_repeated_windows_go_however_poor_the_sketch_and_the_hash(
+    spark, monkeypatch, window, counters_per_window, block_bytes, colliding
+):
+    if colliding:
+        hashes = substrings._hashes
+        monkeypatch.setattr(substrings, "_hashes", lambda *given: hashes(*given) << np.uint64(62))
     draw = random.Random(window)
     texts = [
         "".join(draw.choice("abcé") + draw.choice([" ", "\n", " \t"]) for _ in range(draw.randrange(70)))
         for _ in range(120)
     ]
-    rows = by_id(remove_repeated_windows(documents(spark, texts), window, counters_per_window, block_bytes))
+    rows = by_id(remove_repeated_windows(documents(spark, texts), window, counters_per_window, block_bytes, fan_out=2))
     expected = covered_places(texts, window)
     assert 0.2 < sum(map(len, expected)) / sum(row["n_words"] for row in rows) < 0.98
     for row, text, covered in zip(rows, texts, expected, strict=True):

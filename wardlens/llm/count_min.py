@@ -1,32 +1,134 @@
-"""A count-min sketch (Cormode and Muthukrishnan, 2005) that tells once from more than once."""
+"""A count-min sketch (Cormode and Muthukrishnan, 2005) that tells once from more than once, merged over a cluster.
+
+The sketch is as wide as the corpus needs, so no task can hold it. A block fills few of its counters and keeps
+only those. The blocks' sketches are summed through a butterfly of slices (Zhao and Canny, 2014): in each hop, a
+node cuts its sketch into a bounded number of slices and adds up those that it receives, until each node has one
+range of the merged sketch. Then the merged counters travel back the same way to the blocks that filled them.
+"""
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
+
+from wardlens.functions.hashing import hash_of
+from wardlens.functions.runs import opens_run
+
+ROWS = 2
+_MESSAGES = "receiver int, sender int, data binary"
+
+
+@dataclass(frozen=True)
+class Sketch:
+    """The counters that are not 0: their ascending ``cells``, and which stand at two or more and not at one."""
+
+    cells: np.ndarray
+    repeated: np.ndarray
+
+    @staticmethod
+    def cells_of(keys: np.ndarray, width: int) -> np.ndarray:
+        """Each key's cell in each of the ``ROWS`` of ``width`` counters, which lie interleaved."""
+        return np.stack([(hash_of(row, keys) % np.uint64(width)).view(np.int64) * ROWS + row for row in range(ROWS)])
+
+    @classmethod
+    def of(cls, keys: np.ndarray, width: int) -> Self:
+        """Count every key."""
+        return cls._summed(2 * cls.cells_of(keys, width).ravel())
+
+    @classmethod
+    def merge(cls, sketches: Iterable[Self]) -> Self:
+        """The sum of the sketches."""
+        return cls._summed(np.concatenate([2 * sketch.cells + sketch.repeated for sketch in sketches]))
+
+    @classmethod
+    def _summed(cls, counters: np.ndarray) -> Self:
+        counters.sort()
+        firsts = np.flatnonzero(opens_run(counters >> 1))
+        return cls(counters[firsts] >> 1, (counters[firsts] % 2 == 1) | (np.diff(firsts, append=len(counters)) > 1))
+
+    def pack(self, start: int, end: int) -> bytes:
+        """Some of the counters. The gaps between them are small, so their high bytes compress away."""
+        gaps = np.diff(2 * self.cells[start:end] + self.repeated[start:end], prepend=0)
+        return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+    @classmethod
+    def unpack(cls, data: bytes) -> Self:
+        """The counters that were packed."""
+        counters = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).cumsum()
+        return cls(counters >> 1, counters % 2 == 1)
+
+
+@dataclass(frozen=True)
+class Butterfly:
+    """``fan ** hops`` nodes that merge sketches of ``width`` counters a row. Node ``n`` starts with block ``n``."""
+
+    hops: int
+    fan: int
+    width: int
+
+    @property
+    def nodes(self) -> int:
+        """The number of blocks, and of ranges of the merged sketch."""
+        return self.fan**self.hops
+
+    def by_node(self, rows: DataFrame, node: str) -> GroupedData:
+        """The rows in a task per node, so that the tasks grow in number with the corpus."""
+        return rows.repartition(self.nodes, node).groupBy(node)
+
+    def merged_counters(self, blocks: GroupedData, keys_of: Callable[[pa.Table], np.ndarray]) -> GroupedData:
+        """Sketch the keys of each block, and return the answers that it needs to ``estimate`` them."""
+
+        def start(node: tuple, block: pa.Table) -> pa.Table:
+            return self._scatter(node[0].as_py(), Sketch.of(keys_of(block), self.width), 0)
+
+        def relay(hop: int) -> Callable:
+            return lambda node, inbox: self._scatter(node[0].as_py(), Sketch.merge(_slices(inbox)), hop)
+
+        def answer(inbox: pa.Table) -> pa.Table:
+            return _replies(inbox, None)
+
+        inboxes = [self.by_node(blocks.applyInArrow(start, _MESSAGES), "receiver")]
+        for hop in range(1, self.hops):
+            inboxes.append(self.by_node(inboxes[-1].applyInArrow(relay(hop), _MESSAGES), "receiver"))
+        answers = self.by_node(inboxes.pop().applyInArrow(answer, _MESSAGES), "receiver")
+        for inbox in reversed(inboxes):
+            answers = self.by_node(inbox.cogroup(answers).applyInArrow(_replies, _MESSAGES), "receiver")
+        return answers
+
+    def estimate(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """Whether each of a block's keys may occur more than once. It is never false for one that does."""
+        _, places = np.unique(Sketch.cells_of(keys, self.width), return_inverse=True)
+        return _gathered(answers)[places].all(axis=0)
 
-# One odd multiplier per row of counters, for multiply-shift hashing.
-_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
-REPEATED = 2
+    def _scatter(self, node: int, sketch: Sketch, hop: int) -> pa.Table:
+        """The node's leading digits say which counters it has. The next digit now becomes that of each slice."""
+        stride, cells_per_node = self.fan ** (self.hops - hop - 1), -(-ROWS * self.width // self.nodes)
+        firsts = node - node % (stride * self.fan) + stride * np.arange(self.fan + 1)
+        slices = [sketch.pack(*bounds) for bounds in pairwise(np.searchsorted(sketch.cells, firsts * cells_per_node))]
+        ends = {"receiver": firsts[:-1] + node % stride, "sender": np.full(self.fan, node)}
+        return pa.table({name: numbers.astype(np.int32) for name, numbers in ends.items()} | {"data": slices})
 
 
-class CountMinSketch:
-    """Three rows of at least ``width`` counters that stop at ``REPEATED``. No estimate is ever too low."""
+def _slices(inbox: pa.Table) -> list[Sketch]:
+    return [Sketch.unpack(data.as_buffer()) for data in inbox["data"]]
 
-    def __init__(self, width: int):
-        self._bits = max(1, (width - 1).bit_length())
-        self._counters = np.zeros((len(_MULTIPLIERS), 1 << self._bits), np.uint8)
 
-    def _cells(self, keys: np.ndarray, multiplier: int) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(multiplier)) >> np.uint64(64 - self._bits)).view(np.int64)
+def _gathered(answers: pa.Table) -> np.ndarray:
+    """For every counter that a node sent, in order, whether the merged one stands at two."""
+    parts = (zstandard.decompress(data.as_buffer()) for data in answers.sort_by("sender")["data"])
+    return np.frombuffer(b"".join(parts), bool)
 
-    def merge(self, keys: np.ndarray, repeated: np.ndarray) -> None:
-        """Add sketches in sparse form: the keys that address their counters, and which stand at two."""
-        for counters, multiplier in zip(self._counters, _MULTIPLIERS):
-            cells = self._cells(keys, multiplier)
-            counters[cells[repeated]] = REPEATED
-            cells.sort()
-            counters[cells] = np.minimum(counters[cells] + 1, REPEATED)
-            counters[cells[1:][cells[1:] == cells[:-1]]] = REPEATED
 
-    def estimate(self, keys: np.ndarray) -> np.ndarray:
-        """The least of each key's counters."""
-        rows = zip(self._counters, _MULTIPLIERS)
-        return np.minimum.reduce([counters[self._cells(keys, multiplier)] for counters, multiplier in rows])
+def _replies(inbox: pa.Table, answers: pa.Table | None) -> pa.Table:
+    """Answer each slice, from the answers to their sum; or from that sum itself, at the end of the way."""
+    slices = _slices(inbox)
+    merged = Sketch.merge(slices)
+    twice = np.append(merged.cells[merged.repeated if answers is None else _gathered(answers)], -1)
+    flags = (twice[np.searchsorted(twice[:-1], one.cells)] == one.cells for one in slices)
+    data = [zstandard.compress(own.tobytes(), 1) for own in flags]
+    return pa.table({"receiver": inbox["sender"], "sender": inbox["receiver"], "data": data})

@@ -1,247 +1,167 @@
 """Substring dedup behind a count-min prefilter.
 
-Documents are dealt into blocks of a fixed size, and the sketch is cut into shards by window hash. Both
-grow in number with the corpus, so nothing is collected or broadcast and the error rate stays the same.
-
-1. Each block sketches its windows. Its sketch is nearly empty, so it travels in sparse form. A shard
-   merges its part of all sketches and answers each block with a bit per window: estimated repeated.
-2. Blocks send the fingerprints of those windows only. Shards group them, and clear the bits of the
-   windows that the sketch overestimated. It never underestimates, so no repeat is lost.
-3. Blocks cut out the words under the remaining bits.
-
-A block sends each distinct window once, so a passage found everywhere costs one entry per block.
+1. Documents are dealt into blocks of a fixed size. Each counts its windows in a sketch, and the sketches are
+   merged. The sketch widens with the corpus, so its error rate stays the same. It never underestimates.
+2. Only the windows that it estimates repeated are grouped, by their words, which finds those that it
+   overestimated. Windows in a row travel as one stretch of words, cut where equal texts are cut alike. A stretch
+   that occurs twice settles all its windows at once, so only the others are spelled out window by window.
+3. The words under the remaining windows are cut out.
+
+A passage found everywhere costs a block a few counters, and is grouped by partial aggregation.
 """
 
 import math
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.functions.runs import spread
-from wardlens.llm.count_min import REPEATED, CountMinSketch
-from wardlens.llm.frames import Carried
-from wardlens.llm.words import Words, split_words
-from wardlens.sources.storage import stage
+from wardlens.functions.runs import opens_run, spread
+from wardlens.llm.count_min import Butterfly
+from wardlens.llm.expressions import let, places
+from wardlens.llm.frames import Carried, with_ordinal
+from wardlens.llm.ranges import plan_hops
+from wardlens.llm.thrift import settle
+from wardlens.llm.words import Words, bounded_batches, minimizers, split_words
 
-BLOCKS_PER_SHARD = 2
-_BYTES_PER_ROW = 64
+_BYTES_PER_ROW, _BYTES_PER_WORD = 64, 6
+_TEXT_BYTES_PER_STEP = 1 << 20
+_ANCHOR_WORDS = 3
 
-_SKETCH = "block long, shard long, keys binary, repeated binary"
-_CANDIDATES = f"{_SKETCH}, checks binary, flags binary"
-_ANSWER = "block long, shard long, flags binary"
+_STRETCHES = "ordinal long, first long, windows long, anchor long, words binary"
 _RESULTS = "clean_text string, removed array<struct<start: long, end: long>>, n_words long, n_removed long"
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 50, counters_per_window: float = 4, block_bytes: int = 6 << 20
+    docs: DataFrame, window: int = 50, counters_per_window: float = 32, block_bytes: int = 6 << 20, fan_out: int = 256
 ) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also start anywhere else.
 
     All occurrences go, within one document too, and windows are judged on the input. Adds
     ``clean_text`` (a removed word takes the white space after it along), ``removed`` (runs of word
-    numbers from 0, the end excluded), ``n_words`` and ``n_removed``. Windows are equal if they fall in
-    one shard and agree in 96 more bits of their hashes: a false match has a chance of about 1e-9 in
-    100 TB. ``counters_per_window`` and ``block_bytes`` change the cost but never the result.
+    numbers from 0, the end excluded), ``n_words`` and ``n_removed``. No hash decides anything, and the
+    other parameters change the cost but never the result; ``fan_out`` bounds the messages of a task.
 
     A null text has no words and stays null, and a text shorter than the window is unchanged. Texts of
     any length are read whole. Every row is a document, also with a null or repeated id, so repeated
-    rows remove each other's words. No rows give no rows.
+    rows remove each other's words. Other columns are kept, unless a result has their name. No rows give no rows.
     """
-    if window < 1:
-        raise ValueError("A window has one word or more.")
-    carried = Carried(docs, "doc_id", "text")
-    rows, n_blocks = _deal_into_blocks(carried.rows, block_bytes)
-    index = partial(_index_windows, window=window, n_shards=math.ceil(n_blocks / BLOCKS_PER_SHARD))
-
-    # All three passes read this one shuffle.
-    blocks = rows.groupBy("block")
-
-    sketches = blocks.applyInArrow(lambda block: _sketch(index(block)), _SKETCH)
-    estimates = sketches.groupBy("shard").applyInArrow(
-        lambda shard: _estimate(shard, counters_per_window), _ANSWER
-    )
-    candidates = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
-        lambda block, answers: _candidates(index(block), answers), _CANDIDATES
-    )
-    verdicts = candidates.groupBy("shard").applyInArrow(_confirm, _ANSWER)
+    if window < 1 or fan_out < 2:
+        raise ValueError("A window has one word or more, and a task sends two messages or more.")
+    spark, carried = docs.sparkSession, Carried(docs, "doc_id", "text")
+    rows = with_ordinal(carried.rows)
+    size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_PER_ROW)).first()[0] or 1
+    width = math.ceil(counters_per_window * size / _BYTES_PER_WORD)
+    network = Butterfly(*plan_hops(math.ceil(size / block_bytes), fan_out), width)
+
+    def marks() -> DataFrame:
+        stretches = settle(spark, lambda: _estimated_repeats(rows, window, network), "estimated-repeats")
+        cleared = _overestimated(stretches, window).withColumns({"windows": F.lit(1), "sign": F.lit(-1)})
+        both = stretches.withColumn("sign", F.lit(1)).select(cleared.columns).unionByName(cleared)
+        return both.groupBy("ordinal").agg(F.collect_list(F.struct("first", "windows", "sign")).alias("marks"))
+
     results = StructType.fromDDL(_RESULTS)
-    cleaned = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
-        lambda block, answers: _cut(block, index(block), answers, window),
-        StructType([*rows.schema, *results]),
-    )
+    marked = rows.join(settle(spark, marks, "repeated-windows"), "ordinal", "left").select(*rows.columns, "marks")
+    cleaned = marked.mapInArrow(lambda batches: _cut(batches, window), StructType([*rows.schema, *results]))
     return carried.restore(cleaned, *results.names)
 
 
-def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Add a ``block`` that is the same in every pass and retry. Also returns the number of blocks."""
-    identity = F.xxhash64("doc_id", "text")
-    size = F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_PER_ROW
-    alike = rows.groupBy(identity).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
-    total, repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
-    if (repeated or 0) > block_bytes:
-        # Only a stored number tells identical rows apart.
-        rows = stage(rows.withColumn("number", F.monotonically_increasing_id()), "numbered")
-        identity = F.xxhash64("number")
-    n_blocks = math.ceil((total or 1) / block_bytes)
-    return rows.withColumn("block", F.pmod(identity, F.lit(n_blocks))), n_blocks
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """A block's distinct windows, called entries, in an order that its rows' order does not affect."""
-
-    block: int
-    words: Words
-    begins: np.ndarray
-    entry_of_begin: np.ndarray
-    keys: np.ndarray
-    checks: np.ndarray
-    repeated: np.ndarray
-    entries_of_shard: dict[int, slice]
-
-    def flags(self, answers: pa.Table) -> np.ndarray:
-        """The shards' bits for all entries; unset where a shard had nothing to say."""
-        flags = np.zeros(len(self.keys), bool)
-        for shard, bits in zip(answers["shard"].to_pylist(), answers["flags"].to_pylist()):
-            own = flags[self.entries_of_shard[shard]]
-            own[:] = _unpack(bits)[: len(own)]
-        return flags
-
-    def messages(self, shards: list[int], **columns: list[np.ndarray]) -> pa.Table:
-        """One row per shard, with each array as bytes."""
-        ids = {"block": [self.block] * len(shards), "shard": shards}
-        addresses = {name: pa.array(values, pa.int64()) for name, values in ids.items()}
-        return pa.table(addresses | {name: _pack(arrays) for name, arrays in columns.items()})
-
-
-def _index_windows(block: pa.Table, window: int, n_shards: int) -> _Windows:
-    words = split_words(block["text"])
+def _estimated_repeats(rows: DataFrame, window: int, network: Butterfly) -> DataFrame:
+    """``_STRETCHES`` of the windows that the merged sketch takes for repeated. Both passes read one shuffle."""
+    block = F.pmod(F.xxhash64("ordinal"), F.lit(network.nodes)).cast("int").alias("block")
+    blocks = network.by_node(rows.select(block, "ordinal", "text"), "block")
+
+    def keys(texts: pa.Table) -> np.ndarray:
+        words = split_words(texts["text"])
+        return _hashes(words, _begins(words, window), window)
+
+    def flagged(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words = split_words(texts["text"])
+        begins = _begins(words, window)
+        begins = begins[network.estimate(_hashes(words, begins, window), answers)]
+        return _stretches(texts["ordinal"].to_numpy(), words, begins, window)
+
+    return blocks.cogroup(network.merged_counters(blocks, keys)).applyInArrow(flagged, _STRETCHES)
+
+
+def _begins(words: Words, window: int) -> np.ndarray:
     owners, offsets = spread(np.maximum(words.counts - window + 1, 0))
-    begins = words.first[owners] + offsets
-    addresses, checks = words.sequence_hashes(begins, begins + window, halves=2)
-    order, is_new = _group(addresses, checks)
-    firsts = np.flatnonzero(is_new)
-    addresses = addresses[order[firsts]]
-    shards = ((addresses >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
-    bounds = [*np.flatnonzero(np.diff(shards, prepend=-1)).tolist(), len(shards)]
-    return _Windows(
-        block=block["block"][0].as_py(),
-        words=words,
-        begins=begins[order],
-        entry_of_begin=np.cumsum(is_new) - 1,
-        keys=addresses.astype("<u4"),
-        checks=checks[order[firsts]],
-        repeated=np.diff(firsts, append=len(order)) > 1,
-        entries_of_shard={int(shards[start]): slice(start, end) for start, end in pairwise(bounds)},
-    )
-
-
-def _group(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts pairs of hashes, and where in that order a new pair begins."""
-
-    def changes(values: np.ndarray) -> np.ndarray:
-        return np.append(True, values[1:] != values[:-1])[: len(values)]
-
-    order = np.argsort(major)
-    is_new = changes(major[order])
-    # A sort on both is several times slower, and needed only if two majors collide.
-    if (changes(minor[order]) & ~is_new).any():
-        order = np.lexsort((minor, major))
-        is_new |= changes(minor[order])
-    return order, is_new
-
-
-def _pack(arrays: list[np.ndarray]) -> pa.Array:
-    packed = (np.packbits(array) if array.dtype == bool else array for array in arrays)
-    return pa.array([array.tobytes() for array in packed], pa.binary())
-
-
-def _unpack(bits: bytes) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
-
-
-def _entries(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys that a shard received, which are repeated inside their block, and where messages meet."""
-    keys = shard["keys"].to_pylist()
-    counts = [len(message) // 4 for message in keys]
-    repeated = [_unpack(bits)[:count] for bits, count in zip(shard["repeated"].to_pylist(), counts)]
-    return np.frombuffer(b"".join(keys), "<u4"), np.concatenate(repeated), np.cumsum(counts)[:-1]
-
-
-def _sketch(windows: _Windows) -> pa.Table:
-    parts = windows.entries_of_shard
-    return windows.messages(
-        list(parts),
-        keys=[windows.keys[part] for part in parts.values()],
-        repeated=[windows.repeated[part] for part in parts.values()],
-    )
-
-
-def _estimate(shard: pa.Table, counters_per_window: float) -> pa.Table:
-    keys, repeated, seams = _entries(shard)
-    sketch = CountMinSketch(math.ceil(counters_per_window * len(keys)))
-    sketch.merge(keys, repeated)
-    flags = np.split(sketch.estimate(keys) == REPEATED, seams)
-    return shard.select(["block", "shard"]).append_column("flags", _pack(flags))
-
-
-def _candidates(windows: _Windows, estimates: pa.Table) -> pa.Table:
-    flags = windows.flags(estimates)
-    parts = {shard: part for shard, part in windows.entries_of_shard.items() if flags[part].any()}
-
-    def flagged(values: np.ndarray) -> list[np.ndarray]:
-        return [values[part][flags[part]] for part in parts.values()]
-
-    return windows.messages(
-        list(parts),
-        keys=flagged(windows.keys),
-        repeated=flagged(windows.repeated),
-        checks=flagged(windows.checks),
-        flags=[flags[part] for part in parts.values()],
-    )
-
-
-def _confirm(shard: pa.Table) -> pa.Table:
-    keys, repeated, seams = _entries(shard)
-    order, is_new = _group(np.frombuffer(b"".join(shard["checks"].to_pylist()), np.uint64), keys)
-    repeated[order] |= ~(is_new & np.append(is_new[1:], True))
-    flags = [_unpack(bits) for bits in shard["flags"].to_pylist()]
-    for estimated, confirmed in zip(flags, np.split(repeated, seams)):
-        estimated[np.flatnonzero(estimated)] = confirmed
-    return shard.select(["block", "shard"]).append_column("flags", _pack(flags))
-
-
-def _cut(block: pa.Table, windows: _Windows, verdicts: pa.Table, window: int) -> pa.Table:
-    words = windows.words
-    begins = np.sort(windows.begins[windows.flags(verdicts)[windows.entry_of_begin]])
+    return words.first[owners] + offsets
+
+
+def _hashes(words: Words, begins: np.ndarray, length: int) -> np.ndarray:
+    return words.sequence_hashes(begins, begins + length)[0]
+
+
+def _stretches(ordinals: np.ndarray, words: Words, begins: np.ndarray, window: int) -> pa.Table:
+    """Consecutive windows with one ``anchor``: the lowest hash of any few words in them."""
+    few = min(_ANCHOR_WORDS, window)
+    hashes = _hashes(words, np.arange(len(words.starts) - few + 1), few)
+    anchors = minimizers(hashes, window - few + 1)[begins]
+    opens = np.flatnonzero(opens_run(anchors, begins - np.arange(len(begins))))
+    firsts, counts = begins[opens], np.diff(opens, append=len(begins))
+    owners = np.searchsorted(words.first, firsts, side="right") - 1
+    data, spans = words.data.tobytes(), zip(words.starts[firsts], words.ends[firsts + counts + window - 2])
+    spelled = pa.array([b" ".join(data[start:end].split()) for start, end in spans], pa.binary())
+    place = {"ordinal": ordinals[owners], "first": firsts - words.first[owners], "windows": counts}
+    return pa.table(place | {"anchor": hashes[anchors[opens]].view(np.int64), "words": spelled})
+
+
+def _overestimated(stretches: DataFrame, window: int) -> DataFrame:
+    """``ordinal`` and ``first`` of the windows whose words occur only once. Equal windows share their anchor."""
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        # The place matters only for a group of one.
+        place = (F.min(name).alias(name) for name in ("ordinal", "first"))
+        return rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), *place)
+
+    def spelled_out(words: Column) -> Column:
+        starts = places(F.size(words) - window + 1)
+        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, window)))
+
+    is_alone = F.col("copies") == 1
+    occurrences = stretches.withColumn("copies", F.lit(1))
+    distinct = settle(stretches.sparkSession, lambda: counted(occurrences, "anchor", "words"), "distinct-stretches")
+    doubtful = distinct.join(distinct.where(is_alone).select("anchor").distinct(), "anchor", "semi")
+    each = F.posexplode(let(F.split(F.col("words").cast("string"), " "), spelled_out)).alias("offset", "text")
+    windows = doubtful.select("copies", "ordinal", "first", each).withColumn("first", F.col("first") + F.col("offset"))
+    return counted(windows, "text").where(is_alone).select("ordinal", "first")
+
+
+def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, _TEXT_BYTES_PER_STEP):
+        words = split_words(batch["text"])
+        firsts, counts, signs = (field.to_numpy() for field in batch["marks"].flatten().flatten())
+        firsts = firsts + np.repeat(words.first[:-1], batch["marks"].value_lengths().fill_null(0).to_numpy())
+        changes = np.bincount(np.append(firsts, firsts + counts), np.append(signs, -signs))
+        results = _without_windows(words, np.flatnonzero(changes.cumsum()), window, batch["text"].is_valid())
+        yield pa.record_batch(dict(zip(batch.column_names[:-1], batch.columns)) | results)
+
+
+def _without_windows(words: Words, begins: np.ndarray, window: int, has_text: pa.Array) -> dict[str, pa.Array]:
     owners = np.searchsorted(words.first, begins, side="right") - 1
-    opens_run = (np.diff(owners, prepend=-1) > 0) | (np.diff(begins, prepend=0) > window)
-    owners, starts, ends = owners[opens_run], begins[opens_run], begins[np.roll(opens_run, -1)] + window
+    opens = opens_run(owners) | (np.diff(begins, prepend=0) > window)
+    owners, starts, ends = owners[opens], begins[opens], begins[np.roll(opens, -1)] + window
 
     text_ends = words.text_starts[1:] - 1
     cut_from = words.starts[starts]
     cut_to = np.minimum(np.append(words.starts, len(words.data))[ends], text_ends[owners])
     cuts = np.column_stack([cut_from, cut_to])
-    runs = np.searchsorted(owners, np.arange(len(block) + 1))
+    runs = np.searchsorted(owners, np.arange(len(has_text) + 1))
 
     def remainder(row: int) -> bytes:
         edges = [words.text_starts[row], *cuts[runs[row] : runs[row + 1]].ravel(), text_ends[row]]
         return b"".join(words.data[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
-    present = block["text"].is_valid().to_pylist()
-    texts = pa.array([remainder(row) if has_text else None for row, has_text in enumerate(present)], pa.binary())
+    texts = [remainder(row) if present else None for row, present in enumerate(has_text.to_pylist())]
     first = words.first[owners]
     spans = pa.StructArray.from_arrays([starts - first, ends - first], ["start", "end"])
-    results = {
-        "clean_text": texts.view(pa.string()),
+    return {
+        "clean_text": pa.array(texts, pa.binary()).view(pa.string()),
         "removed": pa.ListArray.from_arrays(pa.array(runs, pa.int32()), spans),
         "n_words": words.counts,
-        "n_removed": np.bincount(owners, ends - starts, len(block)).astype(np.int64),
+        "n_removed": np.bincount(owners, ends - starts, len(has_text)).astype(np.int64),
     }
-    return pa.table(dict(zip(block.column_names, block.columns)) | results)

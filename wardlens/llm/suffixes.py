@@ -17,13 +17,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from wardlens.functions.hashing import scramble
 from wardlens.functions.runs import opens_run, to_blobs
 from wardlens.llm.multikey import common_start, multikey_order
-from wardlens.llm.words import bounded_batches, joined_bytes
+from wardlens.llm.words import bounded_batches, joined_bytes, minimizers
 
 FINDINGS = "ordinal long, start long, end long, window binary"
 
 _TEXT_BYTES_PER_STEP = 64 << 10
 _SUFFIX_BYTES_PER_LOAD = 16 << 20
-_LOW_HALF = np.uint64((1 << 32) - 1)
 _SIGN = np.uint64(1 << 63)
 
 
@@ -104,18 +103,12 @@ class Suffixes:
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of the window at each place; among equal hashes the first counts."""
+    """The anchor of the window at each place."""
     hashed = _hashed_bytes(length)
     count, choices = len(data) - hashed + 1, length - hashed + 1
     eight_from = np.ndarray(count + 8, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=(1,))
     first_mask, second_mask = (np.uint64((1 << 8 * used) - 1) for used in (min(hashed, 8), max(hashed - 8, 0)))
-    bids = scramble((eight_from[:-8] & first_mask) + scramble(eight_from[8:] & second_mask))
-    bids = (bids & ~_LOW_HALF) | np.arange(count, dtype=np.uint64)
-    covered = 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        bids, covered = np.minimum(bids[:-step], bids[step:]), covered + step
-    return (bids & _LOW_HALF).view(np.int64)
+    return minimizers(scramble((eight_from[:-8] & first_mask) + scramble(eight_from[8:] & second_mask)), choices)
 
 
 def _cut_suffixes(segments: pa.RecordBatch, length: int) -> np.ndarray:

@@ -18,6 +18,16 @@ _BYTES_PER_ROW = 256
 _MAX_VECTORIZED_BYTES = 64
 
 
+def minimizers(hashes: np.ndarray, choices: int) -> np.ndarray:
+    """For every so many consecutive hashes, the place of the first whose high half is lowest."""
+    low_half = np.uint64((1 << 32) - 1)
+    bids, covered = (hashes & ~low_half) | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        bids, covered = np.minimum(bids[:-step], bids[step:]), covered + step
+    return (bids & low_half).view(np.int64)
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``text_bytes`` of text besides their first row."""
     for batch in batches:
