@@ -265,7 +265,7 @@ def test_thousands_of_patterns_meet_only_the_notes_that_may_match(spark, as_if_l
     notes = notes_of(spark, texts).select("note_id", "text")
     listed = frame(spark, "entry_id long, label string, phrase string", [(n, "X", p) for n, p in enumerate(patterns)])
     compiled = {key: regex.compile(pattern, regex.I) for key, pattern in enumerate(patterns) if pattern != "(broken"}
-    searches = ((note, key, one.finditer(text or "")) for note, text in enumerate(texts) for key, one in compiled.items())
+    searches = ((note, key, compiled[key].finditer(text or "")) for note, text in enumerate(texts) for key in compiled)
     expected = [(note, *found.span(), found[0], key, "X") for note, key, matches in searches for found in matches]
     assert_rows(matching.pattern_spans(notes, listed, ignore_case=True), expected)
 

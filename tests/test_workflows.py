@@ -165,7 +165,7 @@ def test_the_text_study_covers_the_cohorts_notes_and_no_others(spark, tiny_folde
         return [row for row in rows if row["hadm_id"] in coded] if name == "noteevents" else rows
 
     folder = write_variant(tiny_folder, tmp_path, only_the_cohort)
-    items, nothing = concurrently(spark, lambda tables: runs.cohort_text_run(spark, tables), [tiny_folder, empty_folder])
+    items, nothing = concurrently(spark, lambda given: runs.cohort_text_run(spark, given), [tiny_folder, empty_folder])
     assert (nothing.dtypes, nothing.count()) == (items.dtypes, 0)
     of_notes = items.where("kind = 'note'").withColumn("item", items.item.cast("long"))
     assert_rows(of_notes.select(items.columns[1:7]), rows_of(runs.note_annotation_run(spark, folder)))
