@@ -6,28 +6,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tests.llm.corpus import by_id, documents, evenly_computed, lines, one_row_again_and_again, sample_texts, words_of
 from tests.support import rows_of, settings
 from wardlens.llm import queries
 from wardlens.llm.line_chunks import line_chunks, remove_repeated_chunks
+from wardlens.sources import storage
 
 
 def chunks_of(spark, texts):
     return [row["chunks"] for row in by_id(documents(spark, texts).withColumn("chunks", line_chunks(F.col("text"))))]
 
 
-def cleaned_one_by_one(chunked, keep_first=True):
-    counts, seen = Counter(tuple(chunk) for chunks in chunked for chunk in chunks), set()
-    for chunks in chunked:
-        kept = []
-        for chunk in map(tuple, chunks):
-            is_copy = chunk in seen if keep_first else counts[chunk] > 1
-            if not is_copy or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        yield "\n".join(kept)
-
-
 def test_chunks_cover_the_text_and_resist_shifts(spark):
     block = lines("block", 300)
     texts = ["\n".join(lines(shift, shift) + block) for shift in range(6)]
@@ -39,19 +29,36 @@ def test_chunks_cover_the_text_and_resist_shifts(spark):
     assert 85 < len(chunked[0]) < 115
 
 
-@pytest.mark.parametrize("keep_first", [True, False])
-def test_the_result_is_that_of_reading_the_chunks_in_order(spark, as_if_large, keep_first):
+@pytest.mark.parametrize(("window", "keep_first"), [(2, True), (2, False), (3, True)])
+def test_the_result_is_that_of_comparing_all_occurrences(spark, as_if_large, window, keep_first):
     draw = random.Random(3)
-    blocks = [lines(number, draw.randrange(1, 15)) for number in range(8)] + [["", " "], [""]]
+    blocks = [lines(number, draw.randrange(1, 15)) for number in range(8)] + [["", " "], [""], ["Again."] * 7]
     texts = [
         "\n".join(line for block in [blocks[0], lines(f"own{key}", 1), *draw.choices(blocks, k=3)] for line in block)
         for key in range(60)
     ]
-    rows = by_id(remove_repeated_chunks(documents(spark, texts), keep_first=keep_first))
-    assert [row["clean_text"] for row in rows] == list(cleaned_one_by_one(chunks_of(spark, texts), keep_first))
+    rows = by_id(remove_repeated_chunks(documents(spark, texts), window, keep_first))
+    assert [row["clean_text"] for row in rows] == plain.without_repeated_chunks(texts, window, keep_first)
     assert sum(row["n_removed_lines"] for row in rows) > sum(row["n_lines"] for row in rows) / 2
 
 
+def test_a_repeated_block_goes_to_its_edges_and_the_lines_around_it_stay(spark):
+    around = [(lines(f"before{key}", key % 5), lines(f"after{key}", 1 + key % 3)) for key in range(800)]
+    texts = ["\n".join(before + lines(key // 2, 10) + after) for key, (before, after) in enumerate(around)]
+    cleaned = [row["clean_text"] for row in by_id(remove_repeated_chunks(documents(spark, texts)))]
+    bare = ["\n".join(before + after) for before, after in around]
+    assert cleaned[::2] == texts[::2]
+    assert all(text in options for text, *options in zip(cleaned, texts, bare))
+    assert sum(text == other for text, other in zip(cleaned, bare)) >= 0.9 * 400
+
+
+def test_chunks_with_equal_hashes_and_other_bytes_stay(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
+    texts = ["\n".join(lines(key, 8)) for key in range(10)]
+    rows = by_id(remove_repeated_chunks(documents(spark, [*texts, texts[3]])))
+    assert [row["clean_text"] for row in rows] == [*texts, ""]
+
+
 def test_a_common_single_line_stays(spark):
     texts = ["\n".join([*lines(key, 2), "Thank you.", *lines(-key - 1, 2)]) for key in range(30)] + ["Yes.\n\n"] * 2
     assert [row["clean_text"] for row in by_id(remove_repeated_chunks(documents(spark, texts)))] == texts
@@ -74,12 +81,15 @@ def test_odd_rows(odd_docs, odd_rows, no_docs):
     assert remove_repeated_chunks(no_docs).count() == 0
 
 
-def test_the_query_cleans_the_whole_corpus_without_python(spark, sample_folder, capsys):
+def test_the_query_cleans_the_whole_corpus_without_python(spark, sample_folder, capsys, monkeypatch):
+    stage = storage.stage
+    monkeypatch.setattr(storage, "stage", lambda frame, *options: frame.explain() or stage(frame, *options))
     result = queries.line_dedup(spark, sample_folder)
-    expected = cleaned_one_by_one(chunks_of(spark, sample_texts(sample_folder).values()))
-    assert [row["clean_text"] for row in by_id(result)] == list(expected)
+    expected = plain.without_repeated_chunks(sample_texts(sample_folder).values())
+    assert [row["clean_text"] for row in by_id(result)] == expected
     result.explain()
     plan = capsys.readouterr().out
+    assert plan.count("== Physical Plan ==") == 2
     assert "Python" not in plan and "Arrow" not in plan
 
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tests.llm import plain
 from tests.llm.corpus import by_id, evenly_computed, one_row_again_and_again, sample_texts, words_of
 from tests.support import AS_IF_LARGE, frame, rows_of, settings
 from wardlens.llm import queries
@@ -62,6 +63,18 @@ def test_each_source_meets_its_target_whatever_the_partitions(spark):
         assert by_id(plan_mix(docs.repartition(5), repeating_weights(5, 2, 1), volume=1.2)) == planned
 
 
+@pytest.mark.parametrize("seed", [0, 7])
+def test_the_copies_are_those_of_one_walk_along_each_source(spark, as_if_large, seed):
+    draw = random.Random(seed)
+    rows = [(key, "w " * draw.randrange(60), draw.choice(["hot", "hot", "a", None])) for key in range(900)]
+    rows += [(900, None, "a"), (901, "", "wordless")]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    planned = by_id(plan_mix(docs, {"hot": 1, "a": 4, None: 2, "wordless": 1}, 1.1, max_epochs=3, seed=seed))
+    expected = plain.systematic_copies(rows, {row["source"]: row["target"] for row in planned}, seed)
+    assert {row["doc_id"]: row["copies"] for row in planned} == expected
+    assert set(expected.values()) == {0, 1, 2, 3}
+
+
 def test_many_tasks_sample_the_copies_of_one_row(spark, as_if_large):
     rows = evenly_computed(plan_mix(one_row_again_and_again(spark), {"web": 1}, volume=1.25))
     assert Counter(row["copies"] for row in rows) == {1: 22_500, 2: 7_500}

@@ -1,10 +1,12 @@
 """Line-first quality rules. The junk is made up for the test."""
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 
-from tests.llm.corpus import answer, by_id, documents, lines, prose
+from tests.llm import plain
+from tests.llm.corpus import answer, by_id, documents, lines, prose, sample_texts
 from tests.support import assert_rows, rows_of
 from wardlens.llm import queries, queries_sql
 from wardlens.llm.quality import LINE_RULES, QualityRules, judge_quality
@@ -41,6 +43,15 @@ def test_each_rule_removes_its_lines_and_prose_stays(spark):
         assert (row["lost_chars"], row["kept"]) == (len(line) if fault else 0, True)
 
 
+def test_the_verdicts_are_those_of_reading_line_by_line(spark, sample_folder):
+    draw, pool = random.Random(4), [*FAULTS, *lines("pool", 30)]
+    mixed = ["".join(line + draw.choice("\n\n ") for line in draw.choices(pool, k=key % 9)) for key in range(400)]
+    for row in by_id(judge_quality(documents(spark, [*mixed, *sample_texts(sample_folder).values()]))):
+        clean_text, faults, kept = plain.quality_verdict(row["text"], QualityRules())
+        assert (row["clean_text"], row["kept"]) == (clean_text, kept)
+        assert [row[f"n_{rule}_lines"] for rule in LINE_RULES] == [faults[rule] for rule in LINE_RULES]
+
+
 def test_a_document_goes_once_it_loses_too_much(spark):
     good = prose("good", 20)[:68] + "."
     docs = documents(spark, [f"{good}\n{'x' * 30}", f"{good}\n{'x' * 31}"])

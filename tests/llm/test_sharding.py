@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain
 from tests.llm.corpus import by_id, documents, evenly_computed, one_row_again_and_again, sample_texts
-from tests.support import AS_IF_LARGE, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of, settings
 from wardlens.llm import queries
 from wardlens.llm.sharding import assign_shards, rendezvous_shard, write_shards
 
@@ -32,6 +33,16 @@ def test_shards_fill_by_weight_and_a_change_moves_only_what_it_must(spark):
     assert all((retired == first) == (first != 1) for first, _, retired in rows)
 
 
+def test_each_record_goes_to_the_highest_bidder_and_takes_the_next_slot(spark, as_if_large):
+    rows = [(key, f"text {key}") for key in [*range(-50, 600), 2**62, None]] + [(7, None), (7, "text 7")]
+    weights, filled, expected = [1, 0.5, 0, 4, 2], Counter(), []
+    for key, text in sorted(rows, key=lambda row: plain.draw_of(*row)):
+        shard = plain.highest_bidder(key, weights)
+        expected.append((key, text, shard, filled[shard]))
+        filled[shard] += 1
+    assert_rows(assign_shards(frame(spark, "doc_id long, text string", rows), weights), expected)
+
+
 @pytest.mark.parametrize("weights", [[], [0, 0], [1, -1]])
 def test_useless_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):

@@ -4,86 +4,183 @@ A chunk ends where a rolling hash over the line hashes has a local minimum (Bjø
 Gurevich, 2010). That depends on the lines nearby only, so a block of lines is cut alike wherever it
 stands. Minima cannot be neighbours, so chunks have two lines or more, and three on average. A run of
 equal lines has no minimum, and is cut after every second line.
+
+Hashes find the chunks that may repeat, and only those are compared as bytes. The first and last lines
+of a repeated block share their chunks with the text around it, so each such chunk is also grown, a line
+at a time. A *stretch* is the lines from ``start`` up to ``end``: a chunk, ``grown`` by so many lines after
+it, or before it if the number is negative.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.expressions import WORD, cut_after, let, places, with_computed
+from wardlens.llm.expressions import WORD, let, places, with_computed
 from wardlens.llm.frames import Carried, with_ordinal
+from wardlens.llm.thrift import settle
 
 
 def line_chunks(text: Column, window: int = 2) -> Column:
     """The lines of a text in chunks, as an array of arrays. The hash rolls over ``window`` lines."""
+    return let(_lines(text), lambda lines: let(_borders(lines, window), lambda borders: _chunks(lines, borders)))
+
+
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, keep_first: bool = True) -> DataFrame:
+    """Remove the chunks with two or more non-blank lines that occur more than once in the corpus.
+
+    The lines before and after such a chunk go with it, as far as they also stand beside another occurrence.
+    Adds ``clean_text``, ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``. With ``keep_first``
+    one occurrence stays: the earliest in the document with the lowest id, null ids last. Lines go only
+    after their bytes were compared, never by a hash alone. Each group names only the occurrence that stays,
+    so a chunk found in most documents is reduced before the shuffle and is never joined back.
+
+    A null text has no lines and stays null, and an empty or one-line text is unchanged. Texts of any
+    length are read whole. Every row is a document: rows with one id are ordered by their texts' SHA-256,
+    and of identical rows one counts as the first. Other columns are kept, unless a result has their name.
+    No rows give no rows.
+    """
+    carried = Carried(docs, "doc_id", "text")
+    rows = settle(docs.sparkSession, lambda: _with_stretches(with_ordinal(carried.rows), window), "line-stretches")
+    lines, stretches = F.col("lines"), F.col("stretches")
+    suspects, others = rows.where(F.size(stretches) > 0), rows.where(F.size(stretches) == 0)
+    judged = suspects.join(_staying_stretches(suspects, keep_first), "ordinal", "left")
+    cleaned = with_computed(
+        judged.unionByName(others, allowMissingColumns=True),
+        lines=_lines(F.col("text")),
+        going=_pick(stretches, _without(places(F.size(stretches)), F.col("staying"))),
+        kept_lines=_pick(lines, _without(places(F.size(lines)), F.flatten(F.transform("going", _own_places)))),
+    )
+    results = {
+        "clean_text": F.when(F.isnotnull("text"), F.concat_ws("\n", "kept_lines")),
+        "n_lines": F.size(lines).cast("long"),
+        "n_removed_lines": (F.size(lines) - F.size("kept_lines")).cast("long"),
+        "n_removed_chunks": F.size(F.filter("going", lambda stretch: stretch["grown"] == 0)).cast("long"),
+    }
+    return carried.restore(cleaned.withColumns(results), *results)
+
+
+def _with_stretches(rows: DataFrame, window: int) -> DataFrame:
+    """Add the ``stretches`` of each chunk whose hash occurs more than once."""
+    hashed = (
+        rows.select("ordinal", F.posexplode(line_chunks(F.col("text"), window)).alias("place", "chunk"))
+        .where(_is_multi_line(F.col("chunk")))
+        .withColumn("hash", F.xxhash64("chunk"))
+    )
+    firsts = _first_occurrences(hashed, "hash").groupBy("ordinal").agg(
+        F.collect_list("place").alias("firsts"),
+        F.collect_list(F.when(F.col("occurrences") > 1, F.col("place"))).alias("originals"),
+    )
+    lines, borders, chunks = F.col("lines"), F.col("borders"), F.col("chunks")
+    multi_line = F.filter(places(F.size(chunks)), lambda place: _is_multi_line(chunks[place]))
+
+    def marked(found: Column, is_copy: bool) -> Column:
+        return F.transform(found, lambda place: F.struct(place.alias("place"), F.lit(is_copy).alias("is_copy")))
+
+    originals, copies = _or_none(F.col("originals")), _without(multi_line, F.col("firsts"))
+    cut = with_computed(
+        rows.join(firsts, "ordinal", "left"),
+        lines=_lines(F.col("text")),
+        borders=_borders(lines, window),
+        chunks=_chunks(lines, borders),
+        repeated=F.sort_array(F.concat(marked(originals, False), marked(copies, True))),
+    )
+    # The text before a block decides on cuts after its first ``window`` lines, and no two cuts are neighbours.
+    reach = 1 + (window + 1) // 2
+    return cut.select(*rows.columns, _stretches(F.col("repeated"), borders, reach).alias("stretches"))
+
+
+def _stretches(repeated: Column, borders: Column, reach: int) -> Column:
+    """Each repeated chunk, and its growth over ``reach`` chunks on either side but not into a later copy."""
+
+    def stretch(start: Column, end: Column, grown: Column) -> Column:
+        bounds = (start + F.least(grown, F.lit(0))).alias("start"), (end + F.greatest(grown, F.lit(0))).alias("end")
+        return F.struct(*bounds, grown.alias("grown"))
+
+    def around(chunk: Column, rank: Column) -> Column:
+        def copies(side: int) -> list[Column]:
+            near = (F.get(repeated, rank + side * step) for step in range(1, reach + 1))
+            return [F.when(other["is_copy"], other["place"]) for other in near]
+
+        place = chunk["place"]
+        start, end = borders[place], borders[place + 1]
+        earliest = borders[F.greatest(F.lit(-1), place - reach - 1, *copies(-1)) + 1]
+        latest = borders[F.least(F.size(borders) - 1, place + reach + 1, *copies(1))]
+        return F.transform(F.sequence(earliest - start, latest - end), lambda grown: stretch(start, end, grown))
+
+    return F.flatten(F.transform(repeated, around))
+
+
+def _staying_stretches(suspects: DataFrame, keep_first: bool) -> DataFrame:
+    """Per ``ordinal``, the places of the stretches that are ``staying`` once their bytes are compared."""
+    lines = F.col("lines")
+
+    def content(stretch: Column) -> Column:
+        whole = _pick(lines, F.sequence(stretch["start"], stretch["end"] - 1))
+        own = F.concat_ws("\n", _pick(lines, _own_places(stretch)))
+        return F.struct(F.xxhash64(stretch["grown"], whole).alias("hash"), own.alias("bytes"))
+
+    contents = with_computed(suspects, lines=_lines(F.col("text"))).select(
+        "ordinal", F.posexplode(F.transform("stretches", content)).alias("place", "content")
+    )
+    firsts = _first_occurrences(contents.select("ordinal", "place", "content.*"), "hash", "bytes")
+    staying = firsts if keep_first else firsts.where(F.col("occurrences") == 1)
+    return staying.groupBy("ordinal").agg(F.collect_list("place").alias("staying"))
+
+
+def _first_occurrences(found: DataFrame, *keys: str) -> DataFrame:
+    """The ``ordinal`` and ``place`` at which each key is first found, and its number of ``occurrences``."""
+    first = F.min(F.struct("ordinal", "place")).alias("first")
+    return found.groupBy(*keys).agg(first, F.count("*").alias("occurrences")).select("first.*", "occurrences")
+
+
+def _own_places(stretch: Column) -> Column:
+    """The lines on which a stretch decides: all of a chunk, or the one that it has last grown by."""
+    first, last, grown = stretch["start"], stretch["end"] - 1, stretch["grown"]
+    return F.when(grown < 0, F.array(first)).when(grown > 0, F.array(last)).otherwise(F.sequence(first, last))
+
+
+def _borders(lines: Column, window: int) -> Column:
+    """The places at which the chunks of computed lines start, and then the number of lines."""
     if window < 1:
         raise ValueError("The rolling hash needs a window of one line or more.")
+    count = F.size(lines)
 
     def rolled(hashes: Column) -> Column:
         return F.transform(
             hashes, lambda _, place: F.xxhash64(*(F.get(hashes, place - back) for back in range(window)))
         )
 
-    def chunks(lines: Column) -> Column:
-        def cut(rolling: Column) -> Column:
-            def is_end(place: Column) -> Column:
-                before, own, after = (F.get(rolling, place + step) for step in (-1, 0, 1))
-                in_a_run = (before == own) & (own == after) & (place % 2 == 1)
-                return place.between(1, F.size(lines) - 3) & ((own < F.least(before, after)) | in_a_run)
+    def cut(rolling: Column) -> Column:
+        def is_end(place: Column) -> Column:
+            before, own, after = (F.get(rolling, place + step) for step in (-1, 0, 1))
+            in_a_run = (before == own) & (own == after) & (place % 2 == 1)
+            return place.between(1, count - 3) & ((own < F.least(before, after)) | in_a_run)
+
+        return F.filter(places(count + 1), lambda place: (place == 0) | (place == count) | is_end(place - 1))
+
+    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cut)
+
 
-            return cut_after(lines, is_end)
+def _chunks(lines: Column, borders: Column) -> Column:
+    return F.transform(
+        places(F.size(borders) - 1), lambda place: _pick(lines, F.sequence(borders[place], borders[place + 1] - 1))
+    )
 
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cut)
 
-    return let(F.coalesce(F.split(text, "\n"), F.array().cast("array<string>")), chunks)
+def _lines(text: Column) -> Column:
+    return F.coalesce(F.split(text, "\n"), F.array().cast("array<string>"))
 
 
 def _is_multi_line(chunk: Column) -> Column:
     return F.size(F.filter(chunk, lambda line: line.rlike(WORD))) > 1
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, keep_first: bool = True) -> DataFrame:
-    """Remove the chunks with two or more non-blank lines that occur more than once in the corpus.
+def _pick(items: Column, chosen: Column) -> Column:
+    return F.transform(chosen, lambda place: items[place])
 
-    Adds ``clean_text``, ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``. With ``keep_first``
-    one occurrence stays: the earliest in the document with the lowest id, null ids last. Chunks are
-    grouped by their bytes, never by a hash alone. Each group names only the occurrence that stays, so
-    a chunk found in most documents is reduced before the shuffle and is never joined back.
 
-    A null text has no lines and stays null, and an empty or one-line text is unchanged. Texts of any
-    length are read whole. Every row is a document: rows with one id are ordered by their texts' SHA-256,
-    and of identical rows one counts as the first. Other columns are kept, unless a result has their name.
-    No rows give no rows.
-    """
-    carried = Carried(docs, "doc_id", "text")
-    rows = with_ordinal(carried.rows)
-    cut, chunks = line_chunks(F.col("text"), window), F.col("chunks")
+def _or_none(found: Column) -> Column:
+    return F.coalesce(found, F.array().cast("array<int>"))
 
-    occurrences = (
-        rows.select("ordinal", F.posexplode(cut).alias("place", "chunk"))
-        .where(_is_multi_line(F.col("chunk")))
-        .select(F.struct("ordinal", "place").alias("found"), F.concat_ws("\n", "chunk").alias("bytes"))
-    )
-    groups = occurrences.groupBy(F.xxhash64("bytes"), "bytes").agg(
-        F.min("found").alias("found"), F.count("*").alias("occurrences")
-    )
-    staying = (
-        (groups if keep_first else groups.where(F.col("occurrences") == 1))
-        .groupBy(F.col("found.ordinal").alias("ordinal"))
-        .agg(F.collect_list("found.place").alias("staying"))
-    )
 
-    exempt = F.filter(places(F.size(chunks)), lambda place: ~_is_multi_line(chunks[place]))
-    cleaned = with_computed(
-        rows.join(staying, "ordinal", "left"),
-        chunks=cut,
-        kept_places=F.sort_array(F.concat(exempt, F.coalesce("staying", F.array().cast("array<int>")))),
-        kept_lines=F.flatten(F.transform("kept_places", lambda place: chunks[place])),
-    )
-    n_lines = F.size(F.flatten(chunks)).cast("long")
-    results = {
-        "clean_text": F.when(F.isnotnull("text"), F.concat_ws("\n", "kept_lines")),
-        "n_lines": n_lines,
-        "n_removed_lines": n_lines - F.size("kept_lines"),
-        "n_removed_chunks": (F.size(chunks) - F.size("kept_places")).cast("long"),
-    }
-    return carried.restore(cleaned.withColumns(results), *results)
+def _without(found: Column, excluded: Column) -> Column:
+    return F.array_except(found, _or_none(excluded))
