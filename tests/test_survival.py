@@ -10,8 +10,9 @@ import pytest
 
 from tests.support import assert_rows, at, frame, rows_of, table
 from wardlens.cohorts import described_stays
-from wardlens.operators import ordering
+from wardlens.operators import block_tree, ordering
 from wardlens.plans import survival
+from wardlens.session import cached
 from wardlens.survival import cox
 from wardlens.survival.concordance import concordance_index
 from wardlens.survival.discharge import forecast_discharge
@@ -195,6 +196,28 @@ def test_equal_subjects_are_merged_and_still_count_one_by_one(spark):
     assert likelihood.at(0.3 * likelihood.scales).value == pytest.approx(expected, rel=1e-11)
 
 
+def test_a_tree_of_tasks_gives_the_same_likelihood_and_leaves_the_subjects_in_place(spark, tied_subjects, monkeypatch):
+    subjects, beta, plans = frame(spark, SUBJECTS, tied_subjects), np.array([0.2, -0.4]), []
+    flat = PartialLikelihood(subjects, "t", "event", ["x", "y"])
+    expected = flat.at(beta * flat.scales)
+
+    def watched(terms, *options):
+        plans.append(terms._jdf.queryExecution().executedPlan().toString())
+        return block_tree.reduce_blocks(terms, *options)
+
+    monkeypatch.setattr(block_tree, "FAN_IN", 3)
+    monkeypatch.setattr("wardlens.survival.likelihood.reduce_blocks", watched)
+    deep = PartialLikelihood(subjects, "t", "event", ["x", "y"])
+    with cached(deep.blocks):
+        found = deep.at(beta * deep.scales)
+    assert flat.broadcasts and not deep.broadcasts and deep.block_count > 9
+    assert found.value == pytest.approx(efron_log_likelihood(tied_subjects, beta), rel=1e-11)
+    assert found.score == pytest.approx(expected.score, rel=1e-9)
+    assert found.information == pytest.approx(expected.information, rel=1e-9)
+    above_the_subjects, scan, _ = plans[0].partition("InMemoryTableScan")
+    assert scan and "Exchange" not in above_the_subjects
+
+
 def test_the_discharge_forecast_follows_breslows_baseline(spark, hospital):
     stays = described_stays(hospital.icustays, hospital.admissions, hospital.patients).toArrow().to_pandas()
     stays = stays.assign(male=stays.gender.map({"M": 1, "F": 0})).dropna(subset=["age", "male"])

@@ -1,16 +1,19 @@
-"""Efron's partial likelihood and its derivatives, evaluated without a shuffle.
+"""Efron's partial likelihood and its derivatives, evaluated without shuffling the subjects.
 
 Equal subjects are merged into one with their number as its weight, and sorted by time once. Each evaluation
 reads the blocks of that order twice. The first pass reduces every block to an outline of three rows, and a scan
 over those gives each block a carry: all that it needs to know of the later ones. In the second pass a block
 works out the terms of the times that begin in it. A time may span any number of blocks, and its term has a
 closed form however many events tie at it.
+
+The carries of a few blocks are broadcast. Those of many come from a tree of tasks, and each is sent to the
+partition of its block alone, so the subjects stay where they are either way.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, product
-from typing import Self
+from itertools import accumulate, chain, pairwise, product
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +22,21 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.matrices import to_matrix
 from wardlens.functions.numeric import finite
-from wardlens.operators.bounded import TooManyRowsError
+from wardlens.operators import block_tree
+from wardlens.operators.block_tree import SUMMARY_SCHEMA, read_summaries, reduce_blocks, scan_blocks, summary_rows
 from wardlens.operators.ordering import BLOCK, sorted_blocks
 
-MAX_CARRY_BYTES = 1 << 28
+MAX_BROADCAST_BYTES = 1 << 24
 # Of the terms of tied events, so many are added one by one. The others are smooth enough for an integral.
 SINGLE_TERMS = 256
 
+# At most three times, and their sums.
+Outline = tuple[np.ndarray, np.ndarray]
+# The outline of all later blocks together, and whether a block's first time began in an earlier one.
+Carry = tuple[Outline, bool]
+# Shares of the log likelihood, the score and the information.
+Terms = tuple[float, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -56,11 +67,12 @@ class _TimeSums:
         distinct, places = np.unique(times, return_inverse=True)
         return cls(distinct, np.column_stack([np.bincount(places, column) for column in columns]))
 
-    def outline(self) -> Self:
+    def outline(self) -> Outline:
         """The same totals with all times between the first and the last merged into one."""
         times = self.times.copy()
         times[1:-1] = times[1:2]
-        return self.merged(times, self.sums.T)
+        merged = self.merged(times, self.sums.T)
+        return merged.times, merged.sums
 
     def followed_by(self, times: np.ndarray, sums: np.ndarray) -> Self:
         """These sums together with those of later blocks."""
@@ -77,8 +89,6 @@ class PartialLikelihood:
         complete = complete.toDF("time", "event", *names).dropna()
         merged = complete.groupBy(complete.columns).agg(F.count("*").alias("weight"))
         blocks, weight = sorted_blocks(merged, ["time", *names], in_memory=True), F.col("weight")
-        if blocks.count * 64 * (len(names) + 1) ** 2 > MAX_CARRY_BYTES:
-            raise TooManyRowsError(f"{len(names)} covariates are too many for {blocks.count:,} blocks of subjects.")
         self.subjects, self.events, self.centres, scales = blocks.rows.agg(
             F.zeroifnull(F.sum(weight)),
             F.zeroifnull(F.sum(F.when(F.col("event"), weight))),
@@ -89,31 +99,53 @@ class PartialLikelihood:
         moments = zip(names, self.centres, scales, strict=True)
         standardized = ((F.col(name) - centre) / scale for name, centre, scale in moments)
         self.blocks = blocks.rows.select(BLOCK, "time", "event", "weight", F.array(*standardized).alias("x"))
+        self.block_count = blocks.count
+        carry_bytes = blocks.count * 64 * (len(names) + 1) ** 2
+        self.broadcasts = blocks.count <= block_tree.FAN_IN and carry_bytes <= MAX_BROADCAST_BYTES
+        if not self.broadcasts:
+            self.blocks = self._in_place(self.blocks).sortWithinPartitions(BLOCK)
 
     def at(self, beta: np.ndarray) -> Evaluation:
-        """Evaluate the likelihood at ``beta``."""
-        time_type = self.blocks.schema["time"].dataType.simpleString()
-        schema = f"block int, times array<{time_type}>, sums array<array<double>>"
-        outlines = self._per_block(lambda block: _outline(block, beta), schema)
-        carries = self.blocks.sparkSession.sparkContext.broadcast(_carries(outlines))
-        parts = self._per_block(
-            lambda block: _efron_terms(block, *carries.value[block[BLOCK][0].as_py()], beta),
-            "value double, score array<double>, information array<double>",
-        )
-        carries.destroy()
-        return Evaluation(
-            float(parts["value"].to_numpy().sum()),
-            to_matrix(parts["score"]).sum(axis=0),
-            to_matrix(parts["information"]).sum(axis=0).reshape(len(beta), len(beta)),
-        )
-
-    def _per_block(self, summarize: Callable[[pa.Table], pa.RecordBatch], schema: str) -> pa.Table:
+        """Evaluate the likelihood at ``beta``. Cache ``blocks`` before evaluating it at many points."""
+        outlines = self._per_block(lambda block: _outline(block, beta))
+        add_up = self._terms_by_broadcast if self.broadcasts else self._terms_by_tree
+        return Evaluation(*add_up(outlines, beta))
+
+    def _terms_by_broadcast(self, outlines: DataFrame, beta: np.ndarray) -> Terms:
+        own = read_summaries(outlines.toArrow())
+        context = self.blocks.sparkSession.sparkContext
+        carries = context.broadcast(dict(zip(own, _carries(list(own.values()), None), strict=True)))
+        try:
+            terms = self._per_block(lambda block: _efron_terms(block, *carries.value[_number(block)], beta))
+            return reduce_blocks(terms, self.block_count, _added)
+        finally:
+            carries.destroy()
+
+    def _terms_by_tree(self, outlines: DataFrame, beta: np.ndarray) -> Terms:
+        def task(block: pa.Table, carry: pa.Table) -> pa.Table:
+            number = _number(block)
+            with np.errstate(all="ignore"):
+                return summary_rows({number: _efron_terms(block, *read_summaries(carry)[number], beta)})
+
+        carries = self._in_place(scan_blocks(outlines, self.block_count, _joined, _carries))
+        terms = self.blocks.groupBy(BLOCK).cogroup(carries.groupBy(BLOCK)).applyInArrow(task, SUMMARY_SCHEMA)
+        return reduce_blocks(terms, self.block_count, _added)
+
+    def _in_place(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.block_count, BLOCK)
+
+    def _per_block(self, summarize: Callable[[pa.Table], Any]) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if block := list(batches):
+            if held := list(batches):
+                block = pa.Table.from_batches(held)
                 with np.errstate(all="ignore"):
-                    yield summarize(pa.Table.from_batches(block))
+                    yield from summary_rows({_number(block): summarize(block)}).to_batches()
+
+        return self.blocks.mapInArrow(task, SUMMARY_SCHEMA)
 
-        return self.blocks.mapInArrow(task, schema).toArrow()
+
+def _number(block: pa.Table) -> int:
+    return block[BLOCK][0].as_py()
 
 
 def _time_sums(block: pa.Table, beta: np.ndarray) -> _TimeSums:
@@ -123,25 +155,31 @@ def _time_sums(block: pa.Table, beta: np.ndarray) -> _TimeSums:
     return _TimeSums.merged(block["time"].to_numpy(), chain([weights * event], moments))
 
 
-def _outline(block: pa.Table, beta: np.ndarray) -> pa.RecordBatch:
-    outline = _time_sums(block, beta).outline()
-    number = pa.repeat(block[BLOCK][0], 1)
-    return pa.record_batch({"block": number, "times": [outline.times], "sums": [outline.sums.tolist()]})
+def _outline(block: pa.Table, beta: np.ndarray) -> Outline:
+    return _time_sums(block, beta).outline()
+
 
+def _joined(outlines: Sequence[Outline]) -> Outline:
+    """The outline of neighbouring blocks together."""
+    times, sums = zip(*outlines, strict=True)
+    return _TimeSums.merged(np.concatenate(times), np.vstack(sums).T).outline()
 
-def _carries(outlines: pa.Table) -> dict[int, tuple[tuple, bool]]:
-    """Per block: the outline of all later ones together, and whether its first time began in an earlier one."""
-    outlines, carries, later = outlines.sort_by("block").to_pylist(), {}, None
-    for place, outline in reversed(list(enumerate(outlines))):
-        own = _TimeSums(np.array(outline["times"]), np.array(outline["sums"]))
-        later = later or _TimeSums(own.times[:0], own.sums[:0])
-        continues = place > 0 and outlines[place - 1]["times"][-1] == own.times[0]
-        carries[outline["block"]] = (later.times, later.sums), continues
-        later = own.followed_by(later.times, later.sums).outline()
-    return carries
 
+def _carries(outlines: Sequence[Outline], carry: Carry | None) -> list[Carry]:
+    """The carry of each of some neighbouring blocks, from the one that they have together, if there are others."""
+    times, sums = outlines[0]
+    beyond, continues = carry or ((times[:0], sums[:0]), False)
+    laters = list(accumulate(outlines[:0:-1], lambda later, own: _joined([own, later]), initial=beyond))
+    continued = (earlier[-1] == own[0] for (earlier, _), (own, _) in pairwise(outlines))
+    return list(zip(reversed(laters), [continues, *continued], strict=True))
 
-def _efron_terms(block: pa.Table, later: tuple, continues: bool, beta: np.ndarray) -> pa.RecordBatch:
+
+def _added(terms: Sequence[Terms]) -> Terms:
+    with np.errstate(all="ignore"):
+        return tuple(map(sum, zip(*terms, strict=True)))
+
+
+def _efron_terms(block: pa.Table, later: Outline, continues: bool, beta: np.ndarray) -> Terms:
     """This block's share of the likelihood: its events' own hazards, and the risk sets of the times it begins.
 
     The k-th of d tied events sees k/d of their hazard removed. The mean moments of what is left are those of
@@ -160,13 +198,8 @@ def _efron_terms(block: pa.Table, later: tuple, continues: bool, beta: np.ndarra
     means, shifts = of_events[:, 0, 1:], excess[:, 0, 1:]
     products = (events * means.T + factors * shifts.T) @ means + (factors * means.T + squares * shifts.T) @ shifts
     observed = (block["weight"].to_numpy() * block["event"].to_numpy()) @ to_matrix(block["x"])
-    return pa.record_batch(
-        {
-            "value": [observed @ beta - events @ np.log(at_risk[:, 0, 0]) + logarithms.sum()],
-            "score": [observed - moments[0, 1:]],
-            "information": [(moments[1:, 1:] - products).ravel()],
-        }
-    )
+    value = observed @ beta - events @ np.log(at_risk[:, 0, 0]) + logarithms.sum()
+    return float(value), observed - moments[0, 1:], moments[1:, 1:] - products
 
 
 def tied_factor_sums(events: np.ndarray, sizes: np.ndarray) -> np.ndarray:
