@@ -21,7 +21,11 @@ from wardlens.llm.thrift import settle
 
 def line_chunks(text: Column, window: int = 2) -> Column:
     """The lines of a text in chunks, as an array of arrays. The hash rolls over ``window`` lines."""
-    return let(_lines(text), lambda lines: let(_borders(lines, window), lambda borders: _chunks(lines, borders)))
+
+    def chunks(lines: Column, borders: Column) -> Column:
+        return F.transform(places(F.size(borders) - 1), lambda place: _chunk(lines, borders, place))
+
+    return let(_lines(text), lambda lines: let(_borders(lines, window), lambda borders: chunks(lines, borders)))
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, keep_first: bool = True) -> DataFrame:
@@ -40,22 +44,27 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, keep_first: bool =
     """
     carried = Carried(docs, "doc_id", "text")
     rows = settle(docs.sparkSession, lambda: _with_stretches(with_ordinal(carried.rows), window), "line-stretches")
-    lines, stretches = F.col("lines"), F.col("stretches")
-    suspects, others = rows.where(F.size(stretches) > 0), rows.where(F.size(stretches) == 0)
+    suspects, others = rows.where(F.size("stretches") > 0), rows.where(F.size("stretches") == 0)
     judged = suspects.join(_staying_stretches(suspects, keep_first), "ordinal", "left")
-    cleaned = with_computed(
-        judged.unionByName(others, allowMissingColumns=True),
-        lines=_lines(F.col("text")),
-        going=_pick(stretches, _without(places(F.size(stretches)), F.col("staying"))),
-        kept_lines=_pick(lines, _without(places(F.size(lines)), F.flatten(F.transform("going", _own_places)))),
-    )
+    going = _pick(F.col("stretches"), _without(places(F.size("stretches")), F.col("staying")))
+    judged = with_computed(judged, going=going, removed=F.array_distinct(F.flatten(F.transform("going", _own_places))))
+
+    def rest(lines: Column) -> Column:
+        return F.concat_ws("\n", _pick(lines, _without(places(F.size(lines)), F.col("removed"))))
+
+    n_chunks = F.size(F.filter("going", lambda stretch: stretch["grown"] == 0))
+    cleaned = _with_results(carried, judged, let(_lines(F.col("text")), rest), F.size("removed"), n_chunks)
+    return cleaned.union(_with_results(carried, others, F.col("text"), F.lit(0), F.lit(0)))
+
+
+def _with_results(carried: Carried, rows: DataFrame, text: Column, n_lines: Column, n_chunks: Column) -> DataFrame:
     results = {
-        "clean_text": F.when(F.isnotnull("text"), F.concat_ws("\n", "kept_lines")),
-        "n_lines": F.size(lines).cast("long"),
-        "n_removed_lines": (F.size(lines) - F.size("kept_lines")).cast("long"),
-        "n_removed_chunks": F.size(F.filter("going", lambda stretch: stretch["grown"] == 0)).cast("long"),
+        "clean_text": text,
+        "n_lines": F.size(_lines(F.col("text"))).cast("long"),
+        "n_removed_lines": n_lines.cast("long"),
+        "n_removed_chunks": n_chunks.cast("long"),
     }
-    return carried.restore(cleaned.withColumns(results), *results)
+    return carried.restore(rows.withColumns(results), *results)
 
 
 def _with_stretches(rows: DataFrame, window: int) -> DataFrame:
@@ -69,23 +78,24 @@ def _with_stretches(rows: DataFrame, window: int) -> DataFrame:
         F.collect_list("place").alias("firsts"),
         F.collect_list(F.when(F.col("occurrences") > 1, F.col("place"))).alias("originals"),
     )
-    lines, borders, chunks = F.col("lines"), F.col("borders"), F.col("chunks")
-    multi_line = F.filter(places(F.size(chunks)), lambda place: _is_multi_line(chunks[place]))
+    # The text before a block decides on cuts after its first ``window`` lines, and no two cuts are neighbours.
+    reach = 1 + (window + 1) // 2
 
     def marked(found: Column, is_copy: bool) -> Column:
         return F.transform(found, lambda place: F.struct(place.alias("place"), F.lit(is_copy).alias("is_copy")))
 
-    originals, copies = _or_none(F.col("originals")), _without(multi_line, F.col("firsts"))
-    cut = with_computed(
-        rows.join(firsts, "ordinal", "left"),
-        lines=_lines(F.col("text")),
-        borders=_borders(lines, window),
-        chunks=_chunks(lines, borders),
-        repeated=F.sort_array(F.concat(marked(originals, False), marked(copies, True))),
-    )
-    # The text before a block decides on cuts after its first ``window`` lines, and no two cuts are neighbours.
-    reach = 1 + (window + 1) // 2
-    return cut.select(*rows.columns, _stretches(F.col("repeated"), borders, reach).alias("stretches"))
+    def of_lines(lines: Column) -> Column:
+        def of_borders(borders: Column) -> Column:
+            multi_line = F.filter(places(F.size(borders) - 1), lambda at: _is_multi_line(_chunk(lines, borders, at)))
+            originals, copies = _or_none(F.col("originals")), _without(multi_line, F.col("firsts"))
+            repeated = F.sort_array(F.concat(marked(originals, False), marked(copies, True)))
+            return let(repeated, lambda chunks: _stretches(chunks, borders, reach))
+
+        return let(_borders(lines, window), of_borders)
+
+    # One expression, because lines and chunks in columns of their own would be copied with the row at each step.
+    stretches = let(_lines(F.col("text")), of_lines)
+    return rows.join(firsts, "ordinal", "left").select(*rows.columns, stretches.alias("stretches"))
 
 
 def _stretches(repeated: Column, borders: Column, reach: int) -> Column:
@@ -160,10 +170,8 @@ def _borders(lines: Column, window: int) -> Column:
     return let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolled), cut)
 
 
-def _chunks(lines: Column, borders: Column) -> Column:
-    return F.transform(
-        places(F.size(borders) - 1), lambda place: _pick(lines, F.sequence(borders[place], borders[place + 1] - 1))
-    )
+def _chunk(lines: Column, borders: Column, place: Column) -> Column:
+    return _pick(lines, F.sequence(borders[place], borders[place + 1] - 1))
 
 
 def _lines(text: Column) -> Column:
