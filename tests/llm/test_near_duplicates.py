@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import by_id, documents, prose, sample_texts, words_of
 from tests.support import frame, rows_of
-from wardlens.llm import queries
+from wardlens.llm import near_duplicates, queries
 from wardlens.llm.components import connected_components
 from wardlens.llm.darts import NO_DART, WeightedSets, shingle_counts, signatures
 from wardlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -95,6 +95,22 @@ def test_no_link_is_lost_in_tiled_hot_buckets_and_none_is_made_up(spark, as_if_l
     assert [row["class_size"] for row in rows] == [expected.count(own) for own in expected]
 
 
+def test_a_crowd_just_under_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # A form of 100 shingles leaves two texts room for 25 of their own. So 12 and 13 are linked, but not 13 and 13.
+    form, compare, texts_sent = prose("form", 104), near_duplicates._compare, []
+    texts = [f"{form} {prose(key, own)}" for key, own in enumerate([*[14, 17, 22] * 40, 13, 13, 12])]
+
+    def counting(cells, *others):
+        texts_sent.append(cells.count())
+        return compare(cells, *others)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    similarity = Similarity(shingles_per_tile=600)
+    rows = by_id(near_duplicate_classes(documents(spark, texts), similarity))
+    assert [row["class_id"] for row in rows] == classes_from_all_pairs(texts) == [*range(120), 120, 120, 120]
+    assert sum(texts_sent) < similarity.bands * len(texts)
+
+
 def test_odd_rows_get_classes(odd_docs, no_docs):
     rows = rows_of(near_duplicate_classes(odd_docs).select("doc_id", "class_id", "class_size", "digest"))
     alone = [(key, key, 1) for key in (2, 3, 4, 6, 6, None)]

@@ -3,16 +3,17 @@
 1. Exact copies become one node, and nodes meet in a bucket if they agree in a band.
 2. Each node is compared with the first node of its buckets, and the links are closed into classes.
    This settles nearly everything, in linear time even for a huge group of near copies.
-3. A common passage draws unlike texts into one bucket. From such crowded buckets go the nodes with so
-   many shingles of their own that they cannot reach the threshold with any other.
+3. A common passage or template draws unlike texts into one bucket. The nodes of such crowded buckets are
+   graded by the shingles that are theirs alone, which bound the similarity of any two.
 4. In a bucket that still holds several classes, the nodes outside the largest class are compared
-   with all the others. So no link inside a bucket is lost.
+   with all others that their grade allows. So no link inside a bucket is lost.
 
 Comparisons run in tiles of bounded size, and a tile returns only links that join two classes. Buckets,
 classes and copies are summarised by partial aggregation, and adaptive execution splits the joins back.
 """
 
 import math
+import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -36,6 +37,7 @@ _TEXTS_PER_TILE = 512
 _SHINGLES_PER_PRODUCT = 4096
 _TILES_PER_SHARD = 4
 _PIVOT_CELLS_PER_TILE = 8
+_GRADES = 8
 _ROUNDING = 1e-9
 
 
@@ -108,9 +110,8 @@ def _classify(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     memberships, crowd = members.agg(F.count("*"), F.sum(F.when(F.col("tiles") > 1, F.col("load")))).first()
     classes = connected_components(_compare(_against_pivots(members, similarity), texts, similarity), memberships)
-    if crowd:
-        members = _without_loners(members, texts, crowd, similarity)
-    late_links = _compare(_across_classes(members, classes, similarity), texts, similarity)
+    graded = _graded(members, texts, crowd, similarity) if crowd else members.withColumn("grade", F.lit(0))
+    late_links = _compare(_across_classes(graded, classes, similarity), texts, similarity)
     return _with_roots(nodes, connected_components(classes.unionByName(late_links), memberships))
 
 
@@ -173,47 +174,63 @@ def _tiles(load: Column, similarity: Similarity) -> Column:
     return F.ceil(load / similarity.shingles_per_tile).cast("int")
 
 
-def _tile_of_node(tiles: str) -> Column:
-    return F.pmod(F.hash("node"), tiles)
-
-
 def _against_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cells in which a pivot probes a tile of the nodes of all its buckets. One probe needs no large tiles."""
     others = members.where(F.col("node") != F.col("pivot")).select("pivot", "node", "load").distinct()
     loads = others.groupBy("pivot").agg(_tiles(F.sum("load") * _PIVOT_CELLS_PER_TILE, similarity).alias("tiles"))
-    cell, node = F.struct("pivot", _tile_of_node("tiles")).alias("cell"), F.col("col")
+    cell, node = F.struct("pivot", F.pmod(F.hash("node"), "tiles")).alias("cell"), F.col("col")
     ends = _with_summary(others, loads, "pivot").select(cell, F.posexplode(F.array("pivot", "node")))
     return ends.select("cell", node.alias("node"), node.alias("root"), (F.col("pos") == 0).alias("probe")).distinct()
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, crowd: int, similarity: Similarity) -> DataFrame:
-    """Thin out the buckets of more than one tile, whose loads add up to ``crowd``."""
-    crowded = members.where(F.col("tiles") > 1)
+def _graded(members: DataFrame, texts: DataFrame, crowd: int, similarity: Similarity) -> DataFrame:
+    """Add a ``grade``, such that two nodes of a bucket cannot be linked if theirs add up to ``_GRADES`` or more.
+
+    Texts with ``x`` and ``y`` private shingles per shared one have a similarity of at most ``1 / (1 + x + y)``. A
+    grade says how much of the room that the threshold leaves for ``x + y`` a text uses up. It is 0 outside the
+    buckets of more than one tile, whose loads add up to ``crowd``.
+    """
+    is_crowded, room = F.col("tiles") > 1, 1 - similarity.threshold
     shards = math.ceil(crowd / similarity.shingles_per_tile / _TILES_PER_SHARD)
-    shares = private_shares(texts.join(crowded, "node", "semi"), similarity.shingle_words, shards)
-    loners = shares.where(F.col("share") > 1 - similarity.threshold + _ROUNDING).withColumnRenamed("node", "loner")
-    return members.join(loners, (F.col("node") == F.col("loner")) & (F.col("tiles") > 1), "anti")
+    shares = private_shares(texts.join(members.where(is_crowded), "node", "semi"), similarity.shingle_words, shards)
+    borders = (grade * room / (grade * room + _GRADES * similarity.threshold) for grade in range(1, _GRADES + 1))
+    passed = (F.when(is_crowded & (F.col("share") > border + _ROUNDING), 1).otherwise(0) for border in borders)
+    return members.join(shares, "node", "left").withColumn("grade", sum(passed))
 
 
 def _across_classes(members: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which a tile of the nodes outside a bucket's largest class probes a tile of all its nodes."""
-    others = _with_roots(members.where(F.col("node") != F.col("pivot")), classes)
+    """Cells in which a tile of the nodes outside a bucket's largest class probes a tile of all its nodes.
+
+    Both sides line up by grade before they are cut into tiles, so a node need meet only the first tiles of the
+    other side. A line is given by the load ahead of each grade, and then its whole load.
+    """
+    grade, grades = F.col("grade"), range(_GRADES + 1)
+    line, probe_line, node_line = F.col("line"), F.col("probe_line"), F.col("node_line")
+    others = _with_roots(members.where((F.col("node") != F.col("pivot")) & (grade < _GRADES)), classes)
+    ahead = (F.sum(F.when(grade < next_grade, F.col("load")).otherwise(0)) for next_grade in grades)
     unsettled = (
         others.groupBy("bucket", "root")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.array(*ahead).alias("line"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("load", "root"))["root"].alias("largest"),
-            _tiles(F.sum("load") - F.max("load"), similarity).alias("probe_tiles"),
-            _tiles(F.sum("load"), similarity).alias("node_tiles"),
+            F.max(F.struct(line[_GRADES], "root", line)).alias("largest"),
+            F.array(*(F.sum(line[place]) for place in grades)).alias("node_line"),
         )
-        .where(F.col("probe_tiles") > 0)
+        .withColumn("probe_line", F.zip_with(node_line, "largest.line", operator.sub))
+        .where(probe_line[_GRADES] > 0)
     )
-    probes = F.col("root") != F.col("largest")
-    as_probe, as_node = _tile_of_node("probe_tiles"), _tile_of_node("node_tiles")
+
+    def own_tile(side: Column) -> Column:
+        among_equals = F.pmod(F.xxhash64("node"), F.greatest(side[grade + 1] - side[grade], F.lit(1)))
+        return F.floor((side[grade] + among_equals) / similarity.shingles_per_tile).cast("int")
+
+    def tiles_met(side: Column) -> Column:
+        return places(_tiles(side[_GRADES - grade], similarity))
+
+    probes, as_probe, as_node = F.col("root") != F.col("largest.root"), own_tile(probe_line), own_tile(node_line)
     grid = F.array_union(
-        F.transform(places(F.col("probe_tiles")), lambda tile: F.array(tile, as_node)),
-        F.transform(places(F.when(probes, F.col("node_tiles"))), lambda tile: F.array(as_probe, tile)),
+        F.transform(tiles_met(probe_line), lambda tile: F.array(tile, as_node)),
+        F.transform(tiles_met(F.when(probes, node_line)), lambda tile: F.array(as_probe, tile)),
     )
     dealt = _with_summary(others, unsettled, "bucket").withColumn("pair", F.explode(grid))
     probes_here = probes & (F.col("pair")[0] == as_probe)
