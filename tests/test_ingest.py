@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.support import assert_rows, rows_of, settings
-from wardlens.sources import csv_files
+from wardlens.sources import csv_files, csv_records
 from wardlens.sources.csv_records import UnclosedQuoteError
 from wardlens.sources.hospital import Hospital, MissingInputError
 from wardlens.sources.ingest import infer_export_types, ingest_dictionaries, ingest_exports, load_summary
@@ -93,6 +93,18 @@ def test_bare_quotes_lose_no_record_whatever_the_ending_compression_or_split(spa
             assert_rows(csv_files.read_csv(spark, str(tmp_path)), expected * 3)
 
 
+def test_records_stay_whole_with_too_many_splits_to_broadcast(spark, tmp_path, as_if_large, monkeypatch, capsys):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_SPLITS", 3)
+    rows = [(str(key), "".join(f'line "{line}"\n' for line in range(key * 7 % 150))) for key in range(30)]
+    for name in ("one.csv", "other.csv"):
+        (tmp_path / name).write_text("\n".join(["key,text", *(f"{key},{field(text)}" for key, text in rows)]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        records = csv_files.read_csv(spark, str(tmp_path))
+        assert_rows(records, [(*row, None) for row in rows] * 2)
+    records.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("later", ["2,b", '2,"b"', '2,5" x'])
 def test_a_field_that_is_never_closed_fails_clearly(spark, tmp_path, later):
     (tmp_path / "export.csv").write_text(f'key,text\n1,"open\n{later}\n3,c\n')

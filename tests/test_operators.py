@@ -31,7 +31,12 @@ def skewed(spark, skewed_rows):
     return frame(spark, "id bigint, g string, v double", skewed_rows)
 
 
-def test_a_hot_group_spans_blocks_and_running_aggregates_equal_plain_windows(skewed):
+@pytest.fixture(params=[ordering.MAX_BROADCAST_BLOCKS, 2])
+def few_or_many_blocks(request, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_BLOCKS", request.param)
+
+
+def test_a_hot_group_spans_blocks_and_running_aggregates_equal_plain_windows(skewed, few_or_many_blocks):
     blocks = ordering.sorted_blocks(skewed, ["id"], by=["g"])
     assert blocks.rows.groupBy(ordering.BLOCK).count().agg(F.max("count")).first()[0] < 100
 
@@ -48,13 +53,20 @@ def test_a_hot_group_spans_blocks_and_running_aggregates_equal_plain_windows(ske
     assert_rows(blocks.with_running(running).rows.select("id", *running), plain.collect())
 
 
-def test_rows_are_numbered_across_blocks(skewed, skewed_rows):
+def test_rows_are_numbered_across_blocks(skewed, skewed_rows, few_or_many_blocks):
     numbered, count = ordering.number_rows(skewed, [F.desc("v"), "id"])
     in_order = sorted(skewed_rows, key=lambda row: (-row[2], row[0]))
     assert count == len(skewed_rows)
     assert_rows(numbered, [(*row, place) for place, row in enumerate(in_order, start=1)])
 
 
+def test_the_summaries_of_many_blocks_are_not_broadcast(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_BLOCKS", 2)
+    ordering.number_rows(skewed, ["id"])[0].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(
     "buckets", [[], [1, 2, 3], [1, 1, 2, 2, 3, 3, 4, 4], [1, 1, 1, 2, 2, 2, 3, 3, 4, 4]]
 )

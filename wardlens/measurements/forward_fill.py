@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from wardlens.functions.matrices import from_matrix
 from wardlens.measurements.readings import TIME_KEY
+from wardlens.operators.joins import lookup_join, with_true_size
 from wardlens.operators.ordering import BLOCK, ROW, sorted_blocks
 from wardlens.session import broadcast_threshold, estimated_bytes
 from wardlens.sources.schemas import ADMISSION_KEY
@@ -49,15 +50,15 @@ def fill_forward(sparse: DataFrame, items: int) -> DataFrame:
 
 def _inherited(blocks: DataFrame) -> DataFrame:
     """For the first row of each block, the slots that its admission filled earlier and their last values."""
-    openers = blocks.where(F.col(ROW) == 0).select(*ADMISSION_KEY, BLOCK)
+    openers = with_true_size(blocks.where(F.col(ROW) == 0).select(*ADMISSION_KEY, BLOCK))
     item = [*ADMISSION_KEY, "slots"]
     left_behind = (
-        blocks.join(F.broadcast(openers), ADMISSION_KEY, "semi")
+        lookup_join(blocks, openers.drop(BLOCK).distinct(), ADMISSION_KEY, "semi")
         .select(*ADMISSION_KEY, BLOCK, ROW, F.inline(F.arrays_zip("slots", "values")))
         .groupBy(*item, BLOCK)
         .agg(F.max_by("values", ROW).alias("value"))
     )
-    wanted = left_behind.select(*item).distinct().join(F.broadcast(openers), ADMISSION_KEY)
+    wanted = left_behind.select(*item).distinct().join(openers, ADMISSION_KEY)
     earlier = Window.partitionBy(*item).orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
     return (
         left_behind.unionByName(wanted, allowMissingColumns=True)

@@ -22,6 +22,7 @@ from wardlens.sources.storage import materialize
 
 BLOCK, ROW, GROUP = "_block", "_row", "_group"
 IN_MEMORY_ROWS = 5_000_000
+MAX_BROADCAST_BLOCKS = 100_000
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _ROW_MASK = (1 << 33) - 1
@@ -59,6 +60,11 @@ class SortedBlocks:
     rows: DataFrame
     count: int
 
+    @property
+    def are_few(self) -> bool:
+        """Whether a summary of each block may be collected or broadcast. If not, they are joined by a shuffle."""
+        return self.count <= MAX_BROADCAST_BLOCKS
+
     def with_running(self, columns: Mapping[str, Running]) -> Self:
         """Add running aggregates, which skip nulls and start afresh in each group."""
         rows = self.rows.withColumns(
@@ -71,7 +77,8 @@ class SortedBlocks:
             carried, own = F.col("_carry")[name], F.col(name)
             return F.coalesce(columns[name].combine(carried, own), carried, own)
 
-        joined = rows.join(F.broadcast(self._carries(columns)), [GROUP, BLOCK], "left")
+        carries = self._carries(columns)
+        joined = rows.join(F.broadcast(carries) if self.are_few else carries, [GROUP, BLOCK], "left")
         combined = joined.withColumns({name: with_carry(name) for name in columns})
         return replace(self, rows=combined.drop("_carry"))
 
@@ -125,6 +132,8 @@ def number_rows(
 ) -> tuple[DataFrame, int]:
     """Add each row's place in the whole order, from 1. Also returns the number of rows."""
     blocks = sorted_blocks(frame, order)
+    if not blocks.are_few:
+        return blocks.with_running({name: running_sum(F.lit(1))}).rows.drop(BLOCK, ROW, GROUP), blocks.rows.count()
     sizes = dict(blocks.rows.groupBy(BLOCK).count().collect())
     rows_before = list(accumulate((sizes.get(block, 0) for block in range(blocks.count)), initial=0))
     place = array_literal(rows_before, "bigint")[F.col(BLOCK)] + F.col(ROW) + 1

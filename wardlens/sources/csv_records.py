@@ -3,11 +3,12 @@
 A quote opens a field only at the field's start. So a line, read on its own, tells whether it ends inside
 a quoted field: once for starting outside one, and once for starting inside. A first pass reduces each
 split to the same two answers, from which follows how every split starts. The second pass joins the lines
-in place, and shuffles only the one record that may lie across two splits.
+in place, and shuffles only the one record that may lie across two splits. Only if too many splits start inside
+a record to tell every task of them are the lines shuffled to their splits' answers.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.sources.storage import materialize
+from wardlens.sources.storage import materialize, stage
 
 MAX_RECORD_BYTES = 256 << 20
+MAX_BROADCAST_SPLITS = 1_000_000
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _OPENS = rf'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
@@ -25,6 +27,7 @@ _STAYS_OPEN = rf'{_IN_QUOTES}(?:\z|"[^,]*+,{_OPENS})'
 _CLOSES_BADLY = rf'{_IN_QUOTES}"(?!,|\r?\z)'
 
 _SUMMARY = "file string, start long, opens boolean, stays_open boolean, ends_record boolean, bytes long"
+_ORIGINS = "file string, start long, origin long"
 _RECORDS = "file string, start long, origin long, is_header boolean, raw binary"
 
 Split = tuple[str, int]
@@ -52,15 +55,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("number"),
             line.rlike(rf"\A{_OPENS}").alias("opens"),
             line.rlike(rf"\A{_STAYS_OPEN}").alias("stays_open"),
             line.rlike(rf"\A{_CLOSES_BADLY}").alias("closes_badly"),
             line.cast("binary").alias("line"),
         )
     )
-    sized = lines.withColumn("bytes", F.length("line")).drop("line")
-    origins = spark.sparkContext.broadcast(_origins(sized.mapInArrow(_summarize, _SUMMARY)))
-    pieces = lines.mapInArrow(lambda batches: _join_lines(batches, origins.value), _RECORDS)
+    pieces = _with_origins(lines).mapInArrow(_join_lines, _RECORDS)
 
     in_order = F.sort_array(F.collect_list(F.struct("start", F.col("raw").cast("string").alias("raw"))))
     stitched = (
@@ -74,6 +76,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return whole.unionByName(stitched.drop("origin")).withColumn("raw", trimmed)
 
 
+def _with_origins(lines: DataFrame) -> DataFrame:
+    """Add the ``origin`` of each line's split, keeping the lines of a split together and in order."""
+    summaries = lines.withColumn("bytes", F.length("line")).drop("line").mapInArrow(_summarize, _SUMMARY)
+    origins, split = stage(summaries.groupBy("file").applyInArrow(_origins, _ORIGINS), "origins"), ["file", "start"]
+    count, unclosed = origins.agg(F.count("*"), F.min(F.when(F.isnull("start"), F.struct("file", "origin")))).first()
+    if unclosed:
+        raise UnclosedQuoteError(unclosed)
+    if count <= MAX_BROADCAST_SPLITS:
+        return lines.join(F.broadcast(origins), split, "left")
+    return lines.repartition(*split).join(origins, split, "left").sortWithinPartitions("number")
+
+
 def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.RecordBatch]]]:
     """A task's splits, each with its lines in batches."""
 
@@ -112,32 +126,35 @@ def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _origins(summaries: DataFrame) -> dict[Split, int]:
-    """For each split that starts inside a record, the start of the split in which that record begins."""
-    origins = {}
-    for file, splits in groupby(sorted(summaries.collect()), lambda split: split.file):
-        origin, spanned = None, 0
-        for split in splits:
-            if origin is None:
-                origin = split.start if split.opens else None
-                continue
-            origins[file, split.start] = origin
-            if split.ends_record:
-                origin, spanned = split.start if split.stays_open else None, 0
-            elif (spanned := spanned + split.bytes) > MAX_RECORD_BYTES:
-                break
-        if origin is not None:
-            raise UnclosedQuoteError((file, origin))
-    return origins
-
-
-def _join_lines(batches: Iterable[pa.RecordBatch], origins: Mapping[Split, int]) -> Iterator[pa.RecordBatch]:
+def _origins(summaries: pa.Table) -> pa.Table:
+    """For each split of one file that starts inside a record, the start of the split in which that record begins.
+
+    A record that never ends has a row without a ``start``.
+    """
+    origins, origin, spanned = {}, None, 0
+    for split in summaries.drop("file").sort_by("start").to_pylist():
+        if origin is None:
+            origin = split["start"] if split["opens"] else None
+            continue
+        origins[split["start"]] = origin
+        if split["ends_record"]:
+            origin, spanned = split["start"] if split["stays_open"] else None, 0
+        elif (spanned := spanned + split["bytes"]) > MAX_RECORD_BYTES:
+            break
+    if origin is not None:
+        origins[None] = origin
+    starts, begins = (pa.array(list(offsets), pa.int64()) for offsets in (origins, origins.values()))
+    return pa.table({"file": pa.repeat(summaries["file"][0], len(origins)), "start": starts, "origin": begins})
+
+
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole records, and with their ``origin`` the pieces of those that cross a split's edge."""
     for split, lines in _splits(batches):
-        is_first = True
-        for texts, is_unfinished in _records(split, lines, split in origins):
+        opening, is_first = next(lines), True
+        origin = opening["origin"][0].as_py()
+        for texts, is_unfinished in _records(split, chain([opening], lines), origin is not None):
             own = split[1] if is_unfinished else None
-            leading = origins.get(split, own) if is_first else own
+            leading = origin if is_first and origin is not None else own
             yield pa.record_batch(
                 {
                     "file": pa.repeat(split[0], len(texts)),
