@@ -1,6 +1,7 @@
 """Whole workflows: from exports to models and curves, and the laws of queries that SQL cannot state."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -14,6 +15,7 @@ from tests.variants import write_variant
 from wardlens import cli
 from wardlens.jobs.record_audit import CHECKS, FINDINGS, audit_records
 from wardlens.jobs.stay_scoring import train_stay_model
+from wardlens.models.stay_length import MEANS_NETWORK, WINDOWS_NETWORK
 from wardlens.plans import cohort, embeddings, measurements, models, notes, preparation, runs, survival
 from wardlens.session import concurrently
 from wardlens.sources.hospital import Hospital, MissingInputError
@@ -100,6 +102,23 @@ def test_a_stored_network_predicts_as_one_that_never_saw_later_admissions(spark,
     assert {in_history for _, in_history, *_ in rows} == {True, False}
 
 
+def test_networks_train_and_score_from_stored_readings_alone(spark, tiny_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlens.models.stay_length.MEANS_NETWORK", replace(MEANS_NETWORK, epochs=1))
+    monkeypatch.setattr("wardlens.jobs.stay_scoring.WINDOWS_NETWORK", replace(WINDOWS_NETWORK, epochs=1))
+    unmeasured = write_variant(tiny_folder, tmp_path, lambda name, rows: [] if name.endswith("events") else rows)
+    store, model = f"{tmp_path}/store", f"{tmp_path}/model"
+    cli.store_readings(spark, tiny_folder, store)
+    cli.train_stay(spark, tiny_folder, model)
+
+    def results(tables, output, readings=None):
+        scores = cli.score_stay(spark, tables, model, output, readings=readings)
+        return scores, cli.evaluate_stay(spark, tables, output, readings=readings)
+
+    ways = [(unmeasured, f"{tmp_path}/from_store", store), (tiny_folder, f"{tmp_path}/direct")]
+    for from_store, direct in zip(*concurrently(spark, lambda way: results(*way), ways)):
+        assert_rows(from_store, rows_of(direct), tolerance=1e-4)
+
+
 def test_log_rank_comparisons_expect_as_many_events_as_they_observe(spark, sample_folder):
     tested = survival.logrank_test(spark, sample_folder).toArrow().to_pandas().groupby("comparison")
     assert tested.degrees_of_freedom.max().to_dict() == {"age_band": 2, "gender": 1}

@@ -206,11 +206,33 @@ def review_forest(spark: SparkSession, tables: str, output: str, *, no_leak: boo
     return stored["importances"].orderBy("share", ascending=False)
 
 
+def rate_scores(
+    spark: SparkSession,
+    predictions: str,
+    output: str,
+    *,
+    label: str = "label",
+    score: str = "probability",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Store the ROC curve of the table at PREDICTIONS, and its area; --by split rates each split alone."""
+    return model_evaluation.rate_scores(spark.read.parquet(predictions), output, label, score, by)["discrimination"]
+
+
 def evaluate_stay(
-    spark: SparkSession, tables: str, output: str, *, windowed: bool = False, replicas: int | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    *,
+    windowed: bool = False,
+    replicas: int | None = None,
+    readings: str | None = None,
 ) -> DataFrame:
-    """Train and test a length-of-stay network; --windowed uses the first three days."""
-    return model_evaluation.evaluate_stay_length(spark, tables, output, windowed, replicas)["test_metrics"]
+    """Train and test a length-of-stay network; --windowed uses the first three days.
+
+    --readings names the output of store-readings, to use in place of the chart and lab tables.
+    """
+    return model_evaluation.evaluate_stay_length(spark, tables, output, windowed, replicas, readings)["test_metrics"]
 
 
 def train_mortality(
@@ -232,9 +254,12 @@ def train_stay(
     stay_scoring.train_stay_model(spark, tables, model, before, replicas)
 
 
-def score_stay(spark: SparkSession, tables: str, model: str, output: str) -> DataFrame:
-    """Predict the length of all admissions with the network stored in the folder MODEL."""
-    return stay_scoring.score_stay_length(spark, tables, model, output)
+def score_stay(spark: SparkSession, tables: str, model: str, output: str, *, readings: str | None = None) -> DataFrame:
+    """Predict the length of all admissions with the network stored in the folder MODEL.
+
+    --readings names the output of store-readings, to use in place of the chart and lab tables.
+    """
+    return stay_scoring.score_stay_length(spark, tables, model, output, readings)
 
 
 def annotate(
@@ -351,6 +376,7 @@ COMMANDS = [
     forecast_discharge,
     evaluate_mortality,
     review_forest,
+    rate_scores,
     evaluate_stay,
     train_mortality,
     score_mortality,

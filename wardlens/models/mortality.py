@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.arrays import array_literal
+from wardlens.measurements.readings import Readings
+from wardlens.measurements.windows import window_stats
+from wardlens.models.discrimination import discrimination, roc_curve
 from wardlens.models.forest import Forest, NoTrainingRowsError, train_forest
 from wardlens.models.splits import Layout
 from wardlens.models.trees import NONE, ForestSettings
@@ -45,6 +48,20 @@ def mortality_features(stays: DataFrame) -> DataFrame:
     return encoded.select("icustay_id", LABEL, *NUMBERS, "levels", "features")
 
 
+def screen_items(readings: Readings, admissions: DataFrame, hours: int = 24) -> DataFrame:
+    """The ``discrimination`` of each item's ``lowest`` and ``highest`` value in an admission's first ``hours``.
+
+    This shows which items are worth adding as predictors. An area under one half means that low values go with
+    death. An admission counts for an item if its outcome is known and the item was measured in that time.
+    """
+    item, by = ["source", "itemid"], ["source", "itemid", "statistic"]
+    stats = window_stats(readings.rows, labelled(admissions), item, [(0, hours)])
+    extremes = stats.join(admissions.select("hadm_id", LABEL), "hadm_id").unpivot(
+        [*item, LABEL], [F.col("min_value").alias("lowest"), F.col("max_value").alias("highest")], "statistic", "value"
+    )
+    return discrimination(roc_curve(extremes, LABEL, "value", by), by)
+
+
 @dataclass(frozen=True)
 class MortalityModel:
     """A forest together with the fill values and category levels that it was trained with."""

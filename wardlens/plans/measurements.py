@@ -18,9 +18,23 @@ def measurement_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def stored_measurement_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Store the readings in buckets, and build the measurement matrix from there without shuffling them."""
     hospital = Hospital(spark, folder)
-    measured = readings.Readings(hospital.chartevents, hospital.labevents)
-    stored = store.store_readings(measured, scratch_folder(spark, "readings"))
-    return matrix.measurement_matrix(stored, hospital.admissions)
+    return matrix.measurement_matrix(_stored(hospital), hospital.admissions)
+
+
+def stored_admission_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the readings in buckets, and reduce them to ``admission_features`` where they lie."""
+    hospital = Hospital(spark, folder)
+    return features.admission_features(_stored(hospital), hospital.admissions).standardized()
+
+
+def stored_windowed_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the readings in buckets, and reduce them to ``windowed_features`` where they lie."""
+    hospital = Hospital(spark, folder)
+    return features.windowed_features(_stored(hospital), hospital.admissions, hospital.patients).standardized()
+
+
+def _stored(hospital: Hospital) -> store.StoredReadings:
+    return store.store_readings(store.readings_of(hospital), scratch_folder(hospital.spark, "readings"))
 
 
 def measurement_columns(spark: SparkSession, folder: str) -> DataFrame:

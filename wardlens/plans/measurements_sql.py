@@ -140,3 +140,5 @@ GROUP BY ALL
 """
 
 STORED_MEASUREMENT_MATRIX = MEASUREMENT_MATRIX
+STORED_ADMISSION_FEATURES = ADMISSION_FEATURES
+STORED_WINDOWED_FEATURES = WINDOWED_FEATURES
