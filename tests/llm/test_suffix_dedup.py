@@ -77,13 +77,15 @@ def test_repeats_are_found_across_the_boundaries_of_many_buckets(spark, length,
     assert_rows(cleaned.select("doc_id", "removed", "kept_bytes"), expected)
 
 
-def test_buckets_stay_even_when_most_documents_are_one_text(spark):
+@pytest.mark.parametrize("buckets", [Ranges(400), Ranges(400, fan_out=3)])
+def test_buckets_stay_even_and_have_a_task_each_when_most_documents_are_one_text(spark, buckets):
     texts = [prose(key if key % 3 == 0 else "copy", 18) for key in range(3_000)]
     segments = documents(spark, texts).select(F.col("doc_id").alias("ordinal"), F.lit(0).alias("offset"), "text")
     load, merge = partial(Suffixes.load, 100), partial(Suffixes.merge, 100)
-    sized = apply_in_ranges(segments, load, merge, lambda held, _: pa.table({"n": [len(held)]}), "n long", Ranges(400))
-    sizes = [size for (size,) in rows_of(sized)]
+    sized = apply_in_ranges(segments, load, merge, lambda held, _: pa.table({"n": [len(held)]}), "n long", buckets)
+    sizes, tasks = zip(*rows_of(sized.withColumn("task", F.spark_partition_id())))
     assert sum(sizes) >= 3_000 and max(sizes) < 500
+    assert len(set(tasks)) == len(sizes) > 8
 
 
 def test_a_character_that_is_cut_in_two_leaves_the_clean_text(spark):

@@ -27,8 +27,8 @@ from wardlens.session import shuffle_partitions
 from wardlens.sources.storage import stage
 
 _SAMPLES_PER_RANGE = 256
-# A parcel is addressed to the first of the ranges that it is for. Its lane spreads those over tasks.
-_PARCELS = "range long, lane long, parcel binary"
+# Every range has a task. A parcel for several ranges goes to one of their tasks, which its sender's lane picks.
+_PARCELS = "receiver int, parcel binary"
 
 
 class Records(Protocol):
@@ -70,7 +70,7 @@ def apply_in_ranges(
     """``load`` records from the rows, which are read twice, and ``finish`` each range of their keys.
 
     ``merge`` makes records of parcels. ``finish`` also gets the keys of the up to two splitters that bound
-    its range. Records with equal keys share a range.
+    its range. Records with equal keys share a range, and no two ranges share a task.
     """
     splitters, count = _splitters(rows, load, ranges.records)
     hops, fan = plan_hops(count, ranges.fan_out)
@@ -80,17 +80,19 @@ def apply_in_ranges(
 
     def meet(parcels: DataFrame, addressed: DataFrame, lanes: int):
         copies = addressed.groupBy("first").agg(F.collect_list("key").alias("keys"))
-        copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))))
-        arrived = parcels.repartition(count, "range", "lane").groupBy("range", "lane")
-        return arrived.cogroup(copies.repartition(count, "first", "copy").groupBy("first", "copy"))
+        receivers = F.sequence("first", F.col("first") + lanes - 1).cast("array<int>")
+        sides = parcels, copies.select(F.explode(receivers).alias("receiver"), "keys")
+        # Hashing would leave a third of the tasks idle, and give the busiest ever more ranges as the data grows.
+        arrived, awaiting = (side.repartitionById(count, "receiver").groupBy("receiver") for side in sides)
+        return arrived.cogroup(awaiting)
 
     while stride > 1:
-        inner = splitters.where((number % (stride // fan) == 0) & (number % stride != 0))
-        hop = meet(parcels, inner.withColumn("first", number - number % stride), stride)
-        stride //= fan
-        parcels = hop.applyInArrow(_on_arrival(merge, partial(_send, stride=stride)), _PARCELS)
+        lanes, stride = stride, stride // fan
+        inner = splitters.where((number % stride == 0) & (number % lanes != 0))
+        hop = meet(parcels, inner.withColumn("first", number - number % lanes), lanes)
+        parcels = hop.applyInArrow(_on_arrival(merge, partial(_pass_on, lanes, stride)), _PARCELS)
     bounds = splitters.withColumn("first", F.explode(F.array(number - 1, number)))
-    return meet(parcels, bounds, 1).applyInArrow(_on_arrival(merge, lambda held, keys, *_: finish(held, keys)), schema)
+    return meet(parcels, bounds, 1).applyInArrow(_on_arrival(merge, lambda held, keys, _: finish(held, keys)), schema)
 
 
 def _splitters(rows: DataFrame, load: Callable, per_range: int) -> tuple[DataFrame, int]:
@@ -128,17 +130,21 @@ def _on_arrival(merge: Callable, action: Callable) -> Callable:
             return pa.table({})
         records = merge([pickle.loads(zstandard.decompress(parcel.as_buffer())) for parcel in parcels["parcel"]])
         keys = splitters["keys"][0].as_py() if splitters.num_rows else []
-        return action(records, _in_order(keys), *(part.as_py() for part in address))
+        return action(records, _in_order(keys), address[0].as_py())
 
     return arrive
 
 
+def _pass_on(lanes: int, stride: int, records: Records, splitters: np.ndarray, receiver: int) -> pa.Table:
+    return _send(records, splitters, receiver - receiver % lanes, receiver, stride)
+
+
 def _send(records: Records, splitters: np.ndarray, first: int, lane: int, stride: int) -> pa.Table:
     places, order, bounds = grouped(_places(records.keys(), splitters))
     compress = zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(pickle.dumps(records.parcel(chosen))) for chosen in np.split(order, bounds[1:])[:-1]]
-    addresses = {"range": first + stride * places.astype(np.int64), "lane": np.full(len(places), lane % stride)}
-    return pa.table(addresses | {"parcel": pa.array(parcels, pa.binary())})
+    receivers = first + stride * places.astype(np.int32) + lane % stride
+    return pa.table({"receiver": receivers, "parcel": pa.array(parcels, pa.binary())})
 
 
 def _places(keys: np.ndarray, splitters: np.ndarray) -> np.ndarray:
