@@ -1,12 +1,14 @@
 """Merkle fingerprints."""
 
 import hashlib
+import random
 import re
+from os.path import commonprefix
 
 from tests.llm.corpus import by_id, documents, lines
 from tests.support import frame, rows_of
 from wardlens.llm.expressions import with_computed
-from wardlens.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
+from wardlens.llm.merkle import edit_bounds, fingerprint_documents, likeness, locate_edits, merkle_tree
 
 
 def node(level, *content):
@@ -74,6 +76,29 @@ def test_differing_branches_locate_edits(spark):
     )
 
 
+def bounds_by_paragraphs(before, after):
+    sides = [re.findall(r"[^\n]+[\r\n]*|\n+", text or "") for text in (before, after)]
+    if sides[0] == sides[1]:
+        return None
+    head = commonprefix(sides)
+    tail = commonprefix([side[len(head) :][::-1] for side in sides])
+    return len("".join(head)), *(len("".join(side)) - len("".join(tail)) for side in sides)
+
+
+def test_edit_bounds_are_those_of_comparing_all_paragraphs(spark):
+    draw, stock = random.Random(3), [*(line + "\n" for line in lines("stock", 4)), "é🙂.\n\n", "## Title\n"]
+
+    def some(most):
+        return "".join(draw.choices(stock, k=draw.randrange(most)))
+
+    surroundings = [(some(20), some(20)) for _ in range(200)]
+    pairs = [(head + some(3) + tail, head + some(3) + tail) for head, tail in surroundings]
+    pairs += [(None, ""), (None, "New."), ("Old.", ""), ("a\n" * 3, "a\n" * 5), ("a", "a\n")]
+    trees = versions(spark, pairs)
+    found = rows_of(trees.select("doc_id", edit_bounds(trees.old, trees.new)))
+    assert sorted(found) == [(key, bounds_by_paragraphs(*pair)) for key, pair in enumerate(pairs)]
+
+
 def test_odd_rows(odd_docs, odd_rows, no_docs, capsys):
     result = fingerprint_documents(odd_docs).select("doc_id", "fingerprint", "size")
     assert rows_of(result) == [(key, root_of(text or ""), "own") for key, text, _ in odd_rows]

@@ -6,6 +6,8 @@ after a paragraph that its own hash picks, which keeps sections short in texts w
 Every character is in one leaf, so two texts are equal exactly if their roots are.
 """
 
+from collections.abc import Callable, Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +89,44 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one["root"] == other["root"], 1.0).otherwise(let(nodes, dice))
 
 
+def edit_bounds(old: Column, new: Column) -> Column:
+    """The shortest run of paragraphs that holds all edits between two computed trees; null if their roots are equal.
+
+    It goes from ``start`` up to ``old_end`` in one text and ``new_end`` in the other, in code points, and of equally
+    short runs it is the last. Unlike ``locate_edits``, this needs no shuffle.
+    """
+    sides = old["sections"], new["sections"]
+    lengths = [total(side["length"]) for side in sides]
+
+    def bounds(shared: Column) -> Column:
+        start, both = shared[0], F.least(shared[0] + shared[1], *lengths)
+        old_end, new_end = (start + length - both for length in lengths)
+        return F.struct(start.alias("start"), old_end.alias("old_end"), new_end.alias("new_end"))
+
+    from_both_ends = F.array(_shared_length(sides, lambda nodes: nodes), _shared_length(sides, F.reverse))
+    return F.when(old["root"] != new["root"], let(from_both_ends, bounds))
+
+
+def _shared_length(sections: Sequence[Column], ordered: Callable[[Column], Column]) -> Column:
+    """The length of the paragraphs in which two trees agree from one end. Only their first unlike sections open."""
+
+    def through_equal(nodes: Iterable[Column], then: Callable[[Iterable[Column]], Column]) -> Column:
+        def summed(sides: Column) -> Column:
+            def up_to(place: Column) -> Column:
+                passed = total(F.slice(sides[0]["length"], 1, place))
+                return F.zeroifnull(passed) + then(F.get(sides[side], place) for side in range(2))
+
+            equal = F.zip_with(sides[0]["hash"], sides[1]["hash"], lambda one, other: one.eqNullSafe(other))
+            return let(F.array_position(F.array_append(equal, False), False).cast("int") - 1, up_to)
+
+        return let(F.array(*map(ordered, nodes)), summed)
+
+    def inside(unlike: Iterable[Column]) -> Column:
+        return through_equal((section["paragraphs"] for section in unlike), lambda _: F.lit(0))
+
+    return through_equal(sections, inside)
+
+
 def locate_edits(versions: DataFrame, old: str, new: str) -> DataFrame:
     """The paragraphs in which the trees in the columns ``old`` and ``new`` differ.
 
