@@ -306,7 +306,7 @@ def assess_risk(
     attempts: int = 3,
     timeout_seconds: float = LanguageModel.timeout_seconds,
     requests_per_second: float | None = None,
-    prompts_per_part: int = risk_assessment.PROMPTS_PER_PART,
+    prompts_per_part: int | None = None,
 ) -> DataFrame:
     """Ask the client that CONNECT, given as module:function, returns for each diabetes risk."""
     limits = {"timeout_seconds": timeout_seconds, "requests_per_second": requests_per_second}

@@ -1,5 +1,7 @@
 """Resumable batch generation: every prompt's response is stored, and asked for only once."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from wardlens.jobs.resume import process_once
@@ -7,24 +9,28 @@ from wardlens.prompts.generation import LanguageModel, risk_level
 from wardlens.prompts.styles import prompts_in_every_style
 from wardlens.sources.storage import materialize
 
-# About as many paid calls as a stop can waste.
+# A stop can waste the paid calls of one part. Each part is a job and a commit that the next has to wait for,
+# so a run with prompts for more than the most parts has larger ones, and risks a hundredth of its calls.
 PROMPTS_PER_PART = 10_000
+MAX_PARTS = 100
 
 
 def generate_responses(
     prompts: DataFrame,
     model: LanguageModel,
     output_folder: str,
-    prompts_per_part: int = PROMPTS_PER_PART,
+    prompts_per_part: int | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
     """Add the model's ``response`` to rows of ids and a ``prompt``, by way of table ``responses``.
 
     A row that is already stored is not sent again, and reading the result makes no calls. Only a
     task or part that is lost before its commit repeats its calls. The model sees at most ``tasks``
-    times its concurrency calls at once, and no more per second than it allows.
+    times its concurrency calls at once, and no more per second than it allows. Unless
+    ``prompts_per_part`` fixes their size, a run commits at most ``MAX_PARTS`` parts.
     """
     prompts = materialize(prompts)
+    prompts_per_part = prompts_per_part or max(PROMPTS_PER_PART, math.ceil(prompts.count() / MAX_PARTS))
     tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
 
     def send(part: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def generate_responses(
 
 
 def assess_risk(
-    cases: DataFrame, model: LanguageModel, output_folder: str, prompts_per_part: int = PROMPTS_PER_PART
+    cases: DataFrame, model: LanguageModel, output_folder: str, prompts_per_part: int | None = None
 ) -> DataFrame:
     """Ask for every patient's risk in all six prompt styles, and read the level off each answer."""
     prompts = prompts_in_every_style(cases)

@@ -3,9 +3,11 @@
 import logging
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from queue import Empty, SimpleQueue
 from threading import Thread
 
 import pyarrow as pa
@@ -55,8 +57,8 @@ class LanguageModel:
 
         @F.arrow_udf("string")
         def responses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ask = partial(self._ask, self.connect(), self._token_source(tasks))
-            with ThreadPoolExecutor(self.concurrency) as pool:
+            with closing(_Callers(self.connect())) as callers, ThreadPoolExecutor(self.concurrency) as pool:
+                ask = partial(self._ask, callers, self._token_source(tasks))
                 for batch in batches:
                     yield pa.array(pool.map(ask, batch.to_pylist()), pa.string())
 
@@ -68,38 +70,72 @@ class LanguageModel:
             return lambda: None
         return TokenBucket(self.requests_per_second, TaskContext.get().partitionId(), tasks).take
 
-    def _ask(self, client: Client, take_token: Callable[[], None], prompt: str) -> str:
+    def _ask(self, callers: "_Callers", take_token: Callable[[], None], prompt: str) -> str:
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
                 # Fails for an answer that is no text, or not valid Unicode.
-                return _call_within(self.timeout_seconds, client, take_token, prompt).encode().decode()
+                return _call_within(self.timeout_seconds, callers, take_token, prompt).encode().decode()
             except Exception as error:
                 # The error's message may quote the prompt, which is patient data.
                 logger.info("A language model call failed with %s.", type(error).__name__)
         return FAILED_RESPONSE
 
 
-def _call_within(seconds: float, client: Client, take_token: Callable[[], None], prompt: str) -> str:
-    """A running call cannot be cancelled, so it gets a thread that can be left behind."""
-    answer = Future()
+class _Callers:
+    """Threads that call a client. A running call cannot be cancelled, so its thread can be left behind.
 
-    def call() -> None:
+    A new thread starts only when none is idle.
+    """
+
+    def __init__(self, client: Client):
+        self._client, self._calls, self._idle, self._threads = client, SimpleQueue(), SimpleQueue(), []
+
+    def start(self, prompt: str) -> SimpleQueue:
+        """Begin a call, and return the queue into which its answer and its error will be put."""
         try:
-            answer.set_result(client(prompt))
-        except Exception as error:
-            answer.set_exception(error)
+            self._idle.get_nowait()
+        except Empty:
+            self._threads.append(thread := Thread(target=self._serve, daemon=True))
+            thread.start()
+        self._calls.put((prompt, outcome := SimpleQueue()))
+        return outcome
+
+    def close(self) -> None:
+        """Let every thread end once its call has."""
+        for _ in self._threads:
+            self._calls.put(None)
+
+    def _serve(self) -> None:
+        for prompt, outcome in iter(self._calls.get, None):
+            try:
+                result = self._client(prompt), None
+            except Exception as error:
+                result = None, error
+            self._idle.put(None)
+            outcome.put(result)
+
 
+def _call_within(seconds: float, callers: _Callers, take_token: Callable[[], None], prompt: str) -> str:
     def charge_while_running() -> None:
-        while wait([answer], seconds).not_done:
-            take_token()
+        while True:
+            try:
+                outcome.get(timeout=seconds)
+                return
+            except Empty:
+                take_token()
 
     take_token()
-    Thread(target=call, daemon=True).start()
-    if wait([answer], seconds).not_done:
+    outcome = callers.start(prompt)
+    try:
+        answer, error = outcome.get(timeout=seconds)
+    except Empty:
         Thread(target=charge_while_running, daemon=True).start()
-    return answer.result(0)
+        raise TimeoutError from None
+    if error is not None:
+        raise error
+    return answer
 
 
 def risk_level(response: Column | str) -> Column:
