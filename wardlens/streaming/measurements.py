@@ -1,6 +1,6 @@
 """Tables that follow the bedside readings as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,25 +38,25 @@ def follow_measurement_means(
     def apply(arrived: DataFrame, batch: int) -> None:
         ledger = row_id_ledger(arrived.sparkSession, destination)
         start = F.date_trunc(period, "charttime").cast("date").alias("period")
-        readings = materialize(usable(arrived).select("row_id", *TIME_KEY, "itemid", "valuenum", start).distinct())
-        fresh = _first_arrivals(readings, ledger.read(through=batch - 1))
+        readings = usable(arrived).select("row_id", *TIME_KEY, "itemid", "valuenum")
+        fresh = materialize(_first_arrivals(readings, start, ledger.read(through=batch - 1)))
         changes = fresh.groupBy(*TIME_KEY, "itemid").agg(
             F.count("*").alias("readings"), F.avg("valuenum").alias("mean_value")
         )
-        ledger.append(fresh.select("row_id", "period"), batch)
-        means_log(arrived.sparkSession, destination).append(changes, batch)
+        ledger.append(fresh.select("row_id", start), batch)
+        means_log(arrived.sparkSession, destination).append(changes, batch, is_even=True)
 
     return destination.for_each_batch(chartevents, apply)
 
 
-def _first_arrivals(readings: DataFrame, counted: DataFrame) -> DataFrame:
-    """The readings whose ``row_id`` has not been counted.
+def _first_arrivals(readings: DataFrame, period: Column, counted: DataFrame) -> DataFrame:
+    """The readings whose ``row_id`` has not been counted, each once. One shuffle by id serves both checks.
 
     A row that is sent again is an exact copy, so only the periods and ids at hand are read from the ledger.
     """
-    periods, low, high = readings.agg(F.collect_set("period"), F.min("row_id"), F.max("row_id")).first()
+    periods, low, high = readings.agg(F.collect_set(period), F.min("row_id"), F.max("row_id")).first()
     nearby = counted.where(F.col("period").isin(periods) & F.col("row_id").between(low, high))
-    return readings.join(nearby, "row_id", "anti")
+    return readings.repartition("row_id").distinct().join(nearby, "row_id", "anti")
 
 
 def _pool_means(rows: DataFrame) -> DataFrame:

@@ -28,13 +28,17 @@ class SegmentLog:
     partition_by: Sequence[str] = ()
     fan_in: int = 8
 
-    def append(self, changes: DataFrame, batch: int) -> None:
-        """Commit a batch, whole or not at all. One that is repeated after a stop changes nothing."""
+    def append(self, changes: DataFrame, batch: int, is_even: bool = False) -> None:
+        """Commit a batch, whole or not at all. One that is repeated after a stop changes nothing.
+
+        ``is_even`` says that the rows come evenly spread from a shuffle, and need no further one to be written.
+        """
         if is_complete(self.spark, self._path(batch)):
             return
         folded = [earlier for earlier in self._live(batch - 1) if earlier > batch - self._span(batch)]
         rows = self._combined([changes, *map(self._segment, folded)])
-        write_table(rows.hint("rebalance", *self.partition_by), self.folder, f"batch={batch}", self.partition_by)
+        balanced = rows if is_even else rows.hint("rebalance", *self.partition_by)
+        write_table(balanced, self.folder, f"batch={batch}", self.partition_by)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it was after the batch ``through``, by default the last committed one."""
