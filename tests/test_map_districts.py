@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from wardlens.embeddings import districts
+from wardlens.embeddings import districts, far_field
 from wardlens.embeddings.far_field import FarField, Levels
 from wardlens.embeddings.forces import Sweep
 from wardlens.functions.matrices import from_matrix
@@ -48,3 +48,23 @@ def test_rows_staged_in_buckets_meet_others_without_a_shuffle(spark, as_if_large
     sizes = met.applyInArrow(lambda own, inbox: pa.table({"rows": [len(own) + len(inbox)]}), "rows long")
     assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [row.rows for row in sizes.collect()] == [21] * 3
+
+
+def test_the_tiles_of_the_far_field_travel_packed(spark):
+    x, y = np.random.default_rng(0).uniform(0, 30, (2, 20_000))
+    places = pa.table({"x": x, "y": y, "weight": np.ones(20_000, "f4"), "block": np.zeros(20_000, "i8")})
+    field, tiles = FarField.of(spark.createDataFrame(places), 150)
+    (tile,) = tiles.collect()
+    assert len(tile.nodes) + len(tile.weights) <= 4.125 * far_field.TILE_CELLS**2
+    assert [np.frombuffer(tile.weights, "f4").sum(), field.coarse.sum()] == pytest.approx([20_000] * 2)
+
+
+def test_a_tile_sends_its_neighbours_only_what_lies_within_their_reach():
+    side, levels = far_field.TILE_CELLS, Levels(3.0, 16, 2)
+    nine = np.random.default_rng(0).uniform(1, 2, (9, side, side))
+    tiles = [{"level": 1, "tile": key} | far_field._packed(square) for key, square in zip(far_field._AROUND, nine)]
+    sent = pa.Table.from_batches(far_field._borders([pa.RecordBatch.from_pylist(tiles)]))
+    heard = far_field._unpacked(sent.filter(pc.field("centre") == 0), np.array(far_field._AROUND))
+    assert np.count_nonzero(heard) == (side + 2 * far_field.REACH_CELLS) ** 2
+    of_borders, of_all = (levels.pair_sum(1, far_field._patch(some), slice(side, -side)) for some in (heard, nine))
+    assert of_borders == pytest.approx(of_all, rel=1e-12)
