@@ -1,8 +1,11 @@
 """A task's share of the notes stays the same as the corpus grows."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.support import table
 from wardlens.notes import corpus
+from wardlens.notes.entities import rule_entities
 from wardlens.session import estimated_bytes, shuffle_partitions
 
 
@@ -13,3 +16,19 @@ def test_partitions_follow_the_stored_text_and_not_the_estimate_of_a_join(spark,
     monkeypatch.setattr(corpus, "BYTES_PER_SORTED_PARTITION", estimated_bytes(notes) // wanted)
     joined = notes.join(notes.select("note_id"), "note_id")
     assert [corpus.by_note(some).rdd.getNumPartitions() for some in (notes, joined)] == [wanted, wanted]
+
+
+@pytest.fixture
+def notes_for_twelve_tasks(spark, tmp_path, monkeypatch):
+    # The notes and the word list are made up for the test.
+    spark.range(100).selectExpr("id AS note_id", "'No chest pain' AS text").write.parquet(f"{tmp_path}/notes")
+    notes = spark.read.parquet(f"{tmp_path}/notes")
+    monkeypatch.setattr(corpus, "BYTES_PER_SORTED_PARTITION", estimated_bytes(notes) // 12)
+    entries = [(1, "rule_phrase", "chest pain", "A"), (2, "rule_pattern", "pain", "B"), (3, "negator", "no", None)]
+    return notes, table(spark, "lexicon", "entry_id kind phrase label", entries)
+
+
+def test_overlaps_are_settled_in_as_many_tasks_as_the_text_needs(notes_for_twelve_tasks):
+    found = rule_entities(*notes_for_twelve_tasks)
+    assert [row.text for row in found.collect()] == ["chest pain"] * 100
+    assert found.rdd.getNumPartitions() == 12

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import lower_case, tokenize
-from wardlens.notes.corpus import by_note, pool_findings, with_findings
+from wardlens.notes.corpus import by_note, like_notes, pool_findings, with_findings
 from wardlens.notes.matching import keep_longest, pattern_spans, phrase_matches, phrase_spans
 from wardlens.sources.hospital import of_kind
 
@@ -29,10 +29,11 @@ def _term_matches(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     return keep_longest(phrase_matches(corpus, of_kind(lexicon, "term")))
 
 
-def _rule_matches(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _rule_matches(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
+    corpus = by_note(notes)
     phrases = phrase_spans(corpus, of_kind(lexicon, "rule_phrase")).drop("length")
     patterns = pattern_spans(corpus, of_kind(lexicon, "rule_pattern"), ignore_case=True)
-    return keep_longest(pool_findings(phrases, patterns))
+    return keep_longest(like_notes(pool_findings(phrases, patterns), notes))
 
 
 def general_entities(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def term_entities(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def rule_entities(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The longest matches of phrase and pattern rules, located in the original text."""
-    matches = _rule_matches(by_note(notes), lexicon)
+    matches = _rule_matches(notes, lexicon)
     return matches.select("note_id", "start", "end", "text", "label").withColumnsRenamed(_OFFSETS)
 
 
@@ -81,7 +82,7 @@ def annotate(notes: DataFrame, lexicon: DataFrame, target: str = HYPOTENSION) ->
     found = {
         "general": _general_matches(corpus, lexicon),
         "terms": _term_matches(corpus, lexicon),
-        "rules": _rule_matches(corpus, lexicon),
+        "rules": _rule_matches(notes, lexicon),
     }
     return _with_entity_lists(corpus, found).select(
         "note_id",
