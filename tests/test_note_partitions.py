@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import table
 from wardlens.notes import corpus
 from wardlens.notes.entities import rule_entities
+from wardlens.notes.negation import negated_entities
 from wardlens.session import estimated_bytes, shuffle_partitions
 
 
@@ -32,3 +33,9 @@ def test_overlaps_are_settled_in_as_many_tasks_as_the_text_needs(notes_for_twelv
     found = rule_entities(*notes_for_twelve_tasks)
     assert [row.text for row in found.collect()] == ["chest pain"] * 100
     assert found.rdd.getNumPartitions() == 12
+
+
+def test_cues_meet_entities_in_as_many_tasks_as_the_text_needs(notes_for_twelve_tasks):
+    found = negated_entities(*notes_for_twelve_tasks)
+    assert [(row.text, row.cue) for row in found.collect()] == [("chest pain", "no")] * 100
+    assert found.rdd.getNumPartitions() == 12

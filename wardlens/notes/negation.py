@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import TOKEN, lower_case
-from wardlens.notes.corpus import by_note, pool_findings
+from wardlens.notes.corpus import by_note, like_notes, pool_findings
 from wardlens.notes.entities import rule_entities
 from wardlens.operators.joins import lookup_join, with_true_size
 from wardlens.sources.hospital import of_kind
@@ -29,7 +29,7 @@ def negated_entities(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("note_id").orderBy("offset", F.isnull("marker"))
     cue = F.last("marker", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))["cue"]
     return (
-        pool_findings(found, markers)
+        like_notes(pool_findings(found, markers), notes)
         .withColumn("cue", cue)
         .where(F.isnotnull("entity"))
         .select("note_id", "entity.*", F.isnotnull("cue").alias("negated"), "cue")
