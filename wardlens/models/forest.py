@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.hashing import hash_of
-from wardlens.functions.matrices import from_matrix, to_matrix
+from wardlens.functions.matrices import from_matrix, pack_columns, to_matrix, unpack_columns
 from wardlens.functions.runs import from_blobs, grouped, to_blobs
 from wardlens.models import trees
 from wardlens.models.splits import SPLIT, TALLY, Layout, best_splits, condensed, merged, tally
@@ -81,10 +82,27 @@ def _pack_block(block: pa.Table) -> pa.Table:
     return pa.table({"block": block["block"][:1], "size": [len(rows)], "rows": [rows.tobytes()]})
 
 
-def _parcels(receivers: np.ndarray, sender: int, records: np.ndarray) -> pa.RecordBatch:
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    return (row for batch in batches for row in zip(*batch.columns))
+
+
+def _parcels(receivers: np.ndarray, sender: int, records: np.ndarray, pack: Callable = to_blobs) -> pa.RecordBatch:
     distinct, order, bounds = grouped(receivers)
     addresses = {"receiver": distinct.astype(np.int32), "sender": np.full(len(distinct), sender)}
-    return pa.record_batch(addresses | {"parcel": to_blobs(records[order], bounds)})
+    return pa.record_batch(addresses | {"parcel": pack(records[order], bounds)})
+
+
+def _by_columns(matrix: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [pack_columns(matrix[first:end]) for first, end in pairwise(bounds)]
+
+
+def _bundles(draws: np.ndarray, limit: int) -> np.ndarray:
+    """The task of each bud. No task has more than ``limit`` draws, unless they are those of a single bud."""
+    tasks, held = np.zeros(len(draws), np.int64), draws[0]
+    for bud in range(1, len(draws)):
+        is_full = held + draws[bud] > limit
+        tasks[bud], held = tasks[bud - 1] + is_full, draws[bud] + (0 if is_full else held)
+    return tasks
 
 
 def _share(frame: DataFrame, nodes: np.ndarray):
@@ -121,12 +139,13 @@ class _Growth:
         return union_all(parts)
 
     def _send(self, blocks: DataFrame, wanted: np.ndarray, others: np.ndarray, wrap: Callable) -> DataFrame:
-        """``wrap`` each tree's draws from each block that reach a wanted node: their nodes, rows and counts."""
+        """``wrap`` each tree's draws from each block that reach a wanted node: their block, nodes, rows and counts."""
         shared, total, n_wanted = _share(blocks, np.append(wanted, others)), self.block_sizes.sum(), len(wanted)
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes, children, roots = shared.value
-            for block, size, content in (row.values() for batch in batches for row in batch.to_pylist()):
+            for packed in _each_row(batches):
+                block, size, content = (part.as_py() for part in packed)
                 rows = np.frombuffer(content).reshape(size, -1)
                 for root in roots:
                     # Every block draws the same quotas for all blocks, and then its own rows.
@@ -136,8 +155,7 @@ class _Growth:
                     drawn = np.flatnonzero(counts)
                     reached = trees.descend(nodes, children, root, rows[:, 1:], drawn, self.layout)
                     if len(drawn := drawn[reached < n_wanted]):
-                        receivers, records = wrap(reached[reached < n_wanted], rows[drawn], counts[drawn])
-                        yield _parcels(receivers, block, records)
+                        yield wrap(block, reached[reached < n_wanted], rows[drawn], counts[drawn])
 
         return blocks.mapInArrow(send, _PARCELS)
 
@@ -146,11 +164,11 @@ class _Growth:
         layout, settings, senders = self.layout, self.settings, len(self.block_sizes)
         open_nodes = blocks.sparkSession.sparkContext.broadcast(level.copy())
 
-        def wrap(nodes: np.ndarray, rows: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def wrap(block: int, nodes: np.ndarray, rows: np.ndarray, draws: np.ndarray) -> pa.RecordBatch:
             coded = enumerate(np.unique(cells, return_inverse=True) for cells in rows.T[1:])
             tallies = [tally(k, nodes, codes, values, draws, draws * rows[:, 0]) for k, (values, codes) in coded]
             points = condensed(tallies, layout, settings.max_bins)
-            return points["node"], points
+            return _parcels(points["node"], block, points)
 
         def merge(address: tuple, parcels: pa.Table) -> pa.Table:
             points = condensed(merged(from_blobs(parcels["parcel"], TALLY), layout.columns), layout, settings.max_bins)
@@ -175,22 +193,19 @@ class _Growth:
         return from_blobs(choices["split"], SPLIT)
 
     def _grow_buds(self, blocks: DataFrame, buds: np.ndarray, crown: np.ndarray) -> DataFrame:
-        """Buds are bundled into tasks of about one full subtree, or of less if that keeps more cores busy."""
+        """Buds are bundled into tasks of one full subtree at most, or of less if that keeps more cores busy."""
         context, layout, settings = blocks.sparkSession.sparkContext, self.layout, self.settings
         draws_per_task = min(settings.subtree_draws, math.ceil(buds["draws"].sum() / context.defaultParallelism))
-        tasks = (np.cumsum(buds["draws"]) - buds["draws"]) // draws_per_task
+        tasks = _bundles(buds["draws"], draws_per_task)
         shared = context.broadcast((buds, tasks))
-        record = np.dtype([("bud", "i4"), ("draws", "i4"), ("row", "f8", (1 + layout.columns,))])
 
-        def wrap(nodes: np.ndarray, rows: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            records = np.empty(len(nodes), record)
-            records["bud"], records["draws"], records["row"] = nodes, draws, rows
-            return shared.value[1][nodes], records
+        def wrap(block: int, nodes: np.ndarray, rows: np.ndarray, draws: np.ndarray) -> pa.RecordBatch:
+            return _parcels(shared.value[1][nodes], block, np.column_stack([nodes, draws, rows]), _by_columns)
 
         def grow(parcels: pa.Table) -> pa.Table:
-            records = from_blobs(parcels["parcel"], record)
-            own, nodes = np.unique(records["bud"], return_inverse=True)
-            labels, cells, draws = records["row"][:, 0], records["row"][:, 1:], records["draws"]
+            drawn = np.concatenate([unpack_columns(parcel, 3 + layout.columns) for parcel in parcels["parcel"]])
+            own, nodes = np.unique(drawn[:, 0].astype(np.int32), return_inverse=True)
+            draws, labels, cells = drawn[:, 1], drawn[:, 2], drawn[:, 3:]
             grown = trees.grow(shared.value[0][own], nodes, cells, draws, draws * labels, layout, settings)
             return trees.to_table(grown)
 
