@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
-from wardlens.functions.matrices import pack_columns, unpack_columns
+from wardlens.functions.matrices import from_matrix, pack_columns, unpack_columns
 from wardlens.models import forest
+from wardlens.models.splits import Layout
+from wardlens.models.trees import ForestSettings
 
 
 def test_no_task_grows_more_draws_than_a_full_subtree_has():
@@ -17,3 +19,19 @@ def test_packed_columns_are_narrow_and_lose_nothing():
     packed = pack_columns(matrix)
     assert len(packed) == 6 + 2 * (1 + 2 + 4 + 8 + 8 + 8)
     assert np.array_equal(unpack_columns(pa.scalar(packed), 6), matrix, equal_nan=True)
+
+
+def test_a_large_forest_scores_alike_without_storing_a_row_for_each_tree(spark, as_if_large, monkeypatch):
+    draw, staged, stage = np.random.default_rng(0), [], forest.stage
+    cells = np.column_stack([draw.normal(size=400), draw.integers(3, size=400)])
+    examples = pa.table({"key": np.arange(400), "cells": from_matrix(cells), "label": draw.integers(2, size=400)})
+    grown = forest.train_forest(spark.createDataFrame(examples), Layout(1, (3,)), ForestSettings(trees=5))
+    rows = spark.createDataFrame(pa.table({"cells": from_matrix(np.vstack([cells, cells[:9], [[0.5, -1]]]))}))
+    broadcast = sorted(grown.score(rows).collect())
+
+    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 100)
+    monkeypatch.setattr(forest, "VISITS_PER_TASK", 300)
+    monkeypatch.setattr(forest, "stage", lambda *given: staged.append(stage(*given)) or staged[-1])
+    assert sorted(grown.score(rows).collect()) == broadcast
+    assert max(table.count() for table in staged) == 401
+    assert grown.score(rows.limit(0)).collect() == []

@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from wardlens.sources.storage import stage
 MAX_BROADCAST_NODES = 1_000_000
 MAX_BLOCKS = 1_000_000
 ROWS_PER_BLOCK = 250_000
+VISITS_PER_TASK = 2_000_000
 MERGE_FAN_IN = 512
 
 # Trees are grown in groves that leave room for crowns with this many nodes per full subtree.
@@ -42,6 +44,7 @@ _CROWN_STEP = 1 << 32
 # Votes are whole multiples of the inverse of this, so their sum does not depend on their order.
 _WHOLE_VOTE = 1 << 40
 _PARCELS = "receiver int, sender long, parcel binary"
+_VISITS = "tree int, bud long, block int, size long, places binary, cells binary"
 
 
 class NoTrainingRowsError(ValueError):
@@ -57,7 +60,7 @@ def train_forest(examples: DataFrame, layout: Layout, settings: ForestSettings =
     count = examples.count()
     if not count:
         raise NoTrainingRowsError("There are no rows with a known outcome to train on.")
-    n_blocks = max(iteration_partitions(count), math.ceil(count / ROWS_PER_BLOCK))
+    n_blocks = _blocks_for(count)
     dealt = examples.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
     packed = dealt.repartitionById(n_blocks, "block").groupBy("block")
     blocks = stage(packed.applyInArrow(_pack_block, "block int, size long, rows binary"), "forest-blocks")
@@ -70,6 +73,10 @@ def train_forest(examples: DataFrame, layout: Layout, settings: ForestSettings =
     return Forest(stage(union_all(groves), "forest"), layout, settings)
 
 
+def _blocks_for(rows: int) -> int:
+    return max(iteration_partitions(rows), math.ceil(rows / ROWS_PER_BLOCK))
+
+
 def _groves(settings: ForestSettings, rows: int) -> list[np.ndarray]:
     """The trees' numbers, in groups whose crowns are small enough to broadcast together."""
     size = max(1, MAX_BROADCAST_NODES // (_NODES_PER_SUBTREE * math.ceil(rows / settings.subtree_draws)))
@@ -231,52 +238,97 @@ class Forest:
         A small forest goes to the rows. Otherwise the rows go to its subtrees, with exactly the same result.
         """
         if self.nodes.count() <= MAX_BROADCAST_NODES:
-            votes = self._at_ends(self.nodes, "long", lambda nodes, ends: pa.array(_votes(nodes)[ends].sum(axis=1)))
-            voted = rows.withColumn("votes", votes)
+            voted = rows.withColumn("votes", self._votes_of_trees())
         else:
             voted = lookup_join(rows, self._votes_of_subtrees(rows.select("cells").distinct()), ["cells"])
         return voted.select(*rows.columns, (F.col("votes") / (self.settings.trees * _WHOLE_VOTE)).alias("probability"))
 
-    def _at_ends(self, nodes: DataFrame, kind: str, report: Callable) -> Column:
-        """What ``report`` makes of the last of these nodes that each row reaches in each tree."""
-        shared, layout = _share(nodes, trees.from_table(nodes.limit(MAX_BROADCAST_NODES + 1).toArrow())), self.layout
+    def _votes_of_trees(self) -> Column:
+        shared, layout = _share_table(self.nodes), self.layout
 
-        @F.arrow_udf(kind)
-        def at_ends(column: pa.Array) -> pa.Array:
-            (held, children, roots), cells = shared.value, to_matrix(column)
-            descend = partial(trees.descend, held, children, cells=cells, rows=np.arange(len(cells)), layout=layout)
-            return report(held, np.column_stack([descend(root) for root in roots]))
+        @F.arrow_udf("long")
+        def votes(column: pa.Array) -> pa.Array:
+            (nodes, children, roots), cells = shared.value, to_matrix(column)
+            descend = partial(trees.descend, nodes, children, cells=cells, rows=np.arange(len(cells)), layout=layout)
+            return pa.array(_votes(nodes)[np.column_stack([descend(root) for root in roots])].sum(axis=1))
 
-        return at_ends("cells")
+        return votes("cells")
 
     def _votes_of_subtrees(self, distinct: DataFrame) -> DataFrame:
-        layout, node_id = self.layout, F.col("node_id")
+        """A block of rows sends each subtree one packed parcel, and gets back only the votes and their places."""
+        layout, node_id, distinct = self.layout, F.col("node_id"), stage(distinct, "scored-cells")
+        count = distinct.count()
+        n_blocks = _blocks_for(count)
 
-        def visits_to(numbers: np.ndarray) -> DataFrame:
-            crowns = self.nodes.where((node_id % _CROWN_STEP == 0) & F.col("tree").isin(numbers.tolist()))
-            ends = self._at_ends(crowns, "array<long>", lambda nodes, ends: from_matrix(nodes["node_id"][ends]))
-            placed = distinct.select("cells", F.posexplode(ends).alias("place", "bud"))
-            return placed.select("cells", (F.col("place") + int(numbers[0])).alias("tree"), "bud")
+        def pack(block: pa.Table) -> pa.Table:
+            # In this order equal levels lie side by side, and so take next to no room in a shuffle.
+            cells = to_matrix(block["cells"])
+            return pa.table({"block": block["block"][:1], "cells": [pack_columns(cells[np.lexsort(cells.T)])]})
 
         def vote(visitors: pa.Table, subtree: pa.Table) -> pa.Table:
             if not visitors.num_rows:
                 return pa.table({})
-            nodes, cells = trees.from_table(subtree), to_matrix(visitors["cells"])
-            bud, everyone = nodes["node_id"].argmin(), np.arange(len(cells))
-            ends = trees.descend(nodes, trees.link(nodes), bud, cells, everyone, layout)
-            return pa.table({"cells": visitors["cells"], "votes": _votes(nodes)[ends]})
-
+            nodes = trees.from_table(subtree)
+            descend = partial(trees.descend, nodes, trees.link(nodes), nodes["node_id"].argmin(), layout=layout)
+            votes, parties = _votes(nodes), (unpack_columns(parcel, layout.columns) for parcel in visitors["cells"])
+            cast = [votes[descend(cells, np.arange(len(cells)))].tobytes() for cells in parties]
+            return pa.table({"home": visitors["block"], "places": visitors["places"], "votes": cast})
+
+        def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
+            cells = unpack_columns(block["cells"][0], layout.columns)
+            totals = np.zeros(len(cells), np.int64)
+            for places, votes in zip(replies["places"], replies["votes"]):
+                totals[np.cumsum(unpack_columns(places, 1), dtype=np.int64)] += from_blobs([votes], np.int64)
+            return pa.table({"cells": from_matrix(cells), "votes": totals})
+
+        dealt = distinct.withColumn("block", F.pmod(F.xxhash64("cells"), F.lit(n_blocks)).cast("int"))
+        packed = dealt.repartitionById(n_blocks, "block").groupBy("block")
+        blocks = stage(packed.applyInArrow(pack, "block int, cells binary"), "scored-blocks")
         groves = _groves(self.settings, self.nodes.where(node_id == 0).first().draws)
-        visits = stage(union_all(map(visits_to, groves)), "visits")
+        crowns = self.nodes.where(node_id % _CROWN_STEP == 0)
+        crowns = [_share_table(crowns.where(F.col("tree").isin(numbers.tolist()))) for numbers in groves]
+
+        def visits(with_rows: bool) -> DataFrame:
+            return union_all(blocks.mapInArrow(partial(_visits, own, layout, with_rows), _VISITS) for own in crowns)
+
         # A subtree that very many rows visit is copied to several tasks.
-        loads = visits.groupBy("tree", "bud").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("copies"))
-        loads = stage(loads, "visited-buds")
-        visitors = lookup_join(visits, loads, ["tree", "bud"]).withColumn("copy", F.pmod(F.xxhash64("cells"), "copies"))
-        subtrees = self.nodes.withColumn("bud", node_id - node_id % _CROWN_STEP).join(loads, ["tree", "bud"])
+        copies = F.ceil(F.sum("size") / VISITS_PER_TASK).alias("copies")
+        loads = stage(visits(with_rows=False).groupBy("tree", "bud").agg(copies), "visited-buds")
+        visitors = lookup_join(visits(with_rows=True), loads, ["tree", "bud"], skewed_like=visits(with_rows=False))
+        visitors = visitors.withColumn("copy", F.col("block") % F.col("copies"))
+        # What no vote depends on travels as zeros.
+        shrunk_by = F.when(F.col("feature") == NONE, F.col("shrunk_by")).otherwise(0.0)
+        lean = {"bud": node_id - node_id % _CROWN_STEP, "depth": F.lit(0), "decrease": F.lit(0.0)}
+        subtrees = self.nodes.withColumns(lean | {"shrunk_by": shrunk_by}).join(loads, ["tree", "bud"])
         subtrees = subtrees.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        visitors, subtrees = (side.drop("copies").groupBy("tree", "bud", "copy") for side in (visitors, subtrees))
-        votes = visitors.cogroup(subtrees).applyInArrow(vote, "cells array<double>, votes long")
-        return stage(votes.groupBy("cells").agg(F.sum("votes").alias("votes")), "votes")
+        tasks = math.ceil((count * self.settings.trees + self.nodes.count()) / VISITS_PER_TASK)
+        tasks, keys = max(tasks, blocks.sparkSession.sparkContext.defaultParallelism), ["tree", "bud", "copy"]
+        visitors, subtrees = (side.drop("copies").repartition(tasks, *keys) for side in (visitors, subtrees))
+        meetings = visitors.groupBy(*keys).cogroup(subtrees.groupBy(*keys))
+        replies = meetings.applyInArrow(vote, "home int, places binary, votes binary").repartition(n_blocks, "home")
+        answered = blocks.groupBy("block").cogroup(replies.groupBy("home"))
+        return stage(answered.applyInArrow(add_up, "cells array<double>, votes long"), "votes")
+
+
+def _share_table(nodes: DataFrame) -> Broadcast:
+    return _share(nodes, trees.from_table(nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()))
+
+
+def _visits(
+    crowns: Broadcast, layout: Layout, with_rows: bool, blocks: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How many of each block's rows reach each bud; ``with_rows`` also their places, as differences, and cells."""
+    nodes, children, roots = crowns.value
+    for block, packed in _each_row(blocks):
+        cells = unpack_columns(packed, layout.columns)
+        for root in roots:
+            buds, order, bounds = grouped(trees.descend(nodes, children, root, cells, np.arange(len(cells)), layout))
+            places = parcels = [b""] * len(buds)
+            if with_rows:
+                places = [pack_columns(np.diff(own, prepend=0)[:, None]) for own in np.split(order, bounds[1:-1])]
+                parcels = _by_columns(cells[order], bounds)
+            address = {"tree": nodes["tree"][buds], "bud": nodes["node_id"][buds], "block": pa.repeat(block, len(buds))}
+            yield pa.record_batch(address | {"size": np.diff(bounds), "places": places, "cells": parcels})
 
 
 def _votes(nodes: np.ndarray) -> np.ndarray:
